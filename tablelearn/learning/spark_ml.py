@@ -1,0 +1,21 @@
+"""The boundary between plain array columns and the estimators of ``pyspark.ml``."""
+
+from __future__ import annotations
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def estimator_input(examples: DataFrame, width: int) -> DataFrame:
+    """``label`` and ``features`` for a binary classifier.
+
+    Declaring the classes and the width saves the estimator a pass for each, and keeps both classes
+    even if only one occurs.
+    """
+    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    continuous = {"ml_attr": {"num_attrs": width}}
+    return examples.select(
+        F.col("label").alias("label", metadata=two_classes),
+        array_to_vector("features").alias("features", metadata=continuous),
+    )
