@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,6 +15,8 @@ from tablelearn.runtime.threads import inheriting
 from tablelearn.storage.files import write_text
 from tablelearn.storage.versions import VersionedFolder
 
+log = logging.getLogger(__name__)
+
 _CONCURRENT_WRITES = 8
 
 
@@ -60,6 +63,7 @@ def job_run(spark: SparkSession, output: str) -> Iterator[Run]:
         run = Run(spark, folder, pool)
         yield run
         run.wait()
+    log.info("published %s", folder)
 
 
 def latest_run(spark: SparkSession, output: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -27,6 +29,17 @@ def start(writer: DataStreamWriter, checkpoint: str, follow: bool) -> StreamingQ
     return (writer if follow else writer.trigger(availableNow=True)).start()
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for all queries to end. If one fails, the others are stopped and its error is raised."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def start_upserting(
     aggregate: DataFrame, table: KeyedTable, checkpoint: str, follow: bool, state_partitions: int
 ) -> StreamingQuery:
