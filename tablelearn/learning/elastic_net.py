@@ -17,6 +17,9 @@ from tablelearn.learning.linear import LinearFit, LinearModel
 from tablelearn.learning.spark_ml import estimator_input
 from tablelearn.operators.moments import Moments, moments_of
 
+# An iteration adds this many features or doubles their number at most, which keeps its solves small.
+_MIN_CHOICES = 16
+
 
 @dataclass(frozen=True)
 class ElasticNet:
@@ -31,9 +34,11 @@ class ElasticNet:
 
 def fit_logistic(examples: DataFrame, width: int, net: ElasticNet) -> LinearFit:
     """Minimise the mean log loss plus the penalty. With one label only, the intercept is infinite."""
-    rows = examples.count()
+    rows, ones = examples.selectExpr("count(1)", "count_if(label = 1)").first()
     if not rows:
         return LinearFit.without_examples(width)
+    if net.has_intercept and ones in (0, rows):
+        return LinearFit(LinearModel((0.0,) * width, math.inf if ones else -math.inf), rows, 0)
     fitted = LogisticRegression(
         regParam=net.penalty,
         elasticNetParam=net.l1_share,
@@ -81,15 +86,19 @@ class SquaredLoss:
     def fit(self, net: ElasticNet) -> LinearFit:
         """Minimise the penalised loss, starting from zero weights.
 
-        An iteration is a sweep of coordinate descent, which chooses the features and their signs,
-        followed by a Newton step on those features, which copes with their correlation.
+        Without an L1 penalty this takes one linear solve. Otherwise each iteration chooses features
+        and their signs by some steps of greedy coordinate descent, and then solves for the chosen
+        weights together, which copes with their correlation.
         """
         l1 = net.penalty * net.l1_share / self._label_spread
         l2 = net.penalty * (1 - net.l1_share) / self._label_spread
         weights = np.zeros(len(self._used))
         history = [self._objective(weights, l1, l2)]
-        while len(history) <= net.max_iterations:
-            improved = self._newton_step(self._sweep(weights, l1, l2), l1, l2)
+        for _ in range(net.max_iterations if l1 else min(net.max_iterations, 1)):
+            if l1:
+                improved = self._settle(self._choose(weights, l1, l2), l1, l2)
+            else:
+                improved = np.linalg.solve(_with_ridge(self._gram, l2), self._target)
             objective = self._objective(improved, l1, l2)
             if not history[-1] - objective > net.tolerance * (history[0] - objective):
                 break
@@ -104,40 +113,47 @@ class SquaredLoss:
         return LinearFit(model, int(self._moments.rows), len(history) - 1, tuple(history), *errors)
 
     def _objective(self, weights: np.ndarray, l1: float, l2: float) -> float:
-        loss = (self._label_square + weights @ self._gram @ weights) / 2 - weights @ self._target
+        loss = (self._label_square - weights @ (self._target + self._pull(weights))) / 2
         return float(loss + l1 * np.abs(weights).sum() + l2 / 2 * weights @ weights)
 
-    def _sweep(self, start: np.ndarray, l1: float, l2: float) -> np.ndarray:
-        """Minimise along each feature that is or should be in use, the most urgent one first."""
-        weights = start.copy()
-        pull = self._target - self._gram @ weights
-        wanted = np.flatnonzero((weights != 0) | (np.abs(pull) > l1))
-        for feature in wanted[np.argsort(-np.abs(pull[wanted]), kind="stable")].tolist():
-            column, old = self._gram[feature], weights[feature]
-            free = pull[feature] + column[feature] * old
-            new = math.copysign(max(abs(free) - l1, 0.0), free) / (column[feature] + l2)
-            if new != old:
-                pull -= column * (new - old)
-                weights[feature] = new
+    def _pull(self, weights: np.ndarray) -> np.ndarray:
+        """The negative gradient of the loss."""
+        chosen = np.flatnonzero(weights)
+        return self._target - weights[chosen] @ self._gram[chosen]
+
+    def _choose(self, start: np.ndarray, l1: float, l2: float) -> np.ndarray:
+        """Repeatedly move the one weight that gains most to its best value."""
+        weights, pull = start.copy(), self._pull(start)
+        squares = np.diag(self._gram).copy()
+        for _ in range(min(len(weights), max(_MIN_CHOICES, np.count_nonzero(start)))):
+            free = pull + squares * weights
+            moves = (free - np.clip(free, -l1, l1)) / (squares + l2) - weights
+            feature = np.argmax(moves * moves * squares)
+            weights[feature] += moves[feature]
+            pull -= moves[feature] * self._gram[feature]
         return weights
 
-    def _newton_step(self, weights: np.ndarray, l1: float, l2: float) -> np.ndarray:
-        """Move towards the minimum for the current signs; a weight that would cross 0 stops there."""
-        support = np.flatnonzero(weights)
-        curvature = self._gram[np.ix_(support, support)]
-        curvature[np.diag_indices_from(curvature)] += l2 + 1e-10 * np.diag(curvature)
-        goal = np.zeros_like(weights)
-        goal[support] = np.linalg.solve(curvature, (self._target - l1 * np.sign(weights))[support])
-        current = self._objective(weights, l1, l2)
-        for halvings in range(8):
-            trial = weights + (goal - weights) / 2**halvings
-            if l1 > 0:
-                trial[trial * weights < 0] = 0.0
-            if self._objective(trial, l1, l2) < current:
-                return trial
+    def _settle(self, start: np.ndarray, l1: float, l2: float) -> np.ndarray:
+        """Go to the minimum for the present signs, dropping each weight that reaches 0 on the way."""
+        weights = start.copy()
+        while len(chosen := np.flatnonzero(weights)):
+            current = weights[chosen]
+            curvature = _with_ridge(self._gram[np.ix_(chosen, chosen)], l2)
+            goal = np.linalg.solve(curvature, self._target[chosen] - l1 * np.sign(current))
+            first = np.argmin(goal / current)
+            if not goal[first] / current[first] < 0:
+                weights[chosen] = goal
+                break
+            weights[chosen] += (goal - current) * current[first] / (current[first] - goal[first])
+            weights[chosen[first]] = 0.0
         return weights
 
 
+def _with_ridge(gram: np.ndarray, l2: float) -> np.ndarray:
+    """Add the L2 penalty to the diagonal, and a trace more so that dependent features can be solved."""
+    return gram + np.diag(l2 + 1e-12 * np.diag(gram))
+
+
 def fit_errors(model: LinearModel, moments: Moments) -> tuple[float, float | None]:
     """The RMSE and R squared of ``model`` on the examples that have these moments."""
     factors = np.append(model.weights, -1.0)

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.numeric import double
 from tablelearn.operators.lookup import Lookup
-from tablelearn.operators.propagation import Rule, propagate
+from tablelearn.operators.propagation import Propagation, Rule
 from tablelearn.runtime.frames import summarise
 
 DAMPING = 0.85
 BASE_RANK = 0.15
+# Steps that run as one query. Six is also a whole number of turns of cycles of 1, 2 or 3 edges.
+STEPS_PER_CHECKPOINT = 6
 # An increment must beat the tolerance by this much, so that rounding never decides what is sent.
 _TOLERANCE_MARGIN = 1e-9
 
@@ -46,7 +48,9 @@ def pagerank(edges: DataFrame, tolerance: float, vertices: DataFrame | None = No
     Returns ``(id, in_degree, out_degree, pagerank)``. ``vertices`` may list further ids, with or
     without edges.
     """
-    return _spread_rank(edges, vertices, send_above=tolerance + _TOLERANCE_MARGIN, stop_at=0.0)
+    links, start, rule = _rank_problem(edges, vertices, send_above=tolerance + _TOLERANCE_MARGIN)
+    ranks = _until_silent(links, start, rule)
+    return ranks.selectExpr("id", "in_degree", "out_degree", "value AS pagerank")
 
 
 def converged_pagerank(
@@ -55,65 +59,98 @@ def converged_pagerank(
     """Like :func:`pagerank`, but every rank is within ``relative_error`` of the exact solution.
 
     All increments are passed on. The solution is linear in the base ranks, so once no pending
-    increment exceeds a fraction of the base rank, no vertex lacks more than that fraction.
+    increment exceeds a fraction of the base rank, no rank is off by more than that fraction.
+
+    What circles in closed parts of the graph fades slowly, but by a known factor, so its future can
+    be added as a geometric series (Haveliwala et al., 2003). The same bound then applies to how far
+    the increments depart from that series, and is usually met in half as many steps.
     """
-    return _spread_rank(edges, vertices, send_above=0.0, stop_at=relative_error * BASE_RANK)
+    if relative_error <= 0:
+        raise ValueError(f"the relative error must be positive: {relative_error}")
+    links, ranks, rule = _rank_problem(edges, vertices, send_above=0.0)
+    fading = DAMPING**STEPS_PER_CHECKPOINT
+    unforeseen = f"abs(coalesce(signal, 0D) - {double(fading)} * old_signal) / {double(1 - fading)}"
+    with Propagation(links, rule) as propagation:
+        while True:
+            ranks = ranks.withColumns({"old_value": ranks.value, "old_signal": ranks.signal})
+            ranks, largest = propagation.advance(
+                ranks,
+                STEPS_PER_CHECKPOINT,
+                pending="coalesce(max(signal), 0D)",
+                unforeseen=f"coalesce(max({unforeseen}), 0D)",
+            )
+            if min(largest.values()) <= relative_error * BASE_RANK:
+                break
+    future = fading / (1 - fading) if largest["unforeseen"] < largest["pending"] else 0.0
+    completed = f"value + {double(future)} * (value - old_value) AS pagerank"
+    return ranks.selectExpr("id", "in_degree", "out_degree", completed)
 
 
 def normalised(ranks: DataFrame) -> DataFrame:
     """Scale ``pagerank`` so that it sums to the number of vertices."""
-    return ranks.withColumn("pagerank", F.col("pagerank") / ranks.selectExpr("avg(pagerank)").scalar())
+    mean = ranks.selectExpr("avg(pagerank)").scalar()
+    return ranks.withColumn("pagerank", F.col("pagerank") / mean)
 
 
-def _spread_rank(
-    edges: DataFrame, vertices: DataFrame | None, send_above: float, stop_at: float
+def cheapest_paths(
+    edges: DataFrame, cost: str, source: int | str, max_hops: int | None = None
 ) -> DataFrame:
-    if max(send_above, stop_at) <= 0:
-        raise ValueError("PageRank needs a positive tolerance in order to end")
+    """``(id, cost)``: the least total cost from ``source``, or infinity where no path leads.
+
+    ``cost`` is SQL for what an edge costs; an edge with a null or negative cost cannot be used.
+    This is Bellman-Ford, in which only vertices that just got cheaper make new offers.
+    """
+    cheapest = f"min(if({cost} >= 0, {cost}, NULL))"
+    links = Lookup.of(summarise(edges, ["src", "dst"], weight=cheapest))
+    at_source = F.when(F.col("id") == source, 0.0)
+    start = summarise(edge_ends(links.table), ["id"], fan_out="count_if(leaves)").withColumns(
+        {"value": at_source.otherwise(math.inf), "signal": at_source}
+    )
+    rule = Rule(
+        message="signal + weight",
+        value="least(max(value), min(message))",
+        signal="if(min(message) < max(value), min(message), NULL)",
+    )
+    return _until_silent(links, start, rule, max_hops).selectExpr("id", "value AS cost")
+
+
+def _rank_problem(
+    edges: DataFrame, vertices: DataFrame | None, send_above: float
+) -> tuple[Lookup, DataFrame, Rule]:
+    """The links, initial vertices and rule of PageRank. Parallel edges become one weighted link."""
     links = Lookup.of(summarise(edges, ["src", "dst"], weight="count(1)"))
     ends = edge_ends(links.table)
     if vertices is not None:
         ends = ends.unionByName(vertices.select("id"), allowMissingColumns=True)
 
-    def sent(increment: str) -> str:
-        return f"if(out_degree > 0 AND {increment} > {double(send_above)}, {increment}, NULL)"
+    def sent(increment: str, out_degree: str) -> str:
+        return f"if({out_degree} > 0 AND {increment} > {double(send_above)}, {increment}, NULL)"
 
+    base, increment = double(BASE_RANK), f"{double(DAMPING)} * sum(message)"
     start = summarise(
         ends,
         ["id"],
         fan_out="count_if(leaves)",
         in_degree="sum(if(NOT leaves, weight, 0))",
         out_degree="sum(if(leaves, weight, 0))",
-    ).selectExpr("*", f"{double(BASE_RANK)} AS value", f"{sent(double(BASE_RANK))} AS signal")
-    increment = f"{double(DAMPING)} * received"
+    ).selectExpr("*", f"{base} AS value", f"{sent(base, 'out_degree')} AS signal")
     rule = Rule(
         message="signal * weight / out_degree",
-        gather="sum",
-        value=f"value + coalesce({increment}, 0D)",
-        signal=sent(increment),
-        unsettled=f"signal > {double(stop_at)}",
+        value=f"max(value) + coalesce({increment}, 0D)",
+        signal=sent(increment, "max(out_degree)"),
     )
-    ranks = propagate(links, start, rule)
-    return ranks.selectExpr("id", "in_degree", "out_degree", "value AS pagerank")
+    return links, start, rule
 
 
-def cheapest_paths(
-    edges: DataFrame, cost: str, source: int | str, max_hops: int | None = None
+def _until_silent(
+    links: Lookup, vertices: DataFrame, rule: Rule, max_steps: int | None = None
 ) -> DataFrame:
-    """``(id, cost)``: the least total cost from ``source``, or infinity where no path leads.
-
-    ``cost`` is SQL for what an edge costs; an edge with a null or negative cost cannot be used.
-    This is Bellman-Ford, in which only vertices that just got cheaper make new offers.
-    """
-    links = Lookup.of(summarise(edges, ["src", "dst"], weight=f"min(if({cost} >= 0, {cost}, NULL))"))
-    at_source = F.when(F.col("id") == source, 0.0)
-    start = summarise(edge_ends(links.table), ["id"], fan_out="count_if(leaves)").withColumns(
-        {"value": at_source.otherwise(math.inf), "signal": at_source}
-    )
-    rule = Rule(
-        message="signal + weight",
-        gather="min",
-        value="least(value, received)",
-        signal="if(received < value, received, NULL)",
-    )
-    return propagate(links, start, rule, max_hops).selectExpr("id", "value AS cost")
+    """Apply ``rule`` until no vertex has a signal. Steps beyond that point change nothing."""
+    steps_left = math.inf if max_steps is None else max_steps
+    with Propagation(links, rule) as propagation:
+        while True:
+            steps = min(steps_left, STEPS_PER_CHECKPOINT)
+            vertices, found = propagation.advance(vertices, steps, signals="count(signal)")
+            steps_left -= steps
+            if not found["signals"] or not steps_left:
+                return vertices

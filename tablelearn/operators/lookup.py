@@ -63,12 +63,15 @@ class Lookup:
         salts = shuffle_partitions(facts.sparkSession)
         salted = facts.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
         copies = f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt"
-        return salted.join(self.table.selectExpr("*", copies), [*on, "_salt"], how).drop("_salt")
+        # The hint stops Spark from broadcasting on an estimate that the measurement has disproved.
+        replicated = self.table.selectExpr("*", copies).hint("merge")
+        return salted.join(replicated, [*on, "_salt"], how).drop("_salt")
 
     def matching(self, other: DataFrame, on: Sequence[str]) -> DataFrame:
         """The rows of ``other`` whose key occurs here. Keys must not repeat much in ``other``."""
         keys = self.table.select(*on)
-        return other.join(F.broadcast(keys) if self.fits else keys.distinct(), list(on), "left_semi")
+        keys = F.broadcast(keys) if self.fits else keys.distinct().hint("merge")
+        return other.join(keys, list(on), "left_semi")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -7,104 +7,93 @@ only the vertices and their messages, and messages to a busy vertex are combined
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.operators.lookup import Lookup, shuffle_partitions
 from tablelearn.runtime.frames import summarise
-from tablelearn.runtime.scratch import pin, pin_measuring
+from tablelearn.runtime.scratch import pin_measuring
 
 LINKS_PER_SHARD = 50_000
-# Steps that run as one query, between two checkpoints. Steps after the last change do no harm.
-STEPS_PER_CHECKPOINT = 6
 
 
 @dataclass(frozen=True)
 class Rule:
     """One step of an algorithm, as SQL.
 
-    A vertex whose ``signal`` is not null sends ``message`` along each of its links. The aggregate
-    function ``gather`` combines a vertex's messages into ``received``, which is null without any,
-    and from that follow its new ``value`` and ``signal``. Steps go on while any vertex is
-    ``unsettled``.
+    A vertex whose ``signal`` is not null sends ``message`` along each of its links. Its new
+    ``value`` and ``signal`` are aggregates over its old ``value`` and the ``message`` column of
+    whatever it receives.
     """
 
     message: str
-    gather: str
     value: str
     signal: str
-    unsettled: str = "signal IS NOT NULL"
 
 
-def propagate(links: Lookup, start: DataFrame, rule: Rule, max_steps: int | None = None) -> DataFrame:
-    """Apply ``rule`` until the vertices settle, and return their final state.
+class Propagation:
+    """Applies a rule to the vertices of a graph. Use it in a ``with`` block, to release its cache.
 
-    ``start`` has one row per vertex: ``id``, ``fan_out`` (its number of outgoing links), ``value``,
-    ``signal``, and any numeric columns that should be carried along.
+    The vertices are a table of ``id``, ``fan_out`` (the number of outgoing links), ``value``,
+    ``signal``, and any other numeric columns, which are carried along.
     """
-    steps_left = math.inf if max_steps is None else max_steps
-    state = start if links.fits else pin(start)
-    with _placed(links, state) as (placed, shards):
-        while True:
-            steps = min(steps_left, STEPS_PER_CHECKPOINT)
-            for _ in range(steps):
-                state = _step(state, placed, shards, rule)
-            steps_left -= steps
-            state, found = pin_measuring(state, unsettled=f"count_if({rule.unsettled})")
-            if not found["unsettled"] or not steps_left:
-                return state
-
-
-@contextmanager
-def _placed(links: Lookup, vertices: DataFrame) -> Iterator[tuple[DataFrame, str]]:
-    """Yield the links keyed by ``(id, shard)``, and SQL for the number of shards of a vertex."""
-    if links.fits:
-        yield F.broadcast(links.table.selectExpr("src AS id", "0 AS shard", "dst", "weight")), "1"
-        return
-    shards = f"CAST(fan_out DIV {LINKS_PER_SHARD} + 1 AS INT)"
-    hubs = Lookup.of(vertices.selectExpr("id AS src", f"{shards} AS shards").where("shards > 1"))
+
+    def __init__(self, links: Lookup, rule: Rule) -> None:
+        self._rule = rule
+        if links.fits:
+            self._shards = "1"
+            self._links = F.broadcast(links.table.selectExpr("src AS id", "0 AS shard", "dst", "weight"))
+        else:
+            self._shards = f"CAST(fan_out DIV {LINKS_PER_SHARD} + 1 AS INT)"
+            self._links = _cached_in_shards(links.table, self._shards)
+
+    def advance(self, vertices: DataFrame, steps: int, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+        """Take some steps as one query, and checkpoint and measure the vertices that result."""
+        for _ in range(steps):
+            vertices = self._step(vertices)
+        return pin_measuring(vertices, **measures)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._links.unpersist()
+
+    def _step(self, vertices: DataFrame) -> DataFrame:
+        """Send, gather and update once.
+
+        Every vertex also goes through the join in a shard that has no links, which brings its own
+        state to the aggregation. The vertices are thus read once, and a chain of steps does not
+        branch.
+        """
+        kept = [column for column in vertices.columns if column not in ("id", "signal")]
+        last_shard = f"if(signal IS NULL, -1, {self._shards} - 1)"
+        travelling = (
+            vertices.selectExpr("*", f"explode(sequence(-1, {last_shard})) AS shard")
+            .join(self._links, ["id", "shard"], "left")
+            .selectExpr(
+                "coalesce(dst, id) AS id",
+                f"if(dst IS NULL, NULL, {self._rule.message}) AS message",
+                *(f"if(shard = -1, {column}, NULL) AS {column}" for column in kept),
+            )
+        )
+        updated = {"value": self._rule.value, "signal": self._rule.signal}
+        return summarise(travelling, ["id"], **{column: f"max({column})" for column in kept} | updated)
+
+
+def _cached_in_shards(links: DataFrame, shards: str) -> DataFrame:
+    sharded = summarise(links, ["src"], fan_out="count(1)").selectExpr("src", f"{shards} AS shards")
     placed = (
-        hubs.attach(links.table, ["src"])
+        Lookup.of(sharded.where("shards > 1"))
+        .attach(links, ["src"])
         .selectExpr("src AS id", "pmod(hash(dst), coalesce(shards, 1)) AS shard", "dst", "weight")
-        .repartition(shuffle_partitions(vertices.sparkSession), "id", "shard")
+        .repartition(shuffle_partitions(links.sparkSession), "id", "shard")
         .sortWithinPartitions("id", "shard")
         .persist()
     )
-    try:
-        # Spark relies on a cache's partitioning only once the cache is filled.
-        placed.count()
-        yield placed, shards
-    finally:
-        placed.unpersist()
-
-
-def _step(state: DataFrame, links: DataFrame, shards: str, rule: Rule) -> DataFrame:
-    """Send, gather and update once.
-
-    Every vertex also goes through the join in a shard that has no links, which brings its state to
-    the aggregation. The state is thus read only once, and a chain of steps does not branch.
-    """
-    carried = [column for column in state.columns if column not in ("id", "signal")]
-    last_shard = f"if(signal IS NULL, -1, {shards} - 1)"
-    travelling = (
-        state.selectExpr("*", f"explode(sequence(-1, {last_shard})) AS shard")
-        .join(links, ["id", "shard"], "left")
-        .selectExpr(
-            "coalesce(dst, id) AS id",
-            f"if(dst IS NULL, NULL, {rule.message}) AS message",
-            *(f"if(shard = -1, {column}, NULL) AS {column}" for column in carried),
-        )
-    )
-    kept = {column: f"max({column})" for column in carried}
-    gathered = summarise(travelling, ["id"], received=f"{rule.gather}(message)", **kept)
-    return gathered.selectExpr(
-        "id",
-        *(column for column in carried if column != "value"),
-        f"{rule.value} AS value",
-        f"{rule.signal} AS signal",
-    )
+    # Spark relies on a cache's partitioning only once the cache is filled.
+    placed.count()
+    return placed

@@ -31,36 +31,32 @@ def running_totals(
     in ascending ``order``, and the total covers all of them. The order must have no ties within a
     group, so aggregate equal keys first; that also defuses a hot key.
     """
-    keyed = table.selectExpr(
-        "*",
-        f"struct({', '.join(by) or 'true'}) AS _group",
-        *(f"{amount} AS _amount_{name}" for name, amount in amounts.items()),
-    )
-    pinned, size = pin_measuring(keyed, rows="count(1)")
+    groups = list(by) or ["_everything"]
+    pinned, size = pin_measuring(table.selectExpr("*", "0 AS _everything"), rows="count(1)")
     ranged = _with_range(pinned, [*by, *order], size["rows"])
 
-    subtotals = {f"_sum_{name}": f"sum(_amount_{name})" for name in amounts}
-    earlier = "PARTITION BY _group ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    group = f"PARTITION BY {', '.join(groups)}"
+    earlier = f"{group} ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    subtotals = {f"_sum_{name}": f"sum({amount})" for name, amount in amounts.items()}
     # One extra row opens each range and carries in what came before it, which saves a join.
-    openers = summarise(ranged, ["_group", "_range"], **subtotals).selectExpr(
-        "_group",
+    openers = summarise(ranged, ["_range", *groups], **subtotals).selectExpr(
         "_range",
+        *groups,
         "true AS _opens",
-        *(f"sum(_sum_{name}) OVER ({earlier}) AS _amount_{name}" for name in amounts),
-        *(f"sum(_sum_{name}) OVER (PARTITION BY _group) AS _total_{name}" for name in amounts),
+        *(f"sum(_sum_{name}) OVER ({earlier}) AS _before_{name}" for name in amounts),
+        *(f"sum(_sum_{name}) OVER ({group}) AS _total_{name}" for name in amounts),
     )
     so_far = (
-        f"PARTITION BY _group, _range ORDER BY _opens NULLS LAST, {', '.join(order)} "
+        f"PARTITION BY _range, {', '.join(groups)} ORDER BY _opens NULLS LAST, {', '.join(order)} "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
     )
+    totals = []
+    for name, amount in amounts.items():
+        totals.append(f"sum(if(_opens, _before_{name}, {amount})) OVER ({so_far}) AS running_{name}")
+        totals.append(f"first(_total_{name}) OVER ({so_far}) AS total_{name}")
     return (
         ranged.unionByName(openers, allowMissingColumns=True)
-        .selectExpr(
-            *(f"`{column}`" for column in table.columns),
-            "_opens",
-            *(f"sum(_amount_{name}) OVER ({so_far}) AS running_{name}" for name in amounts),
-            *(f"first(_total_{name}) OVER ({so_far}) AS total_{name}" for name in amounts),
-        )
+        .selectExpr(*(f"`{column}`" for column in table.columns), "_opens", *totals)
         .where("_opens IS NULL")
         .drop("_opens")
     )

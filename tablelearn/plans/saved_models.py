@@ -53,8 +53,9 @@ def unusable_models(models: DataFrame, datasets: Sequence[Dataset], kinds: Seque
 
 def with_margins(dataset: Dataset, lines: DataFrame, models: Lookup) -> DataFrame:
     """One row per good line and model of its feed: the example, the model and its ``margin``."""
-    # Were the feed a plain literal, the optimiser would fold it away and lose the join key.
-    feed = f"explode(array({quoted(dataset.feed.name)})) AS feed"
+    # A plain literal would be folded away, and the join key with it. The lambda also keeps parsing
+    # and scoring in separate Java methods; fused, they exceed the size that the JVM compiles.
+    feed = f"explode(transform(array({quoted(dataset.feed.name)}), name -> name)) AS feed"
     examples = dataset.examples(lines).selectExpr("*", feed)
     paired = models.attach(examples, ["feed"], "inner", keys_like=lines.selectExpr(feed))
     return paired.selectExpr("*", f"{dataset.layout.dot('weights')} + coalesce(intercept, 0D) AS margin")
@@ -104,25 +105,25 @@ def saved_model_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
     A feed's best model is its logistic one with the lowest loss.
     """
-    margins = _margins(*_read(spark, folder, CLASSIFIED), CLASSIFIER_KINDS)
+    inputs, models = _read(spark, folder, CLASSIFIED)
     probability = clamped_sigmoid("threshold")
     losses = f"ones * {log_loss(probability, '1')} + zeros * {log_loss(probability, '0')}"
-    quality = Curves.of(margins, "margin", by=["model_id", "feed", "kind"]).areas(
+    totals = Curves.of(_margins(inputs, models, CLASSIFIER_KINDS), "margin", by=["model_id"]).areas(
         examples="sum(ones + zeros)",
         errors="sum(if(threshold > 0, zeros, ones))",
-        loss=f"sum({losses}) FILTER (WHERE kind = 'logistic')",
+        loss=f"sum({losses})",
     )
-    # Equal models must tie although their losses were summed in different orders.
-    by_loss = "PARTITION BY feed ORDER BY round(loss / examples, 12) NULLS LAST, model_id"
-    return quality.selectExpr(
+    quality = totals.join(models, "model_id").selectExpr(
         "model_id",
         "feed",
         "examples",
         "errors / examples AS error_rate",
         "if(positives > 0 AND negatives > 0, roc_area, NULL) AS roc_area",
-        "loss / examples AS log_loss",
-        f"loss IS NOT NULL AND row_number() OVER ({by_loss}) = 1 AS is_best",
+        "if(kind = 'logistic', loss / examples, NULL) AS log_loss",
     )
+    # Equal models must tie although their losses were summed in different orders.
+    place = "row_number() OVER (PARTITION BY feed ORDER BY round(log_loss, 12) NULLS LAST, model_id)"
+    return quality.selectExpr("*", f"log_loss IS NOT NULL AND {place} = 1 AS is_best")
 
 
 def weighted_vector_sum(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,7 +83,7 @@ class BadLineError(ValueError):
 class Feed:
     """The format of one kind of delimited file.
 
-    ``fields`` lists the fields in order. Lines may lack all the ``optional`` fields together.
+    ``fields`` lists the fields in order. Lines may lack one inner run of ``optional`` fields.
     ``header`` holds the leading fields by which a header line is recognised, wherever it occurs.
     """
 
@@ -118,7 +119,7 @@ class Feed:
             f"{text.quoted(self.name)} AS feed",
             "line_id",
             "line",
-            f"size({self._pieces()}) AS field_count",
+            f"size(split(line, {text.quoted(re.escape(self.separator))})) AS field_count",
             f"explode(if({self._is_plain()}, NULL, array_compact({faults}))) AS reason",
         )
 
@@ -138,11 +139,14 @@ class Feed:
         return [list(self.fields), short] if self.optional else [short]
 
     def _with_content(self, lines: DataFrame) -> DataFrame:
-        unquoted = "replace(line, '\"', '')" if self.drop_quotes else "line"
-        return lines.selectExpr("line_id", "line", f"rtrim(char(13), {unquoted}) AS content")
+        content = "if(endswith(line, char(13)), trim(TRAILING char(13) FROM line), line)"
+        if self.drop_quotes:
+            content = f"replace({content}, '\"', '')"
+        return lines.selectExpr("line_id", "line", f"{content} AS content")
 
     def _pieces(self) -> str:
-        return f"split(content, {text.quoted(re.escape(self.separator))}, -1)"
+        """SQL for the split line. Surplus fields make it bad anyway, so they stay in one piece."""
+        return f"split(content, {text.quoted(re.escape(self.separator))}, {len(self.fields) + 1})"
 
     def _trimmed_pieces(self) -> str:
         return f"transform({self._pieces()}, piece -> {text.trimmed('piece')})"
@@ -157,8 +161,11 @@ class Feed:
         return f"get(pieces, CASE size(pieces) {cases} END)"
 
     def _is_plain(self) -> str:
-        shapes = ["SEP".join(self.fields[name].plain for name in shape) for shape in self._shapes()]
-        pattern = "|".join(shapes).replace("SEP", re.escape(self.separator))
+        pattern = ""
+        for is_optional, names in groupby(self.fields, lambda name: name in self.optional):
+            run = "".join(f"SEP{self.fields[name].plain}" for name in names)
+            pattern += f"(?:{run})?" if is_optional else run
+        pattern = pattern.removeprefix("SEP").replace("SEP", re.escape(self.separator))
         is_short = f"octet_length(content) <= {_PLAIN_LINE_BYTES}"
         return f"{is_short} AND {text.matches('content', pattern)}"
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from tablelearn.functions.text import PADDING
 from tablelearn.operators.lookup import Lookup
 from tablelearn.operators.running import running_totals
+from tablelearn.runtime.frames import small_table
 
 PARTS = ("file", "vertex", "edge")
 IS_WHOLE_EDGE = "source_id IS NOT NULL AND target_id IS NOT NULL"
@@ -38,14 +39,21 @@ def read_graphml_folder(spark: SparkSession, folder: str, known: DataFrame | Non
     Files whose ``path`` is ``known`` are left out, and the ids go on from the largest known one.
     The text stays bytes, so that the parser can honour each file's declared encoding.
     """
-    files = spark.read.format("binaryFile").load(folder)
-    names, last_id = files.select("path", "modificationTime"), 0
+    scan = spark.read.format("binaryFile").load(folder)
+    files = scan.selectExpr(_path("_metadata.file_path"), "modificationTime", "content")
+    # A scan passes over files of length 0, but they too must be accounted for.
+    listed = small_table(spark, zip(scan.inputFiles()), "url string").selectExpr(_path("url"))
+    names = listed.join(files.drop("content"), "path", "left")
+    last_id = 0
     if known is not None:
         names = names.join(known.select("path"), "path", "left_anti")
         last_id = known.selectExpr("max(file_id)").first()[0] or 0
-    numbered = running_totals(names, [], ["modificationTime", "path"], files="1L")
-    ids = Lookup.of(numbered.selectExpr("path", f"running_files + {last_id}L AS file_id"))
-    return ids.attach(files, ["path"], "inner").selectExpr("file_id", "path", "content AS xml_text")
+    numbered = running_totals(names, [], ["modificationTime", "path"], files="1L").selectExpr(
+        "path", f"running_files + {last_id}L AS file_id", "modificationTime IS NULL AS is_empty"
+    )
+    ids = Lookup.of(numbered)
+    filled = ids.attach(files, ["path"], "inner").selectExpr("file_id", "path", "content AS xml_text")
+    return filled.union(ids.table.where("is_empty").selectExpr("file_id", "path", "X''"))
 
 
 def parse_graphml(files: DataFrame, parts: Sequence[str] = PARTS, properties: bool = True) -> DataFrame:
@@ -88,6 +96,11 @@ def faults_of(parsed: DataFrame) -> DataFrame:
     return parsed.where("part = 'file' AND fault IS NOT NULL").select("file_id", "fault", "xml_text")
 
 
+def _path(url: str) -> str:
+    """SQL for a file's URL in one spelling; Spark writes an empty host name in two ways."""
+    return f"replace({url}, ':///', ':/') AS path"
+
+
 class _WithoutDoctype(ElementTree.TreeBuilder):
     """Stops at a DOCTYPE, before any entity that it declares can be expanded."""
 
