@@ -9,7 +9,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tablelearn.plans import credit, deposit, deposit_models, flights, fuel, housing, market, movies, payments
+from tablelearn.plans import (
+    credit,
+    deposit,
+    deposit_models,
+    flights,
+    fuel,
+    housing,
+    market,
+    movies,
+    payments,
+)
 from tablelearn.runtime.session import build_session
 from tablelearn.sources.flight_csv import read_flight_csv
 from tablelearn.sources.graphml import read_graphml_folder
@@ -34,7 +44,9 @@ OPTIONS = {
 
 
 def _on_text(run: Callable[..., DataFrame]) -> Job:
-    return lambda spark, folder, output, **options: run(read_lines(spark, folder), output, **options)
+    return lambda spark, folder, output, **options: run(
+        read_lines(spark, folder), output, **options
+    )
 
 
 def _on_stream(table: str, start: Callable[..., StreamingQuery]) -> Job:
@@ -54,7 +66,9 @@ def _graphml_merge(spark: SparkSession, folder: str, output: str) -> None:
 
 def _stream_credit(spark: SparkSession, inbox: str, output: str, models: str, follow: bool) -> None:
     saved = spark.read.schema(SCHEMAS["saved_models"]).parquet(models)
-    await_all(start_credit_scoring(read_stream(spark, inbox, "credit_lines"), saved, output, follow))
+    await_all(
+        start_credit_scoring(read_stream(spark, inbox, "credit_lines"), saved, output, follow)
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -94,7 +108,9 @@ def build_parser() -> argparse.ArgumentParser:
     add_for_stream("stream-flights", "update the graph", _on_stream("flights", start_flight_graph))
     add_for_stream("stream-credit", "score applications", _stream_credit, "models")
     add_for_stream(
-        "stream-scores", "track daily model quality", _on_stream("class_scores", start_daily_metrics)
+        "stream-scores", "track daily model quality", _on_stream(
+            "class_scores", start_daily_metrics
+        )
     )
     add_for_stream(
         "stream-market", "track statistics", _on_stream("market_lines", start_market_statistics)

@@ -25,7 +25,7 @@ from tablelearn.operators.moments import (
     merge_grouped_moments,
     moments_fan_in,
 )
-from tablelearn.runtime.frames import small_table, summarise
+from tablelearn.runtime.frames import small_table
 from tablelearn.runtime.scratch import pin
 
 # How many given centres travel with one pass over the vectors.
@@ -36,7 +36,7 @@ Assign = Callable[[np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class Clustering:
-    """Centres numbered from 0, their weights and summed squared distances, and the rule to assign."""
+    """Centres numbered from 0, their sizes, the summed squared distance and the rule to assign."""
 
     centres: np.ndarray
     sizes: list[float]
@@ -103,7 +103,9 @@ def bisecting_kmeans(points: RowBlocks, k: int, max_iterations: int = 20) -> Clu
 
 def cost_of(points: RowBlocks, centres: np.ndarray) -> float:
     """The weighted sum of every point's squared distance to the nearest of ``centres``."""
-    cost = points.reduce(lambda block: _distances(centres, block[:, :-1]).min(axis=0) @ block[:, -1])
+    cost = points.reduce(
+        lambda block: _distances(centres, block[:, :-1]).min(axis=0) @ block[:, -1]
+    )
     return float(cost or 0.0)
 
 
@@ -131,7 +133,7 @@ def nearest_centres(table: DataFrame, vector: str, centres: DataFrame) -> DataFr
 
 
 def power_iteration(similarities: DataFrame, weight: str, k: int, iterations: int) -> DataFrame:
-    """Cluster the undirected graph ``(i, j, weight)`` by Lin and Cohen's method: ``(id, cluster)``."""
+    """``(id, cluster)`` for the undirected graph ``(i, j, weight)`` (Lin and Cohen, 2010)."""
     if similarities.isEmpty():
         return small_table(similarities.sparkSession, [], "id bigint, cluster int")
     method = PowerIterationClustering(
@@ -149,7 +151,7 @@ def _nearest(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
 
 
 def _follow(splits: Sequence[tuple[int, np.ndarray]], points: np.ndarray) -> np.ndarray:
-    """Split number ``n`` moves the points of its parent that are nearer its second centre to ``n``."""
+    """Split ``n`` moves its parent's points that are nearer its second centre to cluster ``n``."""
     labels = np.zeros(len(points), dtype=int)
     for child, (parent, halves) in enumerate(splits, start=1):
         inside = np.flatnonzero(labels == parent)
@@ -168,7 +170,9 @@ def _measure(points: RowBlocks, assign: Assign) -> dict[int, Moments]:
     def by_cluster(block: np.ndarray) -> dict[int, tuple]:
         labels = assign(block[:, :-1])
         members = {int(label): block[labels == label] for label in np.unique(labels)}
-        return {label: measure_moments(rows[:, :-1], rows[:, -1]) for label, rows in members.items()}
+        return {
+            label: measure_moments(rows[:, :-1], rows[:, -1]) for label, rows in members.items()
+        }
 
     measured = points.reduce(by_cluster, merge_grouped_moments, moments_fan_in(points.width, 16))
     return {label: Moments.of(measured[label]) for label in sorted(measured)}
@@ -178,7 +182,9 @@ def _at_rest(centres: np.ndarray, means: np.ndarray) -> bool:
     return np.allclose(centres, means, rtol=0.0, atol=1e-9 * np.ptp(means, axis=0).max())
 
 
-def _by_splits(clusters: dict[int, Moments], splits: Sequence[tuple[int, np.ndarray]]) -> Clustering:
+def _by_splits(
+    clusters: dict[int, Moments], splits: Sequence[tuple[int, np.ndarray]]
+) -> Clustering:
     means = np.array([cluster.mean for cluster in clusters.values()])
     return _clustering(list(clusters.values()), means, partial(_follow, tuple(splits)))
 

@@ -17,7 +17,7 @@ from tablelearn.learning.linear import LinearFit, LinearModel
 from tablelearn.learning.spark_ml import estimator_input
 from tablelearn.operators.moments import Moments, moments_of
 
-# An iteration adds this many features or doubles their number at most, which keeps its solves small.
+# An iteration at most adds this many features or doubles their number, which keeps solves small.
 _MIN_CHOICES = 16
 
 
@@ -33,7 +33,7 @@ class ElasticNet:
 
 
 def fit_logistic(examples: DataFrame, width: int, net: ElasticNet) -> LinearFit:
-    """Minimise the mean log loss plus the penalty. With one label only, the intercept is infinite."""
+    """Minimise the mean log loss plus the penalty. With one label, the intercept is infinite."""
     rows, ones = examples.selectExpr("count(1)", "count_if(label = 1)").first()
     if not rows:
         return LinearFit.without_examples(width)
@@ -78,7 +78,9 @@ class SquaredLoss:
         columns = np.append(self._used, -1)
         scale = np.append(self._spread, self._label_spread)
         offset = (moments.mean - self._centre)[columns]
-        products = moments.scatter[np.ix_(columns, columns)] / moments.rows + np.outer(offset, offset)
+        products = moments.scatter[np.ix_(columns, columns)] / moments.rows + np.outer(
+            offset, offset
+        )
         products /= np.outer(scale, scale)
         self._gram = np.ascontiguousarray(products[:-1, :-1])
         self._target, self._label_square = products[-1, :-1], products[-1, -1]
@@ -134,7 +136,7 @@ class SquaredLoss:
         return weights
 
     def _settle(self, start: np.ndarray, l1: float, l2: float) -> np.ndarray:
-        """Go to the minimum for the present signs, dropping each weight that reaches 0 on the way."""
+        """Go to the minimum for the present signs, dropping weights that reach 0 on the way."""
         weights = start.copy()
         while len(chosen := np.flatnonzero(weights)):
             current = weights[chosen]
@@ -150,7 +152,7 @@ class SquaredLoss:
 
 
 def _with_ridge(gram: np.ndarray, l2: float) -> np.ndarray:
-    """Add the L2 penalty to the diagonal, and a trace more so that dependent features can be solved."""
+    """Add the L2 penalty to the diagonal, and a trace more in case features are dependent."""
     return gram + np.diag(l2 + 1e-12 * np.diag(gram))
 
 

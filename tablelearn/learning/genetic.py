@@ -41,9 +41,10 @@ def search_features(examples: DataFrame, width: int, breeding: Breeding) -> Data
     """
     with RowBlocks(examples, "concat(features, array(label))") as blocks:
         totals = blocks.reduce(_totals_by_label)
-        has_both_labels = totals is not None and totals[:, -1].all()
-        history = _evolve(blocks, totals[:, :-1] / totals[:, -1:], width, breeding) if has_both_labels else []
-        return small_table(examples.sparkSession, history, _HISTORY_SCHEMA)
+        history = []
+        if totals is not None and totals[:, -1].all():
+            history = list(_evolve(blocks, totals[:, :-1] / totals[:, -1:], width, breeding))
+    return small_table(examples.sparkSession, history, _HISTORY_SCHEMA)
 
 
 def breed(
@@ -65,7 +66,9 @@ def breed(
     return children ^ flips, int(crossed.sum()), int(flips.sum())
 
 
-def _evolve(blocks: RowBlocks, means: np.ndarray, width: int, breeding: Breeding) -> Iterator[tuple]:
+def _evolve(
+    blocks: RowBlocks, means: np.ndarray, width: int, breeding: Breeding
+) -> Iterator[tuple]:
     random = np.random.default_rng(breeding.seed)
     masks = random.random((2 * breeding.pairs, width)) < 0.5
     crossovers = mutations = 0

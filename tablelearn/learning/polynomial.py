@@ -38,7 +38,9 @@ def with_monomials(examples: DataFrame, degree: int) -> DataFrame:
     """Add ``monomials``, the array of all products of 1 to ``degree`` of the ``features``."""
     expansion = PolynomialExpansion(degree=degree, inputCol="_vector", outputCol="_expanded")
     expanded = expansion.transform(examples.withColumn("_vector", array_to_vector("features")))
-    return expanded.withColumn("monomials", vector_to_array("_expanded")).drop("_vector", "_expanded")
+    return expanded.withColumn("monomials", vector_to_array("_expanded")).drop(
+        "_vector", "_expanded"
+    )
 
 
 @dataclass(frozen=True)
@@ -65,14 +67,16 @@ class CrossValidation:
         model, degree = self.fit.model, self.best.degree
         used = np.flatnonzero(model.weights)
         weights, intercept = np.array(model.weights)[used, None], model.intercept
-        values = map_vectors("features", lambda x: _expand(x, degree)[:, used] @ weights + intercept)
+        values = map_vectors(
+            "features", lambda x: _expand(x, degree)[:, used] @ weights + intercept
+        )
         return examples.withColumn("prediction", values[0])
 
 
 def cross_validate(
     examples: DataFrame, width: int, candidates: Sequence[Candidate], folds: int
 ) -> CrossValidation:
-    """Score every candidate on every ``fold`` and refit the best, all in one pass over the examples.
+    """Score every candidate on every ``fold`` and refit the best, in one pass over the examples.
 
     The pass collects each fold's moments of the highest-degree monomials. Those of a lower degree
     are a subset, those of a training set are a merge, and a held-out RMSE is a quadratic form.
@@ -103,9 +107,13 @@ def cross_validate(
     scored = [c for c in candidates if errors[c] and math.isfinite(mean_rmse[c])]
     best = min(scored, key=mean_rmse.get, default=candidates[0])
     if not parts:
-        return CrossValidation(mean_rmse, best, LinearFit.without_examples(monomial_count(width, best.degree)))
+        return CrossValidation(
+            mean_rmse, best, LinearFit.without_examples(monomial_count(width, best.degree))
+        )
     whole = Moments.of(reduce(merge_moments, parts)).select(np.append(degrees <= best.degree, True))
-    return CrossValidation(mean_rmse, best, SquaredLoss(whole, best.net.has_intercept).fit(best.net))
+    return CrossValidation(
+        mean_rmse, best, SquaredLoss(whole, best.net.has_intercept).fit(best.net)
+    )
 
 
 def _loss_key(candidate: Candidate) -> tuple[int, bool]:

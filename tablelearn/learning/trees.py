@@ -66,7 +66,9 @@ class TreeModel:
 
         A forest predicts the class that most of its trees vote for. Ties give class 0.
         """
-        scored = _with_score(examples.withColumn("_vector", array_to_vector("features")), self.fitted)
+        scored = _with_score(
+            examples.withColumn("_vector", array_to_vector("features")), self.fitted
+        )
         votes = ["score"]
         if self.algorithm == "forest":
             votes = [f"_vote_{number}" for number in range(self.fitted.getNumTrees)]
@@ -102,14 +104,16 @@ class TreeModel:
                 split = (node.split.featureIndex, node.split.leftCategoriesOrThreshold[0])
                 pending.append((2 * node_id, stored[node.leftChild]))
                 pending.append((2 * node_id + 1, stored[node.rightChild]))
-            rows.append((node_id, *split, zeros + ones, ones, 2 * share * (1 - share), float(ones > zeros)))
+            rows.append(
+                (node_id, *split, zeros + ones, ones, 2 * share * (1 - share), float(ones > zeros))
+            )
         return small_table(spark, sorted(rows), NODE_SCHEMA)
 
 
 def fit_trees(
     examples: DataFrame, width: int, key: str, algorithm: str, seed: int = 0, **settings: Any
 ) -> TreeModel | None:
-    """Fit one of the ``ALGORITHMS``, with ``settings`` replacing its defaults; ``None`` without rows.
+    """Fit one of the ``ALGORITHMS``, where ``settings`` replace defaults; ``None`` without rows.
 
     The estimators draw their samples by position, so the examples are first laid out by their
     unique ``key``. The model then depends only on them and the seed, not on the cluster.
@@ -119,7 +123,7 @@ def fit_trees(
         return None
     # Tasks grow in number and size together until they are full.
     tasks = math.ceil(max(math.sqrt(rows / _MIN_ROWS_PER_TASK) * 2, rows / _MAX_ROWS_PER_TASK))
-    laid_out = examples.select(key, "label", "features").repartition(tasks, key).sortWithinPartitions(key)
+    laid_out = examples.repartition(tasks, key).sortWithinPartitions(key)
     spec = ALGORITHMS[algorithm]
     estimator = spec.estimator(**spec.settings | settings, seed=seed)
     return TreeModel(algorithm, estimator.fit(estimator_input(laid_out, width)))

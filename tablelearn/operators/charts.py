@@ -25,7 +25,9 @@ def position_series(table: DataFrame, key: str, value: str, buckets: int = 1000)
         f"mean_{value}": f"avg({value})",
         f"max_{value}": f"max({value})",
     }
-    return summarise(numbered, ["bucket"], first_position="min(position)", points="count(1)", **ranges)
+    return summarise(
+        numbered, ["bucket"], first_position="min(position)", points="count(1)", **ranges
+    )
 
 
 def regression_lines(

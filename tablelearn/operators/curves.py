@@ -29,7 +29,9 @@ class Curves:
     by: Sequence[str]
 
     @classmethod
-    def of(cls, scores: DataFrame, score: str, by: Sequence[str] = (), label: str = "label") -> Curves:
+    def of(
+        cls, scores: DataFrame, score: str, by: Sequence[str] = (), label: str = "label"
+    ) -> Curves:
         """Rank the non-null ``score`` against the 0/1 ``label`` within each group of ``by``."""
         tied = summarise(
             scores.selectExpr(*by, f"{score} AS threshold", f"{label} AS label"),
@@ -112,7 +114,9 @@ class Curves:
         points = self.points.where("total_ones > 0 AND total_zeros > 0").selectExpr("*", stretch)
         first = "struct(max(threshold) AS threshold, min(fpr) AS fpr, min(recall) AS recall)"
         last = "struct(min(threshold) AS threshold, max(fpr) AS fpr, max(recall) AS recall)"
-        ends = summarise(points, [*self.by, "stretch"], ends=f"array_distinct(array({first}, {last}))")
+        ends = summarise(
+            points, [*self.by, "stretch"], ends=f"array_distinct(array({first}, {last}))"
+        )
         group = f"PARTITION BY {', '.join(self.by)}" if self.by else ""
         numbered = ends.selectExpr(*self.by, "inline(ends)").selectExpr(
             "*",

@@ -25,7 +25,7 @@ _TOLERANCE_MARGIN = 1e-9
 
 
 def edge_ends(edges: DataFrame) -> DataFrame:
-    """Two rows per edge: its columns, the vertex ``id`` at one end, and whether it ``leaves`` it."""
+    """Two rows per edge, each with the ``id`` of one end and whether the edge ``leaves`` it."""
     ends = "array(struct(src AS id, true AS leaves), struct(dst AS id, false AS leaves))"
     return edges.selectExpr("*", f"inline({ends})")
 

@@ -45,7 +45,9 @@ def multiply_add(
         "i", "j", f"{double(alpha)} * val * factor AS val"
     )
     if c is not None:
-        terms = terms.unionByName(nonzero_cells(c).selectExpr("i", "j", f"{double(beta)} * val AS val"))
+        terms = terms.unionByName(
+            nonzero_cells(c).selectExpr("i", "j", f"{double(beta)} * val AS val")
+        )
     return summarise(terms, ["i", "j"], val="sum(val)")
 
 
@@ -70,7 +72,7 @@ def gram_entries(table: DataFrame, vector: str, width: int, alpha: float = 1.0)
 def weighted_sums(
     table: DataFrame, by: Sequence[str], weight: str, vector: str, width: int
 ) -> DataFrame:
-    """Sum ``weight * vector`` per group, as ``(slot, weighted_sum)`` beside the group's ``rows``."""
+    """Sum ``weight * vector`` per group, as ``(slot, weighted_sum)`` beside its ``rows``."""
     terms = table.selectExpr(*by, f"{weight} AS _weight", f"{vector} AS _vector")
     sums = ", ".join(f"sum(_weight * get(_vector, {slot}))" for slot in range(width))
     totals = summarise(terms, by, rows="count(1)", sums=f"array({sums})")

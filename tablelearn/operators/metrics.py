@@ -62,7 +62,7 @@ def sums_of_squares(scores: DataFrame, by: Sequence[str] = (), weight: str = "1D
 
 
 def regression_errors(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Mean absolute and squared errors, R squared (null if labels are equal), explained variance."""
+    """Mean absolute and squared errors, R squared (null for equal labels), explained variance."""
     return sums_of_squares(scores, by).selectExpr(
         *by,
         "examples",

@@ -29,7 +29,9 @@ class Moments(NamedTuple):
         """Finish a merged measurement. A constant column gets its exact mean and no scatter."""
         rows, mean, scatter, low, high = measured
         varies = low < high
-        return cls(rows, np.where(varies, mean, low), np.where(np.outer(varies, varies), scatter, 0.0))
+        return cls(
+            rows, np.where(varies, mean, low), np.where(np.outer(varies, varies), scatter, 0.0)
+        )
 
     @property
     def covariance(self) -> np.ndarray:
@@ -74,7 +76,9 @@ def merge_moments(left: tuple, right: tuple) -> tuple:
 
 def merge_grouped_moments(left: dict, right: dict) -> dict:
     """Merge two dictionaries from group to measurement."""
-    shared = {group: merge_moments(left[group], right[group]) for group in left.keys() & right.keys()}
+    shared = {
+        group: merge_moments(left[group], right[group]) for group in left.keys() & right.keys()
+    }
     return left | right | shared
 
 

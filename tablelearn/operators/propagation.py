@@ -45,12 +45,16 @@ class Propagation:
         self._rule = rule
         if links.fits:
             self._shards = "1"
-            self._links = F.broadcast(links.table.selectExpr("src AS id", "0 AS shard", "dst", "weight"))
+            self._links = F.broadcast(
+                links.table.selectExpr("src AS id", "0 AS shard", "dst", "weight")
+            )
         else:
             self._shards = f"CAST(fan_out DIV {LINKS_PER_SHARD} + 1 AS INT)"
             self._links = _cached_in_shards(links.table, self._shards)
 
-    def advance(self, vertices: DataFrame, steps: int, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    def advance(
+        self, vertices: DataFrame, steps: int, **measures: str
+    ) -> tuple[DataFrame, dict[str, Any]]:
         """Take some steps as one query, and checkpoint and measure the vertices that result."""
         for _ in range(steps):
             vertices = self._step(vertices)
@@ -81,7 +85,9 @@ class Propagation:
             )
         )
         updated = {"value": self._rule.value, "signal": self._rule.signal}
-        return summarise(travelling, ["id"], **{column: f"max({column})" for column in kept} | updated)
+        return summarise(
+            travelling, ["id"], **{column: f"max({column})" for column in kept} | updated
+        )
 
 
 def _cached_in_shards(links: DataFrame, shards: str) -> DataFrame:

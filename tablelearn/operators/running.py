@@ -52,7 +52,9 @@ def running_totals(
     )
     totals = []
     for name, amount in amounts.items():
-        totals.append(f"sum(if(_opens, _before_{name}, {amount})) OVER ({so_far}) AS running_{name}")
+        totals.append(
+            f"sum(if(_opens, _before_{name}, {amount})) OVER ({so_far}) AS running_{name}"
+        )
         totals.append(f"first(_total_{name}) OVER ({so_far}) AS total_{name}")
     return (
         ranged.unionByName(openers, allowMissingColumns=True)
@@ -78,7 +80,9 @@ def _with_range(table: DataFrame, key: Sequence[str], rows: int) -> DataFrame:
     boundaries = F.sort_array(F.from_json(as_json, f"array<{key_type}>"))
 
     # A binary search for the number of boundaries at or below the key, one projection per step.
-    searched = table.withColumns({"_bounds": boundaries, "_key": F.expr(whole_key), "_range": F.lit(0)})
+    searched = table.withColumns(
+        {"_bounds": boundaries, "_key": F.expr(whole_key), "_range": F.lit(0)}
+    )
     for power in reversed(range(len(sample).bit_length())):
         step = 1 << power
         advance = f"if(get(_bounds, _range + {step - 1}) <= _key, _range + {step}, _range)"

@@ -17,7 +17,7 @@ TRAIN_VALIDATION_TEST = {"train": 0.8, "validation": 0.1, "test": 0.1}
 
 
 def with_split(table: DataFrame, key: str, shares: Mapping[str, float], seed: int = 0) -> DataFrame:
-    """Add ``split``: one of the names in ``shares``, drawn with a chance in proportion to its share."""
+    """Add ``split``: one of the names in ``shares``, drawn in proportion to its share."""
     if min(shares.values(), default=0) < 0 or sum(shares.values()) <= 0:
         raise ValueError(f"shares must not be negative or all zero: {dict(shares)}")
     limits = list(accumulate(shares.values()))
@@ -44,7 +44,9 @@ def sample_fractions(
     if not all(0 <= fraction <= 1 for fraction in fractions):
         raise ValueError(f"fractions must lie between 0 and 1: {fractions}")
     draws = [f"{uniform(f'sample {f}', seed, *key)} < {double(f)}" for f in fractions]
-    kept = ", ".join(f"if({draw}, {double(f)}, NULL)" for draw, f in zip(draws, fractions, strict=True))
+    kept = ", ".join(
+        f"if({draw}, {double(f)}, NULL)" for draw, f in zip(draws, fractions, strict=True)
+    )
     return table.where(" OR ".join(draws)).selectExpr(
         f"explode(array_compact(array({kept}))) AS fraction", "*"
     )

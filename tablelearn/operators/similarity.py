@@ -66,7 +66,9 @@ def _products_within_rows(cells: DataFrame) -> DataFrame:
             "pmod(hash(j), tiles) AS tile",
             "explode(sequence(0, tiles - 1)) AS partner",
         )
-        .selectExpr("i", "cell", "tile", "least(tile, partner) AS low", "greatest(tile, partner) AS high")
+        .selectExpr(
+            "i", "cell", "tile", "least(tile, partner) AS low", "greatest(tile, partner) AS high"
+        )
     )
     # The number of tasks is fixed because the work multiplies after the shuffle, which adaptive
     # execution cannot see.

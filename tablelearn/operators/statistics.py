@@ -19,7 +19,9 @@ def table_shape(table: DataFrame, vector: str = "features", by: Sequence[str] =
     return summarise(table, by, row_count="count(1)", column_count=f"max(array_size({vector}))")
 
 
-def summarise_features(table: DataFrame, vector: str = "features", by: Sequence[str] = ()) -> DataFrame:
+def summarise_features(
+    table: DataFrame, vector: str = "features", by: Sequence[str] = ()
+) -> DataFrame:
     """Count, mean, sample variance, non-zeros and norms per ``feature``. Also works on a stream."""
     return summarise(
         table.selectExpr(*by, f"posexplode({vector}) AS (feature, value)"),

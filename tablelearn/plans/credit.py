@@ -69,13 +69,15 @@ def credit_one_hot_examples(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct applications as sparse vectors, with the number of lines behind each."""
     slots, values = CREDIT.layout.sparse()
     distinct = merge_copies(CREDIT.compact(CREDIT.lines(spark, folder)), "line_id")
-    return distinct.selectExpr("line_id", "label", f"{slots} AS slots", f"{values} AS vals", "copies")
+    return distinct.selectExpr(
+        "line_id", "label", f"{slots} AS slots", f"{values} AS vals", "copies"
+    )
 
 
 def logistic_descent_weights(
     spark: SparkSession, folder: str, step: float = 10.0, penalty: float = 1e-6
 ) -> DataFrame:
-    """The weights of logistic descent on all distinct applications; the last slot is the intercept."""
+    """The weights of logistic descent on all distinct applications, with the intercept last."""
     examples = CREDIT.training_examples(CREDIT.lines(spark, folder))
     [fit] = fit_logistic(examples, CREDIT.layout.width, [Rates(step, penalty)])
     weights = (*fit.model.weights, fit.model.intercept) if fit.examples else ()

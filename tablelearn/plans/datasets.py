@@ -115,6 +115,8 @@ DEPOSIT = Dataset(
     learn_from_distinct=True,
 )
 
-MARKET = Dataset(feeds.MARKET, "contains(direction, 'Up')", Layout.of_numbers(feeds.MARKET_FEATURES))
+MARKET = Dataset(
+    feeds.MARKET, "contains(direction, 'Up')", Layout.of_numbers(feeds.MARKET_FEATURES)
+)
 HOUSING = Dataset(feeds.HOUSING, "medv", Layout.of_numbers(feeds.HOUSING_FEATURES))
 AUTO = Dataset(feeds.AUTO, "mpg", Layout.of_numbers(feeds.AUTO_FEATURES))

@@ -42,7 +42,9 @@ def deposit_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """A slot for every category that occurs in the calls, listed in the fixed layout or not."""
-    return run_category_vocabulary(DEPOSIT.lines(spark, folder), scratch_folder(spark, "vocabulary"))
+    return run_category_vocabulary(
+        DEPOSIT.lines(spark, folder), scratch_folder(spark, "vocabulary")
+    )
 
 
 def deposit_one_hot_examples(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,13 +67,17 @@ def run_deposit_model(lines: DataFrame, output: str, algorithm: str, seed: int =
         fitted, loaded = _fit_and_reload(algorithm, examples.where(reports.IN_TRAIN), output, seed)
         scored = classify(fitted, classify(loaded, examples, "loaded_"))
         agree = "score <=> loaded_score AND prediction = loaded_prediction"
-        confirmed = f"if({agree}, prediction, raise_error('the reloaded model differs')) AS prediction"
+        confirmed = f"if({agree}, prediction, raise_error('the saved model differs')) AS prediction"
         if algorithm == "svm":
             run.write_text("model.pmml", to_pmml(fitted, "term deposit SVM"))
             predictions = reports.write_predictions(run, scored, "score AS margin", confirmed)
-            run.write("areas", Curves.of(predictions.where(reports.IN_TEST), "margin", ["split"]).areas())
+            run.write(
+                "areas", Curves.of(predictions.where(reports.IN_TEST), "margin", ["split"]).areas()
+            )
         else:
-            run.write_text("rules.txt", fitted.rules() if isinstance(fitted, trees.TreeModel) else "")
+            run.write_text(
+                "rules.txt", fitted.rules() if isinstance(fitted, trees.TreeModel) else ""
+            )
             predictions = reports.write_predictions(run, scored, confirmed)
             run.write("errors", classification_errors(predictions, ["split"]))
         return predictions
@@ -120,7 +124,7 @@ def deposit_tree_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deposit_model_comparison(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
-    """The test error and ROC area of all five classifiers on one split; the best has the largest area.
+    """The test error and ROC area of all five classifiers on one split; the largest area wins.
 
     There are no rows unless train and test both hold both labels.
     """
@@ -164,16 +168,24 @@ def deposit_model_reload(spark: SparkSession, folder: str) -> DataFrame:
     fits = (partial(_fit_and_reload, name, examples, output) for name in SAVED_ALGORITHMS)
 
     def predictions(algorithm: str, fitted: Model, loaded: Model) -> DataFrame:
-        scored = classify(loaded, classify(fitted, DEPOSIT.with_features(calls), "fitted_"), "loaded_")
+        scored = classify(
+            loaded, classify(fitted, DEPOSIT.with_features(calls), "fitted_"), "loaded_"
+        )
         return scored.selectExpr(
-            f"{quoted(algorithm)} AS algorithm", "line_id", "label", "fitted_prediction", "loaded_prediction"
+            f"{quoted(algorithm)} AS algorithm",
+            "line_id",
+            "label",
+            "fitted_prediction",
+            "loaded_prediction",
         )
 
     pairs = zip(SAVED_ALGORITHMS, side_by_side(spark, *fits), strict=True)
     return stack(predictions(algorithm, *models) for algorithm, models in pairs)
 
 
-def _fit_and_reload(algorithm: str, examples: DataFrame, output: str, seed: int = 0) -> tuple[Model, Model]:
+def _fit_and_reload(
+    algorithm: str, examples: DataFrame, output: str, seed: int = 0
+) -> tuple[Model, Model]:
     """The fitted model, and the one that comes back from its folder."""
     model = fit_classifier(algorithm, examples, seed)
     folder = f"{output}/models/{algorithm}"
@@ -182,4 +194,6 @@ def _fit_and_reload(algorithm: str, examples: DataFrame, output: str, seed: int
 
 
 def _run_on_tables(spark: SparkSession, folder: str, algorithm: str) -> DataFrame:
-    return run_deposit_model(DEPOSIT.lines(spark, folder), scratch_folder(spark, "deposit"), algorithm)
+    return run_deposit_model(
+        DEPOSIT.lines(spark, folder), scratch_folder(spark, "deposit"), algorithm
+    )

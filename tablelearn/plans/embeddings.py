@@ -1,4 +1,4 @@
-"""The geometry of the dense vectors in ``embeddings``. Incomplete or non-finite ones are left out."""
+"""The geometry of the vectors in ``embeddings``. Incomplete or non-finite ones are left out."""
 
 from __future__ import annotations
 

@@ -61,7 +61,9 @@ def feature_matrix_shapes(spark: SparkSession, folder: str) -> DataFrame:
     return table_shape(_examples_by_feed(spark, folder, labelled), by=["feed"])
 
 
-def _examples_by_feed(spark: SparkSession, folder: str, chosen: Iterable[datasets.Dataset]) -> DataFrame:
+def _examples_by_feed(
+    spark: SparkSession, folder: str, chosen: Iterable[datasets.Dataset]
+) -> DataFrame:
     return stack(
         dataset.examples(read_table(spark, folder, dataset.feed.table)).selectExpr(
             f"{quoted(dataset.feed.name)} AS feed", "line_id", "label", "features"

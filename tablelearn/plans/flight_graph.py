@@ -96,7 +96,9 @@ class FlightGraph:
     def leaving(self, code: str, farther_than: int) -> FlightGraph:
         """The part of the graph that leaves airports with this code over more than a distance."""
         origins = self.codes.view("airport_id AS origin_id", where=f"code = {quoted(code)}")
-        flights = origins.attach(self.flights.where(f"dist > {int(farther_than)}"), ["origin_id"], "inner")
+        flights = origins.attach(
+            self.flights.where(f"dist > {int(farther_than)}"), ["origin_id"], "inner"
+        )
         return replace(self, flights=flights, edges=edges_of(flights))
 
     def pagerank(self, tolerance: float = RANK_TOLERANCE) -> DataFrame:
@@ -126,7 +128,9 @@ def distance_by_code(airports: DataFrame) -> DataFrame:
     """The outgoing edges and their distance per code, with the largest distance marked."""
     departing = airports.where("code IS NOT NULL AND out_degree > 0")
     totals, busiest = pin_measuring(
-        summarise(departing, ["code"], edges="sum(out_degree)", total_distance="sum(outgoing_distance)"),
+        summarise(
+            departing, ["code"], edges="sum(out_degree)", total_distance="sum(outgoing_distance)"
+        ),
         code="min_by(code, struct(-total_distance, code))",
     )
     return totals.withColumn("is_busiest", totals.code == busiest["code"])

@@ -52,7 +52,9 @@ def run_flight_ingest(spark: SparkSession, csv_folder: str, output: str) -> Data
     with job_run(spark, output) as run:
         run.report("schema", inferred=files.inferred_types, unexpected=files.unexpected_types)
         complete = " AND ".join(f"{name} IS NOT NULL" for name in FLIGHT_FIELDS)
-        judged = files.flights.selectExpr("*", f"if({complete}, 'accepted', 'quarantined') AS status")
+        judged = files.flights.selectExpr(
+            "*", f"if({complete}, 'accepted', 'quarantined') AS status"
+        )
         stored = run.write("flights", judged, partition_by="status")
         return stored.selectExpr(*FLIGHT_FIELDS, "status = 'accepted' AS complete")
 
@@ -70,9 +72,13 @@ def run_flight_network(flights: DataFrame, output: str, seed: int = 0) -> DataFr
         run.write_soon("flight_sample", lambda: flights.sample(PREVIEW_FRACTION, seed))
         edges = run.write_soon("edges", lambda: flight_graph.edges_of(flights))
         network = replace(FlightGraph.of(flights), edges=edges.result())
-        run.write_soon("edge_sample", lambda: sample_rows(network.edges.select(*EDGE_COLUMNS), 5, seed))
+        run.write_soon(
+            "edge_sample", lambda: sample_rows(network.edges.select(*EDGE_COLUMNS), 5, seed)
+        )
         run.write_soon("longest_edges", lambda: _with_sentence(network.longest_edges(10)))
-        run.write_soon("longest_from_home", lambda: network.leaving(HOME_CODE, LONG_DISTANCE).longest_edges(5))
+        run.write_soon(
+            "longest_from_home", lambda: network.leaving(HOME_CODE, LONG_DISTANCE).longest_edges(5)
+        )
 
         findings = side_by_side(
             spark,
@@ -84,11 +90,13 @@ def run_flight_network(flights: DataFrame, output: str, seed: int = 0) -> DataFr
         facts = {name: value for some in findings for name, value in some.items()}
         facts["bos_lax_edges"] = facts["route_edges"]
         schema = ", ".join(f"{name} {kind}" for name, kind in _SUMMARY_FIELDS.items())
-        return run.write("summary", small_table(spark, [[facts[name] for name in _SUMMARY_FIELDS]], schema))
+        return run.write(
+            "summary", small_table(spark, [[facts[name] for name in _SUMMARY_FIELDS]], schema)
+        )
 
 
 def run_airport_ranking(flights: DataFrame, output: str) -> DataFrame:
-    """Write and return all airports' ``ranks``, with the five best coded ones in ``top_ranks.json``."""
+    """Write and return all ``ranks``, with the five best coded airports in ``top_ranks.json``."""
     with job_run(flights.sparkSession, output) as run:
         ranks, _ = _publish_ranks(run, FlightGraph.of(flights))
         return ranks
@@ -96,7 +104,9 @@ def run_airport_ranking(flights: DataFrame, output: str) -> DataFrame:
 
 def flight_network_job(spark: SparkSession, folder: str) -> DataFrame:
     """One row of counts, punctuality, and the busiest, best-connected and best-ranked airports."""
-    return run_flight_network(read_table(spark, folder, "flights"), scratch_folder(spark, "network"))
+    return run_flight_network(
+        read_table(spark, folder, "flights"), scratch_folder(spark, "network")
+    )
 
 
 def airport_pagerank(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +142,7 @@ def route_punctuality(spark: SparkSession, folder: str) -> DataFrame:
 def flight_edge_totals(
     spark: SparkSession, folder: str, from_code: str = HOME_CODE, to_code: str = AWAY_CODE
 ) -> DataFrame:
-    """One row that counts all edges, the long, punctual and delayed ones, and those of one route."""
+    """One row counting all edges, the long, punctual and delayed ones, and those of one route."""
     return _edge_totals(_graph(spark, folder), from_code, to_code)
 
 
@@ -143,7 +153,11 @@ def airport_code_lookup(spark: SparkSession, folder: str, code: str = HOME_CODE)
 
 
 def longest_edges_from(
-    spark: SparkSession, folder: str, code: str = HOME_CODE, farther_than: int = LONG_DISTANCE, count: int = 5
+    spark: SparkSession,
+    folder: str,
+    code: str = HOME_CODE,
+    farther_than: int = LONG_DISTANCE,
+    count: int = 5,
 ) -> DataFrame:
     """The longest edges above a distance that leave the airports with one code."""
     longest = _graph(spark, folder).leaving(code, farther_than).longest_edges(count)
@@ -170,9 +184,11 @@ def flight_one_hot(spark: SparkSession, folder: str) -> DataFrame:
 def flight_sample_fraction(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     """A preview and a one percent sample of the flights.
 
-    Flights have no key, so a row is known by its place in its file, and copies are drawn one by one.
+    Flights have no key, so a row is known by its place in its file. Copies are drawn one by one.
     """
-    flights = read_table(spark, folder, "flights").select("*", "_metadata.file_name", "_metadata.row_index")
+    flights = read_table(spark, folder, "flights").select(
+        "*", "_metadata.file_name", "_metadata.row_index"
+    )
     place = ["file_name", "row_index"]
     return sample_fractions(flights, place, [PREVIEW_FRACTION, 0.01], seed).drop(*place)
 
@@ -188,14 +204,17 @@ def _graph(spark: SparkSession, folder: str) -> FlightGraph:
 
 
 def _with_sentence(edges: DataFrame) -> DataFrame:
-    sentence = "'There were (%d,%d) flights from %s to %s.', dist, arrival_delay, from_code, to_code"
-    return edges.selectExpr("place", *EDGE_COLUMNS, f"format_string({sentence}) AS sentence")
+    wording = quoted("There were (%d,%d) flights from %s to %s.")
+    sentence = f"format_string({wording}, dist, arrival_delay, from_code, to_code) AS sentence"
+    return edges.selectExpr("place", *EDGE_COLUMNS, sentence)
 
 
 def _edge_totals(network: FlightGraph, from_code: str, to_code: str) -> DataFrame:
     on_route = f"from_code = {quoted(from_code)} AND to_code = {quoted(to_code)}"
     routes = network.routes().selectExpr("*", f"if({on_route}, edges, 0) AS route_edges")
-    counts = ("edges", "long_edges", "route_edges", "on_time_edges", "delayed_edges", "zero_delay_edges")
+    counts = (
+        "edges", "long_edges", "route_edges", "on_time_edges", "delayed_edges", "zero_delay_edges"
+    )
     return summarise(routes, [], **{count: f"coalesce(sum({count}), 0)" for count in counts})
 
 

@@ -42,7 +42,9 @@ def run_housing_value(lines: DataFrame, output: str, seed: int = 0) -> DataFrame
         run.report("model", parameters=asdict(net), **fit.facts())
         line = [(fit.model.weights, fit.model.intercept)]
         models = small_table(spark, line, "weights array<double>, intercept double")
-        run.write_soon("regression_line", lambda: regression_lines(examples, CHARTED_FEATURE, models))
+        run.write_soon(
+            "regression_line", lambda: regression_lines(examples, CHARTED_FEATURE, models)
+        )
         scored = fit.model.regress(examples, HOUSING.layout)
         return reports.write_predictions(run, scored, "prediction", "residual")
 
@@ -58,7 +60,15 @@ def housing_model_summary(spark: SparkSession, folder: str) -> DataFrame:
     log.info("fitting home values with %s", net)
     fit = fit_linear(HOUSING.examples(HOUSING.lines(spark, folder)), _WIDTH, net)
     model = fit.model
-    summary = (fit.examples, model.weights, model.intercept, fit.iterations, fit.objective_history, fit.rmse, fit.r2)
+    summary = (
+        fit.examples,
+        model.weights,
+        model.intercept,
+        fit.iterations,
+        fit.objective_history,
+        fit.rmse,
+        fit.r2,
+    )
     return small_table(
         spark,
         [] if fit.r2 is None else [summary],
@@ -82,4 +92,6 @@ def housing_regression_line(spark: SparkSession, folder: str) -> DataFrame:
     """Mean home values along ``lstat``, beside the line of each saved linear model."""
     models = usable_models(read_table(spark, folder, "saved_models"), [HOUSING], ["linear"])
     examples = HOUSING.examples(HOUSING.lines(spark, folder))
-    return regression_lines(examples, CHARTED_FEATURE, models.select("model_id", "weights", "intercept"))
+    return regression_lines(
+        examples, CHARTED_FEATURE, models.select("model_id", "weights", "intercept")
+    )

@@ -39,7 +39,10 @@ def market_direction_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def random_split(
-    spark: SparkSession, folder: str, shares: Mapping[str, float] = TRAIN_VALIDATION_TEST, seed: int = 0
+    spark: SparkSession,
+    folder: str,
+    shares: Mapping[str, float] = TRAIN_VALIDATION_TEST,
+    seed: int = 0,
 ) -> DataFrame:
     """The set that each trading day belongs to, which depends only on its id and the seed."""
     days = MARKET.compact(MARKET.lines(spark, folder)).select("line_id", "label")
@@ -52,7 +55,7 @@ def market_volume_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def logistic_elastic_net_weights(spark: SparkSession, folder: str) -> DataFrame:
-    """The converged weights on all days, the intercept last; no rows unless both directions occur."""
+    """The converged weights on all days, the intercept last; none unless both directions occur."""
     examples = MARKET.training_examples(MARKET.lines(spark, folder), pinned=True)
     fit = fit_logistic(examples, MARKET.layout.width, TO_CONVERGENCE)
     has_minimum = fit.examples and math.isfinite(fit.model.intercept)
@@ -61,5 +64,7 @@ def logistic_elastic_net_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _volume_series(examples: DataFrame) -> DataFrame:
-    volumes = examples.selectExpr("line_id", f"features[{MARKET_FEATURES.index('volume')}] AS volume")
+    volumes = examples.selectExpr(
+        "line_id", f"features[{MARKET_FEATURES.index('volume')}] AS volume"
+    )
     return position_series(volumes, "line_id", "volume")

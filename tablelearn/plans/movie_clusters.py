@@ -26,7 +26,7 @@ Method = Callable[[RowBlocks, int], clustering.Clustering]
 def run_movie_clustering(
     movies: DataFrame, output: str, method: Method, k: int, components: int | None = None
 ) -> DataFrame:
-    """Cluster ``(line_id, genres)`` into ``k`` groups, and return each movie's cluster and distance.
+    """Cluster ``(line_id, genres)`` into ``k`` groups; return each movie's cluster and distance.
 
     With ``components``, the flags are first projected onto that many principal components. The run
     holds the ``assignments``, and the centres and total cost in ``clustering.json``.
@@ -37,7 +37,9 @@ def run_movie_clustering(
         if size["rows"] < (2 if components else 1):
             nothing = small_table(spark, [], "line_id bigint, cluster int, squared_distance double")
             return run.write("assignments", nothing)
-        kinds = summarise(movies, ["genres"], movies="count(1)").selectExpr("*", f"{FLAGS} AS vector")
+        kinds = summarise(movies, ["genres"], movies="count(1)").selectExpr(
+            "*", f"{FLAGS} AS vector"
+        )
         if components:
             fitted = fit_components(movies, FLAGS, len(GENRES), components)
             kinds = kinds.withColumn("vector", fitted.project("vector"))
@@ -74,4 +76,6 @@ def principal_components(spark: SparkSession, folder: str) -> DataFrame:
     if found and found.total_variance > 0:
         shares = found.variances / found.total_variance
         rows = zip(range(len(shares)), found.variances, shares, found.loadings, strict=True)
-    return small_table(spark, rows, "component int, variance double, variance_share double, loadings array<double>")
+    return small_table(
+        spark, rows, "component int, variance double, variance_share double, loadings array<double>"
+    )

@@ -34,7 +34,7 @@ _GENRE_NAMES = f"array({', '.join(map(quoted, GENRES))})"
 
 
 def distinct_movies(lines: DataFrame) -> DataFrame:
-    """The movies under their first ``line_id``, with their text fields, ``genres`` and ``copies``."""
+    """The movies under their first ``line_id``, with text fields, ``genres`` and ``copies``."""
     bits = " + ".join(f"shiftleft(`{genre}`, {bit})" for bit, genre in enumerate(GENRES))
     records = MOVIE.records(lines).selectExpr("line_id", *_TEXT_FIELDS, f"{bits} AS genres")
     return merge_copies(records, "line_id")
@@ -46,10 +46,12 @@ def read_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_catalog_ingest(lines: DataFrame, output: str) -> DataFrame:
-    """Write the movies as the typed table ``catalog`` and return it; bad lines go to ``quarantine``."""
+    """Write and return the typed ``catalog`` of movies. Bad lines go to ``quarantine``."""
     with job_run(lines.sparkSession, output) as run:
         run.write_soon("quarantine", lambda: MOVIE.quarantined(lines))
-        catalog = distinct_movies(lines).selectExpr("line_id", *_TEXT_FIELDS, f"{FLAGS} AS flags", "copies")
+        catalog = distinct_movies(lines).selectExpr(
+            "line_id", *_TEXT_FIELDS, f"{FLAGS} AS flags", "copies"
+        )
         return run.write("catalog", catalog)
 
 
@@ -62,7 +64,9 @@ def run_genre_analysis(lines: DataFrame, output: str, seed: int = 0) -> DataFram
     spark = lines.sparkSession
     with job_run(spark, output) as run:
         run.write_soon("quarantine", lambda: MOVIE.quarantined(lines))
-        movies, size = pin_measuring(distinct_movies(lines).select("line_id", "genres"), rows="count(1)")
+        movies, size = pin_measuring(
+            distinct_movies(lines).select("line_id", "genres"), rows="count(1)"
+        )
         cosines = _cosines(movies)
         exact, estimates = cosines.exact(), cosines.estimates("line_id", SIMILARITY_THRESHOLD, seed)
         run.write_soon("power_iteration", lambda: _genre_groups(estimates))
@@ -146,7 +150,9 @@ def _angular_rows(cosines: DataFrame) -> DataFrame:
 def _genre_groups(estimates: DataFrame) -> DataFrame:
     """``(cluster, size, members, genres)``; a list holds at most the 19 genres."""
     assigned = clustering.power_iteration(estimates, "estimate", k=2, iterations=5)
-    groups = summarise(assigned, ["cluster"], size="count(1)", members="sort_array(collect_list(int(id)))")
+    groups = summarise(
+        assigned, ["cluster"], size="count(1)", members="sort_array(collect_list(int(id)))"
+    )
     return groups.selectExpr("*", f"transform(members, member -> {_GENRE_NAMES}[member]) AS genres")
 
 
@@ -173,5 +179,10 @@ def _cluster_genres(run: Run, cosines: DataFrame) -> tuple[float | None, ...]:
         lambda: cluster(clustering.kmeans, vectors.withColumn("angles", projection), 2),
         bisect,
     )
-    run.report("clusterings", kmeans=plain.facts(), pca_kmeans=projected.facts(), bisecting=bisected.facts())
+    run.report(
+        "clusterings",
+        kmeans=plain.facts(),
+        pca_kmeans=projected.facts(),
+        bisecting=bisected.facts(),
+    )
     return float(moments.scatter.trace()), plain.cost, projected.cost, bisecting_cost

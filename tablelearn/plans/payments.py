@@ -60,13 +60,13 @@ def run_graphml_load(files: DataFrame, output: str) -> DataFrame:
 
 
 def load_graphml_folder(spark: SparkSession, graphml_folder: str, output: str) -> DataFrame:
-    """Run :func:`run_graphml_load` on the files of a folder, which are recognised by their paths."""
+    """Run :func:`run_graphml_load` on a folder's files, which are recognised by their paths."""
     account = read_loaded(spark, output, "files")
     return run_graphml_load(graphml.read_graphml_folder(spark, graphml_folder, account), output)
 
 
 def read_loaded(spark: SparkSession, output: str, table: str) -> DataFrame | None:
-    """One of the tables of :func:`run_graphml_load` over all its runs; ``None`` before the first."""
+    """A table of :func:`run_graphml_load` over all its runs; ``None`` before the first."""
     parts = [f"{run}/{table}" for run in finished_runs(spark, output)]
     return spark.read.parquet(*parts) if parts else None
 
@@ -101,7 +101,7 @@ def read_merged_vertices(spark: SparkSession, output: str) -> DataFrame:
 
 
 def graphml_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    """For every export, whether it was accepted and how many vertices, edges and properties it gave."""
+    """Whether each export was accepted, and how many vertices, edges and properties it gave."""
     return run_graphml_load(_files(spark, folder), scratch_folder(spark, "payments"))
 
 
@@ -122,7 +122,9 @@ def graphml_vertex_upsert(spark: SparkSession, folder: str, batches: int = 2) ->
     first, last = files.selectExpr("coalesce(min(file_id), 0)", "coalesce(max(file_id), 0)").first()
     cuts = [first + (last + 1 - first) * batch // batches for batch in range(batches + 1)]
     for start, stop in pairwise(cuts):
-        merge_exports(spread(files.where(f"file_id >= {start} AND file_id < {stop}"), "file_id"), output)
+        merge_exports(
+            spread(files.where(f"file_id >= {start} AND file_id < {stop}"), "file_id"), output
+        )
     return read_merged_vertices(spark, output)
 
 
@@ -143,9 +145,11 @@ def _vertex_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def _newest_properties(vertices: DataFrame) -> DataFrame:
-    """Merge the rows of each vertex. A vertex that is in every export is reduced inside the tasks."""
+    """Merge the rows of each vertex. One that is in every export is reduced inside the tasks."""
     seen = {"first_file_id": "min(first_file_id)", "last_file_id": "max(last_file_id)"}
     values = vertices.selectExpr("vertex_id", *seen, "inline_outer(properties)")
-    newest = summarise(values, ["vertex_id", "name"], **seen, val="max_by(val, file_id)", file_id="max(file_id)")
-    properties = "sort_array(collect_list(struct(name, val, file_id)) FILTER (WHERE name IS NOT NULL))"
-    return summarise(newest, ["vertex_id"], **seen, properties=properties)
+    newest = summarise(
+        values, ["vertex_id", "name"], **seen, val="max_by(val, file_id)", file_id="max(file_id)"
+    )
+    listed = "collect_list(struct(name, val, file_id)) FILTER (WHERE name IS NOT NULL)"
+    return summarise(newest, ["vertex_id"], **seen, properties=f"sort_array({listed})")

@@ -21,7 +21,9 @@ def entries_to_rows(spark: SparkSession, folder: str) -> DataFrame:
     return matrices.row_vectors(_entries(spark, folder, "b"), FACTORS)
 
 
-def matrix_multiply(spark: SparkSession, folder: str, alpha: float = 2.0, beta: float = 0.5) -> DataFrame:
+def matrix_multiply(
+    spark: SparkSession, folder: str, alpha: float = 2.0, beta: float = 0.5
+) -> DataFrame:
     """The cells of ``alpha * a * b + beta * c``."""
     a, b, c = (_entries(spark, folder, name) for name in "abc")
     return matrices.multiply_add(a, b, c, alpha, beta)
@@ -29,7 +31,9 @@ def matrix_multiply(spark: SparkSession, folder: str, alpha: float = 2.0, beta:
 
 def transposed_matrix_vector(spark: SparkSession, folder: str) -> DataFrame:
     """The product of the transpose of ``a`` with the vector ``x``."""
-    return matrices.transposed_times_vector(_entries(spark, folder, "a"), _entries(spark, folder, "x"))
+    return matrices.transposed_times_vector(
+        _entries(spark, folder, "a"), _entries(spark, folder, "x")
+    )
 
 
 def column_cosine(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,4 +50,6 @@ def column_cosine_sampled(
 
 
 def _entries(spark: SparkSession, folder: str, matrix: str) -> DataFrame:
-    return read_table(spark, folder, "matrix_entries").where(f"matrix = {quoted(matrix)}").drop("matrix")
+    return read_table(spark, folder, "matrix_entries").where(
+        f"matrix = {quoted(matrix)}"
+    ).drop("matrix")

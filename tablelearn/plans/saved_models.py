@@ -25,8 +25,10 @@ REGRESSED = (HOUSING, AUTO)
 Inputs = Sequence[tuple[Dataset, DataFrame]]
 
 
-def checked_models(models: DataFrame, datasets: Sequence[Dataset], kinds: Sequence[str]) -> DataFrame:
-    """The models of these feeds and kinds, with their feed's ``width`` and their ``fault``, if any."""
+def checked_models(
+    models: DataFrame, datasets: Sequence[Dataset], kinds: Sequence[str]
+) -> DataFrame:
+    """The models of these feeds and kinds, with their feed's ``width`` and any ``fault``."""
     widths = " ".join(f"WHEN {quoted(d.feed.name)} THEN {d.layout.width}" for d in datasets)
     numbers = "array_append(weights, coalesce(intercept, 0D))"
     fault = (
@@ -40,12 +42,16 @@ def checked_models(models: DataFrame, datasets: Sequence[Dataset], kinds: Sequen
     )
 
 
-def usable_models(models: DataFrame, datasets: Sequence[Dataset], kinds: Sequence[str]) -> DataFrame:
-    """The models with one finite weight per feature of their feed, and a finite or null intercept."""
+def usable_models(
+    models: DataFrame, datasets: Sequence[Dataset], kinds: Sequence[str]
+) -> DataFrame:
+    """The models with one finite weight per feature, and a finite or null intercept."""
     return checked_models(models, datasets, kinds).where("fault IS NULL").drop("width", "fault")
 
 
-def unusable_models(models: DataFrame, datasets: Sequence[Dataset], kinds: Sequence[str]) -> DataFrame:
+def unusable_models(
+    models: DataFrame, datasets: Sequence[Dataset], kinds: Sequence[str]
+) -> DataFrame:
     """The other models of these feeds and kinds, with what is wrong with them."""
     faulty = checked_models(models, datasets, kinds).where("fault IS NOT NULL")
     return faulty.selectExpr("model_id", "feed", "array_size(weights) AS weights", "width", "fault")
@@ -58,7 +64,9 @@ def with_margins(dataset: Dataset, lines: DataFrame, models: Lookup) -> DataFram
     feed = f"explode(transform(array({quoted(dataset.feed.name)}), name -> name)) AS feed"
     examples = dataset.examples(lines).selectExpr("*", feed)
     paired = models.attach(examples, ["feed"], "inner", keys_like=lines.selectExpr(feed))
-    return paired.selectExpr("*", f"{dataset.layout.dot('weights')} + coalesce(intercept, 0D) AS margin")
+    return paired.selectExpr(
+        "*", f"{dataset.layout.dot('weights')} + coalesce(intercept, 0D) AS margin"
+    )
 
 
 def run_classifier_scoring(inputs: Inputs, models: DataFrame, output: str) -> DataFrame:
@@ -68,7 +76,9 @@ def run_classifier_scoring(inputs: Inputs, models: DataFrame, output: str) -> Da
     """
     datasets = [dataset for dataset, _ in inputs]
     with job_run(models.sparkSession, output) as run:
-        run.write_soon("unusable_models", lambda: unusable_models(models, datasets, CLASSIFIER_KINDS))
+        run.write_soon(
+            "unusable_models", lambda: unusable_models(models, datasets, CLASSIFIER_KINDS)
+        )
         scores = _margins(inputs, models, CLASSIFIER_KINDS).selectExpr(
             "model_id",
             "line_id",
@@ -92,12 +102,16 @@ def run_regression_scoring(inputs: Inputs, models: DataFrame, output: str) -> Da
 
 def classifier_batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """The margin, probability and class of every line under each saved classifier of its feed."""
-    return run_classifier_scoring(*_read(spark, folder, CLASSIFIED), scratch_folder(spark, "scores"))
+    return run_classifier_scoring(
+        *_read(spark, folder, CLASSIFIED), scratch_folder(spark, "scores")
+    )
 
 
 def regression_residuals(spark: SparkSession, folder: str) -> DataFrame:
     """The prediction and residual of every line under each saved regression of its feed."""
-    return run_regression_scoring(*_read(spark, folder, REGRESSED), scratch_folder(spark, "residuals"))
+    return run_regression_scoring(
+        *_read(spark, folder, REGRESSED), scratch_folder(spark, "residuals")
+    )
 
 
 def saved_model_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,20 +136,25 @@ def saved_model_ranking(spark: SparkSession, folder: str) -> DataFrame:
         "if(kind = 'logistic', loss / examples, NULL) AS log_loss",
     )
     # Equal models must tie although their losses were summed in different orders.
-    place = "row_number() OVER (PARTITION BY feed ORDER BY round(log_loss, 12) NULLS LAST, model_id)"
+    by_loss = "round(log_loss, 12) NULLS LAST, model_id"
+    place = f"row_number() OVER (PARTITION BY feed ORDER BY {by_loss})"
     return quality.selectExpr("*", f"log_loss IS NOT NULL AND {place} = 1 AS is_best")
 
 
 def weighted_vector_sum(spark: SparkSession, folder: str) -> DataFrame:
     """The log-loss gradient of each saved logistic credit model over all good applications."""
-    models = Lookup.of(usable_models(read_table(spark, folder, "saved_models"), [CREDIT], ["logistic"]))
+    models = Lookup.of(
+        usable_models(read_table(spark, folder, "saved_models"), [CREDIT], ["logistic"])
+    )
     margins = with_margins(CREDIT, CREDIT.lines(spark, folder), models)
     surprise = f"{clamped_sigmoid('margin')} - label"
     sums = weighted_sums(margins, ["model_id"], surprise, "features", CREDIT.layout.width)
     return sums.selectExpr("model_id", "slot", "weighted_sum", "weighted_sum / rows AS gradient")
 
 
-def _read(spark: SparkSession, folder: str, datasets: Sequence[Dataset]) -> tuple[Inputs, DataFrame]:
+def _read(
+    spark: SparkSession, folder: str, datasets: Sequence[Dataset]
+) -> tuple[Inputs, DataFrame]:
     inputs = [(dataset, dataset.lines(spark, folder)) for dataset in datasets]
     return inputs, read_table(spark, folder, "saved_models")
 

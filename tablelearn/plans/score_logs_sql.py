@@ -54,7 +54,8 @@ SELECT model_id, max(tp) AS positives, max(fp) AS negatives,
     sum((recall - recall_before) * ("precision" + coalesce(precision_before, 1)) / 2) AS pr_area,
     sum((recall - recall_before) * ("precision" + coalesce(precision_before, "precision")) / 2)
         AS pr_area_flat_start
-FROM (SELECT *, lag(fpr, 1, 0) OVER down AS fpr_before, lag(recall, 1, 0) OVER down AS recall_before,
+FROM (SELECT *, lag(fpr, 1, 0) OVER down AS fpr_before,
+          lag(recall, 1, 0) OVER down AS recall_before,
           lag("precision") OVER down AS precision_before
       FROM points WINDOW down AS (PARTITION BY model_id ORDER BY point_no))
 GROUP BY model_id"""

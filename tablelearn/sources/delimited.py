@@ -103,7 +103,9 @@ class Feed:
         """The good lines as ``line_id`` and one typed column per field; absent fields are null."""
         checked = f"filter(array({self._trimmed_pieces()}), pieces -> {self._fault()} IS NULL)"
         accepted = f"if({self._is_plain()}, array({self._pieces()}), {checked})"
-        values = [f"{kind.read(self._field(name))} AS `{name}`" for name, kind in self.fields.items()]
+        values = [
+            f"{kind.read(self._field(name))} AS `{name}`" for name, kind in self.fields.items()
+        ]
         # Exploding zero or one split lines acts as a filter. A real filter would be moved below
         # the split, and then repeat it for every field that it looks at.
         return (

@@ -33,7 +33,9 @@ _ROW_SCHEMA = (
 _ROWS_PER_BATCH = 10_000
 
 
-def read_graphml_folder(spark: SparkSession, folder: str, known: DataFrame | None = None) -> DataFrame:
+def read_graphml_folder(
+    spark: SparkSession, folder: str, known: DataFrame | None = None
+) -> DataFrame:
     """The files of a folder as ``(file_id, path, xml_text)``, with higher ids for newer files.
 
     Files whose ``path`` is ``known`` are left out, and the ids go on from the largest known one.
@@ -52,11 +54,15 @@ def read_graphml_folder(spark: SparkSession, folder: str, known: DataFrame | Non
         "path", f"running_files + {last_id}L AS file_id", "modificationTime IS NULL AS is_empty"
     )
     ids = Lookup.of(numbered)
-    filled = ids.attach(files, ["path"], "inner").selectExpr("file_id", "path", "content AS xml_text")
+    filled = ids.attach(files, ["path"], "inner").selectExpr(
+        "file_id", "path", "content AS xml_text"
+    )
     return filled.union(ids.table.where("is_empty").selectExpr("file_id", "path", "X''"))
 
 
-def parse_graphml(files: DataFrame, parts: Sequence[str] = PARTS, properties: bool = True) -> DataFrame:
+def parse_graphml(
+    files: DataFrame, parts: Sequence[str] = PARTS, properties: bool = True
+) -> DataFrame:
     """Parse ``(file_id, xml_text)``, where the text may also be bytes, into rows of three parts.
 
     A ``file`` row has the ``fault`` that makes the file unusable, if any. A ``vertex`` row stands
@@ -93,7 +99,9 @@ def edges_of(parsed: DataFrame) -> DataFrame:
 
 def faults_of(parsed: DataFrame) -> DataFrame:
     """``(file_id, fault, xml_text)`` of the files that are malformed, foreign or have a DOCTYPE."""
-    return parsed.where("part = 'file' AND fault IS NOT NULL").select("file_id", "fault", "xml_text")
+    return parsed.where("part = 'file' AND fault IS NOT NULL").select(
+        "file_id", "fault", "xml_text"
+    )
 
 
 def _path(url: str) -> str:
@@ -122,7 +130,9 @@ def _elements_by_name(text: str | bytes) -> dict[str, list[ElementTree.Element]]
     return elements
 
 
-def _file_rows(file_id: int, text: str | bytes | None, parts: Sequence[str], properties: bool) -> Iterator[dict]:
+def _file_rows(
+    file_id: int, text: str | bytes | None, parts: Sequence[str], properties: bool
+) -> Iterator[dict]:
     try:
         elements, fault = _elements_by_name(text or ""), None
     except (ElementTree.ParseError, ValueError, LookupError) as error:
@@ -141,7 +151,9 @@ def _file_rows(file_id: int, text: str | bytes | None, parts: Sequence[str], pro
         return sorted(latest.items())
 
     if "file" in parts:
-        yield {"file_id": file_id, "part": "file", "fault": fault, "xml_text": text if fault else None}
+        yield {
+            "file_id": file_id, "part": "file", "fault": fault, "xml_text": text if fault else None
+        }
     if "vertex" in parts:
         for vertex_id, nodes in _nodes_by_vertex(elements).items():
             yield {

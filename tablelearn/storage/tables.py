@@ -93,7 +93,9 @@ class KeyedTable(_BatchTable):
         """The rows of the newest snapshot and of all batches since."""
         versions = self.folder.versions()
         snapshot = max((n for n in versions if n % self.SNAPSHOT_EVERY == 0), default=0)
-        parts = [self._stamped(self._read(path), n) for n, path in versions.items() if n >= snapshot]
+        parts = [
+            self._stamped(self._read(path), n) for n, path in versions.items() if n >= snapshot
+        ]
         return stack(parts or [self._stamped(self._read(), 0)])
 
     def _stamped(self, rows: DataFrame, batch: int) -> DataFrame:

@@ -26,7 +26,9 @@ def start_daily_metrics(
     dated = scores.where(f"{HAS_LABEL} AND {HAS_CLASS} AND {HAS_PROBABILITY}").selectExpr(
         "*", "CAST(scored_at AS DATE) AS score_date"
     )
-    daily = summarise(dated, _KEY, examples="count(1)", error_rate=ERROR_RATE, log_loss=MEAN_LOG_LOSS)
+    daily = summarise(
+        dated, _KEY, examples="count(1)", error_rate=ERROR_RATE, log_loss=MEAN_LOG_LOSS
+    )
     table = _table(scores.sparkSession, output)
     return start_upserting(daily, table, f"{output}/checkpoint", follow, state_partitions)
 

@@ -23,7 +23,7 @@ _SCHEMA = "line_id bigint, model_id bigint, probability double, prediction doubl
 def start_credit_scoring(
     lines: DataFrame, saved_models: DataFrame, output: str, follow: bool = False
 ) -> list[StreamingQuery]:
-    """Append the good lines of a stream to ``<output>/scores``, and the bad to ``<output>/quarantine``.
+    """Append a stream's good lines to ``<output>/scores``, and the bad to ``<output>/quarantine``.
 
     The model is the usable logistic credit model with the smallest id. Without one, the scoring
     query is not started, so the applications wait for a later start.
@@ -39,7 +39,11 @@ def start_credit_scoring(
             "prediction",
         )
     return [
-        start(rows.writeStream.format("parquet").option("path", f"{output}/{name}"), f"{output}/checkpoint/{name}", follow)
+        start(
+            rows.writeStream.format("parquet").option("path", f"{output}/{name}"),
+            f"{output}/checkpoint/{name}",
+            follow,
+        )
         for name, rows in tables.items()
     ]
 

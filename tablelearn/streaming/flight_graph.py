@@ -24,7 +24,9 @@ _TOTALS = ("in_degree", "out_degree", "outgoing_distance")
 
 def start_flight_graph(flights: DataFrame, output: str, follow: bool = False) -> StreamingQuery:
     """Keep the edges and airports in ``output`` up to date with a stream of flights."""
-    writer = flights.writeStream.foreachBatch(lambda rows, batch: merge_flights(rows, batch, output))
+    writer = flights.writeStream.foreachBatch(
+        lambda rows, batch: merge_flights(rows, batch, output)
+    )
     return start(writer, f"{output}/checkpoint", follow)
 
 

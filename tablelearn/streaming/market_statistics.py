@@ -17,7 +17,7 @@ _SCHEMA = (
 
 
 def start_market_statistics(lines: DataFrame, output: str, follow: bool = False) -> StreamingQuery:
-    """Keep the statistics in ``output`` up to date with a stream of lines. Bad lines never count."""
+    """Keep the statistics in ``output`` up to date with the good lines of a stream."""
     statistics = summarise_features(MARKET.examples(lines))
     table = _table(lines.sparkSession, output)
     return start_upserting(statistics, table, f"{output}/checkpoint", follow, state_partitions=1)

@@ -16,7 +16,7 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 def read_stream(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in the folder ``inbox``, with the declared schema of ``table``."""
+    """The Parquet files that arrive in ``inbox``, with the declared schema of ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -24,7 +24,7 @@ def read_stream(
 
 
 def start(writer: DataStreamWriter, checkpoint: str, follow: bool) -> StreamingQuery:
-    """Start a query that ends once it has caught up, or that keeps waiting if told to ``follow``."""
+    """Start a query that ends once it has caught up, unless it is told to ``follow``."""
     writer = writer.option("checkpointLocation", checkpoint)
     return (writer if follow else writer.trigger(availableNow=True)).start()
 
@@ -43,7 +43,7 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 def start_upserting(
     aggregate: DataFrame, table: KeyedTable, checkpoint: str, follow: bool, state_partitions: int
 ) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregate by upserting the groups that each batch changes.
+    """Keep ``table`` equal to a streaming aggregate, by upserting the groups that a batch changes.
 
     Every state partition writes files in every batch, so their number should follow the number of
     groups rather than the size of the cluster. The first start fixes it.
@@ -60,6 +60,8 @@ def start_upserting(
     # A query copies the session's settings as it starts.
     settings.set(_SHUFFLE_PARTITIONS, state_partitions)
     try:
-        return start(aggregate.writeStream.outputMode("update").foreachBatch(store), checkpoint, follow)
+        return start(
+            aggregate.writeStream.outputMode("update").foreachBatch(store), checkpoint, follow
+        )
     finally:
         settings.set(_SHUFFLE_PARTITIONS, usual)

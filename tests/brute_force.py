@@ -124,4 +124,6 @@ def read_graphml(text):
         if node.hasAttribute("id"):
             nodes.setdefault(attribute(node, "id"), {}).update(properties(node))
     ends = ("id", "source", "target")
-    return nodes, [(*(attribute(edge, end) for end in ends), properties(edge)) for edge in named("edge")]
+    return nodes, [
+        (*(attribute(edge, end) for end in ends), properties(edge)) for edge in named("edge")
+    ]

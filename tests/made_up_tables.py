@@ -1,4 +1,4 @@
-"""Small data folders full of awkward rows. Every row, and all the damage, is made up for the tests."""
+"""Small data folders of awkward rows. Every row, and all the damage, is made up for the tests."""
 
 import datetime
 import math
@@ -15,7 +15,7 @@ NAN, INF = math.nan, math.inf
 
 ODD_NUMBERS = ["-0", "+1.", ".5", "0.5e0", "1E+1", "1e-999", "007", " 2\t"]
 NOT_NUMBERS = ["", "?", "NA", "NaN", "Infinity", "12d", "1f", "0x1p1", "1e999", "9" * 400, ".", "٣"]
-ODD_TEXTS = ["", "T", " t ", " t", "é", "é", "￮", "😀", "a b", "a\nb", "\x00", "'"]
+ODD_TEXTS = ["", "T", " t ", "\xa0t", "\xe9", "é", "\uffee", "😀", "a b", "a\nb", "\x00", "'"]
 
 
 def write(folder, **rows_by_table):
@@ -75,16 +75,20 @@ def _feeds(draw):
     urls = "a+b/a%20b/%c3%B6/%C3/%E2%82x/%FF%41/%2520/%2B/100%/%4/%zz/é"
     return {
         "credit_lines": feed(",", ["b/a # # u/t/? g/gg c/ff/aa v/o # t/f t/f # t/f g/s # # +/-"]),
-        "deposit_lines": feed(";", [f'{call} # # # # # "yes"/no', f"{call} yes/no"], '"age";"job";"x"'),
-        "market_lines": feed(",", ['"1" 2020 # # # # # # # "Up"/Down/up/NA/sUpper'], '"","Year","x"'),
+        "deposit_lines": feed(
+            ";", [f'{call} # # # # # "yes"/no', f"{call} yes/no"], '"age";"job";"x"'
+        ),
+        "market_lines": feed(
+            ",", ['"1" 2020 # # # # # # # "Up"/Down/up/NA/sUpper'], '"","Year","x"'
+        ),
         "housing_lines": feed(",", ["1 # 0/0/25 # 0 # # # # 1/2 # # # # #"], "id,crim,zn"),
-        "auto_lines": feed(",", ["# 4/6 # # # # # 0/1 car"], "mpg,cylinders", ["￮", "😀"]),
+        "auto_lines": feed(",", ["# 4/6 # # # # # 0/1 car"], "mpg,cylinders", ["\uffee", "😀"]),
         "movie_lines": feed("|", [f'1/2 "Up"/up/😀 1-Jan x {urls} 0 {"0/0/1 " * 17} 1']),
     }
 
 
 def _flights(draw):
-    codes = ["BOS", "BOS", "LAX", "bos", "LAX ", "", None, "😀", "￮"]
+    codes = ["BOS", "BOS", "LAX", "bos", "LAX ", "", None, "😀", "\uffee"]
     ids = [10397] * 6 + [1, 2, 3, 4, 5, -6, 2**40, None]
     rows = [
         flight(
@@ -94,7 +98,9 @@ def _flights(draw):
             draw.choice([0, 500, 1000, 1001, 2600, -2000, None]),
             draw.choice([-5, 0, 7, None]),
             carrier=draw.choice(["007", "1e3", None]),
-            tail_num=draw.choice([*ODD_TEXTS, 'say "hi", twice', "a\r\nb", "a\rb", "\\", "#", None]),
+            tail_num=draw.choice(
+                [*ODD_TEXTS, 'say "hi", twice', "a\r\nb", "a\rb", "\\", "#", None]
+            ),
             dest_code=draw.choice(codes),
         )
         for _ in range(150)
@@ -138,11 +144,18 @@ def _class_scores(draw):
         return datetime.datetime(2024, 3, draw.randint(1, 3), draw.choice([0, 23]), 59)
 
     def probability():
-        return draw.choice([0.0, -0.0, 1.0, 0.5, 1e-300, None, NAN, -1.0, 2.0, *[draw.random()] * 9])
+        return draw.choice(
+            [0.0, -0.0, 1.0, 0.5, 1e-300, None, NAN, -1.0, 2.0, *[draw.random()] * 9]
+        )
 
     classes = [0.0, 1.0] * 4 + [None, NAN, -1.0, 0.5]
-    rows = [(n, 1, moment(), probability(), draw.choice(classes), draw.choice(classes)) for n in range(400)]
-    rows += [(1, 2 + label, moment(), probability(), 1.0, label) for label in (0, 1) for _ in range(9)]
+    rows = [
+        (n, 1, moment(), probability(), draw.choice(classes), draw.choice(classes))
+        for n in range(400)
+    ]
+    rows += [
+        (1, 2 + label, moment(), probability(), 1.0, label) for label in (0, 1) for _ in range(9)
+    ]
     rows += [(1, 4, moment(), 0.5, 0.0, label) for label in (0.0, 1.0, 1.0)]
     return [*rows, *rows[:20], (1, 5, moment(), None, None, None)]
 
@@ -160,7 +173,10 @@ def _regression_scores(draw):
 def _matrix_entries(draw):
     values = [0.0, 1.0, -1.0, 2.5, 4.0, None, NAN, INF]
     indices = [-3, 0, 0, 1, 2, 5, 15, 16, 2**40]
-    rows = [(draw.choice("abcxA"), draw.choice(indices), draw.choice(indices), draw.choice(values)) for _ in range(400)]
+    rows = [
+        (draw.choice("abcxA"), draw.choice(indices), draw.choice(indices), draw.choice(values))
+        for _ in range(400)
+    ]
     long_row = [("a", 7, column, 1.0 + column % 3) for column in range(300)]
     return [*rows, *long_row, ("b", 9, 1, 2.0), ("b", 9, 1, -2.0)]
 
@@ -184,7 +200,8 @@ GRAPHML_FILES = [
     "<graphml/>",
     """<?xml version="1.0" encoding="ISO-8859-1"?>
     <g:graphml xmlns:g="urn:example"><!-- <!DOCTYPE x> <node id="comment"/> -->
-      <g:key id="n" attr.name="overruled"/><g:key id="t" attr.name="town"/><g:key attr.name="no id"/>
+      <g:key id="n" attr.name="overruled"/><g:key id="t" attr.name="town"/>
+      <g:key attr.name="no id"/>
       <g:graph>
         <g:node id="a"><g:data key="n"> Zoë &amp; Co </g:data><g:data key="t">Old</g:data>
           <g:graph><g:node id="inner"><g:data key="t">Deep</g:data></g:node></g:graph></g:node>

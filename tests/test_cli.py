@@ -27,7 +27,9 @@ def test_text_files(spark, tiny_tables, folders):
     (folders[0] / "housing.csv").write_text("\n".join(lines))
     run("housing-value", *folders, "--seed", 5)
     labels = Output(spark, folders[1]).table("predictions").select("label").collect()
-    assert_same_rows(labels, housing.housing_value_job(spark, tiny_tables).select("label").collect())
+    assert_same_rows(
+        labels, housing.housing_value_job(spark, tiny_tables).select("label").collect()
+    )
 
 
 def test_csv_files(spark, tiny_tables, tmp_path):
@@ -58,7 +60,13 @@ def test_graphml_files_are_loaded_once_as_they_come(spark, folders):
 def test_arriving_files(spark, tiny_tables, tmp_path):
     for feed in ("credit", "market"):
         read_table(spark, tiny_tables, f"{feed}_lines").write.parquet(f"{tmp_path}/{feed}")
-    run("stream-credit", tmp_path / "credit", tmp_path / "a", "--models", f"{tiny_tables}/saved_models.parquet")
+    run(
+        "stream-credit",
+        tmp_path / "credit",
+        tmp_path / "a",
+        "--models",
+        f"{tiny_tables}/saved_models.parquet",
+    )
     run("stream-market", tmp_path / "market", tmp_path / "b")
     assert not read_credit_scores(spark, f"{tmp_path}/a").isEmpty()
     assert read_market_statistics(spark, f"{tmp_path}/b").count() == 7

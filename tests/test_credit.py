@@ -30,8 +30,12 @@ def test_job_scores_with_the_winner_of_the_grid(spark, tables, tmp_path):
     train, validation, test = (result.split.to_numpy() == name for name in TRAIN_VALIDATION_TEST)
     scores, losses = [], []
     for rates in credit.GRID:
-        weights, _ = brute_force.logistic_descent(features[train], labels[train], rates.step, rates.penalty)
-        scores.append(brute_force.sigmoid(np.clip(brute_force.with_ones(features) @ weights, -20, 20)))
+        weights, _ = brute_force.logistic_descent(
+            features[train], labels[train], rates.step, rates.penalty
+        )
+        scores.append(
+            brute_force.sigmoid(np.clip(brute_force.with_ones(features) @ weights, -20, 20))
+        )
         losses.append(brute_force.log_loss(scores[-1][validation] + 1e-11, labels[validation]))
     winner = scores[np.argmin(losses)]
     assert result.probability.to_numpy() == pytest.approx(winner, abs=1e-7)
@@ -40,7 +44,9 @@ def test_job_scores_with_the_winner_of_the_grid(spark, tables, tmp_path):
     output = Output(spark, tmp_path)
     reported = [c["validation_log_loss"] for c in output.report("model")["candidates"]]
     assert reported == pytest.approx(losses)
-    assert output.table("areas").first().roc_area == pytest.approx(brute_force.roc_area(winner[test], labels[test]))
+    assert output.table("areas").first().roc_area == pytest.approx(
+        brute_force.roc_area(winner[test], labels[test])
+    )
     assert output.table("thresholds").count() == len(set(result.probability[test]))
     assert output.table("quarantine").count() > 0
 
@@ -55,7 +61,9 @@ def test_genetic_search_finds_a_mask_as_good_as_all_features(spark, small_tables
 
     def fitness(mask):
         chosen = features[:, mask]
-        to_zero, to_one = (((chosen - chosen[labels == y].mean(axis=0)) ** 2).sum(axis=1) for y in (0, 1))
+        to_zero, to_one = (
+            ((chosen - chosen[labels == y].mean(axis=0)) ** 2).sum(axis=1) for y in (0, 1)
+        )
         return np.mean((to_one < to_zero) == labels)
 
     history = credit.genetic_feature_search(spark, small_tables).orderBy("generation").collect()

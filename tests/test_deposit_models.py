@@ -19,7 +19,9 @@ ERROR_LIMITS = {"boosted_trees": 0.16, "tree": 0.18, "forest": 0.3}
 def run_job(spark, folder, output, algorithm):
     """The job's predictions, the features behind them, and which rows it trained on."""
     ids, labels, features = examples_of(distinct_of(DEPOSIT_EXAMPLES), folder)
-    result = by_line(deposit_models.run_deposit_model(DEPOSIT.lines(spark, folder), str(output), algorithm))
+    result = by_line(
+        deposit_models.run_deposit_model(DEPOSIT.lines(spark, folder), str(output), algorithm)
+    )
     assert (result.line_id == ids).all() and (result.label == labels).all()
     assert_split_shares(result.split, TRAIN_TEST)
     return result, features, labels, result.split.to_numpy() == "train"
@@ -41,7 +43,9 @@ def test_svm_job_saves_and_exports_its_model(spark, tiny_tables, tmp_path):
     assert (result.prediction == (margins > 0)).all()
 
     output = Output(spark, tmp_path)
-    assert output.table("areas").first().roc_area == pytest.approx(brute_force.roc_area(margins[~train], labels[~train]))
+    assert output.table("areas").first().roc_area == pytest.approx(
+        brute_force.roc_area(margins[~train], labels[~train])
+    )
     saved = load_model(spark, f"{tmp_path}/models/svm")
     exported = ElementTree.fromstring(output.text("model.pmml")).findall(".//{*}NumericPredictor")
     assert tuple(float(term.get("coefficient")) for term in exported) == saved.weights
@@ -54,8 +58,12 @@ def test_logistic_job_comes_close_to_the_minimum(spark, small_tables, tmp_path):
     fit = output.report("model")
     model = fit["weights"], fit["intercept"]
     assert fit["iterations"] <= 10
-    assert brute_force.share_of_gap_closed(features[train], labels[train], *model, logistic=True) > 0.9
-    assert result.probability.to_numpy() == pytest.approx(brute_force.sigmoid(features @ model[0] + model[1]))
+    assert brute_force.share_of_gap_closed(
+        features[train], labels[train], *model, logistic=True
+    ) > 0.9
+    assert result.probability.to_numpy() == pytest.approx(
+        brute_force.sigmoid(features @ model[0] + model[1])
+    )
     assert {row.split for row in output.table("areas").collect()} == {"train", "test"}
     assert output.table("quarantine").where("reason = 'header'").isEmpty()
 
@@ -72,13 +80,18 @@ def test_tree_jobs_predict_held_out_calls(spark, small_tables, tmp_path, algorit
 
 def test_tree_rules_hold_up_against_the_data(spark, small_tables):
     _, labels, features = examples_of(distinct_of(DEPOSIT_EXAMPLES), small_tables)
-    nodes = {node.node_id: node for node in deposit_models.deposit_tree_rules(spark, small_tables).collect()}
+    nodes = {
+        node.node_id: node
+        for node in deposit_models.deposit_tree_rules(spark, small_tables).collect()
+    }
     reaching, mistakes = {1: np.ones(len(labels), dtype=bool)}, 0
     for node_id, node in sorted(nodes.items()):
         inside = reaching.pop(node_id)
         share = labels[inside].mean()
         assert (node.examples, node.ones) == (inside.sum(), labels[inside].sum())
-        assert (node.gini, node.prediction) == pytest.approx((2 * share * (1 - share), float(share > 0.5)))
+        assert (node.gini, node.prediction) == pytest.approx(
+            (2 * share * (1 - share), float(share > 0.5))
+        )
         if node.slot is None:
             mistakes += np.sum(labels[inside] != node.prediction)
             continue

@@ -15,7 +15,9 @@ from tests.support import Output, assert_split_shares, by_line, examples_of
 
 def least_squares_rmse(features, labels, degree):
     factors = brute_force.with_ones((features - features.mean(axis=0)) / features.std(axis=0)).T
-    design = np.array([np.prod(some, axis=0) for some in combinations_with_replacement(factors, degree)]).T
+    design = np.array(
+        [np.prod(some, axis=0) for some in combinations_with_replacement(factors, degree)]
+    ).T
     return np.sqrt(np.mean((design @ np.linalg.lstsq(design, labels)[0] - labels) ** 2))
 
 
@@ -23,7 +25,9 @@ def test_held_out_errors_are_low_but_not_below_the_possible(spark, small_tables)
     _, labels, features = examples_of(AUTO_EXAMPLES, small_tables)
     rows = fuel.fuel_cross_validation(spark, small_tables).collect()
     assert len({row[:4] for row in rows}) == 24
-    assert {(row.degree, row.monomials, row.examples) for row in rows} == {(2, 35, len(labels)), (5, 791, len(labels))}
+    assert {(row.degree, row.monomials, row.examples) for row in rows} == {
+        (2, 35, len(labels)), (5, 791, len(labels))
+    }
     best = min(rows, key=lambda row: row.mean_rmse)
     assert [row for row in rows if row.is_best] == [best]
     assert best.mean_rmse < 0.45 * labels.std()
@@ -40,6 +44,12 @@ def test_job_predicts_with_the_reported_polynomial(spark, small_tables, tmp_path
 
     output = Output(spark, tmp_path)
     fit, [best] = output.report("model"), output.table("grid").where("is_best").collect()
-    assert set(result[["degree", "penalty", "l1_share", "has_intercept"]].itertuples(index=False)) == {best[:4]}
-    monomials = np.stack(by_line(fuel.polynomial_features(spark, small_tables, best.degree)).monomials)
-    assert result.prediction.to_numpy() == pytest.approx(monomials @ fit["weights"] + fit["intercept"])
+    assert set(
+        result[["degree", "penalty", "l1_share", "has_intercept"]].itertuples(index=False)
+    ) == {best[:4]}
+    monomials = np.stack(
+        by_line(fuel.polynomial_features(spark, small_tables, best.degree)).monomials
+    )
+    assert result.prediction.to_numpy() == pytest.approx(
+        monomials @ fit["weights"] + fit["intercept"]
+    )

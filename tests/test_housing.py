@@ -18,12 +18,17 @@ def test_summary_describes_a_nearly_optimal_fit(spark, tables):
     assert brute_force.share_of_gap_closed(features, labels, *model, logistic=False) > 0.99
 
     history = fit.objective_history
-    ends = [brute_force.elastic_net_objective(features, labels, *m, False) for m in ((np.zeros(13), labels.mean()), model)]
+    ends = [
+        brute_force.elastic_net_objective(features, labels, *m, False)
+        for m in ((np.zeros(13), labels.mean()), model)
+    ]
     assert [history[0], history[-1]] == pytest.approx(ends, rel=1e-9)
     assert history == sorted(history, reverse=True) and len(history) == fit.iterations + 1 <= 11
 
     mse = np.mean((labels - features @ model[0] - model[1]) ** 2)
-    assert (fit.examples, fit.rmse, fit.r2) == pytest.approx((len(labels), mse**0.5, 1 - mse / labels.var()), rel=1e-9)
+    assert (fit.examples, fit.rmse, fit.r2) == pytest.approx(
+        (len(labels), mse**0.5, 1 - mse / labels.var()), rel=1e-9
+    )
 
 
 def test_job_predicts_with_the_model_of_its_train_split(spark, small_tables, tmp_path):
@@ -36,7 +41,9 @@ def test_job_predicts_with_the_model_of_its_train_split(spark, small_tables, tmp
     fit = output.report("model")
     model = fit["weights"], fit["intercept"]
     train = result.split == "train"
-    assert brute_force.share_of_gap_closed(features[train], labels[train], *model, logistic=False) > 0.99
+    assert brute_force.share_of_gap_closed(
+        features[train], labels[train], *model, logistic=False
+    ) > 0.99
     assert result.residual.to_numpy() == pytest.approx(labels - features @ model[0] - model[1])
     assert fit["rmse"] == pytest.approx(np.sqrt(np.mean(result.residual[train] ** 2)))
     assert output.table("regression_line").toPandas().points.sum() == len(ids)

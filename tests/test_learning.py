@@ -27,7 +27,9 @@ def random():
 
 
 def test_inference_on_a_textbook_case(spark):
-    slope, intercept = sorted(infer_coefficients(examples_table(spark, FIVE_X, FIVE_Y), 1).collect())
+    slope, intercept = sorted(
+        infer_coefficients(examples_table(spark, FIVE_X, FIVE_Y), 1).collect()
+    )
     assert tuple(slope) == pytest.approx((0, 0.6, 0.282843, 2.121320, 0.124027, 3), abs=1e-6)
     assert tuple(intercept) == pytest.approx((1, 2.2, 0.938083, 2.345208, 0.100743, 3), abs=1e-6)
 
@@ -61,7 +63,9 @@ def test_elastic_net_reaches_the_same_minimum_as_spark_ml(spark, random, net):
         tol=1e-12,
     ).fit(examples.withColumn("features", array_to_vector("features")))
     model = fit_linear(examples, 6, net).model
-    assert [*model.weights, model.intercept] == pytest.approx([*converged.coefficients, converged.intercept], abs=1e-4)
+    assert [*model.weights, model.intercept] == pytest.approx(
+        [*converged.coefficients, converged.intercept], abs=1e-4
+    )
 
 
 def test_elastic_net_with_more_features_than_rows_and_with_constants(spark, random):
@@ -75,11 +79,17 @@ def test_elastic_net_with_more_features_than_rows_and_with_constants(spark, rand
 
 def test_one_pass_cross_validation_equals_refitting_every_fold(spark, random):
     x = random.normal(size=(90, 2))
-    examples = with_fold(examples_table(spark, x, x[:, 0] * x[:, 1] + random.normal(size=90) / 9), "line_id", 3)
-    grid = [polynomial.Candidate(degree, ElasticNet(0.01, 0.5, degree != 3)) for degree in (1, 2, 3)]
+    examples = with_fold(
+        examples_table(spark, x, x[:, 0] * x[:, 1] + random.normal(size=90) / 9), "line_id", 3
+    )
+    grid = [
+        polynomial.Candidate(degree, ElasticNet(0.01, 0.5, degree != 3)) for degree in (1, 2, 3)
+    ]
     search = polynomial.cross_validate(examples, 2, grid, 3)
     for candidate in grid:
-        expanded = polynomial.with_monomials(examples, candidate.degree).selectExpr("fold", "label", "monomials AS features")
+        expanded = polynomial.with_monomials(examples, candidate.degree).selectExpr(
+            "fold", "label", "monomials AS features"
+        )
         width, errors = polynomial.monomial_count(2, candidate.degree), []
         for fold in range(3):
             model = fit_linear(expanded.where(f"fold != {fold}"), width, candidate.net).model
@@ -102,7 +112,10 @@ def test_a_forest_votes_and_does_not_depend_on_partitioning(spark, random):
     examples = examples_table(spark, x, x.sum(axis=1) + random.normal(size=400) > 0)
     forest = fit_trees(examples, 4, "line_id", "forest")
     vectors = examples.withColumn("features", array_to_vector("features"))
-    votes = sum(by_line(tree.transform(vectors).select("line_id", "prediction")).prediction for tree in forest.fitted.trees)
+    votes = sum(
+        by_line(tree.transform(vectors).select("line_id", "prediction")).prediction
+        for tree in forest.fitted.trees
+    )
     result = by_line(forest.classify(examples))
     assert (result.prediction == (votes >= 2)).all()
     assert (result.prediction != (result.score > 0.5)).any()
@@ -126,7 +139,9 @@ def test_genetic_search_needs_both_labels(spark):
 @pytest.mark.parametrize("method", [clustering.kmeans, clustering.bisecting_kmeans])
 def test_clusterers_recover_separated_groups_and_stop_when_points_run_out(spark, random, method):
     groups = random.integers(0, 3, 90)
-    examples = examples_table(spark, np.array([[0, 0], [30, 0], [0, 9]])[groups] + random.random((90, 2)), groups)
+    examples = examples_table(
+        spark, np.array([[0, 0], [30, 0], [0, 9]])[groups] + random.random((90, 2)), groups
+    )
     with clustering.weighted_points(examples, "features") as points:
         found = method(points, 3)
     result = found.with_cluster(examples, "features").toPandas()
@@ -140,8 +155,14 @@ def test_clusterers_recover_separated_groups_and_stop_when_points_run_out(spark,
 
 def test_more_centres_than_one_pass_takes_are_all_considered(spark, monkeypatch):
     monkeypatch.setattr(clustering, "CENTRES_PER_PASS", 2)
-    centres = small_table(spark, [(n, [x]) for n, x in enumerate([1.0, 9.0, 3.0, 1.0, 5.0])], "centre_id int, centre array<double>")
-    result = by_line(clustering.nearest_centres(examples_table(spark, FIVE_X, FIVE_Y), "features", centres))
+    centres = small_table(
+        spark,
+        [(n, [x]) for n, x in enumerate([1.0, 9.0, 3.0, 1.0, 5.0])],
+        "centre_id int, centre array<double>",
+    )
+    result = by_line(
+        clustering.nearest_centres(examples_table(spark, FIVE_X, FIVE_Y), "features", centres)
+    )
     assert list(result.centre_id) == [0, 0, 2, 2, 4]
     assert list(result.squared_distance) == [0, 1, 0, 1, 0]
 

@@ -34,10 +34,16 @@ def test_job_reports_its_fit_curves_and_chart(spark, small_tables, tmp_path):
     fit = output.report("model")
     model = fit["weights"], fit["intercept"]
     train = result.split == "train"
-    assert brute_force.share_of_gap_closed(features[train], labels[train], *model, logistic=True) > 0.9
+    assert brute_force.share_of_gap_closed(
+        features[train], labels[train], *model, logistic=True
+    ) > 0.9
     assert len(fit["objective_history"]) == fit["iterations"] + 1 <= 11
-    assert result.probability.to_numpy() == pytest.approx(brute_force.sigmoid(features @ model[0] + model[1]))
+    assert result.probability.to_numpy() == pytest.approx(
+        brute_force.sigmoid(features @ model[0] + model[1])
+    )
     for areas in output.table("areas").collect():
         rows = result[result.split == areas.split]
-        assert areas.roc_area == pytest.approx(brute_force.roc_area(rows.probability.to_numpy(), rows.label))
+        assert areas.roc_area == pytest.approx(
+            brute_force.roc_area(rows.probability.to_numpy(), rows.label)
+        )
     assert_matches_sql(output.table("volume_series"), market_sql.VOLUME_SERIES, small_tables)

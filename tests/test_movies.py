@@ -10,7 +10,9 @@ from tests.support import Output, assert_matches_sql, by_line, run_sql
 
 
 def flags_of(folder):
-    return np.array(run_sql(f"{movies_sql.CATALOG} ORDER BY line_id", folder)["flags"].to_pylist(), float)
+    return np.array(
+        run_sql(f"{movies_sql.CATALOG} ORDER BY line_id", folder)["flags"].to_pylist(), float
+    )
 
 
 def total_cost(vectors):
@@ -27,7 +29,9 @@ def test_estimates_are_close_and_exact_for_rare_genres(spark, tables):
     pairs = movies.genre_cosine_with_estimate(spark, tables)
     assert_matches_sql(pairs.select("i", "j", "cosine"), movies_sql.GENRE_COSINES, tables)
     result, totals = pairs.toPandas(), flags_of(tables).sum(axis=0)
-    assert result.abs_error.to_numpy() == pytest.approx((result.cosine - result.estimate.fillna(0)).abs())
+    assert result.abs_error.to_numpy() == pytest.approx(
+        (result.cosine - result.estimate.fillna(0)).abs()
+    )
     assert result.mean_abs_error.to_numpy() == pytest.approx(result.abs_error.mean())
     assert result.abs_error.max() <= 0.3 and result.abs_error.mean() <= 0.03
     rare = np.maximum(totals[result.i], totals[result.j]) <= 294
@@ -37,9 +41,13 @@ def test_estimates_are_close_and_exact_for_rare_genres(spark, tables):
 def test_genre_job_summarises_and_reports(spark, tables, tmp_path):
     flags = flags_of(tables)
     [summary] = movies.run_genre_analysis(read_feed(spark, tables, MOVIE), str(tmp_path)).collect()
-    assert summary[:4] == (len(flags), flags[:, 5].sum(), flags[:, 18].sum(), flags[:, 14] @ flags[:, 8])
+    assert summary[:4] == (
+        len(flags), flags[:, 5].sum(), flags[:, 18].sum(), flags[:, 14] @ flags[:, 8]
+    )
     cosines = run_sql(movies_sql.GENRE_COSINES, tables)["cosine"].to_numpy()
-    assert (summary.genre_pairs, summary.mean_cosine) == pytest.approx((len(cosines), cosines.mean()))
+    assert (summary.genre_pairs, summary.mean_cosine) == pytest.approx(
+        (len(cosines), cosines.mean())
+    )
     assert summary.estimate_mae <= 0.03
 
     angles = np.array(run_sql(movies_sql.GENRE_ANGLES, tables)["angles"].to_pylist())
@@ -51,7 +59,11 @@ def test_genre_job_summarises_and_reports(spark, tables, tmp_path):
         centres = np.array(output.report("clusterings")[name]["centres"])
         nearest = ((vectors[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
         assert summary[f"{name}_cost"] == pytest.approx(nearest.sum())
-    assert output.report("genres") == {"rows": len(flags), "columns": 19, "totals": dict(zip(GENRES, flags.sum(axis=0), strict=True))}
+    assert output.report("genres") == {
+        "rows": len(flags),
+        "columns": 19,
+        "totals": dict(zip(GENRES, flags.sum(axis=0), strict=True)),
+    }
     assert output.table("power_iteration").count() == 2
 
 
@@ -89,7 +101,9 @@ def test_principal_components_of_the_flags(spark, tables):
     variances, loadings = brute_force.principal_components(flags, 10)
     result = movie_clusters.principal_components(spark, tables).toPandas().sort_values("component")
     assert result.variance.to_numpy() == pytest.approx(variances)
-    assert result.variance_share.to_numpy() == pytest.approx(variances / flags.var(axis=0, ddof=1).sum())
+    assert result.variance_share.to_numpy() == pytest.approx(
+        variances / flags.var(axis=0, ddof=1).sum()
+    )
     assert np.stack(result.loadings) == pytest.approx(loadings, abs=1e-9)
 
 

@@ -63,7 +63,9 @@ def test_converged_pagerank_keeps_its_bound_on_a_cycle_of_five(spark):
     for source, target in arcs:
         passing[target, source] = 0.85
     ranks = graph.converged_pagerank(small_table(spark, arcs, "src int, dst int"), 0.05)
-    assert last_column(ranks) == pytest.approx(np.linalg.solve(np.eye(6) - passing, [0.15] * 6), rel=0.05)
+    assert last_column(ranks) == pytest.approx(
+        np.linalg.solve(np.eye(6) - passing, [0.15] * 6), rel=0.05
+    )
 
 
 def test_a_layout_may_not_give_a_slot_two_meanings_or_exceed_its_width():
@@ -84,24 +86,32 @@ def test_a_split_depends_only_on_key_and_seed(spark):
 
 
 def test_copies_of_a_flight_are_sampled_one_by_one_and_repeatably(spark, tmp_path):
-    rows = [flight(1, "BOS", 2, 5, 0)] * 20_000 + [flight(None, None, 2, n, 0) for n in range(20_000)]
+    rows = [flight(1, "BOS", 2, 5, 0)] * 20_000 + [
+        flight(None, None, 2, n, 0) for n in range(20_000)
+    ]
     folder = made_up_tables.write(tmp_path, flights=rows)
     sample = flights.flight_sample_fraction(spark, folder).collect()
     sizes = Counter((row.fraction, row.origin_code) for row in sample)
     for fraction in (5e-5, 0.01):
         for code in ("BOS", None):
-            assert abs(sizes[fraction, code] - 20_000 * fraction) <= 5 * math.sqrt(20_000 * fraction) + 3
+            assert abs(sizes[fraction, code] - 20_000 * fraction) <= 5 * math.sqrt(
+                20_000 * fraction
+            ) + 3
     assert {row[1:] for row in sample} <= set(rows)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
         assert Counter(flights.flight_sample_fraction(spark, folder).collect()) == Counter(sample)
 
 
 def test_an_exact_number_of_edges_is_drawn_whatever_the_row_order(spark, odd_tables):
-    edges = edges_of(read_table(spark, odd_tables, "flights").orderBy("dist").repartition(3)).drop("flights")
+    edges = edges_of(
+        read_table(spark, odd_tables, "flights").orderBy("dist").repartition(3)
+    ).drop("flights")
     drawn = flights.edge_sample_n(spark, odd_tables).collect()
     assert len(set(drawn)) == 5 and drawn == sampling.sample_rows(edges, 5).collect()
     assert drawn != flights.edge_sample_n(spark, odd_tables, seed=1).collect()
-    assert sorted(flights.edge_sample_n(spark, odd_tables, count=999).collect()) == sorted(edges.collect())
+    assert sorted(flights.edge_sample_n(spark, odd_tables, count=999).collect()) == sorted(
+        edges.collect()
+    )
 
 
 def test_areas_of_a_known_ranking(spark):
@@ -111,7 +121,9 @@ def test_areas_of_a_known_ranking(spark):
 
 
 def test_binned_curves_have_few_exact_points_and_nearly_the_full_area(spark, tables):
-    full = run_sql(score_logs_sql.ROC_CURVES, tables).to_pandas().set_index(["model_id", "threshold"])
+    full = run_sql(score_logs_sql.ROC_CURVES, tables).to_pandas().set_index(
+        ["model_id", "threshold"]
+    )
     areas = run_sql(score_logs_sql.CURVE_AREAS, tables).to_pandas().set_index("model_id")
     binned = score_logs.roc_curve_binned(spark, tables).toPandas().sort_values("point_no")
     assert set(binned.model_id) == set(areas.query("positives > 0 and negatives > 0").index)
@@ -121,7 +133,9 @@ def test_binned_curves_have_few_exact_points_and_nearly_the_full_area(spark, tab
         inner = curve[1:-1].join(full, ["model_id", "threshold"], rsuffix="_exact")
         assert (np.diff(inner.threshold) < 0).all()
         assert (inner.fpr == inner.fpr_exact).all() and (inner.tpr == inner.tpr_exact).all()
-        assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(areas.roc_area[model_id], abs=0.005)
+        assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(
+            areas.roc_area[model_id], abs=0.005
+        )
 
 
 def test_sampled_cosines_are_close_to_the_exact_ones(spark, tables):
@@ -133,7 +147,9 @@ def test_sampled_cosines_are_close_to_the_exact_ones(spark, tables):
 
 
 def test_thinning_heavy_columns_is_unbiased_at_any_scale_of_values(spark):
-    cells = spark.range(40 * 3000).selectExpr("id DIV 40 AS i", "id % 40 AS j", "pow(3, id % 40) AS val")
+    cells = spark.range(40 * 3000).selectExpr(
+        "id DIV 40 AS i", "id % 40 AS j", "pow(3, id % 40) AS val"
+    )
     estimates = sparse_cosines(cells, threshold=0.5).toPandas().cosine
     assert len(estimates) == 40 * 39 / 2 and estimates.std() > 0.02
     assert estimates.mean() == pytest.approx(1, abs=0.05)
@@ -146,7 +162,11 @@ def test_angles_run_from_zero_to_one_in_either_direction(spark):
 
 
 def test_correlations_survive_a_large_offset(spark):
-    rows = spark.range(30_000, numPartitions=5).selectExpr("array(1e12 + id % 7, -(id % 7), 0.1D) AS x")
-    matrix = {(row.i, row.j): row.correlation for row in pearson_correlations(rows, "x", 3).collect()}
+    rows = spark.range(30_000, numPartitions=5).selectExpr(
+        "array(1e12 + id % 7, -(id % 7), 0.1D) AS x"
+    )
+    matrix = {
+        (row.i, row.j): row.correlation for row in pearson_correlations(rows, "x", 3).collect()
+    }
     assert matrix[0, 1] == pytest.approx(-1, abs=1e-7)
     assert matrix[0, 2] is None and matrix[2, 2] == 1

@@ -86,7 +86,9 @@ def test_a_rerun_after_a_stop_loads_no_file_twice(spark, odd_tables, tmp_path, m
 
 
 def test_upsert_keeps_the_newest_value_of_each_property(spark, tables):
-    assert_same_rows(payments.graphml_vertex_upsert(spark, tables).collect(), merged_vertices(tables))
+    assert_same_rows(
+        payments.graphml_vertex_upsert(spark, tables).collect(), merged_vertices(tables)
+    )
 
 
 def test_merges_may_come_in_any_order_twice_or_be_stopped(spark, odd_tables, tmp_path, monkeypatch):
@@ -100,7 +102,9 @@ def test_merges_may_come_in_any_order_twice_or_be_stopped(spark, odd_tables, tmp
     assert payments.read_merged_vertices(spark, output).collect() == before
     payments.merge_exports(older, output)
     payments.merge_exports(older, output)
-    assert_same_rows(payments.read_merged_vertices(spark, output).collect(), merged_vertices(odd_tables))
+    assert_same_rows(
+        payments.read_merged_vertices(spark, output).collect(), merged_vertices(odd_tables)
+    )
 
 
 def test_pagerank_is_within_its_error_of_the_solution(spark, tables):

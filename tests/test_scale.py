@@ -19,7 +19,10 @@ from tests.support import assert_matches_sql, assert_same_rows, plan_of, setting
 @pytest.fixture
 def many_tasks(spark):
     """Keeps adaptive execution from merging small tasks, so that their balance shows."""
-    changed = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    changed = {
+        "spark.sql.shuffle.partitions": "24",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     with settings(spark, changed):
         yield
 
@@ -27,17 +30,22 @@ def many_tasks(spark):
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have key 0, and another third have none."""
-    return spark.range(24_000, numPartitions=24).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    return spark.range(24_000, numPartitions=24).selectExpr(
+        "id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    )
 
 
 def largest_task_share(table):
-    return table.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts(normalize=True).max()
+    tasks = table.withColumn("task", F.spark_partition_id()).toPandas().task
+    return tasks.value_counts(normalize=True).max()
 
 
 @pytest.mark.usefixtures("many_tasks")
 def test_running_totals_are_exact_and_split_large_groups(skewed):
     result = running_totals(skewed, ["key"], ["id"], ids="id")
-    plain = skewed.selectExpr("*", "sum(id) OVER (PARTITION BY key ORDER BY id)", "sum(id) OVER (PARTITION BY key)")
+    plain = skewed.selectExpr(
+        "*", "sum(id) OVER (PARTITION BY key ORDER BY id)", "sum(id) OVER (PARTITION BY key)"
+    )
     assert_same_rows(result.collect(), plain.collect())
     assert largest_task_share(result) < 0.25
 
@@ -67,7 +75,9 @@ def test_cached_links_are_not_shuffled_again_by_a_step(spark, monkeypatch):
     links = Lookup.of(spark.range(100).selectExpr("id AS src", "id + 1 AS dst", "1D AS weight"))
     vertices = spark.range(101).selectExpr("id", "1L AS fan_out", "0D AS value", "1D AS signal")
     monkeypatch.setattr(propagation, "pin_measuring", plan_of)
-    with propagation.Propagation(links, propagation.Rule("signal", "max(value)", "sum(message)")) as loop:
+    with propagation.Propagation(
+        links, propagation.Rule("signal", "max(value)", "sum(message)")
+    ) as loop:
         plan = loop.advance(vertices, 1).splitlines()
     cache = next(number for number, line in enumerate(plan) if "TableCacheQueryStage" in line)
     assert not any("Exchange" in line for line in plan[cache - 2 : cache])
@@ -75,7 +85,9 @@ def test_cached_links_are_not_shuffled_again_by_a_step(spark, monkeypatch):
 
 def test_rows_cut_into_many_tiles_give_the_same_cosines(spark, tiny_tables, monkeypatch):
     monkeypatch.setattr(similarity, "CELLS_PER_TILE", 2)
-    assert_matches_sql(ratings.column_cosine(spark, tiny_tables), ratings_sql.COLUMN_COSINES, tiny_tables)
+    assert_matches_sql(
+        ratings.column_cosine(spark, tiny_tables), ratings_sql.COLUMN_COSINES, tiny_tables
+    )
 
 
 def test_summaries_merged_in_a_tree_cover_all_rows_and_skip_empty_tasks(spark):
@@ -110,7 +122,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     ("query", "fragments"),
     [
         (flights.longest_edges_from, ["GreaterThan(dist,1000)", "TakeOrderedAndProject"]),
-        (flights.top_degree_airports, ["ReadSchema: struct<origin_id:bigint,dest_id:bigint,arrival_delay:int,dist:int>", "row_number(), 3, Partial"]),
+        (
+            flights.top_degree_airports,
+            [
+                "ReadSchema: struct<origin_id:bigint,dest_id:bigint,arrival_delay:int,dist:int>",
+                "row_number(), 3, Partial",
+            ],
+        ),
         (flights.airport_code_lookup, ["EqualTo(origin_code,BOS)"]),
         (ratings.entries_to_rows, ["EqualTo(matrix,b)", "LessThanOrEqual(j,15)"]),
         (score_logs.classification_error, ["In(label, [0.0,1.0])", "partial_count"]),

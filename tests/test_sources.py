@@ -15,7 +15,7 @@ from tests.support import Output, assert_same_rows, lines_table, plan_of, settin
 
 PAIR = Feed("pair", ",", {"name": TEXT, "amount": NUMBER})
 # A made-up bank call in the older layout.
-CALL = '30;"student";"single";"unknown";"no";1.5;"no";"no";"cellular";3;"oct";60;1;-1;0;"failure";"yes"'
+CALL = '30;"student";"single";unknown;no;1.5;no;no;"cellular";3;"oct";60;1;-1;0;"failure";"yes"'
 
 
 def movie_line(url="u", flag="0"):
@@ -42,7 +42,9 @@ def test_a_line_is_rejected_for_its_first_fault(spark):
 
 
 def test_urls_are_decoded_once_however_long(spark):
-    urls = {"a+b%20c": "a b c", "%2520": "%20", "%C3%B6%FF": "ö�", "%41b" * 50_000: "Ab" * 50_000}
+    urls = {
+        "a+b%20c": "a b c", "%2520": "%20", "%C3%B6%FF": "ö\ufffd", "%41b" * 50_000: "Ab" * 50_000
+    }
     records = feeds.MOVIE.records(lines_table(spark, map(movie_line, urls)))
     assert [row.url for row in records.orderBy("line_id").collect()] == list(urls.values())
 
@@ -54,7 +56,9 @@ def test_parsing_needs_neither_python_nor_a_shuffle(spark, tiny_tables):
 
 def test_strict_ingest_accepts_headers_but_no_other_bad_line(spark, tmp_path):
     clean = ['"age";"job";"marital"', CALL]
-    assert deposit.run_deposit_ingest(lines_table(spark, clean), str(tmp_path), strict=True).count() == 1
+    assert deposit.run_deposit_ingest(
+        lines_table(spark, clean), str(tmp_path), strict=True
+    ).count() == 1
     dirty = lines_table(spark, [*clean, CALL.replace("30", "?")])
     with pytest.raises(BadLineError, match="deposit line 3 is bad: number"):
         deposit.run_deposit_ingest(dirty, str(tmp_path), strict=True)
@@ -103,6 +107,10 @@ def test_graphml_files_are_numbered_by_age_and_read_in_their_own_encoding(spark,
         (tmp_path / encoding).write_bytes(text.format(encoding).encode(encoding))
         os.utime(tmp_path / encoding, (age, age))
     files = graphml.read_graphml_folder(spark, str(tmp_path))
-    assert [os.path.basename(row.path) for row in sorted(files.collect())] == ["utf-8", "iso-8859-1", "utf-16"]
+    assert [os.path.basename(row.path) for row in sorted(files.collect())] == [
+        "utf-8", "iso-8859-1", "utf-16"
+    ]
     vertices = graphml.vertices_of(graphml.parse_graphml(files))
-    assert sorted(vertices.select("file_id", "vertex_id").collect()) == [(n, "Zoë") for n in (1, 2, 3)]
+    assert sorted(vertices.select("file_id", "vertex_id").collect()) == [
+        (n, "Zoë") for n in (1, 2, 3)
+    ]

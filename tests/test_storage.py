@@ -17,9 +17,13 @@ PAIRS = "key bigint, amount bigint"
 def test_a_failed_run_leaves_the_earlier_one_in_place(spark, tmp_path):
     with job_run(spark, str(tmp_path)) as run:
         run.write("numbers", spark.range(3))
-    with pytest.raises(PySparkException, match="made-up failure"), job_run(spark, str(tmp_path)) as run:
+    with pytest.raises(PySparkException, match="made-up failure"), job_run(
+        spark, str(tmp_path)
+    ) as run:
         run.write("numbers", spark.range(5))
-        run.write_soon("broken", lambda: spark.range(1).selectExpr("int(raise_error('made-up failure')) AS n"))
+        run.write_soon(
+            "broken", lambda: spark.range(1).selectExpr("int(raise_error('made-up failure')) AS n")
+        )
     assert len(finished_runs(spark, str(tmp_path))) == 1
     assert Output(spark, tmp_path).table("numbers").count() == 3
 
@@ -46,7 +50,9 @@ def test_a_keyed_table_takes_each_batch_once_across_snapshots(spark, tmp_path, m
     assert table.read().isEmpty()
     for batch in (0, 1, 1, 2, 3, 3):
         changes = small_table(spark, [(batch, 1), (9, 10)], PAIRS)
-        table.upsert(changes, batch, combine=lambda rows: summarise(rows, ["key"], amount="sum(amount)"))
+        table.upsert(
+            changes, batch, combine=lambda rows: summarise(rows, ["key"], amount="sum(amount)")
+        )
     assert sorted(table.read().collect()) == [(0, 1), (1, 1), (2, 1), (3, 1), (9, 40)]
     assert spark.read.parquet(table.folder.latest()).count() == 2
 

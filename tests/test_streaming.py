@@ -31,13 +31,20 @@ def replay(spark, odd_tables, tmp_path):
 def test_flight_graph(spark, odd_tables, replay):
     output = replay("flights", lambda *arguments: [flight_graph.start_flight_graph(*arguments)])
     airports, edges = "SELECT * FROM airports", "SELECT * EXCLUDE (flights) FROM edges"
-    assert_matches_sql(flight_graph.read_airports(spark, output), f"{flights_sql.GRAPH} {airports}", odd_tables)
-    assert_matches_sql(flight_graph.read_edges(spark, output), f"{flights_sql.GRAPH} {edges}", odd_tables)
+    assert_matches_sql(
+        flight_graph.read_airports(spark, output), f"{flights_sql.GRAPH} {airports}", odd_tables
+    )
+    assert_matches_sql(
+        flight_graph.read_edges(spark, output), f"{flights_sql.GRAPH} {edges}", odd_tables
+    )
 
 
 def test_credit_scoring(spark, odd_tables, replay):
     models = read_table(spark, odd_tables, "saved_models")
-    output = replay("credit_lines", lambda lines, output: credit_scoring.start_credit_scoring(lines, models, output))
+    output = replay(
+        "credit_lines",
+        lambda lines, output: credit_scoring.start_credit_scoring(lines, models, output),
+    )
     scores = f"""
         SELECT line_id, model_id, probability, prediction
         FROM ({saved_models_sql.CLASSIFIER_SCORES}) WHERE model_id = 1"""
@@ -48,23 +55,33 @@ def test_credit_scoring(spark, odd_tables, replay):
 
 def test_credit_scoring_without_a_usable_model(spark, odd_tables, replay):
     models = read_table(spark, odd_tables, "saved_models").where("model_id < 1")
-    output = replay("credit_lines", lambda lines, output: credit_scoring.start_credit_scoring(lines, models, output))
+    output = replay(
+        "credit_lines",
+        lambda lines, output: credit_scoring.start_credit_scoring(lines, models, output),
+    )
     assert credit_scoring.read_credit_scores(spark, output).isEmpty()
 
 
 def test_daily_metrics(spark, odd_tables, replay):
-    output = replay("class_scores", lambda *arguments: [classifier_metrics.start_daily_metrics(*arguments)])
+    output = replay(
+        "class_scores", lambda *arguments: [classifier_metrics.start_daily_metrics(*arguments)]
+    )
     expected = f"""
         SELECT model_id, scored_at::DATE AS score_date, count(*) AS examples,
             avg(abs(prediction - label)) AS error_rate,
             avg({score_logs_sql.loss_of("probability")}) AS log_loss
         FROM class_scores
-        WHERE label IN (0, 1) AND prediction IN (0, 1) AND probability BETWEEN 0 AND 1 GROUP BY ALL"""
+        WHERE label IN (0, 1) AND prediction IN (0, 1) AND probability BETWEEN 0 AND 1
+        GROUP BY ALL"""
     assert_matches_sql(classifier_metrics.read_daily_metrics(spark, output), expected, odd_tables)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_market_statistics(spark, odd_tables, replay):
-    output = replay("market_lines", lambda *arguments: [market_statistics.start_market_statistics(*arguments)])
+    output = replay(
+        "market_lines", lambda *arguments: [market_statistics.start_market_statistics(*arguments)]
+    )
     expected = f"SELECT * EXCLUDE (feed) FROM ({feeds_sql.COLUMN_STATISTICS}) WHERE feed = 'market'"
-    assert_matches_sql(market_statistics.read_market_statistics(spark, output), expected, odd_tables)
+    assert_matches_sql(
+        market_statistics.read_market_statistics(spark, output), expected, odd_tables
+    )
