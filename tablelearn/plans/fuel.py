@@ -36,10 +36,9 @@ def run_fuel_economy(lines: DataFrame, output: str, seed: int = 0) -> DataFrame:
     spark = lines.sparkSession
     with job_run(spark, output) as run:
         examples = reports.prepare_examples(run, AUTO, lines, TRAIN_VALIDATION_TEST, seed)
-        search = _cross_validate(examples.where(reports.IN_TRAIN), seed)
+        search = _cross_validate(run, examples.where(reports.IN_TRAIN), seed)
         degree, net = search.best.degree, search.best.net
         run.write_soon("grid", lambda: _grid_table(spark, search))
-        run.report("model", parameters={"degree": degree, **asdict(net)}, **search.fit.facts())
         return reports.write_predictions(
             run,
             search.predict(examples),
@@ -58,7 +57,9 @@ def fuel_economy_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def fuel_cross_validation(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     """The mean RMSE of all 24 candidates over five folds of all cars. The best one is refitted."""
-    return _grid_table(spark, _cross_validate(AUTO.examples(AUTO.lines(spark, folder)), seed))
+    examples = AUTO.examples(AUTO.lines(spark, folder))
+    with job_run(spark, scratch_folder(spark, "fuel")) as run:
+        return _grid_table(spark, _cross_validate(run, examples, seed))
 
 
 def polynomial_features(spark: SparkSession, folder: str, degree: int = 2) -> DataFrame:
@@ -67,9 +68,13 @@ def polynomial_features(spark: SparkSession, folder: str, degree: int = 2) -> Da
     return polynomial.with_monomials(examples, degree).select("line_id", "label", "monomials")
 
 
-def _cross_validate(examples: DataFrame, seed: int) -> polynomial.CrossValidation:
+def _cross_validate(run: Run, examples: DataFrame, seed: int) -> polynomial.CrossValidation:
+    """Search the grid, and report the refitted winner."""
     dealt = with_fold(examples, "line_id", FOLDS, seed)
-    return polynomial.cross_validate(dealt, AUTO.layout.width, GRID, FOLDS)
+    search = polynomial.cross_validate(dealt, AUTO.layout.width, GRID, FOLDS)
+    parameters = {"degree": search.best.degree, **asdict(search.best.net)}
+    run.report("model", parameters=parameters, **search.fit.facts())
+    return search
 
 
 def _grid_table(spark: SparkSession, search: polynomial.CrossValidation) -> DataFrame:

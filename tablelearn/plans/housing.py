@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelearn.learning.elastic_net import ElasticNet, fit_linear
 from tablelearn.learning.least_squares import infer_coefficients
+from tablelearn.learning.linear import LinearFit
 from tablelearn.operators.charts import regression_lines
 from tablelearn.operators.sampling import TRAIN_VALIDATION_TEST
 from tablelearn.operators.statistics import spearman_correlations
@@ -19,9 +19,7 @@ from tablelearn.runtime.frames import small_table
 from tablelearn.runtime.scratch import scratch_folder
 from tablelearn.sources.feeds import HOUSING_FEATURES
 from tablelearn.sources.tables import read_table
-from tablelearn.storage.runs import job_run
-
-log = logging.getLogger(__name__)
+from tablelearn.storage.runs import Run, job_run
 
 CHARTED_FEATURE = HOUSING_FEATURES.index("lstat")
 
@@ -37,9 +35,7 @@ def run_housing_value(lines: DataFrame, output: str, seed: int = 0) -> DataFrame
     spark = lines.sparkSession
     with job_run(spark, output) as run:
         examples = reports.prepare_examples(run, HOUSING, lines, TRAIN_VALIDATION_TEST, seed)
-        net = ElasticNet()
-        fit = fit_linear(examples.where(reports.IN_TRAIN), _WIDTH, net)
-        run.report("model", parameters=asdict(net), **fit.facts())
+        fit = _publish_fit(run, examples.where(reports.IN_TRAIN), ElasticNet())
         line = [(fit.model.weights, fit.model.intercept)]
         models = small_table(spark, line, "weights array<double>, intercept double")
         run.write_soon(
@@ -49,6 +45,12 @@ def run_housing_value(lines: DataFrame, output: str, seed: int = 0) -> DataFrame
         return reports.write_predictions(run, scored, "prediction", "residual")
 
 
+def run_housing_fit(lines: DataFrame, output: str, net: ElasticNet) -> LinearFit:
+    """Fit an elastic net on all raw districts, and report it and its settings in ``model.json``."""
+    with job_run(lines.sparkSession, output) as run:
+        return _publish_fit(run, HOUSING.examples(lines), net)
+
+
 def housing_value_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every district with its split, its predicted value and the residual."""
     return run_housing_value(HOUSING.lines(spark, folder), scratch_folder(spark, "housing"))
@@ -56,9 +58,8 @@ def housing_value_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def housing_model_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row on the elastic-net fit to all districts; none unless their values differ."""
-    net = ElasticNet()
-    log.info("fitting home values with %s", net)
-    fit = fit_linear(HOUSING.examples(HOUSING.lines(spark, folder)), _WIDTH, net)
+    output = scratch_folder(spark, "housing")
+    fit = run_housing_fit(HOUSING.lines(spark, folder), output, ElasticNet())
     model = fit.model
     summary = (
         fit.examples,
@@ -95,3 +96,9 @@ def housing_regression_line(spark: SparkSession, folder: str) -> DataFrame:
     return regression_lines(
         examples, CHARTED_FEATURE, models.select("model_id", "weights", "intercept")
     )
+
+
+def _publish_fit(run: Run, examples: DataFrame, net: ElasticNet) -> LinearFit:
+    fit = fit_linear(examples, _WIDTH, net)
+    run.report("model", parameters=asdict(net), **fit.facts())
+    return fit

@@ -7,13 +7,16 @@ def loss_of(probability: str) -> str:
     return f"-ln(CASE label WHEN 1 THEN {q} ELSE 1 - {q} END)"
 
 
-_PROBABILITIES = "class_scores WHERE label IN (0, 1) AND probability BETWEEN 0 AND 1"
+# DuckDB may skip the range check because of Parquet statistics, which leave out NaN.
+PROBABILITIES = """(
+    SELECT * FROM class_scores
+    WHERE label IN (0, 1) AND probability BETWEEN 0 AND 1 AND NOT isnan(probability))"""
 
 _POINTS = f"""
 WITH counts AS (
     SELECT model_id, probability AS threshold, row_number() OVER down AS point_no,
         (sum(sum(label)) OVER down)::BIGINT AS tp, (sum(sum(1 - label)) OVER down)::BIGINT AS fp
-    FROM {_PROBABILITIES} GROUP BY model_id, probability
+    FROM {PROBABILITIES} GROUP BY model_id, probability
     WINDOW down AS (PARTITION BY model_id ORDER BY probability DESC)),
 points AS (
     SELECT *, tp / (tp + fp) AS "precision",
@@ -29,7 +32,7 @@ FROM class_scores WHERE label IN (0, 1) AND prediction IN (0, 1) GROUP BY model_
 LOG_LOSSES = f"""
 SELECT model_id, count(*) AS examples, avg(label) AS positive_share,
     avg({loss_of("probability")}) AS log_loss, avg({loss_of("mean_label")}) AS baseline_log_loss
-FROM (SELECT *, avg(label) OVER (PARTITION BY model_id) AS mean_label FROM {_PROBABILITIES})
+FROM (SELECT *, avg(label) OVER (PARTITION BY model_id) AS mean_label FROM {PROBABILITIES})
 GROUP BY model_id"""
 
 THRESHOLD_METRICS = f"""{_POINTS}

@@ -19,18 +19,24 @@ _SCHEMA = "model_id bigint, score_date date, examples bigint, error_rate double,
 _KEY = ("model_id", "score_date")
 
 
+def daily_metrics(scores: DataFrame) -> DataFrame:
+    """The metrics per model and day of ``class_scores`` rows, whether a table or a stream."""
+    valid = scores.where(f"{HAS_LABEL} AND {HAS_CLASS} AND {HAS_PROBABILITY}")
+    return summarise(
+        valid.selectExpr("*", "CAST(scored_at AS DATE) AS score_date"),
+        _KEY,
+        examples="count(1)",
+        error_rate=ERROR_RATE,
+        log_loss=MEAN_LOG_LOSS,
+    )
+
+
 def start_daily_metrics(
     scores: DataFrame, output: str, follow: bool = False, state_partitions: int = 4
 ) -> StreamingQuery:
-    """Keep the metrics in ``output`` up to date with a stream of ``class_scores`` rows."""
-    dated = scores.where(f"{HAS_LABEL} AND {HAS_CLASS} AND {HAS_PROBABILITY}").selectExpr(
-        "*", "CAST(scored_at AS DATE) AS score_date"
-    )
-    daily = summarise(
-        dated, _KEY, examples="count(1)", error_rate=ERROR_RATE, log_loss=MEAN_LOG_LOSS
-    )
-    table = _table(scores.sparkSession, output)
-    return start_upserting(daily, table, f"{output}/checkpoint", follow, state_partitions)
+    """Keep the metrics in ``output`` up to date with a stream of scores."""
+    table, checkpoint = _table(scores.sparkSession, output), f"{output}/checkpoint"
+    return start_upserting(daily_metrics(scores), table, checkpoint, follow, state_partitions)
 
 
 def read_daily_metrics(spark: SparkSession, output: str) -> DataFrame:

@@ -4,11 +4,16 @@ from pathlib import Path
 
 import pytest
 
-from tablelearn.plans import feeds_sql, flights_sql, saved_models_sql, score_logs_sql
+from tablelearn.plans import feeds, saved_models
+from tablelearn.plans.datasets import CREDIT
+from tablelearn.plans.flight_graph import FlightGraph
 from tablelearn.sources.tables import read_table
-from tablelearn.streaming import classifier_metrics, credit_scoring, flight_graph, market_statistics
+from tablelearn.streaming.classifier_metrics import read_daily_metrics, start_daily_metrics
+from tablelearn.streaming.credit_scoring import read_credit_scores, start_credit_scoring
+from tablelearn.streaming.flight_graph import read_airports, read_edges, start_flight_graph
+from tablelearn.streaming.market_statistics import read_market_statistics, start_market_statistics
 from tablelearn.streaming.runner import await_all, read_stream
-from tests.support import assert_matches_sql
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -28,60 +33,40 @@ def replay(spark, odd_tables, tmp_path):
     return run
 
 
+def assert_same_table(streamed, batch):
+    assert_same_rows(streamed.collect(), batch.select(*streamed.columns).collect())
+
+
 def test_flight_graph(spark, odd_tables, replay):
-    output = replay("flights", lambda *arguments: [flight_graph.start_flight_graph(*arguments)])
-    airports, edges = "SELECT * FROM airports", "SELECT * EXCLUDE (flights) FROM edges"
-    assert_matches_sql(
-        flight_graph.read_airports(spark, output), f"{flights_sql.GRAPH} {airports}", odd_tables
-    )
-    assert_matches_sql(
-        flight_graph.read_edges(spark, output), f"{flights_sql.GRAPH} {edges}", odd_tables
-    )
+    output = replay("flights", lambda flights, to: [start_flight_graph(flights, to)])
+    graph = FlightGraph.of(read_table(spark, odd_tables, "flights"))
+    assert_same_table(read_airports(spark, output), graph.airports())
+    assert_same_table(read_edges(spark, output), graph.edges)
 
 
 def test_credit_scoring(spark, odd_tables, replay):
     models = read_table(spark, odd_tables, "saved_models")
-    output = replay(
-        "credit_lines",
-        lambda lines, output: credit_scoring.start_credit_scoring(lines, models, output),
-    )
-    scores = f"""
-        SELECT line_id, model_id, probability, prediction
-        FROM ({saved_models_sql.CLASSIFIER_SCORES}) WHERE model_id = 1"""
-    assert_matches_sql(credit_scoring.read_credit_scores(spark, output), scores, odd_tables)
-    bad_lines = f"SELECT * FROM ({feeds_sql.REJECTED_LINES}) WHERE feed = 'credit'"
-    assert_matches_sql(spark.read.parquet(f"{output}/quarantine"), bad_lines, odd_tables)
+    output = replay("credit_lines", lambda lines, to: start_credit_scoring(lines, models, to))
+    scores = saved_models.classifier_batch_scoring(spark, odd_tables).where("model_id = 1")
+    assert_same_table(read_credit_scores(spark, output), scores)
+    bad_lines = CREDIT.feed.quarantined(CREDIT.lines(spark, odd_tables))
+    assert_same_table(spark.read.parquet(f"{output}/quarantine"), bad_lines)
 
 
 def test_credit_scoring_without_a_usable_model(spark, odd_tables, replay):
     models = read_table(spark, odd_tables, "saved_models").where("model_id < 1")
-    output = replay(
-        "credit_lines",
-        lambda lines, output: credit_scoring.start_credit_scoring(lines, models, output),
-    )
-    assert credit_scoring.read_credit_scores(spark, output).isEmpty()
+    output = replay("credit_lines", lambda lines, to: start_credit_scoring(lines, models, to))
+    assert read_credit_scores(spark, output).isEmpty()
 
 
 def test_daily_metrics(spark, odd_tables, replay):
-    output = replay(
-        "class_scores", lambda *arguments: [classifier_metrics.start_daily_metrics(*arguments)]
-    )
-    expected = f"""
-        SELECT model_id, scored_at::DATE AS score_date, count(*) AS examples,
-            avg(abs(prediction - label)) AS error_rate,
-            avg({score_logs_sql.loss_of("probability")}) AS log_loss
-        FROM class_scores
-        WHERE label IN (0, 1) AND prediction IN (0, 1) AND probability BETWEEN 0 AND 1
-        GROUP BY ALL"""
-    assert_matches_sql(classifier_metrics.read_daily_metrics(spark, output), expected, odd_tables)
+    output = replay("class_scores", lambda scores, to: [start_daily_metrics(scores, to)])
+    scores = read_table(spark, odd_tables, "class_scores")
+    assert_same_table(read_daily_metrics(spark, output), daily_metrics(scores))
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_market_statistics(spark, odd_tables, replay):
-    output = replay(
-        "market_lines", lambda *arguments: [market_statistics.start_market_statistics(*arguments)]
-    )
-    expected = f"SELECT * EXCLUDE (feed) FROM ({feeds_sql.COLUMN_STATISTICS}) WHERE feed = 'market'"
-    assert_matches_sql(
-        market_statistics.read_market_statistics(spark, output), expected, odd_tables
-    )
+    output = replay("market_lines", lambda lines, to: [start_market_statistics(lines, to)])
+    statistics = feeds.column_statistics(spark, odd_tables).where("feed = 'market'")
+    assert_same_table(read_market_statistics(spark, output), statistics)
