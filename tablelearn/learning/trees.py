@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.learning.spark_ml import estimator_input
 from tablelearn.runtime.frames import small_table
-from tablelearn.runtime.scratch import scratch_folder
+from tablelearn.runtime.scratch import pin, scratch_folder
 
 NODE_SCHEMA = (
     "node_id int, slot int, threshold double, examples bigint, ones bigint, gini double, "
@@ -126,7 +126,7 @@ def fit_trees(
     laid_out = examples.repartition(tasks, key).sortWithinPartitions(key)
     spec = ALGORITHMS[algorithm]
     estimator = spec.estimator(**spec.settings | settings, seed=seed)
-    return TreeModel(algorithm, estimator.fit(estimator_input(laid_out, width)))
+    return TreeModel(algorithm, estimator.fit(pin(estimator_input(laid_out, width))))
 
 
 def _with_score(vectors: DataFrame, model: Any, name: str = "score") -> DataFrame:

@@ -22,6 +22,8 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelearn.runtime.scratch import shared_folder
+
 Measure = Callable[[np.ndarray], Any]
 Merge = Callable[[Any, Any], Any]
 
@@ -77,13 +79,16 @@ class RowBlocks:
     """Vectors cached as packed matrices, for algorithms that pass over them many times.
 
     This is the one place where the library keeps an RDD. A pass is pure NumPy, so Catalyst has
-    nothing to optimise, and planning it anew doubles the cost of every iteration. Blocks lost with
-    an executor are rebuilt from the table. Use it in a ``with`` block, which releases the cache.
+    nothing to optimise, and planning it anew doubles the cost of every iteration. The blocks are
+    also checkpointed, so those of a lost executor are read back rather than computed again, and no
+    task has to carry the plan that made them. Use it in a ``with`` block, to release the cache.
     """
 
     def __init__(self, table: DataFrame, vector: str) -> None:
         packed = table.select(_as_doubles(vector)).mapInArrow(_pack, "pickled binary")
         self._cached = packed.rdd.map(_unpickled).persist(StorageLevel.MEMORY_AND_DISK)
+        shared_folder(table.sparkSession)
+        self._cached.checkpoint()
         self._tasks = self._cached
         self.rows, self.width = self.reduce(np.shape, _stacked_shape) or (0, 0)
 

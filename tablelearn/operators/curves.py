@@ -1,59 +1,56 @@
-"""Exact ROC and precision-recall curves of binary classifiers, for many classifiers at once."""
+"""Exact ROC and precision-recall curves of binary classifiers, for many classifiers at once.
+
+At a threshold, rows that score at least as high are called positive. A share of no rows is 0.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from tablelearn.functions.numeric import double, share
+from tablelearn.operators.lookup import Lookup
 from tablelearn.operators.running import running_totals
 from tablelearn.runtime.frames import summarise
-from tablelearn.runtime.scratch import pin
+from tablelearn.runtime.scratch import pin, pin_measuring
 
+# The F-measures that are reported unless others are asked for: column name and beta.
+F_MEASURES = {"f1": 1.0, "f_half": 0.5}
 
-def _f_measure(beta: float) -> str:
-    weight = double(beta**2)
-    return share(f"(1 + {weight}) * precision * recall", f"{weight} * precision + recall")
+# Bins per unit of log odds. The log odds of doubles span about 800, which bounds their number.
+_BINS_PER_LOGIT = 128
+_LABEL_COUNTS = {"ones": "count_if(label = 1)", "zeros": "count_if(label = 0)"}
+_RATES = (
+    f"{share('running_ones', 'total_ones')} AS recall",
+    f"{share('running_zeros', 'total_zeros')} AS fpr",
+)
 
 
 @dataclass(frozen=True)
 class Curves:
-    """The confusion counts at every distinct score of each group, and what follows from them.
-
-    At a threshold, rows that score at least as high are called positive. A share of no rows is 0.
-    """
+    """The confusion counts at every distinct score of each group, and what follows from them."""
 
     points: DataFrame
     by: Sequence[str]
 
     @classmethod
-    def of(
-        cls, scores: DataFrame, score: str, by: Sequence[str] = (), label: str = "label"
-    ) -> Curves:
+    def of(cls, scores: DataFrame, score: str, by: Sequence[str] = ()) -> Curves:
         """Rank the non-null ``score`` against the 0/1 ``label`` within each group of ``by``."""
-        tied = summarise(
-            scores.selectExpr(*by, f"{score} AS threshold", f"{label} AS label"),
-            [*by, "threshold"],
-            ones="count_if(label = 1)",
-            zeros="count_if(label = 0)",
-        ).selectExpr("*", "-threshold AS descending")
+        scored = scores.selectExpr(*by, f"{score} AS threshold", "label")
+        tied = summarise(scored, [*by, "threshold"], **_LABEL_COUNTS)
+        tied = tied.selectExpr("*", "-threshold AS descending")
         counted = running_totals(tied, by, ["descending"], ones="ones", zeros="zeros", points="1L")
-        points = counted.selectExpr(
-            "*",
-            "running_ones / (running_ones + running_zeros) AS precision",
-            f"{share('running_ones', 'total_ones')} AS recall",
-            f"{share('running_zeros', 'total_zeros')} AS fpr",
-        )
-        return cls(points, tuple(by))
+        precision = "running_ones / (running_ones + running_zeros) AS precision"
+        return cls(counted.selectExpr("*", precision, *_RATES), tuple(by))
 
     def pinned(self) -> Curves:
         """The same curves, computed once, for when several reports are drawn from them."""
         return replace(self, points=pin(self.points))
 
-    def thresholds(self) -> DataFrame:
-        """Counts, precision, recall and the F-measures for beta 1 and 0.5 at every threshold."""
+    def thresholds(self, f_measures: Mapping[str, float] = F_MEASURES) -> DataFrame:
+        """The counts, precision, recall and F-measures at every threshold."""
         return self.points.selectExpr(
             *self.by,
             "threshold",
@@ -61,13 +58,12 @@ class Curves:
             "running_zeros AS false_positives",
             "precision",
             "recall",
-            f"{_f_measure(1.0)} AS f1",
-            f"{_f_measure(0.5)} AS f_half",
+            *(f"{_f_measure(beta)} AS {name}" for name, beta in f_measures.items()),
         )
 
     def roc(self) -> DataFrame:
         """``(point_no, threshold, fpr, tpr)`` from (0, 0) through every threshold to (1, 1)."""
-        return self._roc_with_ends(self.points)
+        return _roc_with_corners(self.points, self.by)
 
     def precision_recall(self) -> DataFrame:
         """``(point_no, threshold, recall, precision)`` from (0, 1) through every threshold."""
@@ -103,34 +99,73 @@ class Curves:
             **measures,
         )
 
-    def roc_outline(self, stretches: int = 100) -> DataFrame:
-        """At most ``2 * stretches + 2`` exact points of each ROC curve that has both labels.
 
-        ``fpr + tpr`` rises from 0 to 2 along the curve. It is cut into equal stretches, and the
-        first and last point of each are kept. A chord then cuts off less than
-        ``1 / (2 * stretches ** 2)``, so the area is off by less than ``1 / (2 * stretches)``.
-        """
-        stretch = f"least(floor((fpr + recall) * {stretches} / 2), {stretches - 1}) AS stretch"
-        points = self.points.where("total_ones > 0 AND total_zeros > 0").selectExpr("*", stretch)
-        first = "struct(max(threshold) AS threshold, min(fpr) AS fpr, min(recall) AS recall)"
-        last = "struct(min(threshold) AS threshold, max(fpr) AS fpr, max(recall) AS recall)"
-        ends = summarise(
-            points, [*self.by, "stretch"], ends=f"array_distinct(array({first}, {last}))"
-        )
-        group = f"PARTITION BY {', '.join(self.by)}" if self.by else ""
-        numbered = ends.selectExpr(*self.by, "inline(ends)").selectExpr(
-            "*",
-            f"row_number() OVER ({group} ORDER BY threshold DESC) AS running_points",
-            f"count(1) OVER ({group}) AS total_points",
-        )
-        return self._roc_with_ends(numbered)
+def roc_outlines(scores: DataFrame, by: Sequence[str] = (), stretches: int = 100) -> DataFrame:
+    """At most ``2 * stretches + 2`` exact points of the ROC curve of each group with both labels.
+
+    ``fpr + tpr`` rises from 0 to 2 along a curve. That range is cut into equal stretches, and the
+    first and last point of each are kept. No chord then skips more than one stretch, so the area
+    is off by less than ``1 / (2 * stretches)``.
+
+    The points come from a fine histogram of ``probability``, which takes one scan and no sort. If
+    some bins hide more than a stretch, a second scan takes just those bins apart.
+    """
+    group = f"PARTITION BY {', '.join(by)}" if by else ""
+    log_odds = "coalesce(ln(probability) - ln(1 - probability), if(probability = 1, 1e3, -1e3))"
+    binned = scores.selectExpr("*", f"floor({_BINS_PER_LOGIT} * {log_odds}) AS bin")
+    span = f"{share('ones', 'total_ones')} + {share('zeros', 'total_zeros')}"
+    is_coarse = f"NOT is_tie AND {span} > {double(2 / stretches)}"
+    points, found = pin_measuring(_bin_points(binned, by, group), coarse=f"count_if({is_coarse})")
+    if found["coarse"]:
+        fine_bins = Lookup.of(points.where(f"NOT ({is_coarse})").select(*by, "bin", "threshold"))
+        rounded = fine_bins.attach(binned, [*by, "bin"])
+        points = Curves.of(rounded, "coalesce(threshold, probability)", by).points
+
+    stretch = f"least(floor((fpr + recall) * {stretches} / 2), {stretches - 1}) AS stretch"
+    first = "struct(max(threshold) AS threshold, min(fpr) AS fpr, min(recall) AS recall)"
+    last = "struct(min(threshold) AS threshold, max(fpr) AS fpr, max(recall) AS recall)"
+    ends = summarise(
+        points.where("total_ones > 0 AND total_zeros > 0").selectExpr("*", stretch),
+        [*by, "stretch"],
+        ends=f"array_distinct(array({first}, {last}))",
+    )
+    numbered = ends.selectExpr(*by, "inline(ends)").selectExpr(
+        "*",
+        f"row_number() OVER ({group} ORDER BY threshold DESC) AS running_points",
+        f"count(1) OVER ({group}) AS total_points",
+    )
+    return _roc_with_corners(numbered, by)
+
+
+def _bin_points(binned: DataFrame, by: Sequence[str], group: str) -> DataFrame:
+    """The exact rates at the lowest probability of each bin."""
+    bins = summarise(
+        binned,
+        [*by, "bin"],
+        threshold="min(probability)",
+        is_tie="min(probability) = max(probability)",
+        **_LABEL_COUNTS,
+    )
+    return bins.selectExpr(
+        "*",
+        *(f"sum({n}) OVER ({group} ORDER BY bin DESC) AS running_{n}" for n in _LABEL_COUNTS),
+        *(f"sum({n}) OVER ({group}) AS total_{n}" for n in _LABEL_COUNTS),
+    ).selectExpr("*", *_RATES)
+
+
+def _f_measure(beta: float) -> str:
+    weight = double(beta**2)
+    return share(f"(1 + {weight}) * precision * recall", f"{weight} * precision + recall")
+
+
+def _roc_with_corners(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The first and last point each bring a corner along, so the points are read only once."""
 
-    def _roc_with_ends(self, points: DataFrame) -> DataFrame:
-        def corner(when: str, point_no: str, rate: str) -> str:
-            fields = f"{point_no} AS point_no, NULL AS threshold, {rate} AS fpr, {rate} AS tpr"
-            return f"if({when}, array(struct({fields})), array())"
+    def corner(when: str, point_no: str, rate: str) -> str:
+        fields = f"{point_no} AS point_no, NULL AS threshold, {rate} AS fpr, {rate} AS tpr"
+        return f"if({when}, array(struct({fields})), array())"
 
-        start = corner("running_points = 1", "running_points - 1", "0D")
-        point = "array(struct(running_points AS point_no, threshold, fpr, recall AS tpr))"
-        end = corner("running_points = total_points", "running_points + 1", "1D")
-        return points.selectExpr(*self.by, f"inline(concat({start}, {point}, {end}))")
+    start = corner("running_points = 1", "running_points - 1", "0D")
+    point = "array(struct(running_points AS point_no, threshold, fpr, recall AS tpr))"
+    end = corner("running_points = total_points", "running_points + 1", "1D")
+    return points.selectExpr(*by, f"inline(concat({start}, {point}, {end}))")

@@ -14,31 +14,46 @@ from tablelearn.runtime.scratch import pin_measuring
 
 # A key is hot if it holds this share of the rows, so there are never more than 1000 hot keys.
 HOT_KEY_SHARE = 0.001
+# A task may hash this much of a shuffled lookup table. Beyond that, both sides are sorted.
+HASHED_BYTES_PER_TASK = 64 << 20
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A pinned table that has been measured, and is broadcast only if it ``fits``.
+    """A pinned table with measured upper bounds on its ``rows`` and ``size`` in bytes.
 
-    The limit is the session's ``spark.sql.autoBroadcastJoinThreshold``. Measuring first spares the
-    large side its shuffle, which adaptive execution would already have started.
+    Measuring first spares the large side of a join its shuffle, which adaptive execution would
+    already have started by the time it sees that the other side is small.
     """
 
     table: DataFrame
     rows: int
-    fits: bool
+    size: int
 
     @classmethod
     def of(cls, table: DataFrame) -> Lookup:
         """Compute and measure ``table`` in one pass."""
         row_bytes = " + ".join(map(_field_bytes, table.schema))
-        pinned, size = pin_measuring(table, rows="count(1)", bytes=f"sum({row_bytes})")
-        fits = (size["bytes"] or 0) <= _broadcast_limit(table.sparkSession)
-        return cls(pinned, size["rows"], fits)
+        pinned, found = pin_measuring(table, rows="count(1)", size=f"coalesce(sum({row_bytes}), 0)")
+        return cls(pinned, found["rows"], found["size"])
 
-    def view(self, *columns: str, where: str = "true") -> Lookup:
-        """Some of the rows and columns, possibly renamed. A part fits if the whole does."""
-        return replace(self, table=self.table.where(where).selectExpr(*columns))
+    @property
+    def fits(self) -> bool:
+        """Whether the table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+        return self.size <= _broadcast_limit(self.table.sparkSession)
+
+    def select(self, *columns: str) -> Lookup:
+        """Some of the columns, possibly renamed."""
+        return replace(self, table=self.table.selectExpr(*columns))
+
+    def where(self, condition: str) -> Lookup:
+        """Some of the rows. They are measured anew only if the whole does not fit."""
+        part = self.table.where(condition)
+        return replace(self, table=part) if self.fits else Lookup.of(part)
+
+    def join(self, other: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+        """Join ``other``, in which no key is frequent, to this table."""
+        return other.join(self._hinted(self.table), list(on), how)
 
     def attach(
         self,
@@ -54,7 +69,7 @@ class Lookup:
         key frequencies is cheaper to read.
         """
         if self.fits:
-            return facts.join(F.broadcast(self.table), list(on), how)
+            return self.join(facts, on, how)
         key_types = dict(facts.dtypes)
         key_hash = f"xxhash64({', '.join(f'CAST(`{c}` AS {key_types[c]})' for c in on)})"
         hashes = (facts if keys_like is None else keys_like).selectExpr(f"{key_hash} AS hash")
@@ -63,15 +78,15 @@ class Lookup:
         salts = shuffle_partitions(facts.sparkSession)
         salted = facts.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
         copies = f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt"
-        # The hint stops Spark from broadcasting on an estimate that the measurement has disproved.
-        replicated = self.table.selectExpr("*", copies).hint("merge")
+        replicated = self._hinted(self.table.selectExpr("*", copies))
         return salted.join(replicated, [*on, "_salt"], how).drop("_salt")
 
-    def matching(self, other: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The rows of ``other`` whose key occurs here. Keys must not repeat much in ``other``."""
-        keys = self.table.select(*on)
-        keys = F.broadcast(keys) if self.fits else keys.distinct().hint("merge")
-        return other.join(keys, list(on), "left_semi")
+    def _hinted(self, side: DataFrame) -> DataFrame:
+        """Choose the join by the measured size, since Spark's estimate of it can be far off."""
+        if self.fits:
+            return F.broadcast(side)
+        per_task = self.size / shuffle_partitions(side.sparkSession)
+        return side.hint("shuffle_hash" if per_task <= HASHED_BYTES_PER_TASK else "merge")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tablelearn.functions.draws import uniform
-from tablelearn.functions.numeric import double
+from tablelearn.functions.numeric import double, doubles
 from tablelearn.operators.lookup import Lookup, shuffle_partitions
 from tablelearn.operators.matrices import nonzero_cells
 from tablelearn.operators.moments import gram_of
@@ -105,11 +105,10 @@ class DenseCosines:
 
     def estimates(self, key: str, threshold: float, seed: int = 0) -> DataFrame:
         """``(i, j, estimate)`` for the pairs that the sample finds. ``key`` identifies a row."""
-        cells = (
-            _thinned(f"_vector[{k}] / {double(norm)}", [key, str(k)], self._width, threshold, seed)
-            for k, norm in enumerate(np.sqrt(self._squares))
-        )
-        return self._pairs(self._gram(f"array({', '.join(cells)})"), "estimate")
+        cell = f"x / {doubles(np.sqrt(self._squares))}[k]"
+        thinned = _thinned(cell, [key, "k"], self._width, threshold, seed)
+        sample = f"transform(_vector, (x, k) -> if(x = 0, 0D, {thinned}))"
+        return self._pairs(self._gram(sample), "estimate")
 
     def _gram(self, vector: str) -> np.ndarray:
         gram = gram_of(self._table, vector, self._width)

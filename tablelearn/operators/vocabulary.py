@@ -32,9 +32,8 @@ def encode_slots(table: DataFrame, fields: Mapping[int, str], vocabulary: DataFr
     lookup = Lookup.of(vocabulary.select("field", "category", "slot"))
     encoded = table
     for number, column in fields.items():
-        slots = lookup.view(
-            f"category AS `{column}`", f"slot AS _slot_{number}", where=f"field = {number}"
-        )
+        of_field = lookup.where(f"field = {number}")
+        slots = of_field.select(f"category AS `{column}`", f"slot AS _slot_{number}")
         encoded = slots.attach(encoded, [column], keys_like=table)
     in_order = ", ".join(f"_slot_{number}" for number in sorted(fields))
     return encoded.selectExpr(

@@ -59,13 +59,20 @@ class FlightGraph:
     codes: Lookup
 
     @classmethod
-    def of(cls, flights: DataFrame) -> FlightGraph:
-        """Build the graph. The codes are computed at once, and the edges when they are read."""
-        return cls(flights, edges_of(flights), Lookup.of(codes_of(flights)))
+    def of(cls, flights: DataFrame, edge_per_flight: bool = False) -> FlightGraph:
+        """Build the graph. The codes are computed at once, and the edges when they are read.
+
+        With ``edge_per_flight``, equal flights stay parallel edges, so that degrees count flights.
+        """
+        if edge_per_flight:
+            edges = flights.where(GIVES_EDGE).selectExpr(*EDGE_COLUMNS, "1L AS flights")
+        else:
+            edges = edges_of(flights)
+        return cls(flights, edges, Lookup.of(codes_of(flights)))
 
     def triplets(self) -> DataFrame:
         """Every edge with the codes of both airports and its fare."""
-        named = self._with_end_codes(self.edges.select(*EDGE_COLUMNS), keys_like=self.flights)
+        named = self._with_end_codes(self.edges.select(*EDGE_COLUMNS))
         return named.selectExpr(*EDGE_COLUMNS, "from_code", "to_code", f"{FARE} AS fare")
 
     def airports(self) -> DataFrame:
@@ -84,18 +91,19 @@ class FlightGraph:
             "max_delay": "max(arrival_delay)",
         }
         routes = summarise(self.edges, ["origin_id", "dest_id"], **counts)
-        named = self._with_end_codes(routes, keys_like=self.flights)
+        named = self._with_end_codes(routes)
         return named.select("origin_id", "dest_id", "from_code", "to_code", *counts)
 
     def longest_edges(self, count: int) -> DataFrame:
         """The longest edges with their ``place`` and codes; a longer delay breaks ties."""
         edges = self.edges.select(*EDGE_COLUMNS)
         longest = top_rows(edges, count, ["dist", "arrival_delay"], ["origin_id", "dest_id"])
-        return self._with_end_codes(longest).select("place", *EDGE_COLUMNS, "from_code", "to_code")
+        named = self._with_end_codes(longest, has_hubs=False)
+        return named.select("place", *EDGE_COLUMNS, "from_code", "to_code")
 
     def leaving(self, code: str, farther_than: int) -> FlightGraph:
         """The part of the graph that leaves airports with this code over more than a distance."""
-        origins = self.codes.view("airport_id AS origin_id", where=f"code = {quoted(code)}")
+        origins = self.codes.where(f"code = {quoted(code)}").select("airport_id AS origin_id")
         flights = origins.attach(
             self.flights.where(f"dist > {int(farther_than)}"), ["origin_id"], "inner"
         )
@@ -113,14 +121,16 @@ class FlightGraph:
 
     def _named(self, vertices: DataFrame) -> DataFrame:
         airports = vertices.withColumnRenamed("id", "airport_id")
-        # Each airport occurs once, so there are no hot keys to look for.
-        named = self.codes.attach(airports, ["airport_id"], keys_like=airports.limit(0))
+        named = self.codes.join(airports, ["airport_id"])
         return named.select("airport_id", "code", *airports.drop("airport_id").columns)
 
-    def _with_end_codes(self, table: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+    def _with_end_codes(self, table: DataFrame, has_hubs: bool = True) -> DataFrame:
         for end, name in (("origin_id", "from_code"), ("dest_id", "to_code")):
-            codes = self.codes.view(f"airport_id AS {end}", f"code AS {name}")
-            table = codes.attach(table, [end], keys_like=keys_like)
+            codes = self.codes.select(f"airport_id AS {end}", f"code AS {name}")
+            if has_hubs:
+                table = codes.attach(table, [end], keys_like=self.flights)
+            else:
+                table = codes.join(table, [end])
         return table
 
 

@@ -46,7 +46,7 @@ def run_graphml_load(files: DataFrame, output: str) -> DataFrame:
     spark = files.sparkSession
     if (account := read_loaded(spark, output, "files")) is not None:
         unseen = files.select("file_id").join(account, "file_id", "left_anti")
-        files = Lookup.of(unseen).matching(files, ["file_id"])
+        files = Lookup.of(unseen).join(files, ["file_id"], "left_semi")
     with job_run(spark, output) as run:
         parsed = pin(graphml.parse_graphml(files))
         counts = summarise(parsed, ["file_id"], **_FILE_COUNTS)

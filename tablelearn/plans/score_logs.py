@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablelearn.functions.numeric import is_finite
 from tablelearn.operators import metrics
-from tablelearn.operators.curves import Curves
+from tablelearn.operators.curves import Curves, roc_outlines
 from tablelearn.sources.tables import read_table
 
 HAS_LABEL = "label IN (0, 1)"
@@ -49,8 +49,7 @@ def area_under_curves(spark: SparkSession, folder: str) -> DataFrame:
 
 def roc_curve_binned(spark: SparkSession, folder: str) -> DataFrame:
     """At most 202 exact points of each ROC curve, which keep its area to within 0.005."""
-    outline = _curves(spark, folder).roc_outline()
-    return outline.withColumn("point_no", outline.point_no.cast("int"))
+    return roc_outlines(_probabilities(spark, folder), _BY_MODEL)
 
 
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:

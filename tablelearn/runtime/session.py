@@ -15,8 +15,7 @@ SETTINGS = {
     # Successive steps of a loop generate the same code, which then compiles only once.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Iterative fits start many short Python tasks, and loopback TCP stalls each of them.
-    "spark.python.unix.domain.socket.enabled": "true",
+    # Recording the Python call site of every column costs several calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -54,7 +54,7 @@ def read_graphml_folder(
         "path", f"running_files + {last_id}L AS file_id", "modificationTime IS NULL AS is_empty"
     )
     ids = Lookup.of(numbered)
-    filled = ids.attach(files, ["path"], "inner").selectExpr(
+    filled = ids.join(files, ["path"], "inner").selectExpr(
         "file_id", "path", "content AS xml_text"
     )
     return filled.union(ids.table.where("is_empty").selectExpr("file_id", "path", "X''"))

@@ -42,7 +42,7 @@ class DistinctTable(_BatchTable):
         """Add the rows that the table lacks and return them, also when the batch is replayed."""
         if batch not in self.folder.versions():
             offered = Lookup.of(rows.select(*self.columns).distinct())
-            known = offered.matching(self.read(), self.columns)
+            known = offered.join(self.read(), self.columns, "left_semi")
             self._write(offered.table.join(known, self.columns, "left_anti"), batch)
         return self._read(self.folder.versions()[batch])
 
@@ -73,18 +73,18 @@ class KeyedTable(_BatchTable):
     ) -> None:
         """Insert or update the rows of ``changes``, unless ``batch`` was already applied.
 
-        Without ``combine``, a change replaces the row of its key. With it, the changes and the
-        current rows of their keys are passed in together, and it returns one row per key.
+        Without ``combine``, a change replaces the row of its key. Otherwise ``combine`` merges
+        rows into one per key: first the changes alone, then with the current rows of their keys.
         """
         batch = self.folder.next_number() if batch is None else batch
         applied = self.folder.versions()
         if batch in applied:
             return
-        if combine and applied:
-            touched = Lookup.of(changes)
-            current = self._newest(touched.matching(self._history(), self.key))
-            changes = touched.table.unionByName(current)
         rows = combine(changes) if combine else changes
+        if combine and applied:
+            touched = Lookup.of(rows)
+            history = touched.select(*self.key).join(self._history(), self.key, "left_semi")
+            rows = combine(touched.table.unionByName(self._newest(history)))
         if applied and batch % self.SNAPSHOT_EVERY == 0:
             rows = self._newest(self._history().unionByName(self._stamped(rows, batch)))
         self._write(rows, batch)

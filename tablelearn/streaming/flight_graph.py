@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tablelearn.plans.flight_graph import airport_totals, codes_of, edges_of
+from tablelearn.plans.flight_graph import EDGE_COLUMNS, airport_totals, codes_of, edges_of
 from tablelearn.runtime.frames import summarise
 from tablelearn.storage.tables import DistinctTable, KeyedTable
 from tablelearn.streaming.runner import start
@@ -24,9 +24,9 @@ _TOTALS = ("in_degree", "out_degree", "outgoing_distance")
 
 def start_flight_graph(flights: DataFrame, output: str, follow: bool = False) -> StreamingQuery:
     """Keep the edges and airports in ``output`` up to date with a stream of flights."""
-    writer = flights.writeStream.foreachBatch(
-        lambda rows, batch: merge_flights(rows, batch, output)
-    )
+    # A batch arrives already planned, so its columns must be chosen beforehand.
+    needed = flights.select(*EDGE_COLUMNS, "origin_code")
+    writer = needed.writeStream.foreachBatch(lambda rows, batch: merge_flights(rows, batch, output))
     return start(writer, f"{output}/checkpoint", follow)
 
 

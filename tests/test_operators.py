@@ -8,7 +8,7 @@ import pytest
 
 from tablelearn.functions.numeric import angular
 from tablelearn.operators import graph, sampling
-from tablelearn.operators.curves import Curves
+from tablelearn.operators.curves import Curves, roc_outlines
 from tablelearn.operators.one_hot import Category, Layout, Numeric
 from tablelearn.operators.similarity import sparse_cosines
 from tablelearn.operators.statistics import pearson_correlations
@@ -170,3 +170,19 @@ def test_correlations_survive_a_large_offset(spark):
     }
     assert matrix[0, 1] == pytest.approx(-1, abs=1e-7)
     assert matrix[0, 2] is None and matrix[2, 2] == 1
+
+
+def test_scores_crowded_into_one_bin_still_get_a_full_outline(spark):
+    crowded = spark.range(2000).selectExpr(
+        "0.6D + id / 1e12 AS probability", "int(id * 7 % 1000 < id / 2) AS label"
+    )
+    outline = roc_outlines(crowded).toPandas().sort_values("point_no")
+    exact = Curves.of(crowded, "probability").areas().first().roc_area
+    assert len(outline) <= 202 and exact > 0.7
+    assert np.trapezoid(outline.tpr, outline.fpr) == pytest.approx(exact, abs=0.005)
+
+
+def test_degrees_can_count_flights_instead_of_edges(four_airports):
+    by_flight = FlightGraph.of(four_airports.flights, edge_per_flight=True)
+    for network, degrees in ((four_airports, [3, 1, 2, 0]), (by_flight, [4, 1, 2, 0])):
+        assert last_column(network.airports().select("airport_id", "out_degree")) == degrees
