@@ -13,7 +13,7 @@ from tablelearn.plans import (
     credit,
     deposit,
     deposit_models,
-    flights,
+    flight_jobs,
     fuel,
     housing,
     market,
@@ -21,7 +21,6 @@ from tablelearn.plans import (
     payments,
 )
 from tablelearn.runtime.session import build_session
-from tablelearn.sources.flight_csv import read_flight_csv
 from tablelearn.sources.graphml import read_graphml_folder
 from tablelearn.sources.tables import SCHEMAS
 from tablelearn.sources.text_files import read_lines
@@ -57,7 +56,8 @@ def _on_stream(table: str, start: Callable[..., StreamingQuery]) -> Job:
 
 
 def _flight_network(spark: SparkSession, folder: str, output: str, seed: int) -> None:
-    flights.run_flight_network(read_flight_csv(spark, folder).flights, output, seed)
+    typed = flight_jobs.run_flight_ingest(spark, folder, f"{output}/ingest")
+    flight_jobs.run_flight_network(typed.drop("complete"), output, seed)
 
 
 def _graphml_merge(spark: SparkSession, folder: str, output: str) -> None:
@@ -101,7 +101,7 @@ def build_parser() -> argparse.ArgumentParser:
     add_for_text("fuel-economy", "model miles per gallon", fuel.run_fuel_economy, "seed")
     add_for_text("movie-catalog", "type the film catalogue", movies.run_catalog_ingest)
     add_for_text("movie-genres", "compare and cluster genres", movies.run_genre_analysis, "seed")
-    add("flight-ingest", "CSV files: check and type flights", flights.run_flight_ingest)
+    add("flight-ingest", "CSV files: check and type flights", flight_jobs.run_flight_ingest)
     add("flight-network", "CSV files: report on the airport graph", _flight_network, "seed")
     add("graphml-load", "GraphML files: load vertices and edges", payments.load_graphml_folder)
     add("graphml-merge", "GraphML files: keep the newest vertex properties", _graphml_merge)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tablelearn.functions.numeric import double
 from tablelearn.operators.running import running_totals
 from tablelearn.runtime.frames import summarise
-from tablelearn.runtime.scratch import pin_measuring
+from tablelearn.runtime.scratch import pin, pin_measuring
 
 
 def position_series(table: DataFrame, key: str, value: str, buckets: int = 1000) -> DataFrame:
@@ -15,7 +15,8 @@ def position_series(table: DataFrame, key: str, value: str, buckets: int = 1000)
 
     Rows take the positions from 0 on in the order of the unique ``key``.
     """
-    numbered = running_totals(table.select(key, value), [], [key], rows="1L").selectExpr(
+    values = pin(table.select(key, value))
+    numbered = running_totals(values, [], [key], rows="1L").selectExpr(
         value,
         "running_rows - 1 AS position",
         f"CAST((running_rows - 1) * {buckets} DIV total_rows AS INT) AS bucket",

@@ -62,7 +62,7 @@ class Lookup:
         how: str = "left",
         keys_like: DataFrame | None = None,
     ) -> DataFrame:
-        """Left or inner join ``facts`` to this table, without putting a hot key in one task.
+        """Left, inner or semi join ``facts`` to this table, without putting a hot key in one task.
 
         A table that does not fit is joined by a shuffle in which the hot keys are salted. They are
         found by one extra pass over ``facts``, or over ``keys_like`` if some table with similar

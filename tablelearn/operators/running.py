@@ -10,17 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tablelearn.functions.draws import uniform
-from tablelearn.functions.numeric import double
 from tablelearn.runtime.frames import summarise
 from tablelearn.runtime.scratch import pin_measuring
 
-ROWS_PER_RANGE = 250_000
-RANGES_PER_CORE = 8
-MAX_RANGES = 1 << 17
-
 
 def running_totals(
     table: DataFrame, by: Sequence[str], order: Sequence[str], /, **amounts: str
@@ -31,9 +24,14 @@ def running_totals(
     in ascending ``order``, and the total covers all of them. The order must have no ties within a
     group, so aggregate equal keys first; that also defuses a hot key.
     """
+    # Spark draws the ranges from a sample, so they are pinned before anything relies on them.
+    ranged, found = pin_measuring(
+        table.repartitionByRange(*by, *order).selectExpr(
+            "*", "spark_partition_id() AS _range", "0 AS _everything"
+        ),
+        ranges="coalesce(max(_range), 0) + 1",
+    )
     groups = list(by) or ["_everything"]
-    pinned, size = pin_measuring(table.selectExpr("*", "0 AS _everything"), rows="count(1)")
-    ranged = _with_range(pinned, [*by, *order], size["rows"])
 
     group = f"PARTITION BY {', '.join(groups)}"
     earlier = f"{group} ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -46,45 +44,20 @@ def running_totals(
         *(f"sum(_sum_{name}) OVER ({earlier}) AS _before_{name}" for name in amounts),
         *(f"sum(_sum_{name}) OVER ({group}) AS _total_{name}" for name in amounts),
     )
+
     so_far = (
         f"PARTITION BY _range, {', '.join(groups)} ORDER BY _opens NULLS LAST, {', '.join(order)} "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
     )
     totals = []
     for name, amount in amounts.items():
-        totals.append(
-            f"sum(if(_opens, _before_{name}, {amount})) OVER ({so_far}) AS running_{name}"
-        )
+        carried = f"if(_opens, _before_{name}, {amount})"
+        totals.append(f"sum({carried}) OVER ({so_far}) AS running_{name}")
         totals.append(f"first(_total_{name}) OVER ({so_far}) AS total_{name}")
     return (
         ranged.unionByName(openers, allowMissingColumns=True)
+        .repartitionById(found["ranges"], "_range")
         .selectExpr(*(f"`{column}`" for column in table.columns), "_opens", *totals)
         .where("_opens IS NULL")
         .drop("_opens")
     )
-
-
-def _with_range(table: DataFrame, key: Sequence[str], rows: int) -> DataFrame:
-    """Add ``_range``, which rises with ``key`` and depends on nothing else.
-
-    The boundaries are a sample of about ``MAX_RANGES`` keys at most. They balance the work and
-    have no effect on the result.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    wanted = min(max(cores * RANGES_PER_CORE, rows // ROWS_PER_RANGE), MAX_RANGES)
-    whole_key = f"struct({', '.join(key)})"
-    is_boundary = f"{uniform('range', 0, *key)} < {double(wanted / max(rows, 1))}"
-    sample = table.where(is_boundary).selectExpr(f"to_json({whole_key})").collect()
-    key_type = table.select(*key).schema.simpleString()
-    as_json = F.lit(f"[{','.join(row[0] for row in sample)}]")
-    boundaries = F.sort_array(F.from_json(as_json, f"array<{key_type}>"))
-
-    # A binary search for the number of boundaries at or below the key, one projection per step.
-    searched = table.withColumns(
-        {"_bounds": boundaries, "_key": F.expr(whole_key), "_range": F.lit(0)}
-    )
-    for power in reversed(range(len(sample).bit_length())):
-        step = 1 << power
-        advance = f"if(get(_bounds, _range + {step - 1}) <= _key, _range + {step}, _range)"
-        searched = searched.withColumn("_range", F.expr(advance))
-    return searched.drop("_bounds", "_key")

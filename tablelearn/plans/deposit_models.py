@@ -68,18 +68,17 @@ def run_deposit_model(lines: DataFrame, output: str, algorithm: str, seed: int =
         scored = classify(fitted, classify(loaded, examples, "loaded_"))
         agree = "score <=> loaded_score AND prediction = loaded_prediction"
         confirmed = f"if({agree}, prediction, raise_error('the saved model differs')) AS prediction"
+        if isinstance(fitted, LinearModel):
+            run.write_text("model.pmml", to_pmml(fitted, f"term deposit {algorithm}"))
+        else:
+            run.write_text("rules.txt", fitted.rules())
         if algorithm == "svm":
-            run.write_text("model.pmml", to_pmml(fitted, "term deposit SVM"))
             predictions = reports.write_predictions(run, scored, "score AS margin", confirmed)
-            run.write(
-                "areas", Curves.of(predictions.where(reports.IN_TEST), "margin", ["split"]).areas()
-            )
+            held_out = predictions.where(reports.IN_TEST)
+            run.write("areas", Curves.of(held_out, "margin", by=["split"]).areas())
         else:
-            run.write_text(
-                "rules.txt", fitted.rules() if isinstance(fitted, trees.TreeModel) else ""
-            )
             predictions = reports.write_predictions(run, scored, confirmed)
-            run.write("errors", classification_errors(predictions, ["split"]))
+            run.write("errors", classification_errors(predictions, by=["split"]))
         return predictions
 
 

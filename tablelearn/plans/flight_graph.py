@@ -22,6 +22,14 @@ FARE = "(50 + dist / 20)"
 LONG_DISTANCE = 1000
 RANK_TOLERANCE = 0.1
 
+_EDGE_COUNTS = {
+    "edges": "count(1)",
+    "long_edges": f"count_if(dist > {LONG_DISTANCE})",
+    "on_time_edges": "count_if(arrival_delay <= 0)",
+    "delayed_edges": "count_if(arrival_delay >= 0)",
+    "zero_delay_edges": "count_if(arrival_delay = 0)",
+}
+
 
 def edges_of(flights: DataFrame) -> DataFrame:
     """The distinct edges, each with the number of ``flights`` behind it."""
@@ -51,12 +59,13 @@ def _arcs(edges: DataFrame) -> DataFrame:
 class FlightGraph:
     """A directed multigraph whose airports are the ends of its edges.
 
-    An airport that is only ever a destination has no code.
+    An airport that is only ever a destination has no code. ``traffic`` is any table with an
+    ``origin_id`` and a ``dest_id`` that is cheap to read and shows which airports are hubs.
     """
 
-    flights: DataFrame
     edges: DataFrame
     codes: Lookup
+    traffic: DataFrame
 
     @classmethod
     def of(cls, flights: DataFrame, edge_per_flight: bool = False) -> FlightGraph:
@@ -68,7 +77,7 @@ class FlightGraph:
             edges = flights.where(GIVES_EDGE).selectExpr(*EDGE_COLUMNS, "1L AS flights")
         else:
             edges = edges_of(flights)
-        return cls(flights, edges, Lookup.of(codes_of(flights)))
+        return cls(edges, Lookup.of(codes_of(flights)), flights)
 
     def triplets(self) -> DataFrame:
         """Every edge with the codes of both airports and its fare."""
@@ -81,19 +90,18 @@ class FlightGraph:
 
     def routes(self) -> DataFrame:
         """Counts per ordered pair of airports. A delay of 0 is both on time and delayed."""
-        counts = {
-            "flights": "sum(flights)",
-            "edges": "count(1)",
-            "long_edges": f"count_if(dist > {LONG_DISTANCE})",
-            "on_time_edges": "count_if(arrival_delay <= 0)",
-            "delayed_edges": "count_if(arrival_delay >= 0)",
-            "zero_delay_edges": "count_if(arrival_delay = 0)",
-            "max_delay": "max(arrival_delay)",
-        }
+        counts = {"flights": "sum(flights)", **_EDGE_COUNTS, "max_delay": "max(arrival_delay)"}
         routes = summarise(self.edges, ["origin_id", "dest_id"], **counts)
         named = self._with_end_codes(routes)
         return named.select("origin_id", "dest_id", "from_code", "to_code", *counts)
 
+    def edge_totals(self, from_code: str, to_code: str) -> DataFrame:
+        """One row with the edge counts of all routes together, and of the one between two codes."""
+        on_route = f"from_code = {quoted(from_code)} AND to_code = {quoted(to_code)}"
+        totals = {count: f"coalesce(sum({count}), 0)" for count in _EDGE_COUNTS}
+        route_edges = f"coalesce(sum(edges) FILTER (WHERE {on_route}), 0)"
+        return summarise(self.routes(), [], **totals, route_edges=route_edges)
+
     def longest_edges(self, count: int) -> DataFrame:
         """The longest edges with their ``place`` and codes; a longer delay breaks ties."""
         edges = self.edges.select(*EDGE_COLUMNS)
@@ -104,10 +112,8 @@ class FlightGraph:
     def leaving(self, code: str, farther_than: int) -> FlightGraph:
         """The part of the graph that leaves airports with this code over more than a distance."""
         origins = self.codes.where(f"code = {quoted(code)}").select("airport_id AS origin_id")
-        flights = origins.attach(
-            self.flights.where(f"dist > {int(farther_than)}"), ["origin_id"], "inner"
-        )
-        return replace(self, flights=flights, edges=edges_of(flights))
+        far = self.edges.where(f"dist > {int(farther_than)}")
+        return replace(self, edges=origins.attach(far, ["origin_id"], "left_semi", self.traffic))
 
     def pagerank(self, tolerance: float = RANK_TOLERANCE) -> DataFrame:
         """``(airport_id, code, pagerank)``, unnormalised."""
@@ -128,12 +134,19 @@ class FlightGraph:
         for end, name in (("origin_id", "from_code"), ("dest_id", "to_code")):
             codes = self.codes.select(f"airport_id AS {end}", f"code AS {name}")
             if has_hubs:
-                table = codes.attach(table, [end], keys_like=self.flights)
+                table = codes.attach(table, [end], keys_like=self.traffic)
             else:
                 table = codes.join(table, [end])
         return table
 
 
+def described(longest_edges: DataFrame) -> DataFrame:
+    """Replace the codes of ranked edges with a ``sentence``, in which a missing code reads null."""
+    wording = quoted("There were (%d,%d) flights from %s to %s.")
+    sentence = f"format_string({wording}, dist, arrival_delay, from_code, to_code) AS sentence"
+    return longest_edges.selectExpr("place", *EDGE_COLUMNS, sentence)
+
+
 def distance_by_code(airports: DataFrame) -> DataFrame:
     """The outgoing edges and their distance per code, with the largest distance marked."""
     departing = airports.where("code IS NOT NULL AND out_degree > 0")

@@ -1,22 +1,16 @@
-"""Jobs and reports on a month of flights."""
+"""Questions about a month of flights and the graph of airports that they form."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelearn.functions.text import quoted
 from tablelearn.operators.sampling import sample_fractions, sample_rows
 from tablelearn.operators.vocabulary import build_vocabulary, encode_slots
 from tablelearn.plans import flight_graph
-from tablelearn.plans.flight_graph import EDGE_COLUMNS, GIVES_EDGE, LONG_DISTANCE, FlightGraph
-from tablelearn.runtime.frames import small_table, summarise
-from tablelearn.runtime.scratch import scratch_folder
-from tablelearn.runtime.threads import side_by_side
-from tablelearn.sources.flight_csv import read_flight_csv, require_flight_record
-from tablelearn.sources.tables import FLIGHT_FIELDS, read_table
-from tablelearn.storage.runs import Run, job_run
+from tablelearn.plans.flight_graph import EDGE_COLUMNS, LONG_DISTANCE, FlightGraph
+from tablelearn.runtime.frames import summarise
+from tablelearn.sources.tables import read_table
 
 # The route, the source of fares and the size of a preview that reports use unless told otherwise.
 HOME_CODE, AWAY_CODE = "BOS", "LAX"
@@ -25,94 +19,6 @@ PREVIEW_FRACTION = 5e-5
 
 CATEGORY_COLUMNS = ("carrier", "tail_num", "origin_code", "dest_code")
 
-_SUMMARY_FIELDS = {
-    "airports": "bigint",
-    "edges": "bigint",
-    "long_edges": "bigint",
-    "bos_lax_edges": "bigint",
-    "on_time_edges": "bigint",
-    "delayed_edges": "bigint",
-    "max_delay": "int",
-    "bos_ids": "array<bigint>",
-    "busiest_code": "string",
-    "max_degree_id": "bigint",
-    "top_in_ids": "array<bigint>",
-    "top_out_ids": "array<bigint>",
-    "top_rank_codes": "array<string>",
-}
-
-
-def run_flight_ingest(spark: SparkSession, csv_folder: str, output: str) -> DataFrame:
-    """Load CSV files with headers, and return all rows with whether they are ``complete``.
-
-    One pass writes the rows without nulls to ``flights/status=accepted`` and the others to
-    ``flights/status=quarantined``. The inferred types are reported in ``schema.json``.
-    """
-    files = read_flight_csv(spark, csv_folder)
-    with job_run(spark, output) as run:
-        run.report("schema", inferred=files.inferred_types, unexpected=files.unexpected_types)
-        complete = " AND ".join(f"{name} IS NOT NULL" for name in FLIGHT_FIELDS)
-        judged = files.flights.selectExpr(
-            "*", f"if({complete}, 'accepted', 'quarantined') AS status"
-        )
-        stored = run.write("flights", judged, partition_by="status")
-        return stored.selectExpr(*FLIGHT_FIELDS, "status = 'accepted' AS complete")
-
-
-def run_flight_network(flights: DataFrame, output: str, seed: int = 0) -> DataFrame:
-    """Build the airport graph and report on it; returns the one-row ``summary``.
-
-    The run also holds ``edges``, ``airports``, ``ranks``, the rows that give no edge in
-    ``quarantine``, samples of flights and edges, and the longest edges overall and from Boston.
-    """
-    require_flight_record(flights)
-    spark = flights.sparkSession
-    with job_run(spark, output) as run:
-        run.write_soon("quarantine", lambda: flights.where(f"NOT ({GIVES_EDGE})"))
-        run.write_soon("flight_sample", lambda: flights.sample(PREVIEW_FRACTION, seed))
-        edges = run.write_soon("edges", lambda: flight_graph.edges_of(flights))
-        network = replace(FlightGraph.of(flights), edges=edges.result())
-        run.write_soon(
-            "edge_sample", lambda: sample_rows(network.edges.select(*EDGE_COLUMNS), 5, seed)
-        )
-        run.write_soon("longest_edges", lambda: _with_sentence(network.longest_edges(10)))
-        run.write_soon(
-            "longest_from_home", lambda: network.leaving(HOME_CODE, LONG_DISTANCE).longest_edges(5)
-        )
-
-        findings = side_by_side(
-            spark,
-            lambda: _rank_findings(run, network),
-            lambda: _airport_findings(run.write("airports", network.airports())),
-            lambda: _edge_totals(network, HOME_CODE, AWAY_CODE).first().asDict(),
-            lambda: summarise(flights, [], max_delay="max(arrival_delay)").first().asDict(),
-        )
-        facts = {name: value for some in findings for name, value in some.items()}
-        facts["bos_lax_edges"] = facts["route_edges"]
-        schema = ", ".join(f"{name} {kind}" for name, kind in _SUMMARY_FIELDS.items())
-        return run.write(
-            "summary", small_table(spark, [[facts[name] for name in _SUMMARY_FIELDS]], schema)
-        )
-
-
-def run_airport_ranking(flights: DataFrame, output: str) -> DataFrame:
-    """Write and return all ``ranks``, with the five best coded airports in ``top_ranks.json``."""
-    with job_run(flights.sparkSession, output) as run:
-        ranks, _ = _publish_ranks(run, FlightGraph.of(flights))
-        return ranks
-
-
-def flight_network_job(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of counts, punctuality, and the busiest, best-connected and best-ranked airports."""
-    return run_flight_network(
-        read_table(spark, folder, "flights"), scratch_folder(spark, "network")
-    )
-
-
-def airport_pagerank(spark: SparkSession, folder: str) -> DataFrame:
-    """Every airport's unnormalised PageRank, run to a tolerance of 0.1."""
-    return run_airport_ranking(read_table(spark, folder, "flights"), scratch_folder(spark, "ranks"))
-
 
 def flight_triplets(spark: SparkSession, folder: str) -> DataFrame:
     """Every edge with the codes of both airports and its fare."""
@@ -143,7 +49,7 @@ def flight_edge_totals(
     spark: SparkSession, folder: str, from_code: str = HOME_CODE, to_code: str = AWAY_CODE
 ) -> DataFrame:
     """One row counting all edges, the long, punctual and delayed ones, and those of one route."""
-    return _edge_totals(_graph(spark, folder), from_code, to_code)
+    return _graph(spark, folder).edge_totals(from_code, to_code)
 
 
 def airport_code_lookup(spark: SparkSession, folder: str, code: str = HOME_CODE) -> DataFrame:
@@ -166,7 +72,7 @@ def longest_edges_from(
 
 def top_edges_report(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     """The longest edges of the graph, each with a sentence about it."""
-    return _with_sentence(_graph(spark, folder).longest_edges(count))
+    return flight_graph.described(_graph(spark, folder).longest_edges(count))
 
 
 def cheapest_fares(spark: SparkSession, folder: str, source_id: int = MAIN_HUB_ID) -> DataFrame:
@@ -186,10 +92,8 @@ def flight_sample_fraction(spark: SparkSession, folder: str, seed: int = 0) -> D
 
     Flights have no key, so a row is known by its place in its file. Copies are drawn one by one.
     """
-    flights = read_table(spark, folder, "flights").select(
-        "*", "_metadata.file_name", "_metadata.row_index"
-    )
     place = ["file_name", "row_index"]
+    flights = read_table(spark, folder, "flights").select("*", *(f"_metadata.{p}" for p in place))
     return sample_fractions(flights, place, [PREVIEW_FRACTION, 0.01], seed).drop(*place)
 
 
@@ -201,45 +105,3 @@ def edge_sample_n(spark: SparkSession, folder: str, count: int = 5, seed: int =
 
 def _graph(spark: SparkSession, folder: str) -> FlightGraph:
     return FlightGraph.of(read_table(spark, folder, "flights"))
-
-
-def _with_sentence(edges: DataFrame) -> DataFrame:
-    wording = quoted("There were (%d,%d) flights from %s to %s.")
-    sentence = f"format_string({wording}, dist, arrival_delay, from_code, to_code) AS sentence"
-    return edges.selectExpr("place", *EDGE_COLUMNS, sentence)
-
-
-def _edge_totals(network: FlightGraph, from_code: str, to_code: str) -> DataFrame:
-    on_route = f"from_code = {quoted(from_code)} AND to_code = {quoted(to_code)}"
-    routes = network.routes().selectExpr("*", f"if({on_route}, edges, 0) AS route_edges")
-    counts = (
-        "edges", "long_edges", "route_edges", "on_time_edges", "delayed_edges", "zero_delay_edges"
-    )
-    return summarise(routes, [], **{count: f"coalesce(sum({count}), 0)" for count in counts})
-
-
-def _publish_ranks(run: Run, network: FlightGraph) -> tuple[DataFrame, list[str]]:
-    ranks = run.write("ranks", network.pagerank())
-    best = sorted(flight_graph.highest_ranked(ranks, 5).collect())
-    run.report("top_ranks", airports=[airport.asDict() for airport in best])
-    return ranks, [airport.code for airport in best]
-
-
-def _rank_findings(run: Run, network: FlightGraph) -> dict[str, object]:
-    _, codes = _publish_ranks(run, network)
-    return {"top_rank_codes": codes}
-
-
-def _airport_findings(airports: DataFrame) -> dict[str, object]:
-    home_ids = f"sort_array(collect_list(airport_id) FILTER (WHERE code = {quoted(HOME_CODE)}))"
-    totals = summarise(airports, [], airports="count(1)", bos_ids=home_ids).first()
-    busiest = flight_graph.distance_by_code(airports).where("is_busiest").first()
-    leaders: dict[str, list[int]] = {"in": [], "out": [], "total": []}
-    for leader in sorted(flight_graph.best_connected(airports, 3).collect()):
-        leaders[leader.direction].append(leader.airport_id)
-    return totals.asDict() | {
-        "busiest_code": busiest.code if busiest else None,
-        "max_degree_id": next(iter(leaders["total"]), None),
-        "top_in_ids": leaders["in"],
-        "top_out_ids": leaders["out"],
-    }

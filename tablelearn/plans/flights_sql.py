@@ -1,4 +1,4 @@
-"""DuckDB SQL for the exact results of :mod:`tablelearn.plans.flights`."""
+"""DuckDB SQL for the exact results of the flight questions and jobs."""
 
 GRAPH = """
 WITH RECURSIVE edges AS (
@@ -34,10 +34,10 @@ _PLACE = "(row_number() OVER (ORDER BY dist DESC, arrival_delay DESC, origin_id,
 
 _EDGE_TOTALS = """
 SELECT count(*) AS edges, count(*) FILTER (dist > 1000) AS long_edges,
-    count(*) FILTER (from_code = 'BOS' AND to_code = 'LAX') AS route_edges,
     count(*) FILTER (arrival_delay <= 0) AS on_time_edges,
     count(*) FILTER (arrival_delay >= 0) AS delayed_edges,
-    count(*) FILTER (arrival_delay = 0) AS zero_delay_edges
+    count(*) FILTER (arrival_delay = 0) AS zero_delay_edges,
+    count(*) FILTER (from_code = 'BOS' AND to_code = 'LAX') AS route_edges
 FROM triplets"""
 
 TRIPLETS = f"{GRAPH} SELECT * EXCLUDE (flights), 50 + dist / 20 AS fare FROM triplets"

@@ -28,9 +28,13 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def no_broadcasts(spark):
-    """Makes every lookup table count as too large to broadcast."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark):
+    """Makes every lookup table too large to broadcast, and keeps small tasks from being merged."""
+    changed = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, changed):
         yield
 
 
@@ -41,7 +45,7 @@ def tiny_tables():
 
 @pytest.fixture(scope="session")
 def small_tables():
-    """Large enough to judge the quality of a model."""
+    """Large enough to measure the quality of a model."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -11,6 +11,7 @@ from tablelearn.plans import (
     embeddings_sql,
     feeds,
     feeds_sql,
+    flight_jobs,
     flights,
     flights_sql,
     fuel,
@@ -67,7 +68,7 @@ STATEMENTS = {
     ratings.transposed_matrix_vector: ratings_sql.TRANSPOSED_PRODUCT,
     embeddings.gram_matrix: embeddings_sql.GRAM_MATRIX,
     embeddings.clustering_cost: embeddings_sql.CLUSTERING_COSTS,
-    flights.flight_network_job: flights_sql.NETWORK_SUMMARY,
+    flight_jobs.flight_network_job: flights_sql.NETWORK_SUMMARY,
     flights.flight_triplets: flights_sql.TRIPLETS,
     flights.airport_degrees: flights_sql.DEGREES,
     flights.top_degree_airports: flights_sql.BEST_CONNECTED,
@@ -78,12 +79,16 @@ STATEMENTS = {
     flights.longest_edges_from: flights_sql.LONGEST_FROM_BOSTON,
     flights.top_edges_report: flights_sql.LONGEST_EDGES,
     flights.cheapest_fares: flights_sql.CHEAPEST_FARES,
-    flights.airport_pagerank: flights_sql.PAGERANKS,
+    flight_jobs.airport_pagerank: flights_sql.PAGERANKS,
     flights.flight_one_hot: flights_sql.VOCABULARY_SLOTS,
 }
 
-# The queries that take another path once their lookup tables are too large to broadcast.
-WITH_LOOKUPS = [
+# The queries that take another path when their tables are large.
+SIZE_DEPENDENT = [
+    deposit.category_vocabulary,
+    market.market_volume_series,
+    score_logs.roc_curve,
+    score_logs.area_under_curves,
     housing.spearman_matrix,
     saved_models.regression_residuals,
     ratings.column_cosine,
@@ -93,7 +98,7 @@ WITH_LOOKUPS = [
     flights.longest_edges_from,
     flights.flight_one_hot,
     flights.cheapest_fares,
-    flights.airport_pagerank,
+    flight_jobs.airport_pagerank,
 ]
 
 every_query = pytest.mark.parametrize("query", STATEMENTS)
@@ -114,7 +119,7 @@ def test_on_empty_tables(spark, empty_tables, query):
     assert_matches_sql(query(spark, empty_tables), STATEMENTS[query], empty_tables)
 
 
-@pytest.mark.usefixtures("no_broadcasts")
-@pytest.mark.parametrize("query", WITH_LOOKUPS)
-def test_without_broadcasts(spark, odd_tables, query):
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("query", SIZE_DEPENDENT)
+def test_on_the_path_for_large_tables(spark, odd_tables, query):
     assert_matches_sql(query(spark, odd_tables), STATEMENTS[query], odd_tables)

@@ -20,18 +20,19 @@ from tests import made_up_tables
 from tests.made_up_tables import flight
 from tests.support import run_sql, settings
 
+# Has a repeated flight, parallel edges and an airport that is only a destination.
+SEVEN_FLIGHTS = [
+    *[flight(1, "BOS", 2, 2600, delay) for delay in (10, 10, 0)],
+    flight(1, "BOS", 3, 950, -5),
+    flight(3, "ATL", 2, 1950, 20),
+    flight(2, "LAX", 1, 2600, -3),
+    flight(3, "ATL", 4, 2140, 7),
+]
+
 
 @pytest.fixture(scope="module")
 def four_airports(spark):
-    """Has a repeated flight, parallel edges and an airport that is only a destination."""
-    rows = [
-        *[flight(1, "BOS", 2, 2600, delay) for delay in (10, 10, 0)],
-        flight(1, "BOS", 3, 950, -5),
-        flight(3, "ATL", 2, 1950, 20),
-        flight(2, "LAX", 1, 2600, -3),
-        flight(3, "ATL", 4, 2140, 7),
-    ]
-    return FlightGraph.of(small_table(spark, rows, SCHEMAS["flights"]))
+    return FlightGraph.of(small_table(spark, SEVEN_FLIGHTS, SCHEMAS["flights"]))
 
 
 def last_column(table):
@@ -182,7 +183,8 @@ def test_scores_crowded_into_one_bin_still_get_a_full_outline(spark):
     assert np.trapezoid(outline.tpr, outline.fpr) == pytest.approx(exact, abs=0.005)
 
 
-def test_degrees_can_count_flights_instead_of_edges(four_airports):
-    by_flight = FlightGraph.of(four_airports.flights, edge_per_flight=True)
+def test_degrees_can_count_flights_instead_of_edges(spark, four_airports):
+    table = small_table(spark, SEVEN_FLIGHTS, SCHEMAS["flights"])
+    by_flight = FlightGraph.of(table, edge_per_flight=True)
     for network, degrees in ((four_airports, [3, 1, 2, 0]), (by_flight, [4, 1, 2, 0])):
         assert last_column(network.airports().select("airport_id", "out_degree")) == degrees

@@ -17,13 +17,9 @@ from tests.support import assert_matches_sql, assert_same_rows, plan_of, setting
 
 
 @pytest.fixture
-def many_tasks(spark):
-    """Keeps adaptive execution from merging small tasks, so that their balance shows."""
-    changed = {
-        "spark.sql.shuffle.partitions": "24",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, changed):
+def many_tasks(spark, as_if_large):
+    """Enough tasks for a hot key in one of them to stand out."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "24"}):
         yield
 
 
@@ -47,7 +43,7 @@ def test_running_totals_are_exact_and_split_large_groups(skewed):
         "*", "sum(id) OVER (PARTITION BY key ORDER BY id)", "sum(id) OVER (PARTITION BY key)"
     )
     assert_same_rows(result.collect(), plain.collect())
-    assert largest_task_share(result) < 0.25
+    assert largest_task_share(result) < 0.1
 
 
 @pytest.mark.usefixtures("many_tasks")
@@ -62,7 +58,7 @@ def test_a_lookup_is_broadcast_only_if_it_fits_and_salted_otherwise(spark, skewe
             assert largest_task_share(joined) < 0.2
 
 
-@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.usefixtures("as_if_large")
 def test_a_hub_split_into_shards_passes_on_the_same_rank(spark, monkeypatch):
     monkeypatch.setattr(propagation, "LINKS_PER_SHARD", 7)
     star = spark.range(1, 101).selectExpr("0L AS src", "id AS dst")
@@ -70,7 +66,7 @@ def test_a_hub_split_into_shards_passes_on_the_same_rank(spark, monkeypatch):
     assert list(ranks) == pytest.approx([0.15] + [0.15 + 0.85 * 0.15 / 100] * 100)
 
 
-@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.usefixtures("as_if_large")
 def test_cached_links_are_not_shuffled_again_by_a_step(spark, monkeypatch):
     links = Lookup.of(spark.range(100).selectExpr("id AS src", "id + 1 AS dst", "1D AS weight"))
     vertices = spark.range(101).selectExpr("id", "1L AS fan_out", "0D AS value", "1D AS signal")

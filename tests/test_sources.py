@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tablelearn.plans import deposit, flights
+from tablelearn.plans import deposit, flight_jobs
 from tablelearn.sources import feeds, graphml
 from tablelearn.sources.delimited import NUMBER, TEXT, BadLineError, Feed
 from tablelearn.sources.flight_csv import SchemaError, read_flight_csv, write_flight_csv
@@ -78,7 +78,7 @@ def test_lines_are_numbered_through_all_files_however_they_are_split(spark, tmp_
 def test_flights_come_back_from_csv_files_unchanged(spark, odd_tables, tmp_path):
     source = read_table(spark, odd_tables, "flights")
     write_flight_csv(source.repartition(5), f"{tmp_path}/csv")
-    result = flights.run_flight_ingest(spark, f"{tmp_path}/csv", f"{tmp_path}/out")
+    result = flight_jobs.run_flight_ingest(spark, f"{tmp_path}/csv", f"{tmp_path}/out")
     rows = [[None if value == "" else value for value in row] for row in source.collect()]
     assert_same_rows(result.collect(), [(*row, None not in row) for row in rows])
     output = Output(spark, tmp_path / "out")
@@ -94,7 +94,7 @@ def test_flight_columns_go_by_header_and_are_checked(spark, tmp_path):
     assert files.flights.select("carrier", "dist", "origin_id").collect() == [("007", None, 1)]
     assert files.unexpected_types == {"dist": "string"}
     with pytest.raises(SchemaError, match="dist"):
-        flights.run_flight_network(files.flights.drop("dist"), str(tmp_path))
+        flight_jobs.run_flight_network(files.flights.drop("dist"), str(tmp_path))
 
     (tmp_path / "other.csv").write_text("carrier,colour\nAA,red\n")
     with pytest.raises(SchemaError, match="unknown fields .'colour'"):

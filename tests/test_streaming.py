@@ -8,7 +8,11 @@ from tablelearn.plans import feeds, saved_models
 from tablelearn.plans.datasets import CREDIT
 from tablelearn.plans.flight_graph import FlightGraph
 from tablelearn.sources.tables import read_table
-from tablelearn.streaming.classifier_metrics import read_daily_metrics, start_daily_metrics
+from tablelearn.streaming.classifier_metrics import (
+    daily_metrics,
+    read_daily_metrics,
+    start_daily_metrics,
+)
 from tablelearn.streaming.credit_scoring import read_credit_scores, start_credit_scoring
 from tablelearn.streaming.flight_graph import read_airports, read_edges, start_flight_graph
 from tablelearn.streaming.market_statistics import read_market_statistics, start_market_statistics
