@@ -1,168 +1,207 @@
 """Linear and logistic regression with an elastic-net penalty on the standardised weights.
 
-Constant features get weight 0, and the intercept is not penalised. The squared loss depends on the
-examples only through their moments, so a linear fit reads them once however long it iterates.
+Constant features get weight 0, and the intercept is not penalised. A pass over the examples is what
+costs, so each pass gathers second-order information: a linear fit takes one pass however long it
+iterates, and a logistic fit a handful. The objectives are those of ``pyspark.ml``.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 
 from tablelearn.learning.linear import LinearFit, LinearModel
-from tablelearn.learning.spark_ml import estimator_input
-from tablelearn.operators.moments import Moments, moments_of
+from tablelearn.learning.quadratic import PenalisedQuadratic
+from tablelearn.operators.blocks import RowBlocks
+from tablelearn.operators.moments import (
+    Moments,
+    measure_moments,
+    merge_moments,
+    moments_fan_in,
+    moments_of,
+)
 
-# An iteration at most adds this many features or doubles their number, which keeps solves small.
-_MIN_CHOICES = 16
+# How often a Newton step may be halved in search of a lower objective.
+_MAX_HALVINGS = 10
 
 
 @dataclass(frozen=True)
 class ElasticNet:
-    """The settings of a fit: the size of the penalty, and the share of it that is L1."""
+    """The settings of a fit.
+
+    It ends after ``max_iterations``, if given, or once an iteration would gain less than
+    ``tolerance`` times what all of them have gained.
+    """
 
     penalty: float = 0.3
     l1_share: float = 0.8
     has_intercept: bool = True
-    max_iterations: int = 10
+    max_iterations: int | None = 10
     tolerance: float = 1e-6
 
+    @property
+    def l1(self) -> float:
+        """The factor on the sum of absolute weights."""
+        return self.penalty * self.l1_share
 
-def fit_logistic(examples: DataFrame, width: int, net: ElasticNet) -> LinearFit:
-    """Minimise the mean log loss plus the penalty. With one label, the intercept is infinite."""
-    rows, ones = examples.selectExpr("count(1)", "count_if(label = 1)").first()
-    if not rows:
-        return LinearFit.without_examples(width)
-    if net.has_intercept and ones in (0, rows):
-        return LinearFit(LinearModel((0.0,) * width, math.inf if ones else -math.inf), rows, 0)
-    fitted = LogisticRegression(
-        regParam=net.penalty,
-        elasticNetParam=net.l1_share,
-        fitIntercept=net.has_intercept,
-        maxIter=net.max_iterations,
-        tol=net.tolerance,
-        family="binomial",
-    ).fit(estimator_input(examples, width))
-    model, summary = LinearModel.of(fitted.coefficients.toArray(), fitted.intercept), fitted.summary
-    return LinearFit(model, rows, summary.totalIterations, tuple(summary.objectiveHistory))
+    @property
+    def l2(self) -> float:
+        """The factor on half the sum of squared weights."""
+        return self.penalty * (1 - self.l1_share)
 
 
 def fit_linear(examples: DataFrame, width: int, net: ElasticNet) -> LinearFit:
-    """Minimise half the mean squared residual plus the penalty, in one pass over the examples."""
+    """Minimise half the mean squared residual plus the penalty."""
     moments = moments_of(examples, "concat(features, array(label))", width + 1)
     if moments is None:
         return LinearFit.without_examples(width)
     return SquaredLoss(moments, net.has_intercept).fit(net)
 
 
+def fit_logistic(examples: DataFrame, width: int, net: ElasticNet) -> LinearFit:
+    """Minimise the mean log loss plus the penalty. With one label, the intercept is infinite."""
+    with RowBlocks(examples, "concat(features, array(label))") as blocks:
+        if not blocks.rows:
+            return LinearFit.without_examples(width)
+        moments = Moments.of(blocks.reduce(measure_moments, merge_moments, moments_fan_in(width)))
+        scaling = _Scaling.of(moments, net.has_intercept)
+        ones = moments.mean[-1]
+        with np.errstate(divide="ignore"):
+            log_odds = np.log(ones) - np.log(1 - ones) if net.has_intercept else 0.0
+        start = np.append(np.zeros(len(scaling.used)), log_odds)
+        path = [(start, 0.0)]
+        if math.isfinite(log_odds):
+            steps = _proximal_newton(blocks, scaling, start, net)
+            path = [next(steps), *islice(steps, net.max_iterations)]
+    points, history = zip(*path, strict=True)
+    model = scaling.model(points[-1][:-1], points[-1][-1])
+    return LinearFit(model, blocks.rows, len(path) - 1, history)
+
+
 class SquaredLoss:
     """Half the mean squared residual, given the moments of the features followed by the label.
 
-    Features and label are measured in their sample standard deviations, which is also the unit of
-    the reported objective. With ``s`` for a feature's deviation and ``sy`` for the label's, a fit
-    minimises ``(loss + l1 * sum(|s w|) + l2 / 2 * sum((s w) ** 2) / sy) / sy ** 2``.
+    With ``s`` for a feature's sample standard deviation and ``sy`` for the label's, a fit minimises
+    and reports ``(loss + l1 * sum(|s w|) + l2 / 2 * sum((s w) ** 2) / sy) / sy ** 2``.
     """
 
     def __init__(self, moments: Moments, has_intercept: bool = True) -> None:
         self._moments = moments
-        self._centre = moments.mean if has_intercept else np.zeros_like(moments.mean)
-        spread = moments.spread
-        self._used = np.flatnonzero((spread[:-1] > 0) & np.isfinite(spread[:-1]))
-        self._spread = spread[self._used]
-        self._label_spread = spread[-1] or abs(moments.mean[-1]) or 1.0
-
-        columns = np.append(self._used, -1)
-        scale = np.append(self._spread, self._label_spread)
-        offset = (moments.mean - self._centre)[columns]
-        products = moments.scatter[np.ix_(columns, columns)] / moments.rows + np.outer(
-            offset, offset
-        )
-        products /= np.outer(scale, scale)
-        self._gram = np.ascontiguousarray(products[:-1, :-1])
-        self._target, self._label_square = products[-1, :-1], products[-1, -1]
+        self._scaling = _Scaling.of(moments, has_intercept)
+        self._label_centre = moments.mean[-1] if has_intercept else 0.0
+        self._label_spread = moments.spread[-1] or abs(moments.mean[-1]) or 1.0
 
-    def fit(self, net: ElasticNet) -> LinearFit:
-        """Minimise the penalised loss, starting from zero weights.
-
-        Without an L1 penalty this takes one linear solve. Otherwise each iteration chooses features
-        and their signs by some steps of greedy coordinate descent, and then solves for the chosen
-        weights together, which copes with their correlation.
-        """
-        l1 = net.penalty * net.l1_share / self._label_spread
-        l2 = net.penalty * (1 - net.l1_share) / self._label_spread
-        weights = np.zeros(len(self._used))
-        history = [self._objective(weights, l1, l2)]
-        for _ in range(net.max_iterations if l1 else min(net.max_iterations, 1)):
-            if l1:
-                improved = self._settle(self._choose(weights, l1, l2), l1, l2)
-            else:
-                improved = np.linalg.solve(_with_ridge(self._gram, l2), self._target)
-            objective = self._objective(improved, l1, l2)
-            if not history[-1] - objective > net.tolerance * (history[0] - objective):
-                break
-            weights = improved
-            history.append(objective)
+        columns = np.append(self._scaling.used, -1)
+        products = moments.scatter[np.ix_(columns, columns)] / moments.rows
+        if not has_intercept:
+            products += np.outer(moments.mean[columns], moments.mean[columns])
+        spread = np.append(self._scaling.spread, self._label_spread)
+        self._products = products / np.outer(spread, spread)
 
-        unscaled = np.zeros(len(self._centre) - 1)
-        unscaled[self._used] = weights * self._label_spread / self._spread
-        intercept = self._centre[-1] - unscaled[self._used] @ self._centre[self._used]
-        model = LinearModel.of(unscaled + 0.0, intercept)
+    def fit(self, net: ElasticNet) -> LinearFit:
+        """Minimise the penalised loss, starting from zero weights."""
+        gram, target, unit = self._products[:-1, :-1], self._products[-1, :-1], self._label_spread
+        quadratic = PenalisedQuadratic(gram, target, net.l1 / unit, net.l2 / unit)
+        start = np.zeros(len(target))
+        path = [start, *islice(quadratic.descend(start, net.tolerance), net.max_iterations)]
+        history = tuple(float(self._products[-1, -1]) / 2 + quadratic.value(w) for w in path)
+        model = self._scaling.model(path[-1] * unit, self._label_centre)
         errors = fit_errors(model, self._moments)
-        return LinearFit(model, int(self._moments.rows), len(history) - 1, tuple(history), *errors)
-
-    def _objective(self, weights: np.ndarray, l1: float, l2: float) -> float:
-        loss = (self._label_square - weights @ (self._target + self._pull(weights))) / 2
-        return float(loss + l1 * np.abs(weights).sum() + l2 / 2 * weights @ weights)
-
-    def _pull(self, weights: np.ndarray) -> np.ndarray:
-        """The negative gradient of the loss."""
-        chosen = np.flatnonzero(weights)
-        return self._target - weights[chosen] @ self._gram[chosen]
-
-    def _choose(self, start: np.ndarray, l1: float, l2: float) -> np.ndarray:
-        """Repeatedly move the one weight that gains most to its best value."""
-        weights, pull = start.copy(), self._pull(start)
-        squares = np.diag(self._gram).copy()
-        for _ in range(min(len(weights), max(_MIN_CHOICES, np.count_nonzero(start)))):
-            free = pull + squares * weights
-            moves = (free - np.clip(free, -l1, l1)) / (squares + l2) - weights
-            feature = np.argmax(moves * moves * squares)
-            weights[feature] += moves[feature]
-            pull -= moves[feature] * self._gram[feature]
-        return weights
-
-    def _settle(self, start: np.ndarray, l1: float, l2: float) -> np.ndarray:
-        """Go to the minimum for the present signs, dropping weights that reach 0 on the way."""
-        weights = start.copy()
-        while len(chosen := np.flatnonzero(weights)):
-            current = weights[chosen]
-            curvature = _with_ridge(self._gram[np.ix_(chosen, chosen)], l2)
-            goal = np.linalg.solve(curvature, self._target[chosen] - l1 * np.sign(current))
-            first = np.argmin(goal / current)
-            if not goal[first] / current[first] < 0:
-                weights[chosen] = goal
-                break
-            weights[chosen] += (goal - current) * current[first] / (current[first] - goal[first])
-            weights[chosen[first]] = 0.0
-        return weights
-
-
-def _with_ridge(gram: np.ndarray, l2: float) -> np.ndarray:
-    """Add the L2 penalty to the diagonal, and a trace more in case features are dependent."""
-    return gram + np.diag(l2 + 1e-12 * np.diag(gram))
+        return LinearFit(model, int(self._moments.rows), len(path) - 1, history, *errors)
 
 
 def fit_errors(model: LinearModel, moments: Moments) -> tuple[float, float | None]:
     """The RMSE and R squared of ``model`` on the examples that have these moments."""
     factors = np.append(model.weights, -1.0)
-    used = np.flatnonzero(factors)
-    factors = factors[used]
-    bias = factors @ moments.mean[used] + model.intercept
-    variance = factors @ moments.scatter[np.ix_(used, used)] @ factors / moments.rows
-    mse = float(max(variance, 0.0) + bias**2)
-    label_variance = float(moments.scatter[-1, -1] / moments.rows)
+    used = moments.select(factors != 0)
+    factors = factors[factors != 0]
+    bias = factors @ used.mean + model.intercept
+    mse = float(max(factors @ used.scatter @ factors / used.rows, 0.0) + bias**2)
+    label_variance = float(used.scatter[-1, -1] / used.rows)
     return math.sqrt(mse), 1 - mse / label_variance if label_variance else None
+
+
+@dataclass(frozen=True)
+class _Scaling:
+    """The features that vary by a finite amount, with the centre and spread of each."""
+
+    width: int
+    used: np.ndarray
+    centre: np.ndarray
+    spread: np.ndarray
+
+    @classmethod
+    def of(cls, moments: Moments, has_intercept: bool) -> _Scaling:
+        spread = moments.spread[:-1]
+        used = np.flatnonzero((spread > 0) & np.isfinite(spread))
+        return cls(len(spread), used, moments.mean[used] * has_intercept, spread[used])
+
+    def model(self, weights: np.ndarray, intercept: float) -> LinearModel:
+        """The model in the features' own units, from one on standardised features."""
+        unscaled = np.zeros(self.width)
+        unscaled[self.used] += weights / self.spread
+        return LinearModel.of(unscaled, intercept - unscaled[self.used] @ self.centre)
+
+
+def _proximal_newton(
+    blocks: RowBlocks, scaling: _Scaling, point: np.ndarray, net: ElasticNet
+) -> Iterator[tuple[np.ndarray, float]]:
+    """Yield the start and every better point, with their objectives (Lee, Sun and Saunders, 2014).
+
+    A point holds the standardised weights and then the intercept. Each one tried takes one pass.
+    """
+
+    def probe(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        sums = partial(_log_loss_sums, scaling.used, scaling.centre, scaling.spread, point)
+        means = blocks.reduce(sums, fan_in=moments_fan_in(len(point))) / blocks.rows
+        penalty = net.l1 * np.abs(point[:-1]).sum() + net.l2 / 2 * point[:-1] @ point[:-1]
+        return float(means[0, 0] + penalty), means[1], means[2:]
+
+    objective, gradient, hessian = probe(point)
+    first = objective
+    while True:
+        yield point, objective
+        step, promised = _newton_step(point, gradient, hessian, net)
+        if not promised > net.tolerance * (first - objective + promised):
+            return
+        for halvings in range(_MAX_HALVINGS):
+            trial = point + step / 2**halvings
+            if (probed := probe(trial))[0] < objective:
+                break
+        else:
+            return
+        point, (objective, gradient, hessian) = trial, probed
+
+
+def _newton_step(
+    point: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, net: ElasticNet
+) -> tuple[np.ndarray, float]:
+    """The step to the minimum of the local quadratic model with the penalty, and its gain there."""
+    weights, coupling = point[:-1], hessian[-1, :-1]
+    # The intercept has no penalty, so it can be eliminated: it follows from the other weights.
+    give = 1 / hessian[-1, -1] if net.has_intercept else 0.0
+    gram = hessian[:-1, :-1] - give * np.outer(coupling, coupling)
+    target = gram @ weights - gradient[:-1] + give * gradient[-1] * coupling
+    quadratic = PenalisedQuadratic(gram, target, net.l1, net.l2)
+    *_, goal = weights, *quadratic.descend(weights, net.tolerance)
+    step = np.append(goal - weights, -give * (gradient[-1] + coupling @ (goal - weights)))
+    return step, quadratic.value(weights) - quadratic.value(goal) + give * gradient[-1] ** 2 / 2
+
+
+def _log_loss_sums(
+    used: np.ndarray, centre: np.ndarray, spread: np.ndarray, point: np.ndarray, block: np.ndarray
+) -> np.ndarray:
+    """One row filled with the summed loss, one for its gradient, and the rest for its Hessian."""
+    design = np.column_stack([(block[:, used] - centre) / spread, np.ones(len(block))])
+    labels, margins = block[:, -1], design @ point
+    softplus = np.logaddexp(0.0, margins)
+    chances = np.exp(margins - softplus)
+    weighted = design * np.sqrt(chances * (1 - chances))[:, None]
+    loss = np.full(len(point), softplus.sum() - labels @ margins)
+    return np.vstack([loss, (chances - labels) @ design, weighted.T @ weighted])

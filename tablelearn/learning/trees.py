@@ -14,7 +14,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.learning.spark_ml import estimator_input
 from tablelearn.runtime.frames import small_table
 from tablelearn.runtime.scratch import pin, scratch_folder
 
@@ -62,21 +61,24 @@ class TreeModel:
     fitted: Any
 
     def classify(self, examples: DataFrame) -> DataFrame:
-        """Add the probability of class 1 as ``score``, and the ``prediction``.
+        """Add the ``prediction``, and a ``score`` that rises with the chance of class 1.
 
         A forest predicts the class that most of its trees vote for. Ties give class 0.
         """
-        scored = _with_score(
-            examples.withColumn("_vector", array_to_vector("features")), self.fitted
-        )
-        votes = ["score"]
+        vectors = examples.withColumn("_vector", array_to_vector("features"))
         if self.algorithm == "forest":
+            # A tree whose sample was empty has no probabilities, but does have a class.
+            scored = _transform(self.fitted, vectors, rawPredictionCol="_scores")
             votes = [f"_vote_{number}" for number in range(self.fitted.getNumTrees)]
             for vote, tree in zip(votes, self.fitted.trees, strict=True):
-                scored = _with_score(scored, tree, vote)
-        in_favour = " + ".join(f"CAST({vote} > 0.5D AS INT)" for vote in votes)
-        prediction = F.expr(f"CAST(2 * ({in_favour}) > {len(votes)} AS DOUBLE)")
-        return scored.withColumn("prediction", prediction).drop("_vector", *set(votes) - {"score"})
+                scored = _transform(tree, scored, predictionCol=vote)
+            is_one = f"2 * ({' + '.join(votes)}) > {len(votes)}"
+        else:
+            scored = _transform(self.fitted, vectors, probabilityCol="_scores")
+            is_one = "score > 0.5D"
+        return scored.withColumn("score", vector_to_array("_scores")[1]).select(
+            *examples.columns, "score", F.expr(f"CAST({is_one} AS DOUBLE) AS prediction")
+        )
 
     def rules(self) -> str:
         """The trees as nested if-else rules."""
@@ -126,15 +128,21 @@ def fit_trees(
     laid_out = examples.repartition(tasks, key).sortWithinPartitions(key)
     spec = ALGORITHMS[algorithm]
     estimator = spec.estimator(**spec.settings | settings, seed=seed)
-    return TreeModel(algorithm, estimator.fit(pin(estimator_input(laid_out, width))))
-
-
-def _with_score(vectors: DataFrame, model: Any, name: str = "score") -> DataFrame:
-    columns = {
-        model.featuresCol: "_vector",
-        model.probabilityCol: "_chances",
-        model.rawPredictionCol: "",
-        model.predictionCol: "",
-    }
-    scored = model.transform(vectors, columns)
-    return scored.withColumn(name, vector_to_array("_chances")[1]).drop("_chances")
+    return TreeModel(algorithm, estimator.fit(pin(_estimator_input(laid_out, width))))
+
+
+def _estimator_input(examples: DataFrame, width: int) -> DataFrame:
+    """Declaring the classes and the width saves a pass for each, and keeps an absent class."""
+    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    continuous = {"ml_attr": {"num_attrs": width}}
+    return examples.select(
+        F.col("label").alias("label", metadata=two_classes),
+        array_to_vector("features").alias("features", metadata=continuous),
+    )
+
+
+def _transform(model: Any, vectors: DataFrame, **wanted: str) -> DataFrame:
+    """Apply ``model`` to the column ``_vector``, with only the wanted output columns."""
+    unwanted = dict.fromkeys(["rawPredictionCol", "probabilityCol", "predictionCol"], "")
+    columns = {"featuresCol": "_vector"} | unwanted | wanted
+    return model.transform(vectors, {model.getParam(name): to for name, to in columns.items()})

@@ -17,8 +17,7 @@ from tablelearn.runtime.scratch import scratch_folder
 from tablelearn.sources.feeds import MARKET_FEATURES
 from tablelearn.storage.runs import job_run
 
-# No limit on iterations that a fit could reach, and a tolerance near the precision of a double.
-TO_CONVERGENCE = ElasticNet(max_iterations=2**31 - 1, tolerance=1e-14)
+TO_CONVERGENCE = ElasticNet(max_iterations=None, tolerance=1e-14)
 
 
 def run_market_direction(lines: DataFrame, output: str, seed: int = 0) -> DataFrame:
@@ -56,7 +55,7 @@ def market_volume_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def logistic_elastic_net_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The converged weights on all days, the intercept last; none unless both directions occur."""
-    examples = MARKET.training_examples(MARKET.lines(spark, folder), pinned=True)
+    examples = MARKET.examples(MARKET.lines(spark, folder))
     fit = fit_logistic(examples, MARKET.layout.width, TO_CONVERGENCE)
     has_minimum = fit.examples and math.isfinite(fit.model.intercept)
     weights = (*fit.model.weights, fit.model.intercept) if has_minimum else ()

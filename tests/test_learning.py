@@ -1,9 +1,11 @@
 """The learning operators on small inputs with known answers, and on degenerate ones."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 
@@ -51,21 +53,37 @@ def test_student_t_matches_its_closed_forms(t):
     assert student_t_two_sided(t, 10**12) == pytest.approx(math.erfc(abs(t) / math.sqrt(2)))
 
 
-@pytest.mark.parametrize("net", [ElasticNet(), ElasticNet(0.1, 0.0), ElasticNet(0.1, 1.0, False)])
-def test_elastic_net_reaches_the_same_minimum_as_spark_ml(spark, random, net):
-    x = random.normal(size=(200, 6)) @ random.normal(size=(6, 6)) + 3
-    examples = examples_table(spark, x, x @ [2, 0, 0, -1, 0, 0.1] + random.normal(size=200))
-    converged = LinearRegression(
-        regParam=net.penalty,
-        elasticNetParam=net.l1_share,
-        fitIntercept=net.has_intercept,
-        solver="l-bfgs",
-        tol=1e-12,
-    ).fit(examples.withColumn("features", array_to_vector("features")))
-    model = fit_linear(examples, 6, net).model
-    assert [*model.weights, model.intercept] == pytest.approx(
-        [*converged.coefficients, converged.intercept], abs=1e-4
+@pytest.mark.parametrize(
+    "net", [ElasticNet(), ElasticNet(0.1, 0.0), ElasticNet(0.05, 1.0, has_intercept=False)]
+)
+@pytest.mark.parametrize("logistic", [False, True])
+def test_elastic_net_reaches_the_same_minimum_as_spark_ml(spark, random, logistic, net):
+    x = random.normal(size=(200, 4)) + random.normal(size=(200, 1)) + 0.5
+    y = x @ [2, 0, -1, 0.1] + random.normal(size=200)
+    examples = examples_table(spark, x, y > 0 if logistic else y)
+    estimator = LogisticRegression() if logistic else LinearRegression(solver="l-bfgs")
+    estimator.setParams(
+        regParam=net.penalty, elasticNetParam=net.l1_share, fitIntercept=net.has_intercept
     )
+    expected = estimator.fit(examples.withColumn("features", array_to_vector("features")))
+    fit = fit_logistic if logistic else fit_linear
+    model = fit(examples, 4, replace(net, max_iterations=None, tolerance=1e-14)).model
+    assert model.weights == pytest.approx(tuple(expected.coefficients), abs=1e-4)
+    assert model.intercept == pytest.approx(expected.intercept, abs=1e-4)
+
+
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+def test_an_unlimited_fit_ends_although_a_variance_overflows(spark):
+    examples = examples_table(spark, np.c_[FIVE_X, [1e300, 0, 0, 0, 0]], [0, 0, 1, 1, 1])
+    slope, overflowing = fit_logistic(examples, 2, ElasticNet(max_iterations=None)).model.weights
+    assert slope > 0 and overflowing == 0
+
+
+def test_a_forest_copes_with_trees_whose_sample_is_empty(spark):
+    example = examples_table(spark, [[1]], [0])
+    for seed in range(3):
+        forest = fit_trees(example, 1, "line_id", "forest", seed)
+        assert forest.classify(example).select("score", "prediction").collect() == [(0, 0)]
 
 
 def test_elastic_net_with_more_features_than_rows_and_with_constants(spark, random):
