@@ -133,11 +133,14 @@ def nearest_centres(table: DataFrame, vector: str, centres: DataFrame) -> DataFr
 
 
 def power_iteration(similarities: DataFrame, weight: str, k: int, iterations: int) -> DataFrame:
-    """``(id, cluster)`` for the undirected graph ``(i, j, weight)`` (Lin and Cohen, 2010)."""
+    """``(id, cluster)`` for the undirected graph ``(i, j, weight)`` (Lin and Cohen, 2010).
+
+    The random start is seeded by partition, so the same partitioning gives the same clusters.
+    """
     if similarities.isEmpty():
         return small_table(similarities.sparkSession, [], "id bigint, cluster int")
     method = PowerIterationClustering(
-        k=k, maxIter=iterations, initMode="degree", srcCol="i", dstCol="j", weightCol=weight
+        k=k, maxIter=iterations, initMode="random", srcCol="i", dstCol="j", weightCol=weight
     )
     return method.assignClusters(similarities)
 

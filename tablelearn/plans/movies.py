@@ -149,7 +149,8 @@ def _angular_rows(cosines: DataFrame) -> DataFrame:
 
 def _genre_groups(estimates: DataFrame) -> DataFrame:
     """``(cluster, size, members, genres)``; a list holds at most the 19 genres."""
-    assigned = clustering.power_iteration(estimates, "estimate", k=2, iterations=5)
+    # There are at most 171 pairs, and one partition gives the same start on every cluster.
+    assigned = clustering.power_iteration(estimates.coalesce(1), "estimate", k=2, iterations=5)
     groups = summarise(
         assigned, ["cluster"], size="count(1)", members="sort_array(collect_list(int(id)))"
     )
