@@ -6,6 +6,8 @@ Every feature is treated as continuous.
 from __future__ import annotations
 
 import math
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -80,9 +82,9 @@ class TreeModel:
             *examples.columns, "score", F.expr(f"CAST({is_one} AS DOUBLE) AS prediction")
         )
 
-    def rules(self) -> str:
-        """The trees as nested if-else rules."""
-        return self.fitted.toDebugString
+    def rules(self, names: Sequence[str]) -> str:
+        """The trees as nested if-else rules on the features with these ``names``."""
+        return re.sub(r"feature (\d+)", lambda slot: names[int(slot[1])], self.fitted.toDebugString)
 
     def nodes(self, spark: SparkSession) -> DataFrame:
         """A single tree as one row per node, with the training examples that reach it.

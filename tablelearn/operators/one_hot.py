@@ -43,6 +43,10 @@ class Numeric(_Field):
         """SQL for the slot that a non-zero compact value sets, and for what it puts there."""
         return str(self.slot), self.code
 
+    def slot_names(self) -> dict[int, str]:
+        """What each slot that the field owns stands for."""
+        return {self.slot: self.column}
+
 
 @dataclass(frozen=True)
 class Category(_Field):
@@ -66,6 +70,10 @@ class Category(_Field):
         """SQL for the slot that a non-zero compact value sets, and for what it puts there."""
         return f"{self.code} + {self.slot - 1}", "1D"
 
+    def slot_names(self) -> dict[int, str]:
+        """What each slot that the field owns stands for."""
+        return {slot: f"{self.column}={level}" for slot, level in enumerate(self.levels, self.slot)}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -86,6 +94,11 @@ class Layout:
         """The layout that just lines up numeric columns."""
         return cls(len(columns), [Numeric(column, slot) for slot, column in enumerate(columns)])
 
+    def names(self) -> list[str]:
+        """A readable name for every slot, such as ``age`` or ``job=student``."""
+        names = {slot: name for field in self.fields for slot, name in field.slot_names().items()}
+        return [names.get(slot, f"unused_{slot}") for slot in range(self.width)]
+
     def compact(self, records: DataFrame, *keep: str) -> DataFrame:
         """The expressions ``keep``, followed by the compact value of every field.
 

@@ -68,10 +68,11 @@ def run_deposit_model(lines: DataFrame, output: str, algorithm: str, seed: int =
         scored = classify(fitted, classify(loaded, examples, "loaded_"))
         agree = "score <=> loaded_score AND prediction = loaded_prediction"
         confirmed = f"if({agree}, prediction, raise_error('the saved model differs')) AS prediction"
+        names = DEPOSIT.layout.names()
         if isinstance(fitted, LinearModel):
-            run.write_text("model.pmml", to_pmml(fitted, f"term deposit {algorithm}"))
+            run.write_text("model.pmml", to_pmml(fitted, f"term deposit {algorithm}", names))
         else:
-            run.write_text("rules.txt", fitted.rules())
+            run.write_text("rules.txt", fitted.rules(names))
         if algorithm == "svm":
             predictions = reports.write_predictions(run, scored, "score AS margin", confirmed)
             held_out = predictions.where(reports.IN_TEST)

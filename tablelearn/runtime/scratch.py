@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import threading
 import uuid
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that executors share")
             folder = tempfile.mkdtemp(prefix="tablelearn-")
-        if context.getCheckpointDir() is None:
+        if posixpath.normpath(urlsplit(folder).path) not in (context.getCheckpointDir() or ""):
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from tablelearn.sources.tables import FLIGHT_FIELDS
 
@@ -40,15 +40,17 @@ class FlightFiles:
         }
 
 
-def read_flight_csv(spark: SparkSession, folder: str, line_breaks: bool = True) -> FlightFiles:
+def read_flight_csv(spark: SparkSession, folder: str) -> FlightFiles:
     """Read the files by their header, infer their types and check them against the flight record.
 
     Values are then read as the record declares them, so a code like ``007`` stays text and a value
-    that is no integer becomes null. Files that may have ``line_breaks`` inside quotes cannot be
-    split, and take one task each; turn that off for very large files without them.
+    that is no integer becomes null. Large files are split among tasks, unless a line break inside
+    quotes makes it impossible to tell where a record starts.
     """
+    ends_inside_quotes = """contains(value, '"') AND regexp_count(value, '"') % 2 = 1"""
+    line_breaks = spark.read.text(folder).where(ends_inside_quotes).count() > 0
 
-    def reader():
+    def reader() -> DataFrameReader:
         return spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False)
 
     inferred = dict(reader().csv(folder, inferSchema=True).dtypes)

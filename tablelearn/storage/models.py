@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict
 from xml.etree import ElementTree
 
@@ -40,10 +41,9 @@ def load_model(spark: SparkSession, folder: str) -> Model:
     return TreeModel(algorithm, ALGORITHMS[algorithm].model.load(f"{path}/trees"))
 
 
-def to_pmml(model: LinearModel, name: str) -> str:
-    """A PMML 4.2 document that predicts class 1 where the model's margin is positive."""
+def to_pmml(model: LinearModel, name: str, fields: Sequence[str]) -> str:
+    """A PMML 4.2 document that predicts class 1 where the margin on ``fields`` is positive."""
     add = ElementTree.SubElement
-    fields = [f"field_{slot}" for slot in range(len(model.weights))]
     document = ElementTree.Element("PMML", xmlns="http://www.dmg.org/PMML-4_2", version="4.2")
     add(add(document, "Header", description=name), "Application", name="tablelearn")
 

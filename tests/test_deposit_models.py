@@ -75,7 +75,8 @@ def test_tree_jobs_predict_held_out_calls(spark, small_tables, tmp_path, algorit
     assert error < ERROR_LIMITS[algorithm]
     output = Output(spark, tmp_path)
     assert output.table("errors").where("split = 'test'").first().error_rate == pytest.approx(error)
-    assert output.text("rules.txt") == load_model(spark, f"{tmp_path}/models/{algorithm}").rules()
+    rules = load_model(spark, f"{tmp_path}/models/{algorithm}").rules(DEPOSIT.layout.names())
+    assert output.text("rules.txt") == rules and "If (poutcome=" in rules
 
 
 def test_tree_rules_hold_up_against_the_data(spark, small_tables):

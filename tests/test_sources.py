@@ -1,17 +1,29 @@
 """Parsing text feeds, and reading folders of text, CSV and GraphML files."""
 
 import os
+import random
 
 import pytest
 
-from tablelearn.plans import deposit, flight_jobs
+from tablelearn.plans import deposit, deposit_sql, feeds_sql, flight_jobs, movies, movies_sql
+from tablelearn.plans.feeds import numeric_examples, rejected_lines
+from tablelearn.runtime.frames import small_table
 from tablelearn.sources import feeds, graphml
 from tablelearn.sources.delimited import NUMBER, TEXT, BadLineError, Feed
 from tablelearn.sources.flight_csv import SchemaError, read_flight_csv, write_flight_csv
-from tablelearn.sources.tables import FLIGHT_FIELDS, read_table
+from tablelearn.sources.tables import FLIGHT_FIELDS, SCHEMAS, read_table
 from tablelearn.sources.text_files import read_lines
+from tests import made_up_tables
 from tests.made_up_tables import NOT_NUMBERS, ODD_NUMBERS
-from tests.support import Output, assert_same_rows, lines_table, plan_of, settings
+from tests.support import (
+    Output,
+    assert_matches_sql,
+    assert_same_rows,
+    lines_table,
+    plan_of,
+    run_sql,
+    settings,
+)
 
 PAIR = Feed("pair", ",", {"name": TEXT, "amount": NUMBER})
 # A made-up bank call in the older layout.
@@ -41,6 +53,29 @@ def test_a_line_is_rejected_for_its_first_fault(spark):
     assert_same_rows(rejected.select("line", "field_count", "reason").collect(), expected)
 
 
+def test_randomly_damaged_lines_are_each_either_good_or_rejected(spark, tiny_tables, tmp_path):
+    # The damage is made up: one to three characters of a line are inserted, replaced or cut.
+    draw = random.Random(1)
+
+    def damaged(line):
+        for _ in range(draw.randint(1, 3)):
+            at = draw.randrange(len(line) + 1)
+            inserted = draw.choice(["", *' \t\r\n\0\x7f\x85"+-.eEdx%01,;|'])
+            line = line[:at] + inserted + line[at + draw.randint(0, 1) :]
+        return line
+
+    tables = {}
+    for feed in feeds.FEEDS:
+        lines = run_sql(f"SELECT line FROM {feed.table}", tiny_tables)["line"].to_pylist()
+        tables[feed.table] = list(enumerate(map(damaged, draw.choices(lines, k=3000))))
+    folder = made_up_tables.write(tmp_path, **tables)
+
+    assert_matches_sql(rejected_lines(spark, folder), feeds_sql.REJECTED_LINES, folder)
+    assert_matches_sql(numeric_examples(spark, folder), feeds_sql.NUMERIC_EXAMPLES, folder)
+    assert_matches_sql(deposit.deposit_ingest(spark, folder), deposit_sql.TYPED_CALLS, folder)
+    assert_matches_sql(movies.movie_catalog_ingest(spark, folder), movies_sql.CATALOG, folder)
+
+
 def test_urls_are_decoded_once_however_long(spark):
     urls = {
         "a+b%20c": "a b c", "%2520": "%20", "%C3%B6%FF": "ö\ufffd", "%41b" * 50_000: "Ab" * 50_000
@@ -86,6 +121,16 @@ def test_flights_come_back_from_csv_files_unchanged(spark, odd_tables, tmp_path)
     assert output.table("flights/status=accepted").count() == 1
 
 
+@pytest.mark.parametrize("text", ['a "quoted", comma', " \t", "a\nb", "a\rb", "a\r\nb"])
+def test_one_large_csv_file_is_split_unless_it_has_line_breaks(spark, tmp_path, text):
+    rows = [made_up_tables.flight(number, text, 2, 3, None) for number in range(400)]
+    write_flight_csv(small_table(spark, rows, SCHEMAS["flights"]).coalesce(1), f"{tmp_path}/csv")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        flights = read_flight_csv(spark, f"{tmp_path}/csv").flights
+        assert (flights.rdd.getNumPartitions() > 1) == (len(text.splitlines()) == 1)
+        assert_same_rows(flights.collect(), rows)
+
+
 def test_flight_columns_go_by_header_and_are_checked(spark, tmp_path):
     names = sorted(FLIGHT_FIELDS)
     values = [{"carrier": "007", "dist": "far"}.get(name, "1") for name in names]

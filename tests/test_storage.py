@@ -41,7 +41,7 @@ def test_a_save_replaces_earlier_and_unfinished_ones(spark, tmp_path):
 
     tree = fit_trees(examples_table(spark, [[1], [2]], [0, 1]), 1, "line_id", "tree")
     save_model(spark, folder, tree)
-    assert load_model(spark, folder).rules() == tree.rules()
+    assert load_model(spark, folder).rules(["x"]) == tree.rules(["x"])
 
 
 def test_a_keyed_table_takes_each_batch_once_across_snapshots(spark, tmp_path, monkeypatch):
