@@ -55,6 +55,10 @@ class Clustering:
         return {"centres": self.centres.tolist(), "sizes": self.sizes, "cost": self.cost}
 
 
+# A way to divide weighted points into a number of clusters, such as ``kmeans``.
+Method = Callable[[RowBlocks, int], Clustering]
+
+
 def weighted_points(table: DataFrame, vector: str, weight: str = "1") -> RowBlocks:
     """Cache vectors for clustering. Give repeated vectors once, with their count as ``weight``."""
     return RowBlocks(table, f"concat(CAST({vector} AS ARRAY<DOUBLE>), array({weight}))")

@@ -6,13 +6,10 @@ There are at most 2 ** 19 of them, so the iterations cost the same for a catalog
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelearn.learning import clustering
 from tablelearn.learning.pca import fit_components
-from tablelearn.operators.blocks import RowBlocks
 from tablelearn.operators.lookup import Lookup
 from tablelearn.plans.movies import FLAGS, PRINCIPAL_COMPONENTS, read_movies
 from tablelearn.runtime.frames import small_table, summarise
@@ -20,11 +17,9 @@ from tablelearn.runtime.scratch import pin_measuring, scratch_folder
 from tablelearn.sources.feeds import GENRES
 from tablelearn.storage.runs import job_run
 
-Method = Callable[[RowBlocks, int], clustering.Clustering]
-
 
 def run_movie_clustering(
-    movies: DataFrame, output: str, method: Method, k: int, components: int | None = None
+    movies: DataFrame, output: str, method: clustering.Method, k: int, components: int | None = None
 ) -> DataFrame:
     """Cluster ``(line_id, genres)`` into ``k`` groups; return each movie's cluster and distance.
 

@@ -165,25 +165,17 @@ def _cluster_genres(run: Run, cosines: DataFrame) -> tuple[float | None, ...]:
         return (None,) * 4
     projection = Components.of(moments, PRINCIPAL_COMPONENTS).project("angles")
 
-    def cluster(method, table: DataFrame, k: int) -> clustering.Clustering:
+    def cluster(method: clustering.Method, table: DataFrame, k: int) -> dict[str, object]:
         with clustering.weighted_points(table, "angles") as points:
-            return method(points, k)
+            found = method(points, k)
+            # Splits can lead a vector past its nearest centre, and the cost is to the nearest.
+            return found.facts() | {"cost": clustering.cost_of(points, found.centres)}
 
-    def bisect() -> tuple[clustering.Clustering, float]:
-        with clustering.weighted_points(vectors, "angles") as points:
-            found = clustering.bisecting_kmeans(points, 6)
-            return found, clustering.cost_of(points, found.centres)
-
-    plain, projected, (bisected, bisecting_cost) = side_by_side(
+    plain, projected, bisected = side_by_side(
         run.spark,
         lambda: cluster(clustering.kmeans, vectors, 2),
         lambda: cluster(clustering.kmeans, vectors.withColumn("angles", projection), 2),
-        bisect,
-    )
-    run.report(
-        "clusterings",
-        kmeans=plain.facts(),
-        pca_kmeans=projected.facts(),
-        bisecting=bisected.facts(),
+        lambda: cluster(clustering.bisecting_kmeans, vectors, 6),
     )
-    return float(moments.scatter.trace()), plain.cost, projected.cost, bisecting_cost
+    run.report("clusterings", kmeans=plain, pca_kmeans=projected, bisecting=bisected)
+    return float(moments.scatter.trace()), plain["cost"], projected["cost"], bisected["cost"]

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from tablelearn.sources.tables import FLIGHT_FIELDS
 
-# RFC 4180 quoting, with padding left as it is.
+# RFC 4180 quoting, in which no character but the quote is special, with padding left as it is.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -121,7 +121,7 @@ def test_flights_come_back_from_csv_files_unchanged(spark, odd_tables, tmp_path)
     assert output.table("flights/status=accepted").count() == 1
 
 
-@pytest.mark.parametrize("text", ['a "quoted", comma', " \t", "a\nb", "a\rb", "a\r\nb"])
+@pytest.mark.parametrize("text", ['a "quoted", comma', '"\0', " \t", "a\nb", "a\rb", "a\r\nb"])
 def test_one_large_csv_file_is_split_unless_it_has_line_breaks(spark, tmp_path, text):
     rows = [made_up_tables.flight(number, text, 2, 3, None) for number in range(400)]
     write_flight_csv(small_table(spark, rows, SCHEMAS["flights"]).coalesce(1), f"{tmp_path}/csv")
