@@ -24,11 +24,11 @@ def running_totals(
     in ascending ``order``, and the total covers all of them. The order must have no ties within a
     group, so aggregate equal keys first; that also defuses a hot key.
     """
+    # Sorting by the order alone is fast, and leaves the window's own sort almost nothing to do.
+    in_ranges = table.repartitionByRange(*by, *order).sortWithinPartitions(*order)
     # Spark draws the ranges from a sample, so they are pinned before anything relies on them.
     ranged, found = pin_measuring(
-        table.repartitionByRange(*by, *order).selectExpr(
-            "*", "spark_partition_id() AS _range", "0 AS _everything"
-        ),
+        in_ranges.selectExpr("*", "spark_partition_id() AS _range", "0 AS _everything"),
         ranges="coalesce(max(_range), 0) + 1",
     )
     groups = list(by) or ["_everything"]

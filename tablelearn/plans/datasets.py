@@ -77,16 +77,7 @@ CREDIT = Dataset(
     learn_from_distinct=True,
 )
 
-# The slots of a bank call, with the longer lists of levels first. A subscription is class 0.
-_JOBS = (
-    "admin. blue-collar entrepreneur housemaid management retired self-employed services student "
-    "technician unemployed unknown"
-)
-_EDUCATION = (
-    "basic.4y basic.6y basic.9y high.school illiterate professional.course university.degree "
-    "unknown"
-)
-_MONTHS = "jan feb mar apr may jun jul aug sep oct nov dec"
+# The slots of a bank call. A subscription, written "yes", is class 0.
 DEPOSIT = Dataset(
     feed=feeds.DEPOSIT,
     label="answer = 'no'",
@@ -94,16 +85,28 @@ DEPOSIT = Dataset(
         width=64,
         fields=[
             Numeric("age", 0),
-            Category("job", 1, _JOBS.split()),
+            Category(
+                "job",
+                1,
+                "admin. blue-collar entrepreneur housemaid management retired self-employed "
+                "services student technician unemployed unknown".split(),
+            ),
             Category("marital", 13, "divorced married single unknown".split()),
-            Category("education", 17, _EDUCATION.split()),
+            Category(
+                "education",
+                17,
+                "basic.4y basic.6y basic.9y high.school illiterate professional.course "
+                "university.degree unknown".split(),
+            ),
             Category("in_default", 25, "no yes unknown".split()),
             Numeric("balance", 28),
             Category("housing", 29, "no yes unknown".split()),
             Category("loan", 32, "no yes unknown".split()),
             Category("contact", 35, "cellular telephone".split()),
             Numeric("contact_day", 37),
-            Category("contact_month", 38, _MONTHS.split()),
+            Category(
+                "contact_month", 38, "jan feb mar apr may jun jul aug sep oct nov dec".split()
+            ),
             Numeric("duration", 50),
             Numeric("campaign", 51),
             Numeric("pdays", 52),

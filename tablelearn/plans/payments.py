@@ -122,9 +122,7 @@ def graphml_vertex_upsert(spark: SparkSession, folder: str, batches: int = 2) ->
     first, last = files.selectExpr("coalesce(min(file_id), 0)", "coalesce(max(file_id), 0)").first()
     cuts = [first + (last + 1 - first) * batch // batches for batch in range(batches + 1)]
     for start, stop in pairwise(cuts):
-        merge_exports(
-            spread(files.where(f"file_id >= {start} AND file_id < {stop}"), "file_id"), output
-        )
+        merge_exports(_files(spark, folder, f"file_id >= {start} AND file_id < {stop}"), output)
     return read_merged_vertices(spark, output)
 
 
@@ -136,8 +134,10 @@ def graphml_pagerank(spark: SparkSession, folder: str, relative_error: float = 0
     return converged_pagerank(edges, relative_error, vertices).withColumnRenamed("id", "vertex_id")
 
 
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "graphml_files"), "file_id")
+def _files(spark: SparkSession, folder: str, condition: str = "true") -> DataFrame:
+    """Exports vary a lot in size, so it takes several splits per core for tasks to even out."""
+    files = read_table(spark, folder, "graphml_files").where(condition)
+    return spread(files, "file_id", splits_per_core=4)
 
 
 def _vertex_table(spark: SparkSession, output: str) -> KeyedTable:

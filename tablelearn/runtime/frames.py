@@ -30,10 +30,11 @@ def summarise(table: DataFrame, by: Sequence[str], /, **measures: str) -> DataFr
     return table.groupBy(*by).agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in measures.items()))
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share out a file scan by ``key`` if it has fewer splits than the cluster has cores.
+def spread(scan: DataFrame, key: str, splits_per_core: int = 1) -> DataFrame:
+    """Share out a file scan by ``key`` if it has too few splits to keep all cores busy.
 
     This is for rows that cost far more to parse than to move. A large input is left as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    is_coarse = scan.rdd.getNumPartitions() < cores * splits_per_core
+    return scan.repartition(cores, key) if is_coarse else scan

@@ -1,4 +1,8 @@
-"""Parquet tables that grow batch by batch, and take each numbered batch exactly once."""
+"""Parquet tables that change batch by batch, and take each numbered batch exactly once.
+
+A batch stores only the rows that it adds or changes. Every ``SNAPSHOT_EVERY`` batches the whole
+table is stored instead, which keeps reads short and makes all older versions obsolete.
+"""
 
 from __future__ import annotations
 
@@ -8,63 +12,73 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablelearn.operators.lookup import Lookup
-from tablelearn.runtime.frames import small_table, stack, summarise
+from tablelearn.runtime.frames import small_table, summarise
 from tablelearn.storage.versions import VersionedFolder
 
+SNAPSHOT_EVERY = 16
+
 
 class _BatchTable:
-    """A versioned folder with one version per batch."""
+    """A versioned folder with one version per batch. Each row remembers the batch that wrote it."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
         self.spark = spark
-        self.schema = schema
-        self.columns = StructType.fromDDL(schema).names
         self.folder = VersionedFolder(spark, root)
+        self.columns = StructType.fromDDL(schema).names
+        self._stored_schema = f"{schema}, _batch bigint"
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(self._history()).drop("_batch")
+
+    def has_batch(self, batch: int) -> bool:
+        """Whether this batch has been applied."""
+        return batch in self.folder.versions()
 
-    def _read(self, *paths: str) -> DataFrame:
-        if not paths:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _current(self, history: DataFrame) -> DataFrame:
+        """The stored rows that no later one replaces."""
+        return history
 
-    def _write(self, rows: DataFrame, batch: int) -> None:
+    def _history(self) -> DataFrame:
+        """The rows of the newest snapshot and of all batches since."""
+        versions = self.folder.versions()
+        if not versions:
+            return small_table(self.spark, [], self._stored_schema)
+        snapshot = max((batch for batch in versions if batch % SNAPSHOT_EVERY == 0), default=0)
+        paths = [path for batch, path in versions.items() if batch >= snapshot]
+        return self.spark.read.schema(self._stored_schema).parquet(*paths)
+
+    def _store(self, rows: DataFrame, batch: int) -> None:
+        stamped = rows.selectExpr(*self.columns, f"{batch}L AS _batch")
+        if batch and batch % SNAPSHOT_EVERY == 0:
+            stamped = self._current(self._history().unionByName(stamped))
         with self.folder.publish(batch) as path:
-            rows.to(StructType.fromDDL(self.schema)).write.parquet(path)
+            stamped.to(StructType.fromDDL(self._stored_schema)).write.parquet(path)
 
 
 class DistinctTable(_BatchTable):
-    """A set of rows without nulls. Each batch stores only the rows that are new."""
-
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._read(*self.folder.versions().values())
+    """A set of rows without nulls."""
 
     def merge(self, rows: DataFrame, batch: int) -> DataFrame:
         """Add the rows that the table lacks and return them, also when the batch is replayed."""
-        if batch not in self.folder.versions():
-            offered = Lookup.of(rows.select(*self.columns).distinct())
-            known = offered.join(self.read(), self.columns, "left_semi")
-            self._write(offered.table.join(known, self.columns, "left_anti"), batch)
-        return self._read(self.folder.versions()[batch])
+        if not self.has_batch(batch):
+            new = rows.select(*self.columns).distinct()
+            if self.folder.versions():
+                # The stored rows are narrowed down first, so a small batch never shuffles them.
+                offered = Lookup.of(new)
+                known = offered.join(self.read(), self.columns, "left_semi")
+                new = offered.table.join(known, self.columns, "left_anti")
+            self._store(new, batch)
+        return self._history().where(f"_batch = {batch}").drop("_batch")
 
 
 class KeyedTable(_BatchTable):
-    """A table with one current row per non-null key.
-
-    A batch stores only the rows that it changes, and readers take the newest row of each key.
-    Every ``SNAPSHOT_EVERY`` batches the whole table is stored instead, which keeps reads short and
-    makes all older versions obsolete.
-    """
-
-    SNAPSHOT_EVERY = 16
+    """A table with one current row per non-null key."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str, key: Sequence[str]) -> None:
         super().__init__(spark, root, schema)
         self.key = list(key)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._newest(self._history())
-
     def upsert(
         self,
         changes: DataFrame,
@@ -77,30 +91,15 @@ class KeyedTable(_BatchTable):
         rows into one per key: first the changes alone, then with the current rows of their keys.
         """
         batch = self.folder.next_number() if batch is None else batch
-        applied = self.folder.versions()
-        if batch in applied:
+        if self.has_batch(batch):
             return
         rows = combine(changes) if combine else changes
-        if combine and applied:
+        if combine and self.folder.versions():
             touched = Lookup.of(rows)
             history = touched.select(*self.key).join(self._history(), self.key, "left_semi")
-            rows = combine(touched.table.unionByName(self._newest(history)))
-        if applied and batch % self.SNAPSHOT_EVERY == 0:
-            rows = self._newest(self._history().unionByName(self._stamped(rows, batch)))
-        self._write(rows, batch)
-
-    def _history(self) -> DataFrame:
-        """The rows of the newest snapshot and of all batches since."""
-        versions = self.folder.versions()
-        snapshot = max((n for n in versions if n % self.SNAPSHOT_EVERY == 0), default=0)
-        parts = [
-            self._stamped(self._read(path), n) for n, path in versions.items() if n >= snapshot
-        ]
-        return stack(parts or [self._stamped(self._read(), 0)])
-
-    def _stamped(self, rows: DataFrame, batch: int) -> DataFrame:
-        return rows.selectExpr(*self.columns, f"{batch}L AS _batch")
+            rows = combine(touched.table.unionByName(self._current(history).drop("_batch")))
+        self._store(rows, batch)
 
-    def _newest(self, history: DataFrame) -> DataFrame:
-        newest = f"max_by(struct({', '.join(self.columns)}), _batch)"
+    def _current(self, history: DataFrame) -> DataFrame:
+        newest = f"max_by(struct({', '.join(history.columns)}), _batch)"
         return summarise(history, self.key, newest=newest).select("newest.*")

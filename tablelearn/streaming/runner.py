@@ -50,7 +50,7 @@ def start_upserting(
     """
 
     def store(changes: DataFrame, batch: int) -> None:
-        if batch in table.folder.versions():
+        if table.has_batch(batch):
             # A replayed batch is already stored, but must still run for its state to be saved.
             changes.write.format("noop").mode("append").save()
         table.upsert(changes, batch)

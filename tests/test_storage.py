@@ -14,6 +14,11 @@ from tests.support import Output, examples_table
 PAIRS = "key bigint, amount bigint"
 
 
+@pytest.fixture(autouse=True)
+def frequent_snapshots(monkeypatch):
+    monkeypatch.setattr("tablelearn.storage.tables.SNAPSHOT_EVERY", 2)
+
+
 def test_a_failed_run_leaves_the_earlier_one_in_place(spark, tmp_path):
     with job_run(spark, str(tmp_path)) as run:
         run.write("numbers", spark.range(3))
@@ -44,8 +49,7 @@ def test_a_save_replaces_earlier_and_unfinished_ones(spark, tmp_path):
     assert load_model(spark, folder).rules(["x"]) == tree.rules(["x"])
 
 
-def test_a_keyed_table_takes_each_batch_once_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "SNAPSHOT_EVERY", 2)
+def test_a_keyed_table_takes_each_batch_once_across_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     assert table.read().isEmpty()
     for batch in (0, 1, 1, 2, 3, 3):
@@ -63,6 +67,7 @@ def test_a_keyed_table_takes_each_batch_once_across_snapshots(spark, tmp_path, m
 def test_a_distinct_table_returns_the_same_new_rows_for_a_replayed_batch(spark, tmp_path):
     table = DistinctTable(spark, str(tmp_path), PAIRS)
     table.merge(small_table(spark, [(1, 1), (1, 1)], PAIRS), 0)
-    for _ in range(2):
-        assert table.merge(small_table(spark, [(1, 1), (1, 2)], PAIRS), 1).collect() == [(1, 2)]
-    assert sorted(table.read().collect()) == [(1, 1), (1, 2)]
+    for batch in (1, 1, 2, 2, 3):
+        rows = small_table(spark, [(1, 1), (2, batch)], PAIRS)
+        assert table.merge(rows, batch).collect() == [(2, batch)]
+    assert sorted(table.read().collect()) == [(1, 1), (2, 1), (2, 2), (2, 3)]
