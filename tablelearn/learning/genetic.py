@@ -98,4 +98,5 @@ def _correct_by_mask(means: np.ndarray, masks: np.ndarray, block: np.ndarray) ->
     """
     from_midpoint = block[:, :-1] - means.mean(axis=0)
     nearer_to_one = (masks * (means[1] - means[0])) @ from_midpoint.T > 0
-    return np.count_nonzero(nearer_to_one == (block[:, -1] == 1), axis=1)
+    correct = np.packbits(nearer_to_one == (block[:, -1] == 1), axis=1)
+    return np.bitwise_count(correct).sum(axis=1)

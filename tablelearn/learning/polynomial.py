@@ -9,8 +9,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import groupby
+from functools import cache, partial, reduce
+from itertools import chain, combinations_with_replacement
+from statistics import fmean
 
 import numpy as np
 from pyspark.ml.feature import PolynomialExpansion
@@ -27,6 +28,7 @@ from tablelearn.operators.moments import (
     merge_moments,
     moments_fan_in,
 )
+from tablelearn.operators.sampling import with_fold
 
 
 def monomial_count(width: int, degree: int) -> int:
@@ -64,85 +66,97 @@ class CrossValidation:
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add the refitted model's ``prediction``."""
-        model, degree = self.fit.model, self.best.degree
-        used = np.flatnonzero(model.weights)
-        weights, intercept = np.array(model.weights)[used, None], model.intercept
-        values = map_vectors(
-            "features", lambda x: _expand(x, degree)[:, used] @ weights + intercept
-        )
-        return examples.withColumn("prediction", values[0])
+        model = self.fit.model
+        polynomial = partial(_evaluate, self.best.degree, np.array(model.weights), model.intercept)
+        return examples.withColumn("prediction", map_vectors("features", polynomial)[0])
 
 
 def cross_validate(
-    examples: DataFrame, width: int, candidates: Sequence[Candidate], folds: int
+    examples: DataFrame,
+    width: int,
+    key: str,
+    candidates: Sequence[Candidate],
+    folds: int = 5,
+    seed: int = 0,
 ) -> CrossValidation:
-    """Score every candidate on every ``fold`` and refit the best, in one pass over the examples.
+    """Deal the examples into folds by ``key``, score every candidate on each, and refit the best.
 
-    The pass collects each fold's moments of the highest-degree monomials. Those of a lower degree
+    One pass collects each fold's moments of the highest-degree monomials. Those of a lower degree
     are a subset, those of a training set are a merge, and a held-out RMSE is a quadratic form.
     """
     top_degree = max(candidate.degree for candidate in candidates)
+    dealt = with_fold(examples.select(key, "features", "label"), key, folds, seed)
     by_fold = reduce_rows(
-        # Expanding a row costs far more than moving it, so even out the tasks first.
-        examples.select("features", "label", "fold").hint("rebalance"),
+        # A fold's moments are large, so each task gets rows of only one fold or two.
+        dealt.repartitionByRange("fold", key),
         "concat(features, array(label, fold))",
         partial(_moments_by_fold, top_degree),
         merge_grouped_moments,
         moments_fan_in(monomial_count(width, top_degree) + 1, folds),
     )
-    parts = [by_fold[fold] for fold in sorted(by_fold or {})]
-    degrees = _degrees(width, top_degree)
-
-    errors: dict[Candidate, list[float]] = {candidate: [] for candidate in candidates}
-    for fold, held_out in enumerate(parts if len(parts) > 1 else []):
-        train = Moments.of(reduce(merge_moments, parts[:fold] + parts[fold + 1 :]))
-        test = Moments.of(held_out)
-        for (degree, intercept), alike in groupby(sorted(candidates, key=_loss_key), _loss_key):
-            columns = np.append(degrees <= degree, True)
-            loss, unseen = SquaredLoss(train.select(columns), intercept), test.select(columns)
-            for candidate in alike:
-                errors[candidate].append(fit_errors(loss.fit(candidate.net).model, unseen)[0])
-
-    mean_rmse = {c: sum(rmse) / len(rmse) if rmse else None for c, rmse in errors.items()}
-    scored = [c for c in candidates if errors[c] and math.isfinite(mean_rmse[c])]
-    best = min(scored, key=mean_rmse.get, default=candidates[0])
-    if not parts:
-        return CrossValidation(
-            mean_rmse, best, LinearFit.without_examples(monomial_count(width, best.degree))
-        )
-    whole = Moments.of(reduce(merge_moments, parts)).select(np.append(degrees <= best.degree, True))
-    return CrossValidation(
-        mean_rmse, best, SquaredLoss(whole, best.net.has_intercept).fit(best.net)
-    )
+    if by_fold is None:
+        unfitted = LinearFit.without_examples(monomial_count(width, candidates[0].degree))
+        return CrossValidation(dict.fromkeys(candidates), candidates[0], unfitted)
+
+    parts = [by_fold[fold] for fold in sorted(by_fold)]
+    # The degree of each column of the moments. The label counts as 0, so it is always kept.
+    degrees = np.array([*map(len, _monomials(width, top_degree)), 0])
+    mean_rmse, best = dict.fromkeys(candidates), candidates[0]
+    if len(parts) > 1:
+        errors = [_held_out_rmse(parts, fold, degrees, candidates) for fold in range(len(parts))]
+        mean_rmse = {one: fmean(rmse[one] for rmse in errors) for one in candidates}
+        best = min(candidates, key=lambda one: (math.isnan(mean_rmse[one]), mean_rmse[one]))
+    whole = Moments.of(reduce(merge_moments, parts)).select(degrees <= best.degree)
+    refit = SquaredLoss(whole, best.net.has_intercept).fit(best.net)
+    return CrossValidation(mean_rmse, best, refit)
+
+
+def _held_out_rmse(
+    parts: list[tuple], fold: int, degrees: np.ndarray, candidates: Sequence[Candidate]
+) -> dict[Candidate, float]:
+    """Each candidate's RMSE on one fold, when it is fitted on the others."""
+    train = Moments.of(reduce(merge_moments, parts[:fold] + parts[fold + 1 :]))
+    test = Moments.of(parts[fold])
 
+    @cache
+    def loss(degree: int, has_intercept: bool) -> SquaredLoss:
+        return SquaredLoss(train.select(degrees <= degree), has_intercept)
 
-def _loss_key(candidate: Candidate) -> tuple[int, bool]:
-    """Candidates with the same key minimise the same loss, under different penalties."""
-    return candidate.degree, candidate.net.has_intercept
+    def rmse(degree: int, net: ElasticNet) -> float:
+        model = loss(degree, net.has_intercept).fit(net).model
+        return fit_errors(model, test.select(degrees <= degree))[0]
+
+    return {candidate: rmse(candidate.degree, candidate.net) for candidate in candidates}
 
 
 def _moments_by_fold(degree: int, block: np.ndarray) -> dict[int, tuple]:
     moments = {}
     for fold in np.unique(block[:, -1]):
         rows = block[block[:, -1] == fold]
-        labelled = np.vstack([_expand(rows[:, :-2], degree).T, rows[:, -2]]).T
-        moments[int(fold)] = measure_moments(labelled)
+        labelled = np.vstack([_expand(rows[:, :-2], degree), rows[:, -2]])
+        moments[int(fold)] = measure_moments(labelled.T)
     return moments
 
 
-def _expand(features: np.ndarray, degree: int) -> np.ndarray:
-    """The monomials of each row. Each one is an earlier one times a single feature."""
-    products = np.ones((monomial_count(features.shape[1], degree) + 1, len(features)))
-    degrees = [0]
-    for factor in np.ascontiguousarray(features.T):
-        # The list grows while it is read, which yields the higher powers of this factor in turn.
-        for earlier, earlier_degree in enumerate(degrees):
-            if earlier_degree < degree:
-                np.multiply(products[earlier], factor, out=products[len(degrees)])
-                degrees.append(earlier_degree + 1)
-    return products[1:].T
+def _evaluate(degree: int, weights: np.ndarray, intercept: float, block: np.ndarray) -> np.ndarray:
+    """The polynomial's values as one column. Unused monomials are skipped, overflowed or not."""
+    used = np.flatnonzero(weights)
+    return (weights[used] @ _expand(block, degree)[used] + intercept)[:, None]
+
+
+def _monomials(width: int, degree: int) -> list[tuple[int, ...]]:
+    """Every monomial as the descending tuple of its features, which sort in the wanted order."""
+    features = range(width - 1, -1, -1)
+    by_degree = (combinations_with_replacement(features, size + 1) for size in range(degree))
+    return sorted(chain.from_iterable(by_degree))
 
 
-def _degrees(width: int, degree: int) -> np.ndarray:
-    """The degree of each monomial: where all features are 2, it is 2 to that power."""
-    return np.log2(_expand(np.full((1, width), 2.0), degree)[0])
+def _expand(block: np.ndarray, degree: int) -> np.ndarray:
+    """One row of values per monomial. Each is an earlier monomial times a single feature."""
+    features = np.ascontiguousarray(block.T)
+    monomials = _monomials(len(features), degree)
+    values = np.empty((len(monomials), len(block)))
+    known = {(): 1.0}
+    for monomial, row in zip(monomials, values, strict=True):
+        known[monomial] = np.multiply(known[monomial[:-1]], features[monomial[-1]], out=row)
+    return values

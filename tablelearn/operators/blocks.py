@@ -132,9 +132,8 @@ def _unpickled(row: tuple) -> Any:
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the rows into blocks, in which columns of only zeros and ones are stored as bits."""
     for matrix in _matrices(batches):
-        for block in np.array_split(
-            matrix, min(math.ceil(matrix.size / CELLS_PER_BLOCK), len(matrix))
-        ):
+        count = min(math.ceil(matrix.size / CELLS_PER_BLOCK), len(matrix))
+        for block in np.array_split(matrix, count):
             is_flag = ((block == 0) | (block == 1)).all(axis=0)
             bits = np.packbits(block.T[is_flag] == 1, axis=1)
             yield _pickled((is_flag, bits, np.ascontiguousarray(block.T[~is_flag])))

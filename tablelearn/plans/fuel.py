@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablelearn.functions.numeric import double
 from tablelearn.learning import polynomial
 from tablelearn.learning.elastic_net import ElasticNet
-from tablelearn.operators.sampling import TRAIN_VALIDATION_TEST, with_fold
+from tablelearn.operators.sampling import TRAIN_VALIDATION_TEST
 from tablelearn.plans import reports
 from tablelearn.plans.datasets import AUTO
 from tablelearn.runtime.frames import small_table
@@ -57,7 +57,7 @@ def fuel_economy_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def fuel_cross_validation(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     """The mean RMSE of all 24 candidates over five folds of all cars. The best one is refitted."""
-    examples = AUTO.examples(AUTO.lines(spark, folder))
+    examples = AUTO.training_examples(AUTO.lines(spark, folder), pinned=True)
     with job_run(spark, scratch_folder(spark, "fuel")) as run:
         return _grid_table(spark, _cross_validate(run, examples, seed))
 
@@ -70,8 +70,7 @@ def polynomial_features(spark: SparkSession, folder: str, degree: int = 2) -> Da
 
 def _cross_validate(run: Run, examples: DataFrame, seed: int) -> polynomial.CrossValidation:
     """Search the grid, and report the refitted winner."""
-    dealt = with_fold(examples, "line_id", FOLDS, seed)
-    search = polynomial.cross_validate(dealt, AUTO.layout.width, GRID, FOLDS)
+    search = polynomial.cross_validate(examples, AUTO.layout.width, "line_id", GRID, FOLDS, seed)
     parameters = {"degree": search.best.degree, **asdict(search.best.net)}
     run.report("model", parameters=parameters, **search.fit.facts())
     return search

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import batched
 from xml.etree import ElementTree
 
@@ -150,30 +151,23 @@ def _file_rows(
         }
         return sorted(latest.items())
 
+    row = partial(dict, file_id=file_id)
     if "file" in parts:
-        yield {
-            "file_id": file_id, "part": "file", "fault": fault, "xml_text": text if fault else None
-        }
+        yield row(part="file", fault=fault, xml_text=text if fault else None)
     if "vertex" in parts:
         for vertex_id, nodes in _nodes_by_vertex(elements).items():
-            yield {
-                "file_id": file_id,
-                "part": "vertex",
-                "vertex_id": vertex_id,
-                "listed": bool(nodes),
-                "properties": named_values(nodes),
-            }
+            values = named_values(nodes)
+            yield row(part="vertex", vertex_id=vertex_id, listed=bool(nodes), properties=values)
     if "edge" in parts:
         for number, edge in enumerate(elements["edge"]):
-            yield {
-                "file_id": file_id,
-                "part": "edge",
-                "edge_no": number,
-                "edge_id": edge.get("id"),
-                "source_id": edge.get("source"),
-                "target_id": edge.get("target"),
-                "properties": named_values([edge]),
-            }
+            yield row(
+                part="edge",
+                edge_no=number,
+                edge_id=edge.get("id"),
+                source_id=edge.get("source"),
+                target_id=edge.get("target"),
+                properties=named_values([edge]),
+            )
 
 
 def _nodes_by_vertex(elements: dict[str, list[ElementTree.Element]]) -> dict[str, list]:

@@ -103,7 +103,7 @@ def test_one_pass_cross_validation_equals_refitting_every_fold(spark, random):
     grid = [
         polynomial.Candidate(degree, ElasticNet(0.01, 0.5, degree != 3)) for degree in (1, 2, 3)
     ]
-    search = polynomial.cross_validate(examples, 2, grid, 3)
+    search = polynomial.cross_validate(examples, 2, "line_id", grid, folds=3)
     for candidate in grid:
         expanded = polynomial.with_monomials(examples, candidate.degree).selectExpr(
             "fold", "label", "monomials AS features"
