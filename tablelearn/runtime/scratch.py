@@ -6,6 +6,7 @@ import posixpath
 import tempfile
 import threading
 import uuid
+from collections.abc import Mapping
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -47,7 +48,31 @@ def pin(table: DataFrame) -> DataFrame:
 
 def pin_measuring(table: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Pin ``table`` and evaluate the named SQL aggregates over it in the same pass."""
+    watched, observation = observed(table, measures)
+    return pin(watched), observation.get
+
+
+def stage(table: DataFrame, purpose: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Write ``table`` to the shared folder as Parquet, and return what was written.
+
+    Unlike a checkpoint, a staged table is read column by column, and Spark knows its true size.
+    """
+    spark = table.sparkSession
+    folder = scratch_folder(spark, purpose)
+    table.write.options(**options or {}).parquet(folder)
+    return spark.read.schema(table.schema).parquet(folder)
+
+
+def stage_measuring(
+    table: DataFrame, purpose: str, /, **measures: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Stage ``table`` and evaluate the named SQL aggregates over it in the same pass."""
+    watched, observation = observed(table, measures)
+    return stage(watched, purpose), observation.get
+
+
+def observed(table: DataFrame, measures: Mapping[str, str]) -> tuple[DataFrame, Observation]:
+    """Have the next action on the returned table evaluate the named SQL aggregates as well."""
     observation = Observation()
     aggregates = [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]
-    pinned = pin(table.observe(observation, *aggregates))
-    return pinned, observation.get
+    return table.observe(observation, *aggregates), observation
