@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,14 @@ from tablelearn.plans import flight_graph
 from tablelearn.plans.flight_graph import EDGE_COLUMNS, GIVES_EDGE, LONG_DISTANCE, FlightGraph
 from tablelearn.plans.flights import AWAY_CODE, HOME_CODE, PREVIEW_FRACTION
 from tablelearn.runtime.frames import small_table, stack, summarise
-from tablelearn.runtime.scratch import scratch_folder
+from tablelearn.runtime.scratch import observed, scratch_folder
 from tablelearn.runtime.threads import side_by_side
-from tablelearn.sources.flight_csv import read_flight_csv, require_flight_record
+from tablelearn.sources.flight_csv import (
+    read_flight_csv,
+    require_flight_record,
+    schema_report,
+    type_evidence,
+)
 from tablelearn.sources.tables import FLIGHT_FIELDS, read_table
 from tablelearn.storage.runs import Run, job_run
 
@@ -36,19 +42,39 @@ _SUMMARY_FIELDS = {
 _SUMMARY_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _SUMMARY_FIELDS.items())
 
 
-def run_flight_ingest(spark: SparkSession, csv_folder: str, output: str) -> DataFrame:
-    """Load CSV files with headers, and return all rows with whether they are ``complete``.
+def run_flight_ingest(
+    spark: SparkSession, csv_folder: str, output: str, aliases: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Load a delivery of CSV files, and return the fields and the ``status`` of every record.
 
-    One pass writes the rows without nulls to ``flights/status=accepted`` and the others to
-    ``flights/status=quarantined``. The inferred types are reported in ``schema.json``.
+    One pass writes the accepted rows to ``flights/status=accepted``. All other records go to
+    ``flights/status=quarantined`` with their ``reason``, ``path`` and raw ``record``. The same pass
+    infers the types that ``schema.json`` reports. See :func:`read_flight_csv` for the ``aliases``.
     """
-    files = read_flight_csv(spark, csv_folder)
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in FLIGHT_FIELDS)
-    status = f"if({complete}, 'accepted', 'quarantined') AS status"
+    records, evidence = observed(read_flight_csv(spark, csv_folder, aliases), type_evidence())
+    sorted_out = records.selectExpr(
+        *FLIGHT_FIELDS,
+        "nullif(status, 'accepted') AS reason",
+        *(f"if(status = 'accepted', NULL, {name}) AS {name}" for name in ("path", "record")),
+        "if(status = 'accepted', status, 'quarantined') AS status",
+    )
     with job_run(spark, output) as run:
-        run.report("schema", inferred=files.inferred_types, unexpected=files.unexpected_types)
-        stored = run.write("flights", files.flights.selectExpr("*", status), partition_by="status")
-    return stored.selectExpr(*FLIGHT_FIELDS, "status = 'accepted' AS complete")
+        stored = run.write("flights", sorted_out, partition_by="status")
+        run.report("schema", **schema_report(evidence.get))
+    return stored.selectExpr(*FLIGHT_FIELDS, "coalesce(reason, status) AS status")
+
+
+def run_flight_network_on_csv(
+    spark: SparkSession,
+    csv_folder: str,
+    output: str,
+    seed: int = 0,
+    aliases: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Load CSV files into ``<output>/ingest``, and report on all records that are not damaged."""
+    records = run_flight_ingest(spark, csv_folder, f"{output}/ingest", aliases)
+    readable = records.where("status IN ('accepted', 'incomplete')").drop("status")
+    return run_flight_network(readable, output, seed)
 
 
 def run_flight_network(flights: DataFrame, output: str, seed: int = 0) -> DataFrame:

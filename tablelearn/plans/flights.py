@@ -11,6 +11,7 @@ from tablelearn.plans import flight_graph
 from tablelearn.plans.flight_graph import EDGE_COLUMNS, LONG_DISTANCE, FlightGraph
 from tablelearn.runtime.frames import summarise
 from tablelearn.sources.tables import read_table
+from tablelearn.storage.files import path_below
 
 # The route, the source of fares and the size of a preview that reports use unless told otherwise.
 HOME_CODE, AWAY_CODE = "BOS", "LAX"
@@ -90,10 +91,12 @@ def flight_one_hot(spark: SparkSession, folder: str) -> DataFrame:
 def flight_sample_fraction(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     """A preview and a one percent sample of the flights.
 
-    Flights have no key, so a row is known by its place in its file. Copies are drawn one by one.
+    Flights have no key, so a row is known by its file's path within the table and its place in that
+    file. Copies are drawn one by one.
     """
-    place = ["file_name", "row_index"]
-    flights = read_table(spark, folder, "flights").select("*", *(f"_metadata.{p}" for p in place))
+    place, file = ["file", "row_index"], path_below(spark, folder)
+    flights = read_table(spark, folder, "flights")
+    flights = flights.selectExpr("*", f"{file} AS file", "_metadata.row_index")
     return sample_fractions(flights, place, [PREVIEW_FRACTION, 0.01], seed).drop(*place)
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import re
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tablelearn.functions.text import matches, quoted
+from tablelearn.sources.csv_records import CsvFolder, fields_of
 from tablelearn.sources.tables import FLIGHT_FIELDS
 
 # RFC 4180 quoting, in which no character but the quote is special, with padding left as it is.
@@ -16,52 +19,86 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# The inferred types whose values all suit a declared type. Anything suits text.
-_SUITABLE = {"int": {"int"}, "bigint": {"int", "bigint"}}
+# The types that can be inferred, each wider than those before it.
+_TYPES = ("int", "bigint", "double", "string")
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+# What does not count in the spelling of a lower-cased column name.
+_IGNORED_IN_NAMES = "[^a-z0-9]"
 
 
 class SchemaError(ValueError):
     """Raised when the input does not have the fields of the flight record."""
 
 
-@dataclass(frozen=True)
-class FlightFiles:
-    """The typed rows of some files, and how their inferred schema compares with the record."""
+def read_flight_csv(
+    spark: SparkSession, folder: str, aliases: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Every record as the 17 typed fields, its ``status``, ``path``, raw ``record`` and ``texts``.
 
-    flights: DataFrame
-    inferred_types: dict[str, str]
+    The status is ``accepted``, ``incomplete`` (a field is empty), or the kind of damage: ``quote``,
+    ``field_count`` or ``number``. A damaged record has only null fields. Values are read as the
+    flight record declares them, so a code like ``007`` stays text.
 
-    @property
-    def unexpected_types(self) -> dict[str, str]:
-        """The integer fields that are empty throughout or hold something else somewhere."""
-        return {
-            name: inferred
-            for name, inferred in self.inferred_types.items()
-            if inferred not in _SUITABLE.get(FLIGHT_FIELDS[name], {inferred})
-        }
-
-
-def read_flight_csv(spark: SparkSession, folder: str) -> FlightFiles:
-    """Read the files by their header, infer their types and check them against the flight record.
-
-    Values are then read as the record declares them, so a code like ``007`` stays text and a value
-    that is no integer becomes null. Large files are split among tasks, unless a line break inside
-    quotes makes it impossible to tell where a record starts.
+    Each file goes by its own header, in which case and punctuation do not count, and ``aliases``
+    map further names to fields. If all 17 names are known, they may come in any order. Otherwise
+    fields go by position, provided that no known name contradicts it. Any other header raises
+    :class:`SchemaError`.
     """
-    ends_inside_quotes = """contains(value, '"') AND regexp_count(value, '"') % 2 = 1"""
-    line_breaks = spark.read.text(folder).where(ends_inside_quotes).count() > 0
-
-    def reader() -> DataFrameReader:
-        return spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False)
-
-    inferred = dict(reader().csv(folder, inferSchema=True).dtypes)
-    if inferred.keys() != FLIGHT_FIELDS.keys():
-        missing = sorted(FLIGHT_FIELDS.keys() - inferred.keys())
-        unknown = sorted(inferred.keys() - FLIGHT_FIELDS.keys())
-        raise SchemaError(f"not flight records: missing fields {missing}, unknown fields {unknown}")
-    as_text = reader().csv(folder, schema=", ".join(f"{name} string" for name in inferred))
-    typed = (f"try_cast({name} AS {kind}) AS {name}" for name, kind in FLIGHT_FIELDS.items())
-    return FlightFiles(as_text.selectExpr(*typed), inferred)
+    source = CsvFolder.at(spark, folder)
+    places = _places(aliases or {})
+    refused = source.files.where(f"{places} IS NULL").selectExpr("path", "left(header, 500)")
+    if (first := refused.first()) is not None:
+        raise SchemaError("not flight records: {} has the header {!r}".format(*first))
+
+    split = source.records(len(FLIGHT_FIELDS), f"{places} AS places").selectExpr(
+        "path", "record", "places", f"{fields_of('record')} AS fields"
+    )
+    in_order = ", ".join(
+        f"nullif(fields[places[{place}]], '') AS {name}" for place, name in enumerate(FLIGHT_FIELDS)
+    )
+    named = split.selectExpr(
+        "path",
+        "record",
+        "fields IS NULL AS is_misquoted",
+        f"if(array_size(fields) = {len(FLIGHT_FIELDS)}, struct({in_order}), NULL) AS texts",
+    )
+    typed = (f"try_cast(texts.{name} AS {kind}) AS {name}" for name, kind in FLIGHT_FIELDS.items())
+    is_unreadable = " OR ".join(f"{n} IS NULL AND texts.{n} IS NOT NULL" for n in FLIGHT_FIELDS)
+    status = f"""CASE
+        WHEN is_misquoted THEN 'quote'
+        WHEN texts IS NULL THEN 'field_count'
+        WHEN {is_unreadable} THEN 'number'
+        WHEN {" OR ".join(f"{name} IS NULL" for name in FLIGHT_FIELDS)} THEN 'incomplete'
+        ELSE 'accepted' END AS status"""
+    judged = named.selectExpr("*", *typed).selectExpr("*", status)
+    values = (f"if(status = 'number', NULL, {name}) AS {name}" for name in FLIGHT_FIELDS)
+    return judged.selectExpr(*values, "status", "path", "record", "texts")
+
+
+def type_evidence() -> dict[str, str]:
+    """For each field, a SQL aggregate over the records from which its type can be inferred."""
+
+    def narrowest(name: str) -> str:
+        text = f"texts.{name}"
+        is_small = "false" if FLIGHT_FIELDS[name] == "string" else f"{name} BETWEEN -1e9 AND 1e9"
+        return f"""CASE
+            WHEN {is_small} THEN 0
+            WHEN NOT {matches(text, _DECIMAL)} THEN 3
+            WHEN try_cast({text} AS INT) IS NOT NULL THEN 0
+            WHEN try_cast({text} AS BIGINT) IS NOT NULL THEN 1
+            WHEN {text} IS NOT NULL THEN 2 END"""
+
+    return {name: f"coalesce(max({narrowest(name)}), 3)" for name in FLIGHT_FIELDS}
+
+
+def schema_report(evidence: Mapping[str, int]) -> dict[str, dict[str, str]]:
+    """The ``inferred`` types, and as ``unexpected`` those that are wider than the record's.
+
+    A field that is empty throughout is inferred as text.
+    """
+    inferred = {name: _TYPES[widest] for name, widest in evidence.items()}
+    too_wide = (name for name, kind in FLIGHT_FIELDS.items() if evidence[name] > _TYPES.index(kind))
+    return {"inferred": inferred, "unexpected": {name: inferred[name] for name in too_wide}}
 
 
 def write_flight_csv(flights: DataFrame, folder: str) -> None:
@@ -73,3 +110,28 @@ def require_flight_record(flights: DataFrame) -> None:
     """Raise :class:`SchemaError` unless the table has exactly the flight record's typed fields."""
     if differences := sorted(set(flights.dtypes) ^ set(FLIGHT_FIELDS.items())):
         raise SchemaError(f"not flight records: these fields differ: {differences}")
+
+
+def _places(aliases: Mapping[str, str]) -> str:
+    """SQL for where a file with this ``header`` has each field of the record, or else null."""
+    fields = list(FLIGHT_FIELDS)
+    if unknown := sorted(set(aliases.values()) - set(fields)):
+        raise SchemaError(f"aliases name fields that the flight record lacks: {unknown}")
+    spellings = {
+        re.sub(_IGNORED_IN_NAMES, "", name.lower()): fields.index(field)
+        for name, field in [*zip(fields, fields, strict=True), *aliases.items()]
+    }
+    cases = " ".join(f"WHEN {quoted(name)} THEN {field}" for name, field in spellings.items())
+    # An unknown name becomes -1. What is no name at all, as in a file without a header, is -2.
+    meant = f"""
+        transform({fields_of("replace(header, decode(X'EFBBBF', 'UTF-8'), '')")}, name ->
+            CASE regexp_replace(lower(name), '{_IGNORED_IN_NAMES}', '') {cases}
+            ELSE if(name RLIKE r'\\p{{L}}', -1, -2) END)"""
+    in_order = f"sequence(0, {len(fields) - 1})"
+    return f"""
+        transform(array({meant}), meant -> CASE
+            WHEN sort_array(meant) = {in_order}
+                THEN transform({in_order}, field -> int(array_position(meant, field)) - 1)
+            WHEN transform(meant, (field, place) -> if(field = -1, place, field)) = {in_order}
+                THEN {in_order}
+            END)[0]"""

@@ -14,19 +14,27 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``(line_id, line)``, numbered from 1 through the files in the order of their paths.
 
     The numbers do not depend on how Spark splits the files, so seeded splits of the same input come
-    out the same on any cluster. Only the line count of each split is shuffled.
+    out the same on any cluster.
     """
-    lines = pin(
-        spark.read.text(folder, lineSep="\n").selectExpr(
-            "value AS line",
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS start",
-            "monotonically_increasing_id() AS serial",
-        )
+    return number_lines(scan_lines(spark, folder)).drop("path")
+
+
+def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``line`` with its ``path``, the ``start`` of its split and a rising ``serial``."""
+    return spark.read.text(folder, lineSep="\n").selectExpr(
+        "value AS line",
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS start",
+        "monotonically_increasing_id() AS serial",
     )
+
+
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """``(line_id, line, path)`` for scanned files. Only a count per split is shuffled."""
+    lines = pin(scanned)
     splits = summarise(lines, ["path", "start"], lines="count(1)", last_serial="max(serial)")
     shifts = running_totals(splits, [], ["path", "start"], lines="lines").selectExpr(
         "path", "start", "running_lines - last_serial AS shift"
     )
     numbered = Lookup.of(shifts).attach(lines, ["path", "start"])
-    return numbered.selectExpr("serial + shift AS line_id", "line")
+    return numbered.selectExpr("serial + shift AS line_id", "line", "path")

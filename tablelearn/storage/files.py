@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -30,5 +30,27 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a UTF-8 file."""
-    row = spark.read.text(path, wholetext=True).first()
-    return row.value if row else ""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``url`` of every file behind a scan, empty ones included.
+
+    The names go from Spark's own index of the files straight into a table, not through Python.
+    """
+    spark = scan.sparkSession
+    urls = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(urls, strings).toDF(), spark).toDF("url")
+
+
+def path_below(spark: SparkSession, root: str) -> str:
+    """SQL for the path of a scanned row's file below ``root``, wherever that root lies."""
+    file_system, location = _locate(spark, root)
+    depth = file_system.makeQualified(location).depth()
+    return f"regexp_replace(_metadata.file_path, '^[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}', '')"
