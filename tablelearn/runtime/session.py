@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -24,3 +25,23 @@ def build_session(name: str, overrides: Mapping[str, str] | None = None) -> Spar
     """Start or reuse a session. Master, memory and partition counts are left to spark-submit."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+
+
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some SQL settings, which no other query gets to see."""
+    side = spark.newSession()
+    inherited = side.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            side.conf.set(name, value)
+    return side
+
+
+def moved_to(session: SparkSession, table: DataFrame) -> DataFrame:
+    """The same table or stream, to be run by another session of the application."""
+    name = f"moved_{uuid.uuid4().hex}"
+    table.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)

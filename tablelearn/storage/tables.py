@@ -1,21 +1,25 @@
 """Parquet tables that change batch by batch, and take each numbered batch exactly once.
 
-A batch stores only the rows that it adds or changes. Every ``SNAPSHOT_EVERY`` batches the whole
-table is stored instead, which keeps reads short and makes all older versions obsolete.
+A batch writes only its own rows and reads none of the stored ones, so that its cost follows its
+size and not that of the table.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablelearn.operators.lookup import Lookup
 from tablelearn.runtime.frames import small_table, summarise
+from tablelearn.runtime.scratch import observed
+from tablelearn.storage.files import read_text, write_text
 from tablelearn.storage.versions import VersionedFolder
 
-SNAPSHOT_EVERY = 16
+# Changes are merged into a snapshot only if there are so many batches of them.
+MIN_BATCHES_PER_SNAPSHOT = 8
 
 
 class _BatchTable:
@@ -27,79 +31,95 @@ class _BatchTable:
         self.columns = StructType.fromDDL(schema).names
         self._stored_schema = f"{schema}, _batch bigint"
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._current(self._history()).drop("_batch")
-
     def has_batch(self, batch: int) -> bool:
         """Whether this batch has been applied."""
         return batch in self.folder.versions()
 
-    def _current(self, history: DataFrame) -> DataFrame:
-        """The stored rows that no later one replaces."""
-        return history
-
-    def _history(self) -> DataFrame:
-        """The rows of the newest snapshot and of all batches since."""
-        versions = self.folder.versions()
-        if not versions:
+    def _stored(self, since: int = 0) -> DataFrame:
+        paths = [path for batch, path in self.folder.versions().items() if batch >= since]
+        if not paths:
             return small_table(self.spark, [], self._stored_schema)
-        snapshot = max((batch for batch in versions if batch % SNAPSHOT_EVERY == 0), default=0)
-        paths = [path for batch, path in versions.items() if batch >= snapshot]
         return self.spark.read.schema(self._stored_schema).parquet(*paths)
 
-    def _store(self, rows: DataFrame, batch: int) -> None:
+    def _stamped(self, rows: DataFrame, batch: int) -> DataFrame:
         stamped = rows.selectExpr(*self.columns, f"{batch}L AS _batch")
-        if batch and batch % SNAPSHOT_EVERY == 0:
-            stamped = self._current(self._history().unionByName(stamped))
-        with self.folder.publish(batch) as path:
-            stamped.to(StructType.fromDDL(self._stored_schema)).write.parquet(path)
+        return stamped.to(StructType.fromDDL(self._stored_schema))
 
 
-class DistinctTable(_BatchTable):
-    """A set of rows without nulls."""
+class AppendTable(_BatchTable):
+    """A table to which rows are only ever added."""
 
-    def merge(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Add the rows that the table lacks and return them, also when the batch is replayed."""
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._stored().drop("_batch")
+
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Add the rows unless ``batch`` was already applied, and return its stored rows."""
         if not self.has_batch(batch):
-            new = rows.select(*self.columns).distinct()
-            if self.folder.versions():
-                # The stored rows are narrowed down first, so a small batch never shuffles them.
-                offered = Lookup.of(new)
-                known = offered.join(self.read(), self.columns, "left_semi")
-                new = offered.table.join(known, self.columns, "left_anti")
-            self._store(new, batch)
-        return self._history().where(f"_batch = {batch}").drop("_batch")
+            with self.folder.publish(batch) as path:
+                self._stamped(rows, batch).write.parquet(path)
+        return self._stored(since=batch).where(f"_batch = {batch}").drop("_batch")
+
+
+class _Extent(NamedTuple):
+    """The newest snapshot of a keyed table, and how much has been written since."""
+
+    snapshot: int = 0
+    snapshot_rows: int = 0
+    later_batches: int = 0
+    later_rows: int = 0
 
 
 class KeyedTable(_BatchTable):
-    """A table with one current row per non-null key."""
+    """A table with one current row per non-null key.
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, key: Sequence[str]) -> None:
-        super().__init__(spark, root, schema)
-        self.key = list(key)
+    Without ``combine``, a change replaces the row of its key. Otherwise ``combine`` merges any rows
+    into one per key, and must give the same result however they were merged before.
 
-    def upsert(
+    Changes are merged when the table is read. Once they outnumber the rows of the last snapshot, a
+    batch writes a new snapshot instead. That keeps reads short, and at most triples the writing.
+    """
+
+    def __init__(
         self,
-        changes: DataFrame,
-        batch: int | None = None,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        """Insert or update the rows of ``changes``, unless ``batch`` was already applied.
+        super().__init__(spark, root, schema)
+        self.key, self._combine = list(key), combine
 
-        Without ``combine``, a change replaces the row of its key. Otherwise ``combine`` merges
-        rows into one per key: first the changes alone, then with the current rows of their keys.
-        """
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._merged(self._stored(self._extent().snapshot)).select(*self.columns)
+
+    def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
+        """Insert or update the rows of ``changes``, unless ``batch`` was already applied."""
         batch = self.folder.next_number() if batch is None else batch
         if self.has_batch(batch):
             return
-        rows = combine(changes) if combine else changes
-        if combine and self.folder.versions():
-            touched = Lookup.of(rows)
-            history = touched.select(*self.key).join(self._history(), self.key, "left_semi")
-            rows = combine(touched.table.unionByName(self._current(history).drop("_batch")))
-        self._store(rows, batch)
-
-    def _current(self, history: DataFrame) -> DataFrame:
-        newest = f"max_by(struct({', '.join(history.columns)}), _batch)"
+        snapshot, snapshot_rows, later_batches, later_rows = self._extent()
+        is_snapshot = later_batches >= MIN_BATCHES_PER_SNAPSHOT and later_rows >= snapshot_rows
+        rows = self._stamped(self._combine(changes) if self._combine else changes, batch)
+        if is_snapshot:
+            rows = self._stamped(self._merged(rows.unionByName(self._stored(snapshot))), batch)
+        with self.folder.publish(batch) as path:
+            rows, observation = observed(rows, {"written": "count(1)"})
+            rows.write.parquet(path)
+            written = observation.get["written"]
+            grown = _Extent(snapshot, snapshot_rows, later_batches + 1, later_rows + written)
+            extent = _Extent(batch, written) if is_snapshot else grown
+            write_text(self.spark, f"{path}/_extent.json", json.dumps(extent._asdict()))
+
+    def _extent(self) -> _Extent:
+        if not self.folder.versions():
+            return _Extent()
+        return _Extent(**json.loads(read_text(self.spark, f"{self.folder.latest()}/_extent.json")))
+
+    def _merged(self, history: DataFrame) -> DataFrame:
+        if self._combine:
+            return self._combine(history.drop("_batch"))
+        newest = f"max_by(struct({', '.join(self.columns)}), _batch)"
         return summarise(history, self.key, newest=newest).select("newest.*")

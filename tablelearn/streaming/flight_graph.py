@@ -1,50 +1,52 @@
 """The flight graph's edges and airport totals, updated as flights arrive.
 
-An edge counts once however late it recurs, so the stored edge table serves as the memory of what
-has been seen. Unlike a streaming ``dropDuplicates``, this merges copies before any shuffle and
-keeps no ever-growing state on the executors.
+A flight tells up to two facts: an edge, and a code of its origin. A fact counts once however late
+it recurs, so there is no watermark, and the facts seen so far are kept in Spark's RocksDB state. A
+batch looks up only its own facts, appends the new ones, and records what they add to the airports.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tablelearn.plans.flight_graph import EDGE_COLUMNS, airport_totals, codes_of, edges_of
+from tablelearn.plans.flight_graph import EDGE_COLUMNS, GIVES_EDGE
 from tablelearn.runtime.frames import summarise
-from tablelearn.storage.tables import DistinctTable, KeyedTable
-from tablelearn.streaming.runner import start
+from tablelearn.storage.tables import AppendTable, KeyedTable
+from tablelearn.streaming.runner import STATE_ON_DISK, run_replayed, start, with_state
 
-_EDGE_SCHEMA = "origin_id bigint, dest_id bigint, dist int, arrival_delay int"
+_FACT_SCHEMA = "origin_id bigint, dest_id bigint, dist int, arrival_delay int, origin_code string"
 _AIRPORT_SCHEMA = (
     "airport_id bigint, code string, in_degree bigint, out_degree bigint, outgoing_distance bigint"
 )
 _TOTALS = ("in_degree", "out_degree", "outgoing_distance")
 
 
-def start_flight_graph(flights: DataFrame, output: str, follow: bool = False) -> StreamingQuery:
-    """Keep the edges and airports in ``output`` up to date with a stream of flights."""
-    # A batch arrives already planned, so its columns must be chosen beforehand.
-    needed = flights.select(*EDGE_COLUMNS, "origin_code")
-    writer = needed.writeStream.foreachBatch(lambda rows, batch: merge_flights(rows, batch, output))
-    return start(writer, f"{output}/checkpoint", follow)
-
+def start_flight_graph(
+    flights: DataFrame, output: str, follow: bool = False, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Keep the edges and airports in ``output`` up to date with a stream of flights.
 
-def merge_flights(flights: DataFrame, batch: int, output: str) -> None:
-    """Store the new edges of one batch, then add them to the totals of their airports.
-
-    Both steps skip a batch that they already hold, so a stop between them does no harm.
+    The first start fixes the number of ``state_partitions``, by default at one per core.
     """
-    spark = flights.sparkSession
-    new_edges = _edge_table(spark, output).merge(edges_of(flights), batch)
-    totals = airport_totals(new_edges).select("airport_id", *_TOTALS)
-    changes = totals.unionByName(codes_of(flights), allowMissingColumns=True)
-    _airport_table(spark, output).upsert(changes, batch, combine=_added_up)
+    edge = ", ".join(EDGE_COLUMNS)
+    facts = flights.selectExpr(
+        f"stack(2, {edge}, NULL, origin_id, NULL, NULL, NULL, origin_code) AS ({edge}, origin_code)"
+    ).where(f"{GIVES_EDGE} OR origin_id IS NOT NULL AND origin_code IS NOT NULL")
+    unseen = facts.mapInArrow(_without_copies, _FACT_SCHEMA).dropDuplicates()
+    partitions = state_partitions or flights.sparkSession.sparkContext.defaultParallelism
+    writer = with_state(unseen, partitions, STATE_ON_DISK).writeStream.foreachBatch(
+        lambda rows, batch: _store(rows, batch, output)
+    )
+    return start(writer, f"{output}/checkpoint", follow)
 
 
 def read_edges(spark: SparkSession, output: str) -> DataFrame:
     """The stored edges."""
-    return _edge_table(spark, output).read()
+    return _fact_table(spark, output).read().where(GIVES_EDGE).select(*EDGE_COLUMNS)
 
 
 def read_airports(spark: SparkSession, output: str) -> DataFrame:
@@ -52,14 +54,35 @@ def read_airports(spark: SparkSession, output: str) -> DataFrame:
     return _airport_table(spark, output).read().where("in_degree + out_degree > 0")
 
 
+def _without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's ``dropDuplicates`` shuffles every row, and would send a hub's code to one task."""
+    for batch in batches:
+        distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+        yield from distinct.to_batches()
+
+
+def _store(facts: DataFrame, batch: int, output: str) -> None:
+    """Both tables skip a batch that they already hold, so a stop between them does no harm."""
+    spark = facts.sparkSession
+    table = _fact_table(spark, output)
+    if table.has_batch(batch):
+        run_replayed(facts)
+    is_edge = "bigint(dest_id IS NOT NULL)"
+    ends = f"origin_id, origin_code, 0L, {is_edge}, bigint(dist), dest_id, NULL, 1L, 0L, 0L"
+    changes = table.append(facts, batch).selectExpr(
+        f"stack(2, {ends}) AS (airport_id, code, {', '.join(_TOTALS)})"
+    )
+    _airport_table(spark, output).upsert(changes.where("airport_id IS NOT NULL"), batch)
+
+
 def _added_up(airports: DataFrame) -> DataFrame:
     sums = {total: f"coalesce(sum({total}), 0)" for total in _TOTALS}
     return summarise(airports, ["airport_id"], code="min(code)", **sums)
 
 
-def _edge_table(spark: SparkSession, output: str) -> DistinctTable:
-    return DistinctTable(spark, f"{output}/edges", _EDGE_SCHEMA)
+def _fact_table(spark: SparkSession, output: str) -> AppendTable:
+    return AppendTable(spark, f"{output}/edges", _FACT_SCHEMA)
 
 
 def _airport_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/airports", _AIRPORT_SCHEMA, ["airport_id"])
+    return KeyedTable(spark, f"{output}/airports", _AIRPORT_SCHEMA, ["airport_id"], _added_up)

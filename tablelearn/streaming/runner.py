@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tablelearn.runtime.session import moved_to, side_session
 from tablelearn.sources.tables import SCHEMAS
 from tablelearn.storage.tables import KeyedTable
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# For state that grows with the data: keep it on disk, and checkpoint only what a batch changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_stream(
@@ -40,28 +48,32 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def with_state(
+    stream: DataFrame, partitions: int, settings: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The stream on a session of its own, in which its state has this many ``partitions``.
+
+    Every state partition writes files in every batch, so their number should follow the amount of
+    state. The first start of a query fixes it.
+    """
+    changed = {"spark.sql.shuffle.partitions": str(partitions), **(settings or {})}
+    return moved_to(side_session(stream.sparkSession, changed), stream)
+
+
+def run_replayed(rows: DataFrame) -> None:
+    """Compute a batch that is already stored, because only then does Spark save its state."""
+    rows.write.format("noop").mode("append").save()
+
+
 def start_upserting(
     aggregate: DataFrame, table: KeyedTable, checkpoint: str, follow: bool, state_partitions: int
 ) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregate, by upserting the groups that a batch changes.
-
-    Every state partition writes files in every batch, so their number should follow the number of
-    groups rather than the size of the cluster. The first start fixes it.
-    """
+    """Keep ``table`` equal to a streaming aggregate, by upserting the groups that change."""
 
     def store(changes: DataFrame, batch: int) -> None:
         if table.has_batch(batch):
-            # A replayed batch is already stored, but must still run for its state to be saved.
-            changes.write.format("noop").mode("append").save()
+            run_replayed(changes)
         table.upsert(changes, batch)
 
-    settings = aggregate.sparkSession.conf
-    usual = settings.get(_SHUFFLE_PARTITIONS)
-    # A query copies the session's settings as it starts.
-    settings.set(_SHUFFLE_PARTITIONS, state_partitions)
-    try:
-        return start(
-            aggregate.writeStream.outputMode("update").foreachBatch(store), checkpoint, follow
-        )
-    finally:
-        settings.set(_SHUFFLE_PARTITIONS, usual)
+    writer = with_state(aggregate, state_partitions).writeStream.outputMode("update")
+    return start(writer.foreachBatch(store), checkpoint, follow)

@@ -1,5 +1,6 @@
 """Runs, models and stored tables appear completely or not at all."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -8,7 +9,7 @@ from tablelearn.learning.trees import fit_trees
 from tablelearn.runtime.frames import small_table, summarise
 from tablelearn.storage.models import load_model, save_model
 from tablelearn.storage.runs import finished_runs, job_run
-from tablelearn.storage.tables import DistinctTable, KeyedTable
+from tablelearn.storage.tables import AppendTable, KeyedTable
 from tests.support import Output, examples_table
 
 PAIRS = "key bigint, amount bigint"
@@ -16,7 +17,7 @@ PAIRS = "key bigint, amount bigint"
 
 @pytest.fixture(autouse=True)
 def frequent_snapshots(monkeypatch):
-    monkeypatch.setattr("tablelearn.storage.tables.SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr("tablelearn.storage.tables.MIN_BATCHES_PER_SNAPSHOT", 2)
 
 
 def test_a_failed_run_leaves_the_earlier_one_in_place(spark, tmp_path):
@@ -49,25 +50,35 @@ def test_a_save_replaces_earlier_and_unfinished_ones(spark, tmp_path):
     assert load_model(spark, folder).rules(["x"]) == tree.rules(["x"])
 
 
+def added_up(rows):
+    return summarise(rows, ["key"], amount="sum(amount)")
+
+
 def test_a_keyed_table_takes_each_batch_once_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
-    assert table.read().isEmpty()
+    sums = KeyedTable(spark, f"{tmp_path}/sums", PAIRS, ["key"], combine=added_up)
+    latest = KeyedTable(spark, f"{tmp_path}/latest", PAIRS, ["key"])
+    assert sums.read().isEmpty()
     for batch in (0, 1, 1, 2, 3, 3):
-        changes = small_table(spark, [(batch, 1), (9, 10)], PAIRS)
-        table.upsert(
-            changes, batch, combine=lambda rows: summarise(rows, ["key"], amount="sum(amount)")
-        )
-    assert sorted(table.read().collect()) == [(0, 1), (1, 1), (2, 1), (3, 1), (9, 40)]
-    assert spark.read.parquet(table.folder.latest()).count() == 2
+        sums.upsert(small_table(spark, [(batch, 1), (9, 10)], PAIRS), batch)
+        latest.upsert(small_table(spark, [(batch % 3, batch), (9, 10)], PAIRS), batch)
+    assert sorted(sums.read().collect()) == [(0, 1), (1, 1), (2, 1), (3, 1), (9, 40)]
+    assert spark.read.parquet(sums.folder.latest()).count() == 2
+
+    latest.upsert(small_table(spark, [(9, None)], PAIRS))
+    assert sorted(latest.read().collect()) == [(0, 3), (1, 1), (2, 2), (9, None)]
+
 
-    table.upsert(small_table(spark, [(9, None)], PAIRS))
-    assert table.read().where("key > 2").orderBy("key").collect() == [(3, 1), (9, None)]
+def test_a_keyed_table_is_rewritten_only_once_its_changes_outgrow_it(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], combine=added_up)
+    for size in (50, 1, 1, 1, 1, 1, 1, 46, 1, 1):
+        table.upsert(spark.range(size).selectExpr("id AS key", "1L AS amount"))
+    written = [pq.read_table(path).num_rows for path in table.folder.versions().values()]
+    assert written == [50, 1, 50, 1, 1, 1, 1, 46, 50, 1]
 
 
-def test_a_distinct_table_returns_the_same_new_rows_for_a_replayed_batch(spark, tmp_path):
-    table = DistinctTable(spark, str(tmp_path), PAIRS)
-    table.merge(small_table(spark, [(1, 1), (1, 1)], PAIRS), 0)
-    for batch in (1, 1, 2, 2, 3):
-        rows = small_table(spark, [(1, 1), (2, batch)], PAIRS)
-        assert table.merge(rows, batch).collect() == [(2, batch)]
-    assert sorted(table.read().collect()) == [(1, 1), (2, 1), (2, 2), (2, 3)]
+def test_an_append_table_returns_the_stored_rows_for_a_replayed_batch(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), PAIRS)
+    for attempt, batch in enumerate((0, 0, 1, 1)):
+        stored = table.append(small_table(spark, [(batch, attempt)], PAIRS), batch)
+        assert stored.collect() == [(batch, 2 * batch)]
+    assert sorted(table.read().collect()) == [(0, 0), (1, 2)]

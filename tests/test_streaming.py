@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tablelearn.plans import feeds, saved_models
@@ -48,6 +49,23 @@ def test_flight_graph(spark, odd_tables, replay):
     assert_same_table(read_edges(spark, output), graph.edges)
 
 
+def test_forty_small_batches_and_a_restart_write_only_what_is_new(spark, odd_tables, tmp_path):
+    flights = pq.read_table(f"{odd_tables}/flights.parquet")
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    inbox.mkdir()
+    for delivery in (range(25), range(25, 40)):
+        for part in delivery:
+            pq.write_table(flights[part::40], inbox / f"{part}.parquet")
+        stream = read_stream(spark, str(inbox), "flights", files_per_batch=1)
+        await_all([start_flight_graph(stream, str(output), state_partitions=1)])
+
+    graph = FlightGraph.of(read_table(spark, odd_tables, "flights"))
+    assert_same_table(read_airports(spark, str(output)), graph.airports())
+    versions = [pq.read_table(folder) for folder in (output / "edges").glob("0*")]
+    edges_written = sum(len(rows) - rows["dest_id"].null_count for rows in versions)
+    assert (len(versions), edges_written) == (40, graph.edges.count())
+
+
 def test_credit_scoring(spark, odd_tables, replay):
     models = read_table(spark, odd_tables, "saved_models")
     output = replay("credit_lines", lambda lines, to: start_credit_scoring(lines, models, to))
