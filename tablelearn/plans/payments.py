@@ -13,6 +13,7 @@ from tablelearn.operators.graph import converged_pagerank
 from tablelearn.operators.lookup import Lookup
 from tablelearn.runtime.frames import spread, summarise
 from tablelearn.runtime.scratch import pin, scratch_folder
+from tablelearn.runtime.session import moved_to, side_session
 from tablelearn.runtime.threads import side_by_side
 from tablelearn.sources import graphml
 from tablelearn.sources.tables import read_table
@@ -35,6 +36,10 @@ _VERTEX_SCHEMA = (
     "vertex_id string, first_file_id bigint, last_file_id bigint, "
     "properties array<struct<name: string, val: string, file_id: bigint>>"
 )
+_QUARANTINE_SCHEMA = "file_id bigint, fault string, xml_text binary"
+_LEDGER_SCHEMA = "path string, modified bigint, file_id bigint, is_merged boolean"
+# A row is a whole export, so the usual 4096 rows at once could exhaust an executor.
+_FEW_ROWS_AT_ONCE = {"spark.sql.parquet.columnarReaderBatchSize": "16"}
 
 
 def run_graphml_load(files: DataFrame, output: str) -> DataFrame:
@@ -61,8 +66,9 @@ def run_graphml_load(files: DataFrame, output: str) -> DataFrame:
 
 def load_graphml_folder(spark: SparkSession, graphml_folder: str, output: str) -> DataFrame:
     """Run :func:`run_graphml_load` on a folder's files, which are recognised by their paths."""
-    account = read_loaded(spark, output, "files")
-    return run_graphml_load(graphml.read_graphml_folder(spark, graphml_folder, account), output)
+    delivery = graphml.GraphmlFolder(spark, graphml_folder)
+    new = delivery.new_files(read_loaded(spark, output, "files"))
+    return run_graphml_load(delivery.read(new), output)
 
 
 def read_loaded(spark: SparkSession, output: str, table: str) -> DataFrame | None:
@@ -85,15 +91,38 @@ def merge_exports(files: DataFrame, output: str) -> None:
         "file_id AS last_file_id",
         "transform(properties, p -> struct(p.name AS name, p.val AS val, file_id)) AS properties",
     )
-    faults = graphml.faults_of(parsed)
-    quarantine = KeyedTable(spark, f"{output}/quarantine", faults.schema.toDDL(), ["file_id"])
+    faults = graphml.faults_of(parsed).withColumn("xml_text", parsed.xml_text.cast("binary"))
     side_by_side(
         spark,
-        lambda: _vertex_table(spark, output).upsert(nodes, combine=_newest_properties),
-        lambda: quarantine.upsert(faults),
+        lambda: _vertex_table(spark, output).upsert(nodes),
+        lambda: _quarantine_table(spark, output).upsert(faults),
     )
 
 
+def merge_graphml_folder(spark: SparkSession, graphml_folder: str, output: str) -> None:
+    """Run :func:`merge_exports` on the files of a folder that no earlier run has merged.
+
+    A file is known by its path and the time of its last change, and counts as newer than all files
+    of earlier runs. Its id is stored before it is merged, so a stopped run cannot lose that id to
+    another file.
+    """
+    identity = ["path", "modified"]
+    ledger = KeyedTable(spark, f"{output}/merged_files", _LEDGER_SCHEMA, identity)
+    delivery = graphml.GraphmlFolder(spark, graphml_folder)
+    new = pin(delivery.new_files(ledger.read(), on=identity))
+    if not new.isEmpty():
+        ledger.upsert(new.selectExpr("*", "false AS is_merged"))
+    waiting = pin(delivery.listing.join(ledger.read().where("NOT is_merged"), identity))
+    if not waiting.isEmpty():
+        merge_exports(delivery.read(waiting), output)
+        ledger.upsert(waiting.selectExpr(*identity, "file_id", "true AS is_merged"))
+
+
+def read_merge_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """The files that :func:`merge_exports` has refused, as ``(file_id, fault, xml_text)``."""
+    return _quarantine_table(spark, output).read()
+
+
 def read_merged_vertices(spark: SparkSession, output: str) -> DataFrame:
     """The table that :func:`merge_exports` keeps, with one row per vertex."""
     values = "transform(properties, p -> struct(p.name AS name, p.val AS val)) AS properties"
@@ -136,12 +165,18 @@ def graphml_pagerank(spark: SparkSession, folder: str, relative_error: float = 0
 
 def _files(spark: SparkSession, folder: str, condition: str = "true") -> DataFrame:
     """Exports vary a lot in size, so it takes several splits per core for tasks to even out."""
-    files = read_table(spark, folder, "graphml_files").where(condition)
+    scan = read_table(side_session(spark, _FEW_ROWS_AT_ONCE), folder, "graphml_files")
+    files = moved_to(spark, scan).where(condition)
     return spread(files, "file_id", splits_per_core=4)
 
 
 def _vertex_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/vertices", _VERTEX_SCHEMA, ["vertex_id"])
+    root = f"{output}/vertices"
+    return KeyedTable(spark, root, _VERTEX_SCHEMA, ["vertex_id"], _newest_properties)
+
+
+def _quarantine_table(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/quarantine", _QUARANTINE_SCHEMA, ["file_id"])
 
 
 def _newest_properties(vertices: DataFrame) -> DataFrame:

@@ -1,17 +1,17 @@
 """Reading GraphML exports into flat rows of files, vertices and edges.
 
 Spark's XML source cannot tell whether a whole file is well-formed, nor match elements by local name
-at any depth, so each file is parsed by the standard library inside a task. Keys mean something only
-within their file and are resolved there, which leaves nothing to shuffle.
+at any depth, so each file is streamed through the standard library's parser inside a task: once to
+judge it and learn its keys, and once to emit rows. No tree is built, and only a file's vertices
+stay in memory. Keys mean something only within their file, which leaves nothing to shuffle.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import batched
-from xml.etree import ElementTree
+from itertools import batched, count
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,8 @@ from pyspark.sql.types import StructType
 from tablelearn.functions.text import PADDING
 from tablelearn.operators.lookup import Lookup
 from tablelearn.operators.running import running_totals
-from tablelearn.runtime.frames import small_table
+from tablelearn.runtime.scratch import pin
+from tablelearn.storage.files import input_files
 
 PARTS = ("file", "vertex", "edge")
 IS_WHOLE_EDGE = "source_id IS NOT NULL AND target_id IS NOT NULL"
@@ -32,33 +33,46 @@ _ROW_SCHEMA = (
     "properties array<struct<name: string, val: string>>"
 )
 _ROWS_PER_BATCH = 10_000
+_CHARACTERS_PER_FEED = 1 << 16
+
+
+class GraphmlFolder:
+    """The files of a folder. Its ``listing`` is a table of ``(path, modified, is_empty)``."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        scan = spark.read.format("binaryFile").load(folder)
+        self._files = scan.selectExpr(_path("_metadata.file_path"), "modificationTime", "content")
+        # A scan passes over files of length 0, but they too must be accounted for.
+        names = input_files(scan).selectExpr(_path("url"))
+        self.listing = pin(
+            names.join(self._files.drop("content"), "path", "left").selectExpr(
+                "path",
+                "coalesce(unix_micros(modificationTime), 0) AS modified",
+                "modificationTime IS NULL AS is_empty",
+            )
+        )
 
+    def new_files(self, known: DataFrame | None = None, on: Sequence[str] = ("path",)) -> DataFrame:
+        """The listed files that match no ``known`` one, each with a new ``file_id``.
 
-def read_graphml_folder(
-    spark: SparkSession, folder: str, known: DataFrame | None = None
-) -> DataFrame:
-    """The files of a folder as ``(file_id, path, xml_text)``, with higher ids for newer files.
+        The ids go on from the largest known one, and newer files get higher ones.
+        """
+        new, last_id = self.listing, 0
+        if known is not None:
+            new = new.join(known.select(*on), list(on), "left_anti")
+            last_id = known.selectExpr("max(file_id)").first()[0] or 0
+        numbered = running_totals(new, [], ["modified", "path"], files="1L")
+        return numbered.selectExpr(*self.listing.columns, f"running_files + {last_id}L AS file_id")
 
-    Files whose ``path`` is ``known`` are left out, and the ids go on from the largest known one.
-    The text stays bytes, so that the parser can honour each file's declared encoding.
-    """
-    scan = spark.read.format("binaryFile").load(folder)
-    files = scan.selectExpr(_path("_metadata.file_path"), "modificationTime", "content")
-    # A scan passes over files of length 0, but they too must be accounted for.
-    listed = small_table(spark, zip(scan.inputFiles()), "url string").selectExpr(_path("url"))
-    names = listed.join(files.drop("content"), "path", "left")
-    last_id = 0
-    if known is not None:
-        names = names.join(known.select("path"), "path", "left_anti")
-        last_id = known.selectExpr("max(file_id)").first()[0] or 0
-    numbered = running_totals(names, [], ["modificationTime", "path"], files="1L").selectExpr(
-        "path", f"running_files + {last_id}L AS file_id", "modificationTime IS NULL AS is_empty"
-    )
-    ids = Lookup.of(numbered)
-    filled = ids.join(files, ["path"], "inner").selectExpr(
-        "file_id", "path", "content AS xml_text"
-    )
-    return filled.union(ids.table.where("is_empty").selectExpr("file_id", "path", "X''"))
+    def read(self, files: DataFrame) -> DataFrame:
+        """``(file_id, path, xml_text)`` for listed files that have their ids.
+
+        The text stays bytes, so that the parser can honour each file's declared encoding.
+        """
+        ids = Lookup.of(files.select("file_id", "path", "is_empty"))
+        filled = ids.join(self._files, ["path"], "inner")
+        empty = ids.table.where("is_empty").selectExpr("file_id", "path", "X''")
+        return filled.selectExpr("file_id", "path", "content AS xml_text").union(empty)
 
 
 def parse_graphml(
@@ -74,14 +88,14 @@ def parse_graphml(
     row_type = pa.struct(to_arrow_schema(schema))
 
     def parse_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            row
-            for batch in batches
-            for file_id, text in zip(*batch.columns, strict=True)
-            for row in _file_rows(file_id.as_py(), text.as_py(), parts, properties)
-        )
-        for some in batched(rows, _ROWS_PER_BATCH):
-            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
+        for batch in batches:
+            rows = (
+                row
+                for file_id, text in zip(*batch.columns, strict=True)
+                for row in file_rows(file_id.as_py(), text.as_py(), parts, properties)
+            )
+            for some in batched(rows, _ROWS_PER_BATCH):
+                yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
     return files.select("file_id", "xml_text").mapInArrow(parse_batches, schema)
 
@@ -105,76 +119,123 @@ def faults_of(parsed: DataFrame) -> DataFrame:
     )
 
 
+def file_rows(
+    file_id: int, text: str | bytes | None, parts: Sequence[str] = PARTS, properties: bool = True
+) -> Iterator[dict]:
+    """The rows of :func:`parse_graphml` for one file."""
+    try:
+        names, fault = _key_names(text or ""), None
+    except (expat.ExpatError, ValueError, LookupError) as error:
+        names, fault = {}, str(error)
+    row = partial(dict, file_id=file_id)
+    if "file" in parts:
+        yield row(part="file", fault=fault, xml_text=text if fault else None)
+    if fault:
+        return
+    graph = _Graph(names if properties else {})
+    for _ in _feed(text, graph.start, graph.end, graph.characters):
+        if "edge" in parts:
+            for edge, values in graph.finished_edges:
+                yield row(part="edge", **edge, properties=sorted(values.items()))
+        graph.finished_edges.clear()
+    if "vertex" in parts:
+        for vertex, values in graph.vertices.items():
+            named = sorted(values.items()) if values else []
+            yield row(part="vertex", vertex_id=vertex, listed=values is not None, properties=named)
+
+
 def _path(url: str) -> str:
     """SQL for a file's URL in one spelling; Spark writes an empty host name in two ways."""
     return f"replace({url}, ':///', ':/') AS path"
 
 
-class _WithoutDoctype(ElementTree.TreeBuilder):
-    """Stops at a DOCTYPE, before any entity that it declares can be expanded."""
+def _feed(
+    text: str | bytes,
+    start: Callable,
+    end: Callable | None = None,
+    characters: Callable | None = None,
+) -> Iterator[None]:
+    """Run the handlers over a text, and pause after each piece of it."""
 
-    def doctype(self, *declaration: str) -> None:
+    def refuse_doctype(*declaration: object) -> None:
         raise ValueError("the file has a DOCTYPE")
 
+    parser = expat.ParserCreate(namespace_separator="}")
+    parser.buffer_text = True
+    # This stops the parser before any entity that a DOCTYPE declares can be expanded.
+    parser.StartDoctypeDeclHandler = refuse_doctype
+    parser.StartElementHandler, parser.EndElementHandler = start, end
+    parser.CharacterDataHandler = characters
+    for offset in range(0, len(text) + 1, _CHARACTERS_PER_FEED):
+        stop = offset + _CHARACTERS_PER_FEED
+        parser.Parse(text[offset:stop], stop > len(text))
+        yield
 
-def _local_name(element: ElementTree.Element) -> str:
-    return element.tag.rpartition("}")[2]
 
+def _key_names(text: str | bytes) -> dict[str, str | None]:
+    """The property name of each key id. Raises an error unless the whole file is good."""
+    names, elements = {}, count()
 
-def _elements_by_name(text: str | bytes) -> dict[str, list[ElementTree.Element]]:
-    root = ElementTree.fromstring(text, ElementTree.XMLParser(target=_WithoutDoctype()))
-    if _local_name(root) != "graphml":
-        raise ValueError(f"the root element is {_local_name(root)}")
-    elements = defaultdict(list)
-    for element in root.iter():
-        elements[_local_name(element)].append(element)
-    return elements
+    def start(tag: str, attributes: dict[str, str]) -> None:
+        name = tag.rpartition("}")[2]
+        if next(elements) == 0 and name != "graphml":
+            raise ValueError(f"the root element is {name}")
+        if name == "key" and "id" in attributes:
+            names[attributes["id"]] = attributes.get("attr.name")
 
+    for _ in _feed(text, start):
+        pass
+    return names
 
-def _file_rows(
-    file_id: int, text: str | bytes | None, parts: Sequence[str], properties: bool
-) -> Iterator[dict]:
-    try:
-        elements, fault = _elements_by_name(text or ""), None
-    except (ElementTree.ParseError, ValueError, LookupError) as error:
-        elements, fault = defaultdict(list), str(error)
-    names = {key.get("id"): key.get("attr.name") for key in elements["key"] if "id" in key.attrib}
-
-    def named_values(owners: Iterable[ElementTree.Element]) -> list[tuple[str, str]] | None:
-        if not properties:
-            return None
-        latest = {
-            name: "".join(child.itertext()).strip(PADDING)
-            for owner in owners
-            for child in owner
-            if (name := names.get(child.get("key"))) is not None and _local_name(child) == "data"
-        }
-        return sorted(latest.items())
 
-    row = partial(dict, file_id=file_id)
-    if "file" in parts:
-        yield row(part="file", fault=fault, xml_text=text if fault else None)
-    if "vertex" in parts:
-        for vertex_id, nodes in _nodes_by_vertex(elements).items():
-            values = named_values(nodes)
-            yield row(part="vertex", vertex_id=vertex_id, listed=bool(nodes), properties=values)
-    if "edge" in parts:
-        for number, edge in enumerate(elements["edge"]):
-            yield row(
-                part="edge",
-                edge_no=number,
-                edge_id=edge.get("id"),
-                source_id=edge.get("source"),
-                target_id=edge.get("target"),
-                properties=named_values([edge]),
-            )
+class _Graph:
+    """Gathers a file's ``vertices``, and hands on each edge as soon as its element is closed.
 
+    A vertex maps to its properties, or to ``None`` while it is only the end of an edge.
+    """
 
-def _nodes_by_vertex(elements: dict[str, list[ElementTree.Element]]) -> dict[str, list]:
-    """The node elements of each vertex; none for a vertex that is only the end of an edge."""
-    ends = ((edge.get("source"), edge.get("target")) for edge in elements["edge"])
-    nodes = {vertex_id: [] for pair in ends if None not in pair for vertex_id in pair}
-    for node in elements["node"]:
-        if "id" in node.attrib:
-            nodes.setdefault(node.get("id"), []).append(node)
-    return nodes
+    def __init__(self, names: dict[str, str | None]) -> None:
+        self.vertices: dict[str, dict[str, str] | None] = {}
+        self.finished_edges: list[tuple[dict, dict[str, str]]] = []
+        self._names, self._edge_numbers = names, count()
+        # For each open element, where the values of its data children go and what closing it does.
+        self._open: list[tuple[dict[str, str] | None, Callable[[], None] | None]] = [(None, None)]
+        self._open_values: list[list[str]] = []
+
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
+        name, owner, values, close = tag.rpartition("}")[2], self._open[-1][0], None, None
+        if name == "data" and owner is not None:
+            if (key := self._names.get(attributes.get("key"))) is not None:
+                self._open_values.append([])
+                close = partial(self._set_value, owner, key)
+        elif name == "node" and "id" in attributes:
+            values = self.vertices.get(attributes["id"])
+            if values is None:
+                values = self.vertices[attributes["id"]] = {}
+        elif name == "edge":
+            values = {}
+            close = partial(self.finished_edges.append, (self._edge(attributes), values))
+        self._open.append((values, close))
+
+    def end(self, tag: str) -> None:
+        if close := self._open.pop()[1]:
+            close()
+
+    def characters(self, text: str) -> None:
+        for pieces in self._open_values:
+            pieces.append(text)
+
+    def _set_value(self, owner: dict[str, str], key: str) -> None:
+        owner[key] = "".join(self._open_values.pop()).strip(PADDING)
+
+    def _edge(self, attributes: dict[str, str]) -> dict:
+        source, target = attributes.get("source"), attributes.get("target")
+        if source is not None and target is not None:
+            self.vertices.setdefault(source)
+            self.vertices.setdefault(target)
+        return {
+            "edge_no": next(self._edge_numbers),
+            "edge_id": attributes.get("id"),
+            "source_id": source,
+            "target_id": target,
+        }

@@ -1,9 +1,11 @@
 """The GraphML jobs agree with a plain reading of the files by another parser."""
 
+import os
 from collections import Counter, defaultdict
 
 import pytest
 
+from tablelearn import cli
 from tablelearn.plans import payments
 from tablelearn.sources.tables import read_table
 from tablelearn.storage import versions
@@ -107,6 +109,35 @@ def test_merges_may_come_in_any_order_twice_or_be_stopped(spark, odd_tables, tmp
     )
 
 
+def test_later_deliveries_win_also_when_a_run_is_stopped_or_repeated(spark, tmp_path, monkeypatch):
+    output = f"{tmp_path}/out"
+
+    def deliver(name, *towns, age=0):
+        """Made-up exports, the first of which is cut off."""
+        export = '<key id="t" attr.name="town"/><node id="a"><data key="t">{}</data></node>'
+        (tmp_path / name).mkdir(exist_ok=True)
+        texts = [f"<{name}", *(f"<graphml>{export.format(town)}</graphml>" for town in towns)]
+        for number, text in enumerate(texts):
+            (tmp_path / name / f"{number}.graphml").write_text(text)
+            os.utime(tmp_path / name / f"{number}.graphml", (age + number, age + number))
+
+    def merge(name):
+        cli.main(["graphml-merge", f"{tmp_path}/{name}", output])
+        return payments.read_merged_vertices(spark, output).collect()
+
+    deliver("first", "old1", "old2")
+    assert merge("first") == [("a", 2, 3, [("town", "old2")])]
+    deliver("second", "new")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(payments, "merge_exports", fail_to_publish)
+        merge("second")
+    assert merge("second") == merge("first") == [("a", 2, 5, [("town", "new")])]
+    refused = payments.read_merge_quarantine(spark, output).select("file_id", "xml_text")
+    assert sorted(refused.collect()) == [(1, b"<first"), (4, b"<second")]
+    deliver("second", "rewritten", age=10)
+    assert merge("second") == [("a", 2, 7, [("town", "rewritten")])]
+
+
 def test_pagerank_is_within_its_error_of_the_solution(spark, tables):
     exports = good_exports_of(tables)
     arcs = Counter(edge[1:3] for _, _, edges in exports for edge in whole(edges))
