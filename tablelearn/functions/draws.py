@@ -14,3 +14,9 @@ def uniform(purpose: str, seed: int, *key: str) -> str:
     """A number in [0, 1). Draws for different purposes are independent, even with one seed."""
     bits = f"xxhash64({quoted(purpose)}, {int(seed)}L, {', '.join(key)})"
     return f"(shiftrightunsigned({bits}, 11) / {double(2**53)})"
+
+
+def normal(purpose: str, seed: int, *key: str) -> str:
+    """A standard normal number, made of two uniform ones (Box and Muller, 1958)."""
+    radius, turn = (uniform(f"{purpose} {part}", seed, *key) for part in ("radius", "angle"))
+    return f"(sqrt(-2 * ln(1 - {radius})) * cos(2 * pi() * {turn}))"

@@ -7,29 +7,38 @@ A pass costs the square of the vectors' width per row, which suits up to a few h
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import PowerIterationClustering
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelearn.functions.draws import normal
+from tablelearn.functions.numeric import double
 from tablelearn.learning.pca import Components
-from tablelearn.operators.blocks import RowBlocks, map_vectors
+from tablelearn.operators.blocks import RowBlocks, as_matrix, map_vectors
+from tablelearn.operators.lookup import Lookup
 from tablelearn.operators.moments import (
     Moments,
     measure_moments,
     merge_grouped_moments,
     moments_fan_in,
 )
-from tablelearn.runtime.frames import small_table
-from tablelearn.runtime.scratch import pin
+from tablelearn.operators.propagation import Propagation, Rule
+from tablelearn.runtime.frames import small_table, summarise
+from tablelearn.runtime.scratch import pin_measuring
 
-# How many given centres travel with one pass over the vectors.
-CENTRES_PER_PASS = 4096
+# About how many given centres and how many vectors one task compares at most.
+CENTRES_PER_TILE = 4096
+VECTORS_PER_BLOCK = 20_000
+
+_OFFER = "struct<squared_distance: double, centre_id: bigint>"
+_NEAREST = ("_offer.centre_id", "_offer.squared_distance")
 
 Assign = Callable[[np.ndarray], np.ndarray]
 
@@ -105,35 +114,81 @@ def bisecting_kmeans(points: RowBlocks, k: int, max_iterations: int = 20) -> Clu
     return _by_splits(clusters, splits)
 
 
+def about_means(points: RowBlocks, found: Clustering) -> Clustering:
+    """The same clusters, with each centre moved to the exact mean of its members."""
+    clusters = list(_measure(points, found.assign).values())
+    return _clustering(clusters, np.array([cluster.mean for cluster in clusters]), found.assign)
+
+
 def cost_of(points: RowBlocks, centres: np.ndarray) -> float:
     """The weighted sum of every point's squared distance to the nearest of ``centres``."""
-    cost = points.reduce(
-        lambda block: _distances(centres, block[:, :-1]).min(axis=0) @ block[:, -1]
-    )
+    cost = points.reduce(lambda block: _closest(centres, block[:, :-1])[1] @ block[:, -1])
     return float(cost or 0.0)
 
 
 def nearest_centres(table: DataFrame, vector: str, centres: DataFrame) -> DataFrame:
     """Add the ``centre_id`` nearest to each ``vector``, and the ``squared_distance`` to it.
 
-    ``centres`` has an integer ``centre_id`` and an array ``centre``, and ties go to the smaller
-    id. Any number of centres is handled exactly, a bounded number per pass.
+    ``centres`` has an integer ``centre_id`` and an array ``centre``, and ties go to the smaller id.
+    One tile of centres travels with the tasks. More than that stay on the cluster, where every
+    block of vectors meets every tile once.
     """
-    nearest_type = "STRUCT<squared_distance: DOUBLE, centre_id: BIGINT>"
-    found = table.selectExpr("*", f"CAST(NULL AS {nearest_type}) AS _nearest")
-    in_order = centres.select("centre_id", "centre").orderBy("centre_id").toLocalIterator()
-    for number, some in enumerate(batched(in_order, CENTRES_PER_PASS)):
-        ids = f"array({', '.join(f'{row.centre_id}L' for row in some)})"
-        matrix = np.array([row.centre for row in some])
-        search = partial(_cluster_and_distance, partial(_nearest, matrix), matrix)
-        offer = f"struct(_found[1] AS squared_distance, {ids}[CAST(_found[0] AS INT)] AS centre_id)"
-        found = (
-            (pin(found) if number else found)
-            .withColumn("_found", map_vectors(vector, search))
-            .withColumn("_nearest", F.expr(f"least(_nearest, {offer})"))
-            .drop("_found")
-        )
-    return found.select(*table.columns, "_nearest.centre_id", "_nearest.squared_distance")
+    centres = centres.selectExpr("bigint(centre_id) AS centre_id", "centre")
+    tiles = math.ceil(centres.count() / CENTRES_PER_TILE)
+    doubles = F.expr(f"CAST({vector} AS ARRAY<DOUBLE>)")
+    if tiles == 1:
+        tile = centres.toArrow()
+        search = F.arrow_udf(lambda vectors: _offers(vectors, tile), _OFFER)
+        return table.withColumn("_offer", search(doubles)).select(*table.columns, *_NEAREST)
+
+    numbered = table.withColumn("_row", F.monotonically_increasing_id())
+    rows, found = pin_measuring(numbered, blocks=f"count(1) DIV {VECTORS_PER_BLOCK} + 1")
+    blocks, tiles = found["blocks"], max(tiles, 1)
+    by_block = rows.select(
+        F.expr(f"pmod(xxhash64(_row), {blocks}) AS block"),
+        F.expr(f"explode(sequence(0L, {tiles - 1})) AS tile"),
+        "_row",
+        doubles.alias("vector"),
+    )
+    by_tile = centres.selectExpr(
+        f"explode(sequence(0L, {blocks - 1})) AS block",
+        f"pmod(xxhash64(centre_id), {tiles}) AS tile",
+        "*",
+    )
+
+    def meet(block: pa.Table, tile: pa.Table) -> pa.Table:
+        block = block if len(tile) else block[:0]
+        offers = _offers(block["vector"].combine_chunks(), tile)
+        return pa.table({"_row": block["_row"], "_offer": offers})
+
+    meetings = by_block.groupBy("block", "tile").cogroup(by_tile.groupBy("block", "tile"))
+    offers = meetings.applyInArrow(meet, f"_row bigint, _offer {_OFFER}")
+    best = summarise(offers, ["_row"], _offer="min(_offer)")
+    return rows.join(best, "_row", "left").select(*table.columns, *_NEAREST)
+
+
+def diffuse_random_start(similarities: DataFrame, steps: int, seed: int = 0) -> DataFrame:
+    """The embedding step of power iteration clustering, for a graph ``(i, j, weight)`` of any size.
+
+    Returns ``(id, neighbours, strength, start_value, final_value)``. Each vertex starts from a
+    standard normal draw that depends only on its id and the seed, and takes the weighted mean of
+    its neighbours in each step. The final values are scaled so that their magnitudes add up to 1.
+    """
+    links = Lookup.of(similarities.selectExpr("stack(2, i, j, j, i) AS (src, dst)", "weight"))
+    ends = summarise(links.table, ["src"], fan_out="count(1)", strength="sum(weight)")
+    draws = (f"{normal('start', seed, 'src')} AS {name}" for name in ("start", "value", "signal"))
+    mean = "sum(message) / max(strength)"
+    with Propagation(links, Rule("signal * weight", value=mean, signal=mean)) as loop:
+        start = ends.selectExpr("src AS id", "fan_out", "strength", *draws)
+        # Means stay within the range of the start, so scaling once equals scaling in every step.
+        vertices, found = loop.advance(start, steps, size="sum(abs(value))")
+    return vertices.selectExpr(
+        "id",
+        "fan_out AS neighbours",
+        "strength",
+        "start AS start_value",
+        f"value / {double(found['size'] or 1)} AS final_value",
+    )
 
 
 def power_iteration(similarities: DataFrame, weight: str, k: int, iterations: int) -> DataFrame:
@@ -149,12 +204,27 @@ def power_iteration(similarities: DataFrame, weight: str, k: int, iterations: in
     return method.assignClusters(similarities)
 
 
-def _distances(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
-    return np.array([np.square(points - centre).sum(axis=1) for centre in centres])
+def _closest(centres: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first nearest centre of each point and the squared distance to it, as running minima."""
+    labels, least = np.zeros(len(points), int), np.full(len(points), np.inf)
+    for label, centre in enumerate(centres):
+        distances = np.square(points - centre).sum(axis=1)
+        labels[distances < least], least = label, np.minimum(least, distances)
+    return labels, least
 
 
 def _nearest(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
-    return _distances(centres, points).argmin(axis=0)
+    return _closest(centres, points)[0]
+
+
+def _offers(vectors: pa.Array, tile: pa.Table) -> pa.Array:
+    """For each vector, the best that a tile of centres has to offer."""
+    ids, distances = np.empty(0, np.int64), np.empty(0)
+    if len(vectors):
+        tile = tile.sort_by("centre_id")
+        labels, distances = _closest(as_matrix(tile["centre"].combine_chunks()), as_matrix(vectors))
+        ids = tile["centre_id"].to_numpy()[labels]
+    return pa.StructArray.from_arrays([distances, ids], ["squared_distance", "centre_id"])
 
 
 def _follow(splits: Sequence[tuple[int, np.ndarray]], points: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tablelearn.functions.numeric import LOG_LOSS_SHIFT, MARGIN_LIMIT
-from tablelearn.learning.linear import LinearFit, LinearModel
+from tablelearn.learning.linear import LABELLED, LinearFit, LinearModel
 from tablelearn.operators.blocks import RowBlocks, reduce_rows
 
 TOLERANCE = 1e-3
@@ -48,18 +48,23 @@ def fit_logistic(
     ]
 
 
-def fit_svm(
-    examples: DataFrame,
+def fit_svm(examples: DataFrame, width: int, **settings: float) -> LinearFit:
+    """Fit a linear SVM without intercept on the hinge loss. See :func:`fit_svm_on`."""
+    with RowBlocks(examples, LABELLED) as blocks:
+        return fit_svm_on(blocks, width, **settings)
+
+
+def fit_svm_on(
+    blocks: RowBlocks,
     width: int,
     step: float = 1.0,
     penalty: float = 0.01,
     max_iterations: int = 100,
 ) -> LinearFit:
-    """Fit a linear SVM without intercept on the hinge loss."""
-    with RowBlocks(examples, "concat(features, array(label))") as blocks:
-        weights, iterations = _descend(
-            blocks, _hinge_slope, np.zeros(width), [Rates(step, penalty)], max_iterations
-        )
+    """Fit the SVM on cached ``LABELLED`` vectors, which other fits may share."""
+    weights, iterations = _descend(
+        blocks, _hinge_slope, np.zeros(width), [Rates(step, penalty)], max_iterations
+    )
     return LinearFit(LinearModel.of(weights[0]), blocks.rows, int(iterations[0]))
 
 

@@ -3,20 +3,23 @@
 Constant features get weight 0, and the intercept is not penalised. A pass over the examples is what
 costs, so each pass gathers second-order information: a linear fit takes one pass however long it
 iterates, and a logistic fit a handful. The objectives are those of ``pyspark.ml``.
+
+Columns whose squares would overflow or underflow are rescaled first, so magnitudes do not matter.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tablelearn.learning.linear import LinearFit, LinearModel
+from tablelearn.learning.linear import LABELLED, LinearFit, LinearModel
 from tablelearn.learning.quadratic import PenalisedQuadratic
 from tablelearn.operators.blocks import RowBlocks
 from tablelearn.operators.moments import (
@@ -24,11 +27,19 @@ from tablelearn.operators.moments import (
     measure_moments,
     merge_moments,
     moments_fan_in,
-    moments_of,
+    moments_in_units,
 )
 
+log = logging.getLogger(__name__)
+
 # How often a Newton step may be halved in search of a lower objective.
-_MAX_HALVINGS = 10
+_MAX_HALVINGS = 40
+# A smaller gain than this can be lost in the rounding of the objective.
+_UNMEASURABLE_GAIN = 1e-13
+
+
+class ConvergenceError(ArithmeticError):
+    """Raised when a fit is not at its minimum, but no step lowers its objective."""
 
 
 @dataclass(frozen=True)
@@ -58,27 +69,44 @@ class ElasticNet:
 
 def fit_linear(examples: DataFrame, width: int, net: ElasticNet) -> LinearFit:
     """Minimise half the mean squared residual plus the penalty."""
-    moments = moments_of(examples, "concat(features, array(label))", width + 1)
+    moments, units = moments_in_units(examples, LABELLED, width + 1)
     if moments is None:
         return LinearFit.without_examples(width)
-    return SquaredLoss(moments, net.has_intercept).fit(net)
+    unit = float(units[-1])
+    fit = SquaredLoss(moments, net.has_intercept).fit(replace(net, penalty=net.penalty / unit))
+    model = _finite_model(fit.model.weights / units[:-1] * unit, fit.model.intercept * unit)
+    return replace(fit, model=model, rmse=fit.rmse * unit)
 
 
 def fit_logistic(examples: DataFrame, width: int, net: ElasticNet) -> LinearFit:
     """Minimise the mean log loss plus the penalty. With one label, the intercept is infinite."""
-    with RowBlocks(examples, "concat(features, array(label))") as blocks:
-        if not blocks.rows:
-            return LinearFit.without_examples(width)
-        moments = Moments.of(blocks.reduce(measure_moments, merge_moments, moments_fan_in(width)))
-        scaling = _Scaling.of(moments, net.has_intercept)
-        ones = moments.mean[-1]
-        with np.errstate(divide="ignore"):
-            log_odds = np.log(ones) - np.log(1 - ones) if net.has_intercept else 0.0
-        start = np.append(np.zeros(len(scaling.used)), log_odds)
-        path = [(start, 0.0)]
-        if math.isfinite(log_odds):
-            steps = _proximal_newton(blocks, scaling, start, net)
-            path = [next(steps), *islice(steps, net.max_iterations)]
+    with RowBlocks(examples, LABELLED) as blocks:
+        return fit_logistic_on(blocks, width, net)
+
+
+def fit_logistic_on(blocks: RowBlocks, width: int, net: ElasticNet) -> LinearFit:
+    """:func:`fit_logistic` on cached ``LABELLED`` vectors, which other fits may share."""
+
+    def moments_in(units: np.ndarray | float) -> Moments:
+        measured = blocks.reduce(
+            lambda block: measure_moments(block / units), merge_moments, moments_fan_in(width)
+        )
+        return Moments.of(measured)
+
+    if not blocks.rows:
+        return LinearFit.without_examples(width)
+    moments = moments_in(1.0)
+    units = moments.units
+    in_range = moments_in(units) if moments.is_out_of_range.any() else moments
+    scaling = _Scaling.of(in_range, net.has_intercept).times(units)
+    ones = moments.mean[-1]
+    with np.errstate(divide="ignore"):
+        log_odds = np.log(ones) - np.log(1 - ones) if net.has_intercept else 0.0
+    start = np.append(np.zeros(len(scaling.used)), log_odds)
+    path = [(start, 0.0)]
+    if math.isfinite(log_odds):
+        steps = _proximal_newton(blocks, scaling, start, net)
+        path = [next(steps), *islice(steps, net.max_iterations)]
     points, history = zip(*path, strict=True)
     model = scaling.model(points[-1][:-1], points[-1][-1])
     return LinearFit(model, blocks.rows, len(path) - 1, history)
@@ -89,9 +117,17 @@ class SquaredLoss:
 
     With ``s`` for a feature's sample standard deviation and ``sy`` for the label's, a fit minimises
     and reports ``(loss + l1 * sum(|s w|) + l2 / 2 * sum((s w) ** 2) / sy) / sy ** 2``.
+
+    Moments cannot be rescaled afterwards. A feature that is out of range, such as a high power of a
+    huge value, is left out with a warning and named in the fit. Such a label is an error.
     """
 
     def __init__(self, moments: Moments, has_intercept: bool = True) -> None:
+        if moments.is_out_of_range[-1]:
+            raise OverflowError("the label is too large or too small to be squared; rescale it")
+        self._out_of_range = tuple(np.flatnonzero(moments.is_out_of_range).tolist()) or None
+        if self._out_of_range:
+            log.warning("features %s cannot be squared and get weight 0", self._out_of_range)
         self._moments = moments
         self._scaling = _Scaling.of(moments, has_intercept)
         self._label_centre = moments.mean[-1] if has_intercept else 0.0
@@ -112,8 +148,8 @@ class SquaredLoss:
         path = [start, *islice(quadratic.descend(start, net.tolerance), net.max_iterations)]
         history = tuple(float(self._products[-1, -1]) / 2 + quadratic.value(w) for w in path)
         model = self._scaling.model(path[-1] * unit, self._label_centre)
-        errors = fit_errors(model, self._moments)
-        return LinearFit(model, int(self._moments.rows), len(path) - 1, history, *errors)
+        rows, errors = int(self._moments.rows), fit_errors(model, self._moments)
+        return LinearFit(model, rows, len(path) - 1, history, *errors, self._out_of_range)
 
 
 def fit_errors(model: LinearModel, moments: Moments) -> tuple[float, float | None]:
@@ -129,7 +165,7 @@ def fit_errors(model: LinearModel, moments: Moments) -> tuple[float, float | Non
 
 @dataclass(frozen=True)
 class _Scaling:
-    """The features that vary by a finite amount, with the centre and spread of each."""
+    """The features that vary and are in range, with the centre and spread of each."""
 
     width: int
     used: np.ndarray
@@ -139,14 +175,25 @@ class _Scaling:
     @classmethod
     def of(cls, moments: Moments, has_intercept: bool) -> _Scaling:
         spread = moments.spread[:-1]
-        used = np.flatnonzero((spread > 0) & np.isfinite(spread))
+        used = np.flatnonzero((spread > 0) & ~moments.is_out_of_range[:-1])
         return cls(len(spread), used, moments.mean[used] * has_intercept, spread[used])
 
+    def times(self, units: np.ndarray) -> _Scaling:
+        """The scaling for the features as they were before a division by ``units``."""
+        own = units[self.used]
+        return replace(self, centre=self.centre * own, spread=self.spread * own)
+
     def model(self, weights: np.ndarray, intercept: float) -> LinearModel:
         """The model in the features' own units, from one on standardised features."""
         unscaled = np.zeros(self.width)
         unscaled[self.used] += weights / self.spread
-        return LinearModel.of(unscaled, intercept - unscaled[self.used] @ self.centre)
+        return _finite_model(unscaled, intercept - unscaled[self.used] @ self.centre)
+
+
+def _finite_model(weights: np.ndarray, intercept: float) -> LinearModel:
+    if len(features := np.flatnonzero(~np.isfinite(weights))):
+        raise OverflowError(f"the weights of features {features.tolist()} are beyond all doubles")
+    return LinearModel.of(weights, intercept)
 
 
 def _proximal_newton(
@@ -174,8 +221,10 @@ def _proximal_newton(
             trial = point + step / 2**halvings
             if (probed := probe(trial))[0] < objective:
                 break
+            if promised < _UNMEASURABLE_GAIN:
+                return
         else:
-            return
+            raise ConvergenceError(f"the fit is stuck {promised:.3g} above its estimated minimum")
         point, (objective, gradient, hessian) = trial, probed
 
 

@@ -1,63 +1,135 @@
-"""Ordinary least squares with standard errors and significance tests.
+"""Weighted least squares with standard errors and significance tests, for many groups at once.
 
-The examples are reduced to one small triangular factor by a tall-and-skinny QR decomposition
-(Demmel et al., 2012). Unlike the normal equations, it does not square the condition number, so
-dependent columns and exact fits are recognised reliably.
+The rows of each group are reduced to one small triangular factor by a tall-and-skinny QR
+decomposition (Demmel et al., 2012). Unlike the normal equations, it squares neither the condition
+number nor the values, so dependent columns and exact fits are recognised at any magnitude. Only
+factors are shuffled, so a group may hold any share of the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tablelearn.functions.distributions import student_t_two_sided
-from tablelearn.operators.blocks import reduce_rows
-from tablelearn.operators.moments import moments_fan_in
-from tablelearn.runtime.frames import small_table
+from tablelearn.operators.blocks import FAN_IN, as_matrix
 
 # Smaller p-values are reported as 0.
 SMALLEST_P_VALUE = 1e-9
-# What is left of a column below this share of its length is taken to be rounding error.
-_NEGLIGIBLE = 1e-12
+# What is left of a column below this share of its variation, or of its size, is rounding error.
+_NEGLIGIBLE_VARIATION = 1e-12
+_NEGLIGIBLE_SIZE = 1e-15
+
+_TERMS = "term int, estimate double, std_error double, t_value double, p_value double, dof bigint"
+# The factor is that of the weighted rows (1, features, label) less an origin, which is one of them.
+_FACTORS = "rows bigint, origin array<double>, factor array<double>"
 
 
 def infer_coefficients(examples: DataFrame, width: int) -> DataFrame:
-    """``(term, estimate, std_error, t_value, p_value, dof)`` with the intercept as the last term.
+    """:func:`infer_weighted` for the ``features`` and ``label`` of examples that weigh the same."""
+    return infer_weighted(examples, [f"features[{slot}]" for slot in range(width)], "label")
+
+
+def infer_weighted(
+    table: DataFrame,
+    features: Sequence[str],
+    label: str,
+    weight: str = "1",
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """``(term, estimate, std_error, t_value, p_value, dof)`` for each group, the intercept last.
+
+    ``features``, ``label`` and ``weight`` are columns or SQL. They must be finite and the weight
+    not negative. A row of weight 0 has no say in the fit, but counts as a degree of freedom.
 
-    There are no rows if the features are linearly dependent or leave no degree of freedom. For an
+    A group has no rows if its features are linearly dependent or leave no degree of freedom. For an
     exact fit the standard errors are 0, and the tests are null.
     """
-    reduced = reduce_rows(
-        examples,
-        "concat(features, array(1D, label))",
-        lambda block: (len(block), np.linalg.qr(block, mode="r")),
-        lambda a, b: (a[0] + b[0], np.linalg.qr(np.vstack([a[1], b[1]]), mode="r")),
-        moments_fan_in(width + 2),
+    values = ", ".join(f"double({value})" for value in [weight, "1", *features, label])
+    keys = [f"key_{place}" for place in range(len(by) + 1)]
+    rows = table.selectExpr(f"spark_partition_id() % {FAN_IN}", *by, f"array({values})")
+    rows = rows.toDF(*keys, "vector")
+    factors, terms = (
+        StructType([*rows.schema[:-1], *StructType.fromDDL(ddl)]) for ddl in (_FACTORS, _TERMS)
     )
-    return small_table(
-        examples.sparkSession,
-        _terms(*reduced) if reduced else [],
-        "term int, estimate double, std_error double, t_value double, p_value double, dof bigint",
+    factor_schema, term_schema = to_arrow_schema(factors), to_arrow_schema(terms)
+
+    def table_of(group: pa.Table, results: Iterable[tuple], schema: pa.Schema) -> pa.Table:
+        key = [group[name][0].as_py() for name in keys]
+        named = [dict(zip(schema.names, (*key, *result), strict=True)) for result in results]
+        return pa.Table.from_pylist(named, schema)
+
+    def factorise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            block = as_matrix(batch["vector"])
+            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
+            groups = numbered.group_by(keys, use_threads=False).aggregate([("row", "list")])
+            for place, members in enumerate(groups["row_list"]):
+                found = _factor(block[members.values.to_numpy()])
+                yield from table_of(groups[place:], [found], factor_schema).to_batches()
+
+    # The first key spreads each group over many tasks, and is then dropped for the last merge.
+    merged = (
+        rows.mapInArrow(factorise, factors)
+        .groupBy(*keys)
+        .applyInArrow(lambda parts: table_of(parts, [_merged(parts)], factor_schema), factors)
+        .selectExpr(f"0 AS {keys[0]}", f"* EXCEPT ({keys[0]})")
+        .groupBy(*keys)
+        .applyInArrow(lambda parts: table_of(parts, _terms(*_merged(parts)), term_schema), terms)
     )
+    return merged.drop(keys[0]).toDF(*by, *terms.names[len(keys) :])
 
 
-def _terms(rows: int, factor: np.ndarray) -> Iterator[tuple]:
-    dof = rows - (factor.shape[1] - 1)
-    lengths = np.linalg.norm(factor, axis=0)
+def _factor(block: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """Since the origin is a row that counts, a constant column becomes exactly zero."""
+    weights, rows = block[:, 0], block[:, 1:]
+    if not np.isfinite(block).all() or weights.min() < 0:
+        raise ValueError("values must be finite and not null, and weights not negative")
+    origin = np.append(0.0, rows[weights.argmax(), 1:])
+    return len(block), origin, _triangle((rows - origin) * np.sqrt(weights)[:, None])
+
+
+def _merged(parts: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
+    origins, flat = (as_matrix(parts[name].combine_chunks()) for name in ("origin", "factor"))
+    factors = flat.reshape(*origins.shape, -1)
+    origin = origins[np.abs(flat[:, 0]).argmax()]
+    shifted = factors + factors[:, :, :1] * (origins - origin)[:, None, :]
+    return sum(parts["rows"].to_pylist()), origin, _triangle(np.vstack(shifted))
+
+
+def _triangle(rows: np.ndarray) -> np.ndarray:
+    """The square factor of the rows, flattened."""
+    padding = np.zeros((rows.shape[1], rows.shape[1]))
+    return np.linalg.qr(np.vstack([rows, padding]), mode="r").ravel()
+
+
+def _terms(rows: int, origin: np.ndarray, flat: np.ndarray) -> Iterator[tuple]:
+    if not np.isfinite(flat).all():
+        raise OverflowError("the weighted values exceed the range of doubles")
+    factor, dof = flat.reshape(len(origin), -1), rows - (len(origin) - 1)
+    lengths = np.hypot.reduce(factor, axis=0)
     if dof <= 0 or not lengths[:-1].all():
         return
-    design = factor[:-1, :-1]
-    if np.linalg.svd(design / lengths[:-1], compute_uv=False)[-1] < _NEGLIGIBLE:
+    design = factor[:-1, :-1] / lengths[:-1]
+    if np.linalg.svd(design, compute_uv=False)[-1] < _NEGLIGIBLE_VARIATION:
         return
-    inverse = np.linalg.inv(design)
-    residual = abs(factor[-1, -1])
-    sigma = residual / np.sqrt(dof) if residual > _NEGLIGIBLE * lengths[-1] else 0.0
-    errors = sigma * np.linalg.norm(inverse, axis=1)
-    for term, (estimate, error) in enumerate(zip(inverse @ factor[:-1, -1], errors, strict=True)):
-        if error == 0:
-            yield term, estimate, error, None, None, dof
+    inverse = np.linalg.inv(design) / lengths[:-1, None]
+    # The first term becomes the intercept at zero, rather than at the origin.
+    inverse[0] -= origin[:-1] @ inverse
+    estimates = inverse @ factor[:-1, -1]
+    estimates[0] += origin[-1]
+
+    residual, label_size = abs(factor[-1, -1]), abs(origin[-1] * factor[0, 0])
+    is_exact = residual <= _NEGLIGIBLE_VARIATION * lengths[-1] + _NEGLIGIBLE_SIZE * label_size
+    errors = residual / np.sqrt(dof) * np.hypot.reduce(np.abs(inverse), axis=1)
+    for term, (estimate, error) in enumerate(np.roll(np.c_[estimates, errors], -1, axis=0)):
+        if is_exact:
+            yield term, estimate + 0.0, 0.0, None, None, dof
         else:
             tail = student_t_two_sided(estimate / error, dof)
             yield term, estimate, error, estimate / error, tail * (tail >= SMALLEST_P_VALUE), dof

@@ -13,6 +13,9 @@ from tablelearn.functions.numeric import clamped_sigmoid, dot, double, doubles,
 from tablelearn.operators.metrics import with_residual
 from tablelearn.operators.one_hot import Layout
 
+# SQL for an example as one vector, in the form in which the fits take it.
+LABELLED = "concat(features, array(label))"
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -56,7 +59,10 @@ class LinearModel:
 
 @dataclass(frozen=True)
 class LinearFit:
-    """A fitted model and how the fit went. Only a regression has a training ``rmse`` and ``r2``."""
+    """A fitted model and how the fit went. Only a regression has a training ``rmse`` and ``r2``.
+
+    ``out_of_range`` lists any features that got weight 0 because their squares are no doubles.
+    """
 
     model: LinearModel
     examples: int
@@ -64,6 +70,7 @@ class LinearFit:
     objective_history: tuple[float, ...] | None = None
     rmse: float | None = None
     r2: float | None = None
+    out_of_range: tuple[int, ...] | None = None
 
     @classmethod
     def without_examples(cls, width: int) -> LinearFit:

@@ -29,6 +29,8 @@ class Components:
     def of(cls, moments: Moments, count: int) -> Components:
         """The ``count`` leading components of the rows behind ``moments``."""
         covariance = moments.covariance
+        if not np.isfinite(covariance).all():
+            raise OverflowError("the vectors are too large to be squared; rescale them")
         variances, vectors = np.linalg.eigh(covariance)
         loadings = vectors.T[::-1][:count]
         sizes = np.abs(loadings)

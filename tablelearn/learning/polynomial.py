@@ -16,10 +16,10 @@ from statistics import fmean
 import numpy as np
 from pyspark.ml.feature import PolynomialExpansion
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tablelearn.learning.elastic_net import ElasticNet, SquaredLoss, fit_errors
-from tablelearn.learning.linear import LinearFit
+from tablelearn.learning.linear import LinearFit, LinearModel
 from tablelearn.operators.blocks import map_vectors, reduce_rows
 from tablelearn.operators.moments import (
     Moments,
@@ -45,6 +45,12 @@ def with_monomials(examples: DataFrame, degree: int) -> DataFrame:
     )
 
 
+def polynomial_value(model: LinearModel, degree: int) -> Column:
+    """The margin of a model on the monomials of ``features`` up to ``degree``."""
+    polynomial = partial(_evaluate, degree, np.array(model.weights), model.intercept)
+    return map_vectors("features", polynomial)[0]
+
+
 @dataclass(frozen=True)
 class Candidate:
     """An elastic-net regression on all monomials up to ``degree``."""
@@ -66,9 +72,7 @@ class CrossValidation:
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add the refitted model's ``prediction``."""
-        model = self.fit.model
-        polynomial = partial(_evaluate, self.best.degree, np.array(model.weights), model.intercept)
-        return examples.withColumn("prediction", map_vectors("features", polynomial)[0])
+        return examples.withColumn("prediction", polynomial_value(self.fit.model, self.best.degree))
 
 
 def cross_validate(
@@ -139,9 +143,13 @@ def _moments_by_fold(degree: int, block: np.ndarray) -> dict[int, tuple]:
 
 
 def _evaluate(degree: int, weights: np.ndarray, intercept: float, block: np.ndarray) -> np.ndarray:
-    """The polynomial's values as one column. Unused monomials are skipped, overflowed or not."""
-    used = np.flatnonzero(weights)
-    return (weights[used] @ _expand(block, degree)[used] + intercept)[:, None]
+    """The polynomial's values as one column. Unused monomials are skipped, overflowed or not.
+
+    Terms are added one at a time, so that equal rows get equal values wherever they lie in a block.
+    """
+    monomials = _expand(block, degree)
+    terms = (weights[used] * monomials[used] for used in np.flatnonzero(weights))
+    return sum(terms, np.full(len(block), intercept))[:, None]
 
 
 def _monomials(width: int, degree: int) -> list[tuple[int, ...]]:

@@ -117,20 +117,29 @@ class TreeModel:
 def fit_trees(
     examples: DataFrame, width: int, key: str, algorithm: str, seed: int = 0, **settings: Any
 ) -> TreeModel | None:
-    """Fit one of the ``ALGORITHMS``, where ``settings`` replace defaults; ``None`` without rows.
+    """Fit one of the ``ALGORITHMS``, where ``settings`` replace defaults; ``None`` without rows."""
+    prepared = tree_input(examples, width, key)
+    return None if prepared is None else fit_trees_on(prepared, algorithm, seed, **settings)
 
-    The estimators draw their samples by position, so the examples are first laid out by their
-    unique ``key``. The model then depends only on them and the seed, not on the cluster.
+
+def tree_input(examples: DataFrame, width: int, key: str) -> DataFrame | None:
+    """The examples as all the estimators take them, pinned; ``None`` without rows.
+
+    The estimators draw their samples by position, so the examples are laid out by their unique
+    ``key``. A model then depends only on them and the seed, not on the cluster.
     """
     rows = examples.count()
     if not rows:
         return None
     # Tasks grow in number and size together until they are full.
     tasks = math.ceil(max(math.sqrt(rows / _MIN_ROWS_PER_TASK) * 2, rows / _MAX_ROWS_PER_TASK))
-    laid_out = examples.repartition(tasks, key).sortWithinPartitions(key)
+    return pin(_estimator_input(examples.repartition(tasks, key).sortWithinPartitions(key), width))
+
+
+def fit_trees_on(prepared: DataFrame, algorithm: str, seed: int = 0, **settings: Any) -> TreeModel:
+    """:func:`fit_trees` on a :func:`tree_input`, which other fits may share."""
     spec = ALGORITHMS[algorithm]
-    estimator = spec.estimator(**spec.settings | settings, seed=seed)
-    return TreeModel(algorithm, estimator.fit(pin(_estimator_input(laid_out, width))))
+    return TreeModel(algorithm, spec.estimator(**spec.settings | settings, seed=seed).fit(prepared))
 
 
 def _estimator_input(examples: DataFrame, width: int) -> DataFrame:

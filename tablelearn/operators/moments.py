@@ -11,18 +11,24 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
+from tablelearn.functions.numeric import doubles
 from tablelearn.operators.blocks import FAN_IN, reduce_rows
 
 # The most that one step of a merge tree should have to hold.
 _MERGE_BYTES = 256 << 20
+_SMALLEST_SQUARE = 1e-290
 
 
 class Moments(NamedTuple):
-    """A summary of some rows. ``scatter`` sums the outer products of the centred rows."""
+    """A summary of some rows. ``scatter`` sums the outer products of the centred rows.
+
+    ``sizes`` has the largest magnitude of each column that varies, and 0 for the others.
+    """
 
     rows: float
     mean: np.ndarray
     scatter: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
     def of(cls, measured: tuple) -> Moments:
@@ -30,9 +36,23 @@ class Moments(NamedTuple):
         rows, mean, scatter, low, high = measured
         varies = low < high
         return cls(
-            rows, np.where(varies, mean, low), np.where(np.outer(varies, varies), scatter, 0.0)
+            rows,
+            np.where(varies, mean, low),
+            np.where(np.outer(varies, varies), scatter, 0.0),
+            np.where(varies, np.maximum(-low, high), 0.0),
         )
 
+    @property
+    def is_out_of_range(self) -> np.ndarray:
+        """Marks the columns whose scatter has overflowed, or has lost its digits by underflow."""
+        squares = np.diag(self.scatter)
+        return (self.sizes > 0) & ~((squares > _SMALLEST_SQUARE) & (squares < 1 / _SMALLEST_SQUARE))
+
+    @property
+    def units(self) -> np.ndarray:
+        """What to divide each column by to bring it into range; 1 for an ordinary column."""
+        return np.where(self.is_out_of_range, self.sizes, 1.0)
+
     @property
     def covariance(self) -> np.ndarray:
         """The sample covariance."""
@@ -47,7 +67,8 @@ class Moments(NamedTuple):
         """The moments of the columns that the boolean array ``columns`` marks."""
         if columns.all():
             return self
-        return Moments(self.rows, self.mean[columns], self.scatter[np.ix_(columns, columns)])
+        scatter = self.scatter[np.ix_(columns, columns)]
+        return Moments(self.rows, self.mean[columns], scatter, self.sizes[columns])
 
 
 def measure_moments(block: np.ndarray, weights: np.ndarray | None = None) -> tuple:
@@ -93,6 +114,20 @@ def moments_of(table: DataFrame, vector: str, width: int) -> Moments | None:
     return None if measured is None else Moments.of(measured)
 
 
+def moments_in_units(
+    table: DataFrame, vector: str, width: int
+) -> tuple[Moments | None, np.ndarray]:
+    """The moments of ``vector`` divided by its ``units``, and those units.
+
+    Only if a column is out of range does this take a second pass.
+    """
+    moments = moments_of(table, vector, width)
+    if moments is None or not moments.is_out_of_range.any():
+        return moments, np.ones(width)
+    rescaled = f"zip_with({vector}, {doubles(moments.units)}, (value, unit) -> value / unit)"
+    return moments_of(table, rescaled, width), moments.units
+
+
 def gram_of(table: DataFrame, vector: str, width: int) -> np.ndarray | None:
     """The sum of the vectors' outer products with themselves; ``None`` without rows."""
     return reduce_rows(table, vector, lambda block: block.T @ block, fan_in=moments_fan_in(width))

@@ -45,10 +45,10 @@ def sparse_cosines(entries: DataFrame, threshold: float | None = None, seed: int
     tiles = f"CAST(ceil(count(1) / {CELLS_PER_TILE}) AS INT)"
     norms, long_rows = side_by_side(
         entries.sparkSession,
-        lambda: Lookup.of(summarise(cells, ["j"], norm="sqrt(sum(val * val))")),
+        lambda: Lookup.of(_column_norms(cells)),
         lambda: Lookup.of(summarise(cells, ["i"], tiles=tiles).where("tiles > 1")),
     )
-    unit = norms.attach(cells, ["j"]).selectExpr("i", "j", "val / norm AS val")
+    unit = norms.attach(cells, ["j"]).selectExpr("i", "j", "val * scale / norm AS val")
     if threshold is not None:
         thinned = _thinned("val", ["i", "j"], norms.rows, threshold, seed)
         unit = unit.selectExpr("i", "j", f"{thinned} AS val").where("val != 0")
@@ -56,6 +56,20 @@ def sparse_cosines(entries: DataFrame, threshold: float | None = None, seed: int
     return summarise(products, ["col_a", "col_b"], cosine="sum(product)")
 
 
+def _column_norms(cells: DataFrame) -> DataFrame:
+    """Each column's ``norm`` after a ``scale``, a power of two that keeps its squares in range.
+
+    Squares are summed at all three scales, which saves a pass for the largest cell (Blue, 1978).
+    """
+
+    def by_size(template: str) -> str:
+        huge, tiny, usual = (template.format(double(2.0**power)) for power in (-600, 600, 0))
+        largest = "max(abs(val))"
+        return f"if({largest} > 1e100, {huge}, if({largest} < 1e-100, {tiny}, {usual}))"
+
+    return summarise(cells, ["j"], scale=by_size("{}"), norm=by_size("sqrt(sum(pow(val * {}, 2)))"))
+
+
 def _products_within_rows(cells: DataFrame) -> DataFrame:
     """The terms of the columns' dot products, streamed from groups of two tiles at most."""
     routed = (
@@ -97,6 +111,8 @@ class DenseCosines:
         self._width = width
         self.gram = self._gram("_vector")
         squares = np.diag(self.gram)
+        if not np.isfinite(squares).all():
+            raise OverflowError("the vectors are too large to be squared; rescale them")
         self._squares = np.where(squares > 0, squares, 1.0)
 
     def exact(self) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tablelearn.operators.lookup import Lookup
-from tablelearn.operators.moments import moments_of
+from tablelearn.operators.moments import moments_in_units
 from tablelearn.operators.running import running_totals
 from tablelearn.runtime.frames import small_table, summarise
 from tablelearn.runtime.scratch import pin
@@ -41,7 +41,7 @@ def pearson_correlations(table: DataFrame, vector: str, width: int) -> DataFrame
     The diagonal is 1, other entries of a constant feature are null, and fewer than two rows give
     an empty table.
     """
-    moments = moments_of(table, vector, width)
+    moments, _ = moments_in_units(table, vector, width)
     entries = []
     if moments is not None and moments.rows >= 2:
         covariance, spread = moments.covariance, moments.spread

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelearn.functions.numeric import is_finite
+from tablelearn.learning.least_squares import infer_weighted
 from tablelearn.operators import metrics
 from tablelearn.operators.curves import Curves, roc_outlines
 from tablelearn.sources.tables import read_table
@@ -70,6 +71,17 @@ def sums_of_squares(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def weighted_coefficient_inference(spark: SparkSession, folder: str) -> DataFrame:
+    """Each regressor's calibration line: its true values on its predictions, with case weights.
+
+    Term 0 is the slope and term 1 the intercept, ideally 1 and 0. A missing or non-finite weight
+    counts as 1, and rows with a negative one are left out.
+    """
+    weight = f"if({is_finite('weight')}, weight, 1D)"
+    scores = _regressions(spark, folder).where(f"{weight} >= 0")
+    return infer_weighted(scores, ["prediction"], "label", weight, _BY_MODEL)
+
+
 def _probabilities(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "class_scores").where(f"{HAS_LABEL} AND {HAS_PROBABILITY}")
 

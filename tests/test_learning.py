@@ -10,15 +10,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 
 from tablelearn.functions.distributions import student_t_two_sided
-from tablelearn.learning import clustering, polynomial
+from tablelearn.learning import clustering, elastic_net, polynomial
 from tablelearn.learning.elastic_net import ElasticNet, fit_linear, fit_logistic
 from tablelearn.learning.genetic import Breeding, breed, search_features
-from tablelearn.learning.least_squares import infer_coefficients
+from tablelearn.learning.least_squares import infer_coefficients, infer_weighted
 from tablelearn.learning.trees import ALGORITHMS, fit_trees
 from tablelearn.operators.sampling import with_fold
+from tablelearn.plans.score_logs import weighted_coefficient_inference
 from tablelearn.runtime.frames import small_table
-from tests import brute_force
-from tests.support import by_line, examples_table
+from tests import brute_force, made_up_tables
+from tests.support import assert_same_rows, by_line, examples_table
 
 FIVE_X, FIVE_Y = [[1], [2], [3], [4], [5]], [2, 4, 5, 4, 5]
 
@@ -73,10 +74,79 @@ def test_elastic_net_reaches_the_same_minimum_as_spark_ml(spark, random, logisti
 
 
 @pytest.mark.filterwarnings("ignore::RuntimeWarning")
-def test_an_unlimited_fit_ends_although_a_variance_overflows(spark):
-    examples = examples_table(spark, np.c_[FIVE_X, [1e300, 0, 0, 0, 0]], [0, 0, 1, 1, 1])
-    slope, overflowing = fit_logistic(examples, 2, ElasticNet(max_iterations=None)).model.weights
-    assert slope > 0 and overflowing == 0
+@pytest.mark.parametrize("scale", [1e300, 1e-170])
+@pytest.mark.parametrize("fit", [fit_linear, fit_logistic])
+def test_a_feature_whose_variance_is_no_double_still_counts(spark, fit, scale):
+    features, labels = np.c_[FIVE_X, [-1, 0, 3, 2, 2]], [0, 0, 1, 1, 1]
+    net = ElasticNet(0.05, max_iterations=None)
+    plain = fit(examples_table(spark, features, labels), 2, net).model
+    scaled = fit(examples_table(spark, features * [1, scale], labels), 2, net).model
+    assert np.multiply(scaled.weights, [1, scale]) == pytest.approx(plain.weights)
+    assert scaled.intercept == pytest.approx(plain.intercept) and plain.weights[1] > 0
+
+
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+def test_a_huge_label_gives_finite_weights_and_honest_errors(spark):
+    examples = examples_table(spark, FIVE_X, np.multiply(FIVE_Y, 1e160))
+    fit = fit_linear(examples, 1, ElasticNet())
+    found = (*fit.model.weights, fit.model.intercept, fit.rmse, fit.r2)
+    assert found == pytest.approx((0.6e160, 2.2e160, math.sqrt(0.48) * 1e160, 0.6))
+    slope = min(infer_coefficients(examples, 1).collect())
+    assert slope[1:4] == pytest.approx((0.6e160, 0.282843e160, 2.121320), rel=1e-5)
+
+
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+def test_monomials_that_overflow_are_named_and_such_a_label_is_refused(spark, caplog):
+    features, grid = np.c_[FIVE_X, [1e100, 0, 0, 0, 0]], [polynomial.Candidate(2, ElasticNet())]
+    search = polynomial.cross_validate(examples_table(spark, features, FIVE_Y), 2, "line_id", grid)
+    assert search.fit.facts()["out_of_range"] == (4,) and "cannot be squared" in caplog.text
+    with pytest.raises(OverflowError, match="label"):
+        huge = examples_table(spark, FIVE_X, np.multiply(FIVE_Y, 1e160))
+        polynomial.cross_validate(huge, 1, "line_id", grid)
+
+
+def test_a_fit_that_gets_stuck_says_so(spark, monkeypatch):
+    monkeypatch.setattr(elastic_net, "_MAX_HALVINGS", 2)
+    monkeypatch.setattr(elastic_net, "_newton_step", lambda _, gradient, *rest: (gradient, 1.0))
+    with pytest.raises(elastic_net.ConvergenceError):
+        fit_logistic(examples_table(spark, FIVE_X, [0, 0, 1, 1, 1]), 1, ElasticNet())
+
+
+def test_weighted_inference_matches_the_normal_equations_in_each_group(spark, random):
+    x, noise, weights = random.normal(size=(90, 2)), random.normal(size=90), random.random(90)
+    y, groups = x @ [2, -1] + 5 + noise, ["a", "b", None] * 30
+    weights[:9] = 0
+    rows = zip(groups, *x.T, y, weights, strict=True)
+    table = small_table(spark, rows, "name string, p double, q double, y double, w double")
+    found = infer_weighted(table.repartition(4), ["p", "q"], "y", "w", ["name"]).collect()
+    expected = []
+    for first, name in enumerate(groups[:3]):
+        design, w, labels = np.c_[x, np.ones(90)][first::3], weights[first::3], y[first::3]
+        inverse = np.linalg.inv(design.T * w @ design)
+        estimates = inverse @ (design.T * w) @ labels
+        errors = np.sqrt(np.diag(inverse) * (w @ (labels - design @ estimates) ** 2) / 27)
+        for term, (estimate, t) in enumerate(zip(estimates, estimates / errors, strict=True)):
+            expected.append((name, term, estimate, errors[term], t, student_t_two_sided(t, 27), 27))
+    assert_same_rows(found, expected)
+
+
+def test_calibration_lines_of_odd_models(spark, tmp_path):
+    textbook = zip([1, 2, 3, 4, 5], FIVE_Y, [None, math.nan, -math.inf, 1, 1], strict=True)
+    models = {
+        1: [*textbook, (9, 9, -1), (math.nan, 1, 1), (1, None, 1)],
+        2: [(0.3, 0.1, 2), (0.7, 0.1, 1), (5, 9, 0)],
+        3: [(0.3, 1, 1), (0.3, 2, 1), (0.7, 3, 0)],
+        4: [(1, 1, 1), (2, 3, 1)],
+        5: [(1, 1, 0), (2, 3, 0), (3, 3, 0)],
+    }
+    rows = [(0, model, None, *row) for model, own in models.items() for row in own]
+    folder = made_up_tables.write(tmp_path, regression_scores=rows)
+    assert sorted(map(tuple, weighted_coefficient_inference(spark, folder).collect())) == [
+        pytest.approx((1, 0, 0.6, 0.282843, 2.121320, 0.124027, 3), abs=1e-6),
+        pytest.approx((1, 1, 2.2, 0.938083, 2.345208, 0.100743, 3), abs=1e-6),
+        (2, 0, 0, 0, None, None, 1),
+        (2, 1, 0.1, 0, None, None, 1),
+    ]
 
 
 def test_a_forest_copes_with_trees_whose_sample_is_empty(spark):
@@ -171,8 +241,9 @@ def test_clusterers_recover_separated_groups_and_stop_when_points_run_out(spark,
     assert (sorted(found.centres.ravel()), found.cost) == ([0, 0.1, 0.2], 0)
 
 
-def test_more_centres_than_one_pass_takes_are_all_considered(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "CENTRES_PER_PASS", 2)
+def test_more_centres_than_one_tile_takes_are_all_considered(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "CENTRES_PER_TILE", 2)
+    monkeypatch.setattr(clustering, "VECTORS_PER_BLOCK", 2)
     centres = small_table(
         spark,
         [(n, [x]) for n, x in enumerate([1.0, 9.0, 3.0, 1.0, 5.0])],
