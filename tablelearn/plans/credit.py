@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablelearn.learning.descent import Rates, fit_logistic, log_losses_of
 from tablelearn.learning.genetic import Breeding, search_features
 from tablelearn.learning.linear import LinearFit
+from tablelearn.learning.scorer import Scorer
 from tablelearn.operators.rows import merge_copies
 from tablelearn.operators.sampling import TRAIN_VALIDATION_TEST, with_split
 from tablelearn.plans import reports
@@ -42,22 +43,24 @@ class GridSearch:
         return min(self.log_losses, key=self.log_losses.get, default=GRID[0])
 
 
+def train_credit_model(training: reports.Training) -> Scorer:
+    """Search the grid, and publish the winner along with all candidates' losses."""
+    search = GridSearch.on(training.examples)
+    losses = [{**asdict(c), "validation_log_loss": search.log_losses.get(c)} for c in GRID]
+    winner, rates = search.fits[search.best], asdict(search.best)
+    return training.publish(winner, "clamped_sigmoid", candidates=losses, parameters=rates)
+
+
 def run_credit_approval(lines: DataFrame, output: str, seed: int = 0) -> DataFrame:
     """Tune a logistic model on raw applications, and return its predictions for all examples.
 
     The run holds ``predictions``, ``quarantine``, the candidates' losses and the winner in
-    ``model.json``, and the threshold metrics, curves and areas of the test split.
+    ``model.json``, and the threshold metrics, curves and areas of the test split. The model is
+    saved in ``<output>/models/credit``.
     """
     with job_run(lines.sparkSession, output) as run:
-        examples = reports.prepare_examples(run, CREDIT, lines, TRAIN_VALIDATION_TEST, seed)
-        search = GridSearch.on(examples)
-        winner = search.fits[search.best]
-        candidates = [{**asdict(c), "validation_log_loss": search.log_losses.get(c)} for c in GRID]
-        run.report("model", candidates=candidates, parameters=asdict(search.best), **winner.facts())
-        scored = winner.model.estimate_probability(examples, CREDIT.layout, clamp=True)
-        predictions = reports.write_predictions(run, scored, "probability", "prediction")
-        reports.write_curves(run, predictions, ["test"])
-        return predictions
+        training = reports.Training.on(run, CREDIT, lines, seed)
+        return reports.evaluate_classifier(training, train_credit_model(training), ["test"])
 
 
 def credit_approval_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,28 +2,38 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelearn.operators.one_hot import Category, Layout, Numeric
 from tablelearn.operators.rows import merge_copies
+from tablelearn.operators.sampling import TRAIN_TEST, TRAIN_VALIDATION_TEST
 from tablelearn.runtime.scratch import pin
 from tablelearn.sources import feeds
-from tablelearn.sources.delimited import Feed
+from tablelearn.sources.delimited import Feed, or_null
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """A feed with the SQL for its label and the layout of its features.
+    """A feed with the SQL for the label in its ``label_field``, and the layout of its features.
 
-    With ``learn_from_distinct``, lines that encode to the same example count once in training.
+    With ``learn_from_distinct``, lines that encode to the same example count once in training. Its
+    jobs split the examples by ``shares``.
     """
 
     feed: Feed
+    label_field: str
     label: str
     layout: Layout
     learn_from_distinct: bool = False
+    shares: Mapping[str, float] = field(default_factory=TRAIN_VALIDATION_TEST.copy)
+
+    def with_optional_label(self) -> Dataset:
+        """The dataset for scoring, in which a line with an unreadable label has a null one."""
+        lenient = {self.label_field: or_null(self.feed.fields[self.label_field])}
+        return replace(self, feed=replace(self.feed, fields=self.feed.fields | lenient))
 
     def lines(self, spark: SparkSession, folder: str) -> DataFrame:
         """The feed's raw lines in a data folder."""
@@ -31,8 +41,11 @@ class Dataset:
 
     def compact(self, lines: DataFrame) -> DataFrame:
         """One row per good line, with its features in the layout's compact form."""
-        label = f"CAST({self.label} AS DOUBLE) AS label"
-        return self.layout.compact(self.feed.records(lines), "line_id", label)
+        return self._encoded(self.feed.records(lines))
+
+    def checked(self, lines: DataFrame) -> DataFrame:
+        """Like :meth:`compact`, but for every line, with the ``rejection`` of a bad one."""
+        return self._encoded(self.feed.checked(lines), "rejection")
 
     def examples(self, lines: DataFrame) -> DataFrame:
         """One example per good line."""
@@ -40,19 +53,27 @@ class Dataset:
 
     def training_examples(self, lines: DataFrame, pinned: bool = False) -> DataFrame:
         """The examples to learn from. Have them ``pinned`` if they are read more than once."""
-        compact = self.compact(lines)
-        if self.learn_from_distinct:
-            compact = merge_copies(compact, "line_id").drop("copies")
+        compact = self.for_training(self.compact(lines))
         return self.with_features(pin(compact) if pinned else compact)
 
+    def for_training(self, compact: DataFrame) -> DataFrame:
+        """The compact rows that count in training."""
+        if not self.learn_from_distinct:
+            return compact
+        return merge_copies(compact, "line_id").drop("copies")
+
     def with_features(self, compact: DataFrame) -> DataFrame:
         """Add ``features`` beside the compact columns; Spark prunes whichever form goes unused."""
         return compact.selectExpr("*", f"{self.layout.dense()} AS features")
 
+    def _encoded(self, records: DataFrame, *keep: str) -> DataFrame:
+        return self.layout.compact(records, "line_id", f"double({self.label}) AS label", *keep)
+
 
 # The slots of a credit application. An approval, written "+", is class 0.
 CREDIT = Dataset(
     feed=feeds.CREDIT,
+    label_field="decision",
     label="decision = '-'",
     layout=Layout(
         width=47,
@@ -80,6 +101,7 @@ CREDIT = Dataset(
 # The slots of a bank call. A subscription, written "yes", is class 0.
 DEPOSIT = Dataset(
     feed=feeds.DEPOSIT,
+    label_field="answer",
     label="answer = 'no'",
     layout=Layout(
         width=64,
@@ -116,10 +138,11 @@ DEPOSIT = Dataset(
         ],
     ),
     learn_from_distinct=True,
+    shares=TRAIN_TEST,
 )
 
 MARKET = Dataset(
-    feeds.MARKET, "contains(direction, 'Up')", Layout.of_numbers(feeds.MARKET_FEATURES)
+    feeds.MARKET, "direction", "contains(direction, 'Up')", Layout.of_numbers(feeds.MARKET_FEATURES)
 )
-HOUSING = Dataset(feeds.HOUSING, "medv", Layout.of_numbers(feeds.HOUSING_FEATURES))
-AUTO = Dataset(feeds.AUTO, "mpg", Layout.of_numbers(feeds.AUTO_FEATURES))
+HOUSING = Dataset(feeds.HOUSING, "medv", "medv", Layout.of_numbers(feeds.HOUSING_FEATURES))
+AUTO = Dataset(feeds.AUTO, "mpg", "mpg", Layout.of_numbers(feeds.AUTO_FEATURES))

@@ -8,6 +8,7 @@ from tablelearn.operators.rows import merge_copies
 from tablelearn.operators.statistics import pearson_correlations
 from tablelearn.operators.vocabulary import build_vocabulary
 from tablelearn.plans.datasets import DEPOSIT
+from tablelearn.plans.reports import without_rejected
 from tablelearn.runtime.scratch import scratch_folder
 from tablelearn.sources.delimited import TEXT
 from tablelearn.storage.runs import job_run
@@ -22,8 +23,8 @@ def run_deposit_ingest(lines: DataFrame, output: str, strict: bool = False) -> D
     if strict:
         feed.require_clean(lines)
     with job_run(lines.sparkSession, output) as run:
-        run.write_soon("quarantine", lambda: feed.quarantined(lines))
-        calls = feed.records(lines).selectExpr("* EXCEPT (answer)", "answer = 'yes' AS subscribed")
+        records = without_rejected(run, feed.checked(lines))
+        calls = records.selectExpr("* EXCEPT (answer)", "answer = 'yes' AS subscribed")
         return run.write("calls", calls)
 
 

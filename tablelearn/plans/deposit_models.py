@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelearn.functions.text import quoted
 from tablelearn.learning import trees
-from tablelearn.learning.descent import fit_svm
-from tablelearn.learning.elastic_net import ElasticNet, fit_logistic
-from tablelearn.learning.linear import LinearModel
+from tablelearn.learning.descent import fit_svm, fit_svm_on
+from tablelearn.learning.elastic_net import ElasticNet, fit_logistic_on
+from tablelearn.learning.linear import LABELLED, LinearModel
+from tablelearn.operators.blocks import RowBlocks
 from tablelearn.operators.curves import Curves
 from tablelearn.operators.metrics import classification_errors
 from tablelearn.operators.rows import merge_copies
@@ -27,16 +30,36 @@ ALGORITHMS = ("svm", "logistic", *trees.ALGORITHMS)
 SAVED_ALGORITHMS = ("svm", *trees.ALGORITHMS)
 
 _WIDTH = DEPOSIT.layout.width
+_LINEAR_FITS = {"svm": fit_svm_on, "logistic": partial(fit_logistic_on, net=ElasticNet())}
 
 
-def fit_classifier(algorithm: str, examples: DataFrame, seed: int = 0) -> Model:
-    """Fit one of the ``ALGORITHMS``. Without examples, each gives a model that predicts class 0."""
-    if algorithm == "svm":
-        return fit_svm(examples, _WIDTH).model
-    if algorithm == "logistic":
-        return fit_logistic(examples, _WIDTH, ElasticNet()).model
-    fitted = trees.fit_trees(examples, _WIDTH, "line_id", algorithm, seed)
-    return fitted or LinearModel.of([0.0] * _WIDTH)
+def fit_classifiers(
+    algorithms: Sequence[str], examples: DataFrame, seed: int = 0
+) -> dict[str, Model]:
+    """Fit some of the ``ALGORITHMS`` side by side. Without examples, each predicts class 0.
+
+    The examples are prepared once for all linear models and once for all tree models.
+    """
+    spark = examples.sparkSession
+    linear = [name for name in algorithms if name in _LINEAR_FITS]
+    wooded = [name for name in algorithms if name not in _LINEAR_FITS]
+
+    def fit_linear() -> list[Model]:
+        if not linear:
+            return []
+        with RowBlocks(examples, LABELLED) as blocks:
+            fits = (partial(_LINEAR_FITS[name], blocks, _WIDTH) for name in linear)
+            return [fit.model for fit in side_by_side(spark, *fits)]
+
+    def fit_trees() -> list[Model]:
+        prepared = trees.tree_input(examples, _WIDTH, "line_id") if wooded else None
+        if prepared is None:
+            return [LinearModel.of([0.0] * _WIDTH)] * len(wooded)
+        fits = (partial(trees.fit_trees_on, prepared, name, seed) for name in wooded)
+        return side_by_side(spark, *fits)
+
+    models = chain(*side_by_side(spark, fit_linear, fit_trees))
+    return dict(zip([*linear, *wooded], models, strict=True))
 
 
 def classify(model: Model, examples: DataFrame, prefix: str = "") -> DataFrame:
@@ -51,20 +74,24 @@ def classify(model: Model, examples: DataFrame, prefix: str = "") -> DataFrame:
 def run_deposit_model(lines: DataFrame, output: str, algorithm: str, seed: int = 0) -> DataFrame:
     """Fit ``algorithm`` on four fifths of the raw calls, and return its predictions for all.
 
-    Every run holds ``predictions`` and ``quarantine``. The logistic model adds its fit and curves.
-    The others are saved in ``<output>/models/<algorithm>``, and the job fails unless the reloaded
-    model scores every example alike. The SVM adds a PMML file and its test ROC area, and the tree
-    models add their rules and test error.
+    Every run holds ``predictions`` and ``quarantine``. The logistic model adds its fit and curves,
+    and is saved with its layout in ``<output>/models/deposit``. The others are saved in
+    ``<output>/models/<algorithm>``, and the job fails unless the reloaded model scores every
+    example alike. The SVM adds a PMML file and its test ROC area, and the tree models add their
+    rules and test error.
     """
     if algorithm not in ALGORITHMS:
         raise ValueError(f"unknown algorithm {algorithm!r}; choose one of {ALGORITHMS}")
     spark = lines.sparkSession
     with job_run(spark, output) as run:
-        examples = reports.prepare_examples(run, DEPOSIT, lines, TRAIN_TEST, seed)
+        training = reports.Training.on(run, DEPOSIT, lines, seed)
         if algorithm == "logistic":
-            return reports.publish_elastic_net_classifier(run, examples, DEPOSIT.layout)
+            scorer = reports.train_elastic_net_classifier(training)
+            return reports.evaluate_classifier(training, scorer, ["train", "test"])
 
-        fitted, loaded = _fit_and_reload(algorithm, examples.where(reports.IN_TRAIN), output, seed)
+        examples = training.examples
+        fitted = fit_classifiers([algorithm], examples.where(reports.IN_TRAIN), seed)[algorithm]
+        loaded = _reloaded(spark, fitted, f"{output}/models/{algorithm}")
         scored = classify(fitted, classify(loaded, examples, "loaded_"))
         agree = "score <=> loaded_score AND prediction = loaded_prediction"
         confirmed = f"if({agree}, prediction, raise_error('the saved model differs')) AS prediction"
@@ -138,17 +165,17 @@ def deposit_model_comparison(spark: SparkSession, folder: str, seed: int = 0) ->
     if len(sizes) < 4:
         return small_table(spark, [], schema)
 
-    def evaluate(algorithm: str) -> tuple:
-        model = fit_classifier(algorithm, examples.where(reports.IN_TRAIN), seed)
-        scored = classify(model, examples.where(reports.IN_TEST))
-        errors, areas = side_by_side(
-            spark,
-            classification_errors(scored).first,
-            lambda: Curves.of(scored, "score").areas().first(),
+    models = fit_classifiers(ALGORITHMS, examples.where(reports.IN_TRAIN), seed)
+    scores = stack(
+        classify(model, examples.where(reports.IN_TEST)).selectExpr(
+            f"{quoted(algorithm)} AS algorithm", "label", "score", "prediction"
         )
-        return algorithm, sum(sizes), *errors, areas.roc_area
-
-    results = sorted(side_by_side(spark, *(partial(evaluate, name) for name in ALGORITHMS)))
+        for algorithm, model in models.items()
+    )
+    scored = pin(scores)
+    areas = Curves.of(scored, "score", ["algorithm"]).areas().select("algorithm", "roc_area")
+    quality = classification_errors(scored, ["algorithm"]).join(areas, "algorithm")
+    results = [(algorithm, sum(sizes), *rest) for algorithm, *rest in sorted(quality.collect())]
     best = max(results, key=lambda result: result[-1])
     return small_table(spark, [(*result, result is best) for result in results], schema)
 
@@ -165,9 +192,9 @@ def deposit_model_reload(spark: SparkSession, folder: str) -> DataFrame:
         calls = calls.limit(0)
     examples = DEPOSIT.with_features(pin(merge_copies(calls, "line_id")))
     output = scratch_folder(spark, "deposit-models")
-    fits = (partial(_fit_and_reload, name, examples, output) for name in SAVED_ALGORITHMS)
 
-    def predictions(algorithm: str, fitted: Model, loaded: Model) -> DataFrame:
+    def predictions(algorithm: str, fitted: Model) -> DataFrame:
+        loaded = _reloaded(spark, fitted, f"{output}/{algorithm}")
         scored = classify(
             loaded, classify(fitted, DEPOSIT.with_features(calls), "fitted_"), "loaded_"
         )
@@ -179,18 +206,14 @@ def deposit_model_reload(spark: SparkSession, folder: str) -> DataFrame:
             "loaded_prediction",
         )
 
-    pairs = zip(SAVED_ALGORITHMS, side_by_side(spark, *fits), strict=True)
-    return stack(predictions(algorithm, *models) for algorithm, models in pairs)
+    models = fit_classifiers(SAVED_ALGORITHMS, examples)
+    return stack(side_by_side(spark, *(partial(predictions, *named) for named in models.items())))
 
 
-def _fit_and_reload(
-    algorithm: str, examples: DataFrame, output: str, seed: int = 0
-) -> tuple[Model, Model]:
-    """The fitted model, and the one that comes back from its folder."""
-    model = fit_classifier(algorithm, examples, seed)
-    folder = f"{output}/models/{algorithm}"
-    save_model(examples.sparkSession, folder, model)
-    return model, load_model(examples.sparkSession, folder)
+def _reloaded(spark: SparkSession, model: Model, folder: str) -> Model:
+    """Save the model, and return the one that comes back from its folder."""
+    save_model(spark, folder, model)
+    return load_model(spark, folder)
 
 
 def _run_on_tables(spark: SparkSession, folder: str, algorithm: str) -> DataFrame:

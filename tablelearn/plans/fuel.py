@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tablelearn.functions.numeric import double
 from tablelearn.learning import polynomial
 from tablelearn.learning.elastic_net import ElasticNet
-from tablelearn.operators.sampling import TRAIN_VALIDATION_TEST
 from tablelearn.plans import reports
 from tablelearn.plans.datasets import AUTO
 from tablelearn.runtime.frames import small_table
 from tablelearn.runtime.scratch import scratch_folder
-from tablelearn.storage.runs import Run, job_run
+from tablelearn.storage.runs import job_run
 
 FOLDS = 5
 # Every combination of degree, penalty, L1 share and intercept.
@@ -27,21 +26,29 @@ GRID = tuple(
 )
 
 
+def train_fuel_model(training: reports.Training) -> polynomial.CrossValidation:
+    """Search the grid on the train split, and publish the refitted winner."""
+    search = _cross_validate(training.examples.where(reports.IN_TRAIN), training.seed)
+    best = search.best
+    training.publish(search.fit, "identity", best.degree, parameters=_parameters(best))
+    return search
+
+
 def run_fuel_economy(lines: DataFrame, output: str, seed: int = 0) -> DataFrame:
     """Choose a polynomial by cross-validation on the train split, and return all its predictions.
 
     The run holds ``predictions``, ``quarantine``, the ``grid`` of candidates with their errors, and
-    the refitted winner in ``model.json``.
+    the refitted winner in ``model.json``. The model is saved in ``<output>/models/auto``.
     """
     spark = lines.sparkSession
     with job_run(spark, output) as run:
-        examples = reports.prepare_examples(run, AUTO, lines, TRAIN_VALIDATION_TEST, seed)
-        search = _cross_validate(run, examples.where(reports.IN_TRAIN), seed)
+        training = reports.Training.on(run, AUTO, lines, seed)
+        search = train_fuel_model(training)
         degree, net = search.best.degree, search.best.net
         run.write_soon("grid", lambda: _grid_table(spark, search))
         return reports.write_predictions(
             run,
-            search.predict(examples),
+            search.predict(training.examples),
             "prediction",
             f"{degree} AS degree",
             f"{double(net.penalty)} AS penalty",
@@ -56,10 +63,16 @@ def fuel_economy_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fuel_cross_validation(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
-    """The mean RMSE of all 24 candidates over five folds of all cars. The best one is refitted."""
+    """The mean RMSE of all 24 candidates over five folds of all cars. The best one is refitted.
+
+    If fewer than two folds hold cars, the means are null and no candidate is best.
+    """
     examples = AUTO.training_examples(AUTO.lines(spark, folder), pinned=True)
     with job_run(spark, scratch_folder(spark, "fuel")) as run:
-        return _grid_table(spark, _cross_validate(run, examples, seed))
+        search = _cross_validate(examples, seed)
+        if search.mean_rmse[search.best] is not None:
+            run.report("model", parameters=_parameters(search.best), **search.fit.facts())
+        return _grid_table(spark, search)
 
 
 def polynomial_features(spark: SparkSession, folder: str, degree: int = 2) -> DataFrame:
@@ -68,12 +81,12 @@ def polynomial_features(spark: SparkSession, folder: str, degree: int = 2) -> Da
     return polynomial.with_monomials(examples, degree).select("line_id", "label", "monomials")
 
 
-def _cross_validate(run: Run, examples: DataFrame, seed: int) -> polynomial.CrossValidation:
-    """Search the grid, and report the refitted winner."""
-    search = polynomial.cross_validate(examples, AUTO.layout.width, "line_id", GRID, FOLDS, seed)
-    parameters = {"degree": search.best.degree, **asdict(search.best.net)}
-    run.report("model", parameters=parameters, **search.fit.facts())
-    return search
+def _cross_validate(examples: DataFrame, seed: int) -> polynomial.CrossValidation:
+    return polynomial.cross_validate(examples, AUTO.layout.width, "line_id", GRID, FOLDS, seed)
+
+
+def _parameters(candidate: polynomial.Candidate) -> dict[str, object]:
+    return {"degree": candidate.degree, **asdict(candidate.net)}
 
 
 def _grid_table(spark: SparkSession, search: polynomial.CrossValidation) -> DataFrame:
@@ -86,7 +99,7 @@ def _grid_table(spark: SparkSession, search: polynomial.CrossValidation) -> Data
             polynomial.monomial_count(AUTO.layout.width, candidate.degree),
             search.fit.examples,
             mean_rmse,
-            candidate == search.best,
+            candidate == search.best and mean_rmse is not None,
         )
         for candidate, mean_rmse in search.mean_rmse.items()
     ]

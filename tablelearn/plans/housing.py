@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tablelearn.learning.elastic_net import ElasticNet, fit_linear
 from tablelearn.learning.least_squares import infer_coefficients
 from tablelearn.learning.linear import LinearFit
+from tablelearn.learning.scorer import Scorer
 from tablelearn.operators.charts import regression_lines
-from tablelearn.operators.sampling import TRAIN_VALIDATION_TEST
 from tablelearn.operators.statistics import spearman_correlations
 from tablelearn.plans import reports
 from tablelearn.plans.datasets import HOUSING
@@ -19,36 +19,46 @@ from tablelearn.runtime.frames import small_table
 from tablelearn.runtime.scratch import scratch_folder
 from tablelearn.sources.feeds import HOUSING_FEATURES
 from tablelearn.sources.tables import read_table
-from tablelearn.storage.runs import Run, job_run
+from tablelearn.storage.runs import job_run
 
 CHARTED_FEATURE = HOUSING_FEATURES.index("lstat")
 
 _WIDTH = HOUSING.layout.width
 
 
+def train_housing_model(training: reports.Training) -> Scorer:
+    """Fit an elastic net on the train split, and publish it."""
+    net = ElasticNet()
+    fit = fit_linear(training.examples.where(reports.IN_TRAIN), _WIDTH, net)
+    return training.publish(fit, "identity", parameters=asdict(net))
+
+
 def run_housing_value(lines: DataFrame, output: str, seed: int = 0) -> DataFrame:
     """Fit an elastic-net linear model on raw districts, and return its predictions for all.
 
     The run holds ``predictions`` with residuals, ``quarantine``, the fit and its training quality
-    in ``model.json``, and the chart data ``regression_line``.
+    in ``model.json``, and the chart data ``regression_line``. The model is saved in
+    ``<output>/models/housing``.
     """
     spark = lines.sparkSession
     with job_run(spark, output) as run:
-        examples = reports.prepare_examples(run, HOUSING, lines, TRAIN_VALIDATION_TEST, seed)
-        fit = _publish_fit(run, examples.where(reports.IN_TRAIN), ElasticNet())
-        line = [(fit.model.weights, fit.model.intercept)]
+        training = reports.Training.on(run, HOUSING, lines, seed)
+        examples, model = training.examples, train_housing_model(training).model
+        line = [(model.weights, model.intercept)]
         models = small_table(spark, line, "weights array<double>, intercept double")
         run.write_soon(
             "regression_line", lambda: regression_lines(examples, CHARTED_FEATURE, models)
         )
-        scored = fit.model.regress(examples, HOUSING.layout)
+        scored = model.regress(examples, HOUSING.layout)
         return reports.write_predictions(run, scored, "prediction", "residual")
 
 
 def run_housing_fit(lines: DataFrame, output: str, net: ElasticNet) -> LinearFit:
     """Fit an elastic net on all raw districts, and report it and its settings in ``model.json``."""
     with job_run(lines.sparkSession, output) as run:
-        return _publish_fit(run, HOUSING.examples(lines), net)
+        fit = fit_linear(HOUSING.examples(lines), _WIDTH, net)
+        run.report("model", parameters=asdict(net), **fit.facts())
+        return fit
 
 
 def housing_value_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,9 +106,3 @@ def housing_regression_line(spark: SparkSession, folder: str) -> DataFrame:
     return regression_lines(
         examples, CHARTED_FEATURE, models.select("model_id", "weights", "intercept")
     )
-
-
-def _publish_fit(run: Run, examples: DataFrame, net: ElasticNet) -> LinearFit:
-    fit = fit_linear(examples, _WIDTH, net)
-    run.report("model", parameters=asdict(net), **fit.facts())
-    return fit

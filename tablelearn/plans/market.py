@@ -24,12 +24,14 @@ def run_market_direction(lines: DataFrame, output: str, seed: int = 0) -> DataFr
     """Fit an elastic-net logistic model on raw trading days, and return its predictions for all.
 
     The run holds ``predictions``, ``quarantine``, the fit in ``model.json``, the threshold metrics,
-    curves and areas of train and test, and the chart data ``volume_series``.
+    curves and areas of train and test, and the chart data ``volume_series``. The model is saved in
+    ``<output>/models/market``.
     """
     with job_run(lines.sparkSession, output) as run:
-        examples = reports.prepare_examples(run, MARKET, lines, TRAIN_VALIDATION_TEST, seed)
-        run.write_soon("volume_series", lambda: _volume_series(examples))
-        return reports.publish_elastic_net_classifier(run, examples, MARKET.layout)
+        training = reports.Training.on(run, MARKET, lines, seed)
+        run.write_soon("volume_series", lambda: _volume_series(training.examples))
+        scorer = reports.train_elastic_net_classifier(training)
+        return reports.evaluate_classifier(training, scorer, ["train", "test"])
 
 
 def market_direction_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,8 +17,9 @@ from tablelearn.operators.matrices import row_vectors
 from tablelearn.operators.moments import moments_of
 from tablelearn.operators.rows import merge_copies
 from tablelearn.operators.similarity import DenseCosines, estimate_errors
+from tablelearn.plans.reports import without_rejected
 from tablelearn.runtime.frames import small_table, summarise
-from tablelearn.runtime.scratch import pin, pin_measuring, scratch_folder
+from tablelearn.runtime.scratch import pin, scratch_folder
 from tablelearn.runtime.threads import side_by_side
 from tablelearn.sources.feeds import GENRES, MOVIE, read_feed
 from tablelearn.storage.runs import Run, job_run
@@ -35,9 +36,7 @@ _GENRE_NAMES = f"array({', '.join(map(quoted, GENRES))})"
 
 def distinct_movies(lines: DataFrame) -> DataFrame:
     """The movies under their first ``line_id``, with text fields, ``genres`` and ``copies``."""
-    bits = " + ".join(f"shiftleft(`{genre}`, {bit})" for bit, genre in enumerate(GENRES))
-    records = MOVIE.records(lines).selectExpr("line_id", *_TEXT_FIELDS, f"{bits} AS genres")
-    return merge_copies(records, "line_id")
+    return _merged(MOVIE.records(lines))
 
 
 def read_movies(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,10 +47,8 @@ def read_movies(spark: SparkSession, folder: str) -> DataFrame:
 def run_catalog_ingest(lines: DataFrame, output: str) -> DataFrame:
     """Write and return the typed ``catalog`` of movies. Bad lines go to ``quarantine``."""
     with job_run(lines.sparkSession, output) as run:
-        run.write_soon("quarantine", lambda: MOVIE.quarantined(lines))
-        catalog = distinct_movies(lines).selectExpr(
-            "line_id", *_TEXT_FIELDS, f"{FLAGS} AS flags", "copies"
-        )
+        movies = without_rejected(run, _merged(MOVIE.checked(lines), "rejection"))
+        catalog = movies.selectExpr("line_id", *_TEXT_FIELDS, f"{FLAGS} AS flags", "copies")
         return run.write("catalog", catalog)
 
 
@@ -63,11 +60,9 @@ def run_genre_analysis(lines: DataFrame, output: str, seed: int = 0) -> DataFram
     """
     spark = lines.sparkSession
     with job_run(spark, output) as run:
-        run.write_soon("quarantine", lambda: MOVIE.quarantined(lines))
-        movies, size = pin_measuring(
-            distinct_movies(lines).select("line_id", "genres"), rows="count(1)"
-        )
-        cosines = _cosines(movies)
+        checked = _merged(MOVIE.checked(lines), "rejection")
+        movies = without_rejected(run, checked.select("line_id", "genres", "rejection"))
+        rows, cosines = side_by_side(spark, movies.count, lambda: _cosines(movies))
         exact, estimates = cosines.exact(), cosines.estimates("line_id", SIMILARITY_THRESHOLD, seed)
         run.write_soon("power_iteration", lambda: _genre_groups(estimates))
 
@@ -79,8 +74,8 @@ def run_genre_analysis(lines: DataFrame, output: str, seed: int = 0) -> DataFram
             return pairs.selectExpr("count(1)", "avg(cosine)", "avg(abs_error)").first()
 
         totals = {genre: movies_of(genre) for genre in GENRES}
-        run.report("genres", rows=size["rows"], columns=len(GENRES), totals=totals)
-        counts = size["rows"], totals["Comedy"], totals["Western"], movies_of("Romance", "Drama")
+        run.report("genres", rows=rows, columns=len(GENRES), totals=totals)
+        counts = rows, totals["Comedy"], totals["Western"], movies_of("Romance", "Drama")
         similarity, costs = side_by_side(spark, compare, lambda: _cluster_genres(run, exact))
         summary = small_table(
             spark,
@@ -138,6 +133,12 @@ def power_iteration_clusters(spark: SparkSession, folder: str, seed: int = 0) ->
     return _genre_groups(cosines.estimates("line_id", SIMILARITY_THRESHOLD, seed))
 
 
+def _merged(records: DataFrame, *keep: str) -> DataFrame:
+    bits = " + ".join(f"shiftleft(`{genre}`, {bit})" for bit, genre in enumerate(GENRES))
+    packed = records.selectExpr("line_id", *_TEXT_FIELDS, f"{bits} AS genres", *keep)
+    return merge_copies(packed, "line_id")
+
+
 def _cosines(movies: DataFrame) -> DenseCosines:
     return DenseCosines(movies, FLAGS, len(GENRES))
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.learning.elastic_net import ElasticNet, fit_logistic
+from tablelearn.learning.linear import LinearFit
+from tablelearn.learning.scorer import Link, Scorer
 from tablelearn.operators.curves import Curves
-from tablelearn.operators.one_hot import Layout
 from tablelearn.operators.sampling import with_split
 from tablelearn.plans.datasets import Dataset
+from tablelearn.runtime.scratch import pin
+from tablelearn.storage.models import save_model
 from tablelearn.storage.runs import Run
 
 IN_TRAIN = "split = 'train'"
@@ -20,12 +24,43 @@ IN_VALIDATION = "split = 'validation'"
 IN_TEST = "split = 'test'"
 
 
-def prepare_examples(
-    run: Run, dataset: Dataset, lines: DataFrame, shares: Mapping[str, float], seed: int
-) -> DataFrame:
-    """Quarantine the bad lines, and return the examples of the good ones with their ``split``."""
-    run.write_soon("quarantine", lambda: dataset.feed.quarantined(lines))
-    return with_split(dataset.training_examples(lines, pinned=True), "line_id", shares, seed)
+@dataclass(frozen=True)
+class Training:
+    """One run's ``examples`` of a dataset, each with its ``split``."""
+
+    run: Run
+    dataset: Dataset
+    examples: DataFrame
+    seed: int
+
+    @classmethod
+    def on(cls, run: Run, dataset: Dataset, lines: DataFrame, seed: int) -> Training:
+        """Parse the lines once, quarantine the bad ones, and split the examples of the others."""
+        good = without_rejected(run, dataset.for_training(dataset.checked(lines)))
+        examples = with_split(dataset.with_features(good), "line_id", dataset.shares, seed)
+        return cls(run, dataset, examples, seed)
+
+    @property
+    def model_folder(self) -> str:
+        """Where the model is saved. It lies beside the runs, so that its path stays the same."""
+        return f"{self.run.output}/models/{self.dataset.feed.name}"
+
+    def publish(self, fit: LinearFit, link: Link, degree: int = 1, **facts: Any) -> Scorer:
+        """Report a fit in ``model.json``, and save its model unless it had no examples."""
+        feed, slots = self.dataset.feed.name, self.dataset.layout.names()
+        scorer = Scorer(feed, slots, fit.model, link, degree, self.dataset.shares, self.seed)
+        self.run.report("model", **facts, **fit.facts())
+        if fit.examples:
+            save_model(self.run.spark, self.model_folder, scorer)
+        return scorer
+
+
+def without_rejected(run: Run, checked: DataFrame) -> DataFrame:
+    """Compute checked lines once, quarantine the rejected ones but headers, and return the rest."""
+    pinned = pin(checked)
+    bad = pinned.where("rejection.reason != 'header'")
+    run.write_soon("quarantine", lambda: bad.select("rejection.*"))
+    return pinned.where("rejection IS NULL").drop("rejection")
 
 
 def write_predictions(run: Run, scored: DataFrame, *outputs: str) -> DataFrame:
@@ -34,22 +69,21 @@ def write_predictions(run: Run, scored: DataFrame, *outputs: str) -> DataFrame:
     return run.write("predictions", predictions, partition_by="split").select(*predictions.columns)
 
 
-def write_curves(run: Run, predictions: DataFrame, splits: Sequence[str]) -> None:
-    """Write the threshold metrics, both curves and their areas for each of the ``splits``."""
+def train_elastic_net_classifier(training: Training) -> Scorer:
+    """Fit elastic-net logistic regression on the train split, and publish it."""
+    net = ElasticNet()
+    fit = fit_logistic(training.examples.where(IN_TRAIN), training.dataset.layout.width, net)
+    return training.publish(fit, "sigmoid", parameters=asdict(net))
+
+
+def evaluate_classifier(training: Training, scorer: Scorer, splits: Sequence[str]) -> DataFrame:
+    """Write and return all predictions, with threshold metrics, curves and areas of ``splits``."""
+    run, scored = training.run, scorer.score(training.examples, training.dataset.layout)
+    predictions = write_predictions(run, scored, "probability", "prediction")
     chosen = predictions.where(F.col("split").isin(*splits))
     curves = Curves.of(chosen, "probability", by=["split"]).pinned()
     run.write_soon("thresholds", curves.thresholds)
     run.write_soon("roc_curve", curves.roc)
     run.write_soon("pr_curve", curves.precision_recall)
     run.write_soon("areas", curves.areas)
-
-
-def publish_elastic_net_classifier(run: Run, examples: DataFrame, layout: Layout) -> DataFrame:
-    """Fit elastic-net logistic regression on train; write the fit, its predictions and curves."""
-    net = ElasticNet()
-    fit = fit_logistic(examples.where(IN_TRAIN), layout.width, net)
-    run.report("model", parameters=asdict(net), **fit.facts())
-    scored = fit.model.estimate_probability(examples, layout)
-    predictions = write_predictions(run, scored, "probability", "prediction")
-    write_curves(run, predictions, ["train", "test"])
     return predictions

@@ -66,6 +66,15 @@ URL = FieldType(
 )
 
 
+def or_null(kind: FieldType) -> FieldType:
+    """Like ``kind``, but a value that is not valid is read as null and leaves its line good."""
+
+    def read(field: str) -> str:
+        return f"if({kind.is_valid(field)}, {kind.read(field)}, NULL)"
+
+    return FieldType(kind.plain, read) if kind.is_valid else kind
+
+
 def label_of(*values: str) -> FieldType:
     """A text field that must hold one of ``values``."""
     return FieldType(
@@ -103,28 +112,40 @@ class Feed:
         """The good lines as ``line_id`` and one typed column per field; absent fields are null."""
         checked = f"filter(array({self._trimmed_pieces()}), pieces -> {self._fault()} IS NULL)"
         accepted = f"if({self._is_plain()}, array({self._pieces()}), {checked})"
-        values = [
-            f"{kind.read(self._field(name))} AS `{name}`" for name, kind in self.fields.items()
-        ]
         # Exploding zero or one split lines acts as a filter. A real filter would be moved below
         # the split, and then repeat it for every field that it looks at.
         return (
             self._with_content(lines)
             .selectExpr("line_id", f"explode({accepted}) AS pieces")
-            .selectExpr("line_id", *values)
+            .selectExpr("line_id", *self._values())
         )
 
     def rejected(self, lines: DataFrame) -> DataFrame:
         """All other lines, headers included, as ``(feed, line_id, line, field_count, reason)``."""
         faults = f"transform(array({self._trimmed_pieces()}), pieces -> {self._fault()})"
         return self._with_content(lines).selectExpr(
-            f"{text.quoted(self.name)} AS feed",
-            "line_id",
-            "line",
-            f"size(split(line, {text.quoted(re.escape(self.separator))})) AS field_count",
+            *self._line_facts(),
             f"explode(if({self._is_plain()}, NULL, array_compact({faults}))) AS reason",
         )
 
+    def checked(self, lines: DataFrame) -> DataFrame:
+        """Every line in one pass, for jobs that need both the records and the rejected lines.
+
+        A good line has its typed fields and a null ``rejection``. Any other has null fields, and
+        its row of :meth:`rejected` as its ``rejection``.
+        """
+        plain = f"array(struct({self._pieces()} AS pieces, string(NULL) AS reason))"
+        verdict = f"pieces -> struct(pieces AS pieces, {self._fault()} AS reason)"
+        examined = f"transform(array({self._trimmed_pieces()}), {verdict})"
+        rejection = f"if(reason IS NULL, NULL, struct({', '.join(self._line_facts())}, reason))"
+        return (
+            self._with_content(lines)
+            .selectExpr("line_id", "line", f"inline(if({self._is_plain()}, {plain}, {examined}))")
+            .selectExpr("line_id", "if(reason IS NULL, pieces, NULL)", rejection)
+            .toDF("line_id", "pieces", "rejection")
+            .selectExpr("line_id", *self._values(), "rejection")
+        )
+
     def quarantined(self, lines: DataFrame) -> DataFrame:
         """The rejected lines that someone should look at, which are all but the headers."""
         return self.rejected(lines).where("reason != 'header'")
@@ -135,6 +156,13 @@ class Feed:
         if first is not None:
             raise BadLineError(f"{self.name} line {first.line_id} is bad: {first.reason}")
 
+    def _values(self) -> list[str]:
+        return [f"{kind.read(self._field(name))} AS `{name}`" for name, kind in self.fields.items()]
+
+    def _line_facts(self) -> list[str]:
+        field_count = f"size(split(line, {text.quoted(re.escape(self.separator))})) AS field_count"
+        return [f"{text.quoted(self.name)} AS feed", "line_id", "line", field_count]
+
     def _shapes(self) -> list[list[str]]:
         """The field names of each allowed kind of line."""
         short = [name for name in self.fields if name not in self.optional]

@@ -1,4 +1,4 @@
-"""Saving and loading classifiers, and exporting linear ones as PMML."""
+"""Saving and loading models, and exporting linear classifiers as PMML."""
 
 from __future__ import annotations
 
@@ -10,11 +10,12 @@ from xml.etree import ElementTree
 from pyspark.sql import SparkSession
 
 from tablelearn.learning.linear import LinearModel
+from tablelearn.learning.scorer import Scorer
 from tablelearn.learning.trees import ALGORITHMS, TreeModel
 from tablelearn.storage.files import read_text, write_text
 from tablelearn.storage.versions import VersionedFolder
 
-Model = LinearModel | TreeModel
+Model = LinearModel | TreeModel | Scorer
 
 
 def save_model(spark: SparkSession, folder: str, model: Model) -> None:
@@ -27,10 +28,16 @@ def save_model(spark: SparkSession, folder: str, model: Model) -> None:
             model.fitted.write().save(f"{path}/trees")
             description = {"algorithm": model.algorithm}
         else:
-            description = {"algorithm": "linear", **asdict(model)}
+            algorithm = "scorer" if isinstance(model, Scorer) else "linear"
+            description = {"algorithm": algorithm, **asdict(model)}
         write_text(spark, f"{path}/model.json", json.dumps(description))
 
 
+def has_model(spark: SparkSession, folder: str) -> bool:
+    """Whether a save to ``folder`` has ever been completed."""
+    return bool(VersionedFolder(spark, folder).versions())
+
+
 def load_model(spark: SparkSession, folder: str) -> Model:
     """Load the model that was last saved in ``folder``, of whatever kind."""
     path = VersionedFolder(spark, folder).latest()
@@ -38,6 +45,8 @@ def load_model(spark: SparkSession, folder: str) -> Model:
     algorithm = description.pop("algorithm")
     if algorithm == "linear":
         return LinearModel.of(**description)
+    if algorithm == "scorer":
+        return Scorer(**description | {"model": LinearModel.of(**description["model"])})
     return TreeModel(algorithm, ALGORITHMS[algorithm].model.load(f"{path}/trees"))
 
 

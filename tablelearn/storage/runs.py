@@ -21,10 +21,13 @@ _CONCURRENT_WRITES = 8
 
 
 class Run:
-    """The folder of one run of a job. Use :func:`job_run` to get one."""
+    """The ``folder`` of one run within a job's ``output``. Use :func:`job_run` to get one."""
 
-    def __init__(self, spark: SparkSession, folder: str, pool: ThreadPoolExecutor) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, folder: str, pool: ThreadPoolExecutor
+    ) -> None:
         self.spark = spark
+        self.output = output
         self.folder = folder
         self._pool = pool
         self._pending: list[Future] = []
@@ -60,7 +63,7 @@ def job_run(spark: SparkSession, output: str) -> Iterator[Run]:
     """Start a run under ``<output>/runs``. It is published only if every step succeeds."""
     runs = VersionedFolder(spark, f"{output}/runs")
     with runs.publish() as folder, ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-        run = Run(spark, folder, pool)
+        run = Run(spark, output, folder, pool)
         yield run
         run.wait()
     log.info("published %s", folder)

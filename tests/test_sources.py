@@ -1,17 +1,17 @@
-"""Parsing text feeds, and reading folders of text, CSV and GraphML files."""
+"""Parsing text feeds, and reading folders of text and GraphML files."""
 
 import os
 import random
+import tracemalloc
+from collections import Counter
 
 import pytest
 
-from tablelearn.plans import deposit, deposit_sql, feeds_sql, flight_jobs, movies, movies_sql
+from tablelearn.plans import deposit, deposit_sql, feeds_sql, movies, movies_sql
 from tablelearn.plans.feeds import numeric_examples, rejected_lines
-from tablelearn.runtime.frames import small_table
 from tablelearn.sources import feeds, graphml
 from tablelearn.sources.delimited import NUMBER, TEXT, BadLineError, Feed
-from tablelearn.sources.flight_csv import SchemaError, read_flight_csv, write_flight_csv
-from tablelearn.sources.tables import FLIGHT_FIELDS, SCHEMAS, read_table
+from tablelearn.sources.tables import read_table
 from tablelearn.sources.text_files import read_lines
 from tests import made_up_tables
 from tests.made_up_tables import NOT_NUMBERS, ODD_NUMBERS
@@ -76,6 +76,16 @@ def test_randomly_damaged_lines_are_each_either_good_or_rejected(spark, tiny_tab
     assert_matches_sql(movies.movie_catalog_ingest(spark, folder), movies_sql.CATALOG, folder)
 
 
+@pytest.mark.parametrize("feed", [feeds.DEPOSIT, feeds.MOVIE], ids=lambda feed: feed.name)
+def test_one_pass_gives_both_the_records_and_the_rejected_lines(spark, odd_tables, feed):
+    lines = read_table(spark, odd_tables, feed.table)
+    checked = feed.checked(lines)
+    rows = checked.collect()
+    assert_same_rows([row[:-1] for row in rows if not row.rejection], feed.records(lines).collect())
+    assert_same_rows([row[-1] for row in rows if row.rejection], feed.rejected(lines).collect())
+    assert plan_of(checked).count("FileScan") == 1
+
+
 def test_urls_are_decoded_once_however_long(spark):
     urls = {
         "a+b%20c": "a b c", "%2520": "%20", "%C3%B6%FF": "ö\ufffd", "%41b" * 50_000: "Ab" * 50_000
@@ -110,48 +120,13 @@ def test_lines_are_numbered_through_all_files_however_they_are_split(spark, tmp_
         assert sorted(read_lines(spark, str(tmp_path)).collect()) == list(enumerate(lines, start=1))
 
 
-def test_flights_come_back_from_csv_files_unchanged(spark, odd_tables, tmp_path):
-    source = read_table(spark, odd_tables, "flights")
-    write_flight_csv(source.repartition(5), f"{tmp_path}/csv")
-    result = flight_jobs.run_flight_ingest(spark, f"{tmp_path}/csv", f"{tmp_path}/out")
-    rows = [[None if value == "" else value for value in row] for row in source.collect()]
-    assert_same_rows(result.collect(), [(*row, None not in row) for row in rows])
-    output = Output(spark, tmp_path / "out")
-    assert output.report("schema")["inferred"]["carrier"] == "string"
-    assert output.table("flights/status=accepted").count() == 1
-
-
-@pytest.mark.parametrize("text", ['a "quoted", comma', '"\0', " \t", "a\nb", "a\rb", "a\r\nb"])
-def test_one_large_csv_file_is_split_unless_it_has_line_breaks(spark, tmp_path, text):
-    rows = [made_up_tables.flight(number, text, 2, 3, None) for number in range(400)]
-    write_flight_csv(small_table(spark, rows, SCHEMAS["flights"]).coalesce(1), f"{tmp_path}/csv")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
-        flights = read_flight_csv(spark, f"{tmp_path}/csv").flights
-        assert (flights.rdd.getNumPartitions() > 1) == (len(text.splitlines()) == 1)
-        assert_same_rows(flights.collect(), rows)
-
-
-def test_flight_columns_go_by_header_and_are_checked(spark, tmp_path):
-    names = sorted(FLIGHT_FIELDS)
-    values = [{"carrier": "007", "dist": "far"}.get(name, "1") for name in names]
-    (tmp_path / "sorted.csv").write_text(f"{','.join(names)}\n{','.join(values)}\n")
-    files = read_flight_csv(spark, str(tmp_path / "sorted.csv"))
-    assert files.flights.select("carrier", "dist", "origin_id").collect() == [("007", None, 1)]
-    assert files.unexpected_types == {"dist": "string"}
-    with pytest.raises(SchemaError, match="dist"):
-        flight_jobs.run_flight_network(files.flights.drop("dist"), str(tmp_path))
-
-    (tmp_path / "other.csv").write_text("carrier,colour\nAA,red\n")
-    with pytest.raises(SchemaError, match="unknown fields .'colour'"):
-        read_flight_csv(spark, str(tmp_path / "other.csv"))
-
-
 def test_graphml_files_are_numbered_by_age_and_read_in_their_own_encoding(spark, tmp_path):
     text = '<?xml version="1.0" encoding="{}"?><graphml><node id="Zoë"/></graphml>'
     for age, encoding in enumerate(["utf-8", "iso-8859-1", "utf-16"]):
         (tmp_path / encoding).write_bytes(text.format(encoding).encode(encoding))
         os.utime(tmp_path / encoding, (age, age))
-    files = graphml.read_graphml_folder(spark, str(tmp_path))
+    folder = graphml.GraphmlFolder(spark, str(tmp_path))
+    files = folder.read(folder.new_files())
     assert [os.path.basename(row.path) for row in sorted(files.collect())] == [
         "utf-8", "iso-8859-1", "utf-16"
     ]
@@ -159,3 +134,21 @@ def test_graphml_files_are_numbered_by_age_and_read_in_their_own_encoding(spark,
     assert sorted(vertices.select("file_id", "vertex_id").collect()) == [
         (n, "Zoë") for n in (1, 2, 3)
     ]
+
+
+def test_a_large_graphml_file_is_streamed_and_its_keys_may_come_last():
+    values = '<data key="k">a made-up value</data><data key="other">unnamed</data>'
+    nodes = "".join(f'<node id="n{n}">{values}</node>' for n in range(10_000))
+    edges = "".join(f'<edge source="n{n}" target="n0">{values}</edge>' for n in range(10_000))
+    text = f'<graphml><graph>{nodes}{edges}</graph><key id="k" attr.name="note"/></graphml>'
+    tracemalloc.start()
+    try:
+        rows = graphml.file_rows(1, text)
+        found = Counter((row["part"], *row.get("properties", ())) for row in rows)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    note = ("note", "a made-up value")
+    assert found == {("file",): 1, ("vertex", note): 10_000, ("edge", note): 10_000}
+    assert peak < 3 * len(text)
+    assert [bool(row["fault"]) for row in graphml.file_rows(1, text[:-1])] == [True]
