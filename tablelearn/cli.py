@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 
@@ -11,17 +12,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablelearn.plans import (
     credit,
+    deployment,
     deposit,
     deposit_models,
+    embeddings,
     flight_jobs,
     fuel,
     housing,
     market,
     movies,
     payments,
+    ratings,
 )
 from tablelearn.runtime.session import build_session
-from tablelearn.sources.graphml import read_graphml_folder
 from tablelearn.sources.tables import SCHEMAS
 from tablelearn.sources.text_files import read_lines
 from tablelearn.streaming.classifier_metrics import start_daily_metrics
@@ -39,6 +42,9 @@ OPTIONS = {
     "strict": {"action": "store_true", "help": "fail on any bad line but a header"},
     "follow": {"action": "store_true", "help": "keep waiting for new files"},
     "models": {"required": True, "help": "Parquet table of saved models"},
+    "model": {"required": True, "help": "folder of a model that a training job has saved"},
+    "feed": {"choices": deployment.DATASETS, "help": "refuse a model of any other feed"},
+    "aliases": {"type": json.loads, "help": 'further column names, as in {"miles": "dist"}'},
 }
 
 
@@ -48,6 +54,10 @@ def _on_text(run: Callable[..., DataFrame]) -> Job:
     )
 
 
+def _on_table(run: Callable[..., DataFrame]) -> Job:
+    return lambda spark, table, output, **options: run(spark.read.parquet(table), output, **options)
+
+
 def _on_stream(table: str, start: Callable[..., StreamingQuery]) -> Job:
     def job(spark: SparkSession, inbox: str, output: str, follow: bool) -> None:
         await_all([start(read_stream(spark, inbox, table), output, follow)])
@@ -55,13 +65,8 @@ def _on_stream(table: str, start: Callable[..., StreamingQuery]) -> Job:
     return job
 
 
-def _flight_network(spark: SparkSession, folder: str, output: str, seed: int) -> None:
-    typed = flight_jobs.run_flight_ingest(spark, folder, f"{output}/ingest")
-    flight_jobs.run_flight_network(typed.drop("complete"), output, seed)
-
-
-def _graphml_merge(spark: SparkSession, folder: str, output: str) -> None:
-    payments.merge_exports(read_graphml_folder(spark, folder), output)
+def _score(spark: SparkSession, folder: str, output: str, model: str, feed: str | None) -> None:
+    deployment.run_scoring(read_lines(spark, folder), output, model, feed)
 
 
 def _stream_credit(spark: SparkSession, inbox: str, output: str, models: str, follow: bool) -> None:
@@ -87,6 +92,12 @@ def build_parser() -> argparse.ArgumentParser:
     def add_for_text(name: str, summary: str, run: Callable[..., DataFrame], *options: str) -> None:
         add(name, f"text files: {summary}", _on_text(run), *options)
 
+    def add_for_csv(name: str, summary: str, job: Job, *options: str) -> None:
+        add(name, f"CSV files: {summary}", job, "aliases", *options)
+
+    def add_for_table(name: str, summary: str, run: Job, *options: str) -> None:
+        add(name, f"a Parquet table: {summary}", _on_table(run), *options)
+
     def add_for_stream(name: str, summary: str, job: Job, *options: str) -> None:
         add(name, f"arriving Parquet files: {summary}", job, "follow", *options)
 
@@ -101,16 +112,19 @@ def build_parser() -> argparse.ArgumentParser:
     add_for_text("fuel-economy", "model miles per gallon", fuel.run_fuel_economy, "seed")
     add_for_text("movie-catalog", "type the film catalogue", movies.run_catalog_ingest)
     add_for_text("movie-genres", "compare and cluster genres", movies.run_genre_analysis, "seed")
-    add("flight-ingest", "CSV files: check and type flights", flight_jobs.run_flight_ingest)
-    add("flight-network", "CSV files: report on the airport graph", _flight_network, "seed")
+    add("score", "text files: apply a saved model to every line", _score, "model", "feed")
+    add_for_csv("flight-ingest", "check and type flights", flight_jobs.run_flight_ingest)
+    add_for_csv(
+        "flight-network", "report on the airports", flight_jobs.run_flight_network_on_csv, "seed"
+    )
+    add_for_table("cluster-vectors", "three kinds of k-means", embeddings.run_vector_clustering)
+    add_for_table("cluster-columns", "power iteration", ratings.run_column_clustering, "seed")
     add("graphml-load", "GraphML files: load vertices and edges", payments.load_graphml_folder)
-    add("graphml-merge", "GraphML files: keep the newest vertex properties", _graphml_merge)
+    add("graphml-merge", "GraphML files: keep the newest properties", payments.merge_graphml_folder)
     add_for_stream("stream-flights", "update the graph", _on_stream("flights", start_flight_graph))
     add_for_stream("stream-credit", "score applications", _stream_credit, "models")
     add_for_stream(
-        "stream-scores", "track daily model quality", _on_stream(
-            "class_scores", start_daily_metrics
-        )
+        "stream-scores", "track model quality", _on_stream("class_scores", start_daily_metrics)
     )
     add_for_stream(
         "stream-market", "track statistics", _on_stream("market_lines", start_market_statistics)

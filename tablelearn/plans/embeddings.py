@@ -2,17 +2,63 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelearn.functions.numeric import all_finite, double
-from tablelearn.learning.clustering import nearest_centres
-from tablelearn.learning.pca import fit_components
+from tablelearn.functions.text import quoted
+from tablelearn.learning import clustering
+from tablelearn.learning.pca import Components, fit_components
 from tablelearn.operators.matrices import gram_entries
-from tablelearn.runtime.frames import small_table, summarise
-from tablelearn.runtime.scratch import pin, pin_measuring
+from tablelearn.operators.moments import moments_of
+from tablelearn.runtime.frames import small_table, stack, summarise
+from tablelearn.runtime.scratch import pin, pin_measuring, scratch_folder
+from tablelearn.runtime.threads import side_by_side
 from tablelearn.sources.tables import read_table
+from tablelearn.storage.runs import job_run
 
 WIDTH = 64
+COMPONENTS = 10
+
+_ASSIGNMENT_SCHEMA = "method string, vec_id bigint, cluster int, squared_distance double"
+
+
+def run_vector_clustering(table: DataFrame, output: str, width: int = WIDTH) -> DataFrame:
+    """Cluster ``(vec_id, embedding)`` in three ways, and return the ``assignments`` of each.
+
+    The methods are 2-means, 2-means on the leading principal components, and bisecting k-means with
+    6 clusters. Distances are to the mean of a vector's cluster, and ``clusterings.json`` has those
+    means and the total costs. There are no rows unless two vectors differ.
+    """
+    spark, vectors = table.sparkSession, _usable(table, width).select("vec_id", "embedding")
+
+    def cluster(name: str, rows: DataFrame, method: clustering.Method, k: int) -> tuple:
+        with clustering.weighted_points(rows, "embedding") as points:
+            found = clustering.about_means(points, method(points, k))
+        assigned = found.with_cluster(rows, "embedding").drop("embedding")
+        return name, found.facts(), assigned.selectExpr(f"{quoted(name)} AS method", "*")
+
+    with job_run(spark, output) as run:
+        moments, results = moments_of(vectors, "embedding", width), []
+        if moments is not None and moments.sizes.any():
+            projection = Components.of(moments, COMPONENTS).project("embedding")
+            projected = vectors.withColumn("embedding", projection)
+            results = side_by_side(
+                spark,
+                partial(cluster, "kmeans", vectors, clustering.kmeans, 2),
+                partial(cluster, "pca_kmeans", projected, clustering.kmeans, 2),
+                partial(cluster, "bisecting", vectors, clustering.bisecting_kmeans, 6),
+            )
+        run.report("clusterings", **{name: facts for name, facts, _ in results})
+        nothing = small_table(spark, [], _ASSIGNMENT_SCHEMA)
+        return run.write("assignments", stack([nothing, *(rows for *_, rows in results)]))
+
+
+def embedding_clustering_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster under three kinds of k-means, and its squared distance to the mean."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return run_vector_clustering(embeddings, scratch_folder(spark, "vector-clusters"))
 
 
 def gram_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,7 +66,7 @@ def gram_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return gram_entries(_vectors(spark, folder), "embedding", WIDTH)
 
 
-def pca_projection(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
+def pca_projection(spark: SparkSession, folder: str, count: int = COMPONENTS) -> DataFrame:
     """Every vector's dot products with the leading principal components; needs two vectors."""
     vectors = _vectors(spark, folder)
     components = fit_components(vectors, "embedding", WIDTH, count)
@@ -35,7 +81,7 @@ def clustering_cost(spark: SparkSession, folder: str) -> DataFrame:
     means = ", ".join(f"avg(get(embedding, {position}))" for position in range(WIDTH))
     labelled = vectors.where("label IS NOT NULL")
     centres = pin(summarise(labelled, ["label"], members="count(1)", centre=f"array({means})"))
-    assigned = nearest_centres(
+    assigned = clustering.nearest_centres(
         vectors.select("embedding"), "embedding", centres.selectExpr("label AS centre_id", "centre")
     ).selectExpr("CAST(centre_id AS INT) AS label", "squared_distance")
     costs, overall = pin_measuring(
@@ -52,5 +98,8 @@ def clustering_cost(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _vectors(spark: SparkSession, folder: str) -> DataFrame:
-    embeddings = read_table(spark, folder, "embeddings")
-    return embeddings.where(f"array_size(embedding) = {WIDTH} AND {all_finite('embedding')}")
+    return _usable(read_table(spark, folder, "embeddings"), WIDTH)
+
+
+def _usable(embeddings: DataFrame, width: int) -> DataFrame:
+    return embeddings.where(f"array_size(embedding) = {width} AND {all_finite('embedding')}")

@@ -9,11 +9,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelearn.functions.text import quoted
+from tablelearn.learning import clustering
 from tablelearn.operators import matrices
 from tablelearn.operators.similarity import sparse_cosines
+from tablelearn.runtime.scratch import scratch_folder
 from tablelearn.sources.tables import read_table
+from tablelearn.storage.runs import job_run
 
 FACTORS = 16
+# Columns are linked if their cosine is above this, which is positive beyond any rounding error.
+MIN_LINK_COSINE = 1e-9
+
+
+def run_column_clustering(
+    entries: DataFrame, output: str, seed: int = 0, k: int = 2, steps: int = 5
+) -> DataFrame:
+    """Split the columns of a matrix ``(i, j, val)`` by power iteration on their cosines.
+
+    Returns the ``assignments`` of all columns that have a link: their neighbours and strength,
+    their values before and after the ``steps``, and the k-means ``cluster`` of the latter. The
+    sizes and centres of the clusters are in ``clusters.json``.
+    """
+    with job_run(entries.sparkSession, output) as run:
+        links = sparse_cosines(entries).where(f"cosine > {MIN_LINK_COSINE}")
+        columns = clustering.diffuse_random_start(links.toDF("i", "j", "weight"), steps, seed)
+        with clustering.weighted_points(columns, "array(final_value)") as points:
+            found = clustering.kmeans(points, k, max_iterations=100) if points.rows else None
+        run.report("clusters", **found.facts() if found else {"sizes": []})
+        if found:
+            assigned = found.with_cluster(columns, "array(final_value)").drop("squared_distance")
+        else:
+            assigned = columns.selectExpr("*", "int(NULL) AS cluster")
+        return run.write("assignments", assigned.withColumnRenamed("id", "column_id"))
+
+
+def column_clustering_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Two clusters of the linked columns of ``a``, by five steps of power iteration."""
+    output = scratch_folder(spark, "column-clusters")
+    return run_column_clustering(_entries(spark, folder, "a"), output)
 
 
 def entries_to_rows(spark: SparkSession, folder: str) -> DataFrame:

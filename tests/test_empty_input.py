@@ -4,6 +4,7 @@ import pytest
 
 from tablelearn.plans import (
     credit,
+    deployment,
     deposit_models,
     embeddings,
     flights,
@@ -22,6 +23,7 @@ QUERIES = [
     credit.credit_grid_search,
     credit.genetic_feature_search,
     credit.logistic_descent_weights,
+    deployment.model_deployment_job,
     deposit_models.deposit_forest_job,
     deposit_models.deposit_logistic_job,
     deposit_models.deposit_model_comparison,
@@ -29,6 +31,7 @@ QUERIES = [
     deposit_models.deposit_svm_job,
     deposit_models.deposit_tree_rules,
     deposit_models.svm_descent_weights,
+    embeddings.embedding_clustering_job,
     embeddings.pca_projection,
     flights.edge_sample_n,
     flights.flight_sample_fraction,
@@ -46,8 +49,10 @@ QUERIES = [
     payments.graphml_load_job,
     payments.graphml_pagerank,
     payments.graphml_vertex_upsert,
+    ratings.column_clustering_job,
     ratings.column_cosine_sampled,
     score_logs.roc_curve_binned,
+    score_logs.weighted_coefficient_inference,
 ]
 
 
@@ -62,4 +67,4 @@ def test_genre_summary_has_zero_counts_and_no_costs(spark, empty_tables):
 
 def test_candidates_have_no_errors(spark, empty_tables):
     rows = fuel.fuel_cross_validation(spark, empty_tables).collect()
-    assert [(row.examples, row.mean_rmse) for row in rows] == [(0, None)] * 24
+    assert [(row.examples, row.mean_rmse, row.is_best) for row in rows] == [(0, None, False)] * 24
