@@ -150,7 +150,7 @@ def _cell(segment_bits: int) -> str:
 
 
 def _visits(points: DataFrame, radius: int, segment_bits: int) -> DataFrame:
-    """Each fingerprint with every cell within a Manhattan ``radius``, and the steps to get there."""
+    """Each fingerprint with every cell within a Manhattan ``radius``, and the way there."""
     steps = [1 << bit for bit in range(BITS - 1)] + [-(1 << BITS - 1)]
     ways = (sum(way) for length in range(radius + 1) for way in combinations(steps, length))
     walked = points.selectExpr("*", f"explode(array({', '.join(f'{w}L' for w in ways)})) AS way")

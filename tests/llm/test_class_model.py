@@ -94,5 +94,6 @@ def test_exchange_finds_the_parts_of_speech_and_predicts_new_text(spark):
 
 
 def test_a_model_without_training_text_still_scores(spark):
-    (row,) = ClassModel.fit(documents(spark, []), classes=9).score(documents(spark, ["a"])).collect()
+    model = ClassModel.fit(documents(spark, []), classes=9)
+    (row,) = model.score(documents(spark, ["a"])).collect()
     assert row[1:5] == (2, 0, 0, pytest.approx(-2))

@@ -44,7 +44,7 @@ PAGES = {
         " Fish\n&amp;\tch<b>ip</b>s &lt;p&gt; &#233;&#x1F600; &amp;lt; 1 < 2 <br>next",
         ["Fish & chips <p> é😀 &lt; 1 < 2", "next"],
     ),
-    "stray and deep tags": ("</div></p>" + "<div><b>" * 20_000 + "deep" + "</i>" * 20_000, ["deep"]),
+    "stray, deep tags": ("</div></p>" + "<div><b>" * 20_000 + "deep" + "</i>" * 20_000, ["deep"]),
     "very long": (f"<p>{FIRST}" * 5000, [FIRST] * 5000),
     "plain text": ("just  text", ["just text"]),
     "only furniture": (f"<nav>{MENU}</nav><footer>{FIRST}</footer><script>never closed", []),

@@ -104,7 +104,8 @@ def test_a_teams_labels_teach_its_own_paths_and_words(spark):
 
 
 def test_length_transitions_and_coverage_by_hand():
-    features = Describer(frozenset(["user", "name"]), {}).features(Finding("", "", "userName42", ""))
+    describer = Describer(frozenset(["user", "name"]), {})
+    features = describer.features(Finding("", "", "userName42", ""))
     assert (features[0], features[1], features[9]) == (10, 0.3, 0.8)
 
 
@@ -113,7 +114,7 @@ def test_the_dictionary_holds_the_frequent_plain_words(spark):
     assert corpus_dictionary(docs, size=2) == ["cat", "dog"]
 
 
-@pytest.mark.parametrize("piece", ["a", "a1", "=", ": a", '="', "://a:", "= ", "aaaaaaaa1aaaaaaaa."])
+@pytest.mark.parametrize("piece", ["a", "a1", "=", ": a", '="', "://a:", "= ", "a1" * 8 + "."])
 def test_long_hostile_texts_take_linear_time(piece):
     assert len(list(candidates(piece * 100_000 + "é", ""))) <= 100_000
 
