@@ -43,6 +43,9 @@ MEASURES: dict[str, Callable[[Document], Column]] = {
     "n_non_letters": lambda doc: F.regexp_count(doc.text, F.lit(r"[^\p{L}\x20\x09-\x0D\p{M}]")),
     "n_lines": lambda doc: F.size(_lines(doc.text)),
     "n_dup_lines": lambda doc: _let(_lines(doc.text), _surplus),
+    "n_stutters": lambda doc: F.size(
+        F.filter(doc.words, lambda word, place: word == F.get(doc.words, place - 1))
+    ),
     "n_repeat_words": lambda doc: _words_in_repeated_phrases(doc.words),
 }
 
@@ -55,6 +58,7 @@ BASE_RULES: dict[str, Rule] = {
 # The others follow the heuristics of Rae et al. (2021), loosened to suit more than one language.
 RULES: dict[str, Rule] = BASE_RULES | {
     "repeated_lines": lambda doc: 100 * doc["n_dup_lines"] > 50 * doc["n_lines"],
+    "stuttering": lambda doc: 100 * doc["n_stutters"] > 40 * doc["n_words"],
     "symbols": lambda doc: 100 * doc["n_symbols"] > 10 * doc["n_words"],
     "odd_word_length": lambda doc: _let(
         doc["word_chars"], lambda chars: ~chars.between(2 * doc["n_words"], 15 * doc["n_words"])

@@ -18,6 +18,10 @@ twins AS (
 repeats AS (
     SELECT doc, count(DISTINCT place + step) AS covered
     FROM (SELECT *, unnest(range(8)) AS step FROM twins) GROUP BY doc),
+stutters AS (
+    SELECT doc, count(*) FILTER (word = previous) AS n_stutters
+    FROM (SELECT *, lag(word) OVER (PARTITION BY doc ORDER BY place) AS previous FROM placed)
+    GROUP BY doc),
 measured AS (
     SELECT doc_id,
            len(words) AS n_words,
@@ -27,12 +31,13 @@ measured AS (
            len(regexp_extract_all(text, '[^\pL\pM\x20\x09-\x0D]')) AS n_non_letters,
            regexp_extract_all(text, '[^\n]*[^\x20\x09-\x0D][^\n]*') AS lines,
            len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-           coalesce(covered, 0) AS n_repeat_words
-    FROM docs LEFT JOIN repeats USING (doc))
+           coalesce(covered, 0) AS n_repeat_words,
+           n_stutters
+    FROM docs LEFT JOIN repeats USING (doc) LEFT JOIN stutters USING (doc))
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
        n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed,
        NOT (base_failed OR 2 * n_dup_lines > len(lines) OR 10 * n_symbols > n_words
-            OR word_chars NOT BETWEEN 2 * n_words AND 15 * n_words
+            OR 5 * n_stutters > 2 * n_words OR word_chars NOT BETWEEN 2 * n_words AND 15 * n_words
             OR 5 * n_capitals > 2 * word_chars OR 2 * n_non_letters > word_chars) AS kept
 FROM measured"""
 

@@ -35,6 +35,7 @@ def test_each_rule_catches_its_kind(spark):
         "too_short": prose(0, 19),
         "repeated_phrases": f"{plain} {prose(0, 20)}",
         "repeated_lines": "".join(f"{prose(seed, 3)}\nhome\nnext\n" for seed in range(12)),
+        "stuttering": " ".join(f"{word} {word} {word}" for word in plain.split()),
         "symbols": plain.replace(" ", "# "),
         "odd_word_length": plain.replace(" ", "abcdefghijklmnop "),
         "mostly_capitals": plain.upper(),
