@@ -76,8 +76,10 @@ def with_main_text(
     """
 
     def extract(page: str) -> list[str]:
-        lines = _Stripper(window_lines).lines_of(page)
-        ranges = text_ranges([line.length for line in lines], window_lines, surge_chars)
+        stripper = _Stripper(window_lines)
+        lines = stripper.lines_of(page)
+        lengths = [line.length for line in lines]
+        ranges = text_ranges(lengths, window_lines, surge_chars, stripper.headline)
         return [line.text for start, stop in ranges for line in lines[start:stop] if line.length]
 
     def compute(sources: pa.Array) -> list[list[list[str]]]:
@@ -86,16 +88,20 @@ def with_main_text(
     return with_computed(pages, [html], "blocks array<string>", compute)
 
 
-def text_ranges(lengths: Sequence[int], window: int, surge: int) -> list[tuple[int, int]]:
+def text_ranges(
+    lengths: Sequence[int], window: int, surge: int, headline: int | None = None
+) -> list[tuple[int, int]]:
     """The ranges of lines that hold running text, given the length of each line.
 
     A surge is where the sum over a ``window`` of lines reaches ``surge``, or the page's peak if
     that is lower. A range runs from the foot of a surge to the next dive, where a window is blank.
+    The line of the ``headline`` counts as a surge, and its range is kept however small it is.
     """
     if not any(lengths):
         return []
     curve = np.convolve([*lengths, 0], np.ones(window, int))
-    surges = np.flatnonzero(curve >= min(surge, curve.max()))
+    certain = [headline] if headline in range(len(lengths)) and lengths[headline] else []
+    surges = [*certain, *np.flatnonzero(curve >= min(surge, curve.max()))]
     dives = [-1, *np.flatnonzero(curve == 0).tolist()]
     hills = [
         (dives[place - 1] + 1, dives[place] - window + 1)
@@ -103,7 +109,7 @@ def text_ranges(lengths: Sequence[int], window: int, surge: int) -> list[tuple[i
     ]
     sizes = {(start, stop): sum(lengths[start:stop]) for start, stop in hills}
     least = MIN_HILL_SHARE * max(sizes.values())
-    return [hill for hill in hills if sizes[hill] >= least]
+    return [hill for hill in hills if sizes[hill] >= least or headline in range(*hill)]
 
 
 class _Line(NamedTuple):
@@ -122,15 +128,19 @@ class _Element(NamedTuple):
     content: str = ""
     is_furniture: bool = False
     is_link: bool = False
+    first_line: int = 0
 
 
 class _Stripper(HTMLParser):
-    """Turns one page into lines."""
+    """Turns one page into lines, and notes which of them is the ``headline``."""
 
     def __init__(self, window: int) -> None:
         super().__init__()
+        self.headline: int | None = None
         self._window = window
+        self._is_set_off = False
         self._lines: list[_Line] = []
+        self._last_text = 0
         self._parts: list[str] = []
         self._link_chars = 0
         self._open = [_Element()]
@@ -163,11 +173,13 @@ class _Stripper(HTMLParser):
             tag if tag in _CONTENT else outer.content,
             tag != "main" and (outer.is_furniture or _is_furniture(tag, dict(attrs), outer)),
             tag == "a" or outer.is_link,
+            len(self._lines),
         )
         self._open.append(element)
         self._open_counts[tag] += 1
         if tag == "h1" and not element.is_furniture:
             self._headlined.add(element.content)
+            self.headline, self._is_set_off = len(self._lines), False
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS or tag in _LAYOUT:
@@ -178,6 +190,7 @@ class _Stripper(HTMLParser):
             closed = self._open.pop()
             self._open_counts[closed.tag] -= 1
             if not closed.is_furniture:
+                self._set_off_story(closed)
                 self._leave_blanks(closed.tag, self._open[-1])
             if closed.tag == tag:
                 break
@@ -193,9 +206,19 @@ class _Stripper(HTMLParser):
         if text := " ".join("".join(self._parts).split()):
             content = self._open[-1].content
             is_menu = content != "article" and 2 * self._link_chars > len(text)
+            self._last_text = len(self._lines)
             self._lines.append(_Line(text, 0 if is_menu else len(text), content))
         self._parts, self._link_chars = [], 0
 
+    def _set_off_story(self, closed: _Element) -> None:
+        """The smallest part of the layout with the headline and more text is like an article."""
+        if self.headline is None or self._is_set_off or closed.content == "article":
+            return
+        if closed.tag in _LAYOUT and closed.first_line <= self.headline < self._last_text:
+            blanks = [_Line()] * self._window
+            self._lines[closed.first_line :] = [*blanks, *self._lines[closed.first_line :], *blanks]
+            self.headline, self._is_set_off = self.headline + self._window, True
+
     def _leave_blanks(self, tag: str, outer: _Element) -> None:
         """A layout tag leaves a blank line, and the edge of an article a whole window of them."""
         if tag in _LAYOUT and not outer.is_furniture and outer.content != "article":

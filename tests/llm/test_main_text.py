@@ -34,6 +34,14 @@ PAGES = {
         f"<div><div>{OTHER}</div></div><div><div>All rights reserved</div></div>",
         ARTICLE,
     ),
+    "unmarked neighbours": (
+        f"<div>{OTHER}</div><div>{BODY}</div><div>All rights reserved</div>",
+        ARTICLE,
+    ),
+    "headline apart": (
+        f"<div><div><h1>Title</h1></div></div><div><div>{FIRST}</div><div>{SECOND}</div></div>",
+        ["Title", FIRST, SECOND],
+    ),
     "advert within": (
         f'<article><header><h1>A</h1></header><p class="ad">{OTHER}<p>{FIRST}'
         '<div><div><aside>B</aside></div></div><p><a href="c">C</a></article>',
