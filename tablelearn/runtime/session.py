@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -30,10 +32,12 @@ def build_session(name: str, overrides: Mapping[str, str] | None = None) -> Spar
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for some SQL settings, which no other query gets to see."""
     side = spark.newSession()
-    inherited = side.conf.getAll
-    for name, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(name) != value:
+    for name, value in spark.conf.getAll.items() - side.conf.getAll.items():
+        # Spark refuses those settings that belong to the whole application.
+        with suppress(AnalysisException):
             side.conf.set(name, value)
+    for name, value in settings.items():
+        side.conf.set(name, value)
     return side
 
 

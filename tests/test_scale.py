@@ -13,6 +13,7 @@ from tablelearn.operators.lookup import Lookup
 from tablelearn.operators.running import running_totals
 from tablelearn.plans import flights, ratings, ratings_sql, score_logs
 from tablelearn.runtime.scratch import pin, scratch_folder, shared_folder
+from tablelearn.runtime.session import moved_to, side_session
 from tests.support import assert_matches_sql, assert_same_rows, plan_of, settings
 
 
@@ -108,6 +109,17 @@ def test_a_pinned_table_lives_in_the_shared_folder(spark):
     assert scratch_folder(spark, "test").startswith(shared)
 
 
+def test_a_side_session_inherits_settings_and_keeps_its_own_to_its_scans(spark, tiny_tables):
+    split_bytes, zone = "spark.sql.files.maxPartitionBytes", "spark.sql.session.timeZone"
+    usual = spark.conf.get(split_bytes)
+    with settings(spark, {zone: "Asia/Tokyo"}):
+        side = side_session(spark, {split_bytes: "1k"})
+    assert (side.conf.get(zone), spark.conf.get(split_bytes)) == ("Asia/Tokyo", usual)
+    scan = moved_to(spark, side.read.parquet(f"{tiny_tables}/flights.parquet"))
+    assert scan.sparkSession is spark and scan.rdd.getNumPartitions() > 10
+    assert not spark.catalog.listTables("global_temp", "moved_*")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
