@@ -64,16 +64,16 @@ class LanguageFilters:
     def _popcounts(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """How many n-grams of each text each filter accepts, and how many the text has."""
         slot_bits = self.masks.shape[1].bit_length() - 1
-        tallies = np.zeros((len(self.masks), len(texts) * 256))
+        bits_of_byte = np.arange(256)[:, None] >> np.arange(8) & 1
+        hits, totals = np.zeros((len(self.masks), len(texts), 8)), np.zeros(len(texts))
         for grams, owners in _ngrams(texts, self.orders):
             slots = _slots(grams, slot_bits)
-            for tally, masks in zip(tallies, self.masks, strict=True):
+            totals += np.bincount(owners, minlength=len(texts))
+            for counts, masks in zip(hits, self.masks, strict=True):
                 holders = np.bitwise_and.reduce([masks[probe] for probe in slots])
-                tally += np.bincount(owners * 256 + holders, minlength=len(tally))
-        tallies = tallies.reshape(len(self.masks), len(texts), 256)
-        bits_of_byte = np.arange(256)[:, None] >> np.arange(8) & 1
-        hits = np.hstack(list(tallies @ bits_of_byte))
-        return hits[:, : len(self.languages)], tallies[0].sum(axis=1)
+                tally = np.bincount(owners * 256 + holders, minlength=len(texts) * 256)
+                counts += tally.reshape(-1, 256) @ bits_of_byte
+        return np.hstack(list(hits))[:, : len(self.languages)], totals
 
 
 def fit_language_filters(

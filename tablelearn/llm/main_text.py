@@ -58,6 +58,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _QUALIFIERS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{500,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -149,8 +150,8 @@ class _Stripper(HTMLParser):
 
     def lines_of(self, page: str) -> list[_Line]:
         """If the headline is in an article or the main element, what lies outside is blank."""
-        # The parser rejects unknown marked sections, which browsers read as comments.
-        self.feed(page.replace("<![", "<! ["))
+        # The parser rejects unknown marked sections and endless numbers, which browsers accept.
+        self.feed(_ENDLESS_REFERENCE.sub("\ufffd", page.replace("<![", "<! [")))
         self.close()
         self._end_line()
         if not self._headlined & _CONTENT:

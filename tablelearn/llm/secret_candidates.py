@@ -23,7 +23,7 @@ KEY_PREFIXES = (
 _CANDIDATE = re.compile(
     r"""
       (-----BEGIN[A-Z ]{1,30}PRIVATE\ KEY-----      # a private key, with any header lines
-        (?:\s++[\w-]++:[^\n]{0,99}+)*+ [A-Za-z0-9+/=\s\\]*+
+        (?:\s++[\w-]++:[^\n]{0,99}+){0,4}+ [A-Za-z0-9+/=\s\\]*+
         -----END[A-Z ]{1,30}PRIVATE\ KEY-----)
     | ://[^\s:/@]++:([^\s/@]{3,}+)@                 # the password in a URL
     | [=:][ \t]*+["']([^\s"']{6,}+)["']             # a quoted value
@@ -31,7 +31,7 @@ _CANDIDATE = re.compile(
     | :[ \t]++(?=[^\s"',;:\d]*+\d)([^\s"',;:]{8,}+) # a bare value with a digit, after a colon
     | (?<![\w+/-])(?=[A-Za-z0-9+/_-]{16})           # a long token that is not a plain word
       (?!(?:[A-Z]?[a-z]++|[A-Z]++)(?![A-Za-z0-9+/_-]))
-      ([A-Za-z0-9+/_-]++(?:\.[A-Za-z0-9_-]{16,}+)*+(?:={1,2}+(?![\w"']))?)(?!\w)
+      ([A-Za-z0-9+/_-]++(?:\.[A-Za-z0-9_-]{16,}+){0,4}+(?:={1,2}+(?![\w"']))?)(?!\w)
     """,
     re.VERBOSE,
 )

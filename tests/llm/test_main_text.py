@@ -54,6 +54,7 @@ PAGES = {
     ),
     "stray, deep tags": ("</div></p>" + "<div><b>" * 20_000 + "deep" + "</i>" * 20_000, ["deep"]),
     "very long": (f"<p>{FIRST}" * 5000, [FIRST] * 5000),
+    "endless reference": (f"<p>a &#{'9' * 5000}; b", ["a \ufffd b"]),
     "plain text": ("just  text", ["just text"]),
     "only furniture": (f"<nav>{MENU}</nav><footer>{FIRST}</footer><script>never closed", []),
     "empty": ("", []),

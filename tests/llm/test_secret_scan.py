@@ -114,7 +114,7 @@ def test_the_dictionary_holds_the_frequent_plain_words(spark):
     assert corpus_dictionary(docs, size=2) == ["cat", "dog"]
 
 
-@pytest.mark.parametrize("piece", ["a", "a1", "=", ": a", '="', "://a:", "= ", "a1" * 8 + "."])
+@pytest.mark.parametrize("piece", ["a", "a1", "=", ": a", '="', "://a:", "= ", "." + "a1" * 8])
 def test_long_hostile_texts_take_linear_time(piece):
     assert len(list(candidates(piece * 100_000 + "é", ""))) <= 100_000
 
