@@ -1,9 +1,11 @@
 """The paths that only large or skewed data take, forced on small data."""
 
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -11,7 +13,16 @@ from tablelearn.operators import graph, propagation, similarity
 from tablelearn.operators.blocks import RowBlocks, reduce_rows
 from tablelearn.operators.lookup import Lookup
 from tablelearn.operators.running import running_totals
-from tablelearn.plans import flights, ratings, ratings_sql, score_logs
+from tablelearn.plans import (
+    deposit,
+    deposit_models,
+    embeddings,
+    flights,
+    movies,
+    ratings,
+    ratings_sql,
+    score_logs,
+)
 from tablelearn.runtime.scratch import pin, scratch_folder, shared_folder
 from tablelearn.runtime.session import moved_to, side_session
 from tests.support import assert_matches_sql, assert_same_rows, plan_of, settings
@@ -146,3 +157,22 @@ def test_filters_columns_and_limits_are_pushed_down(spark, tiny_tables, query, f
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(query(spark, tiny_tables))
     assert [fragment for fragment in fragments if fragment not in plan] == []
+
+
+@pytest.mark.parametrize(
+    ("query", "pins", "packings"),
+    [
+        (deposit.deposit_ingest, 1, 0),
+        (deposit_models.deposit_model_comparison, 4, 1),
+        (embeddings.clustering_cost, 2, 0),
+        (movies.movie_genre_job, 1, 2),
+    ],
+)
+def test_each_form_of_the_data_is_prepared_once(spark, tiny_tables, query, pins, packings):
+    frame = type(spark.range(0))
+    with (
+        patch.object(frame, "checkpoint", autospec=True, side_effect=frame.checkpoint) as pinning,
+        patch.object(RDD, "checkpoint", autospec=True, side_effect=RDD.checkpoint) as packing,
+    ):
+        query(spark, tiny_tables).collect()
+    assert (pinning.call_count, packing.call_count) == (pins, packings)
