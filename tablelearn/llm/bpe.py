@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 from array import array
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import count, pairwise
 from pathlib import Path
 
@@ -40,7 +40,8 @@ _RECENT_LETTER = (
 
 # Stands for no rank and for no token.
 _NONE = np.iinfo(np.int32).max
-_CHUNK_BYTES = 10 << 20
+_CHUNK_BYTES = 8 << 20
+_IDS, _DECODED = "token_ids array<int>", "decoded binary"
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -58,17 +59,46 @@ def with_token_ids(
     merges first, the leftmost on a tie. A null or empty text has no ids. Rows are encoded without
     a shuffle, so repeated rows stay, and an empty table gives an empty result.
     """
+    encode = _encoder(ranks, pattern)
+    return with_computed(docs, [text], _IDS, lambda texts: [encode(texts)], _CHUNK_BYTES)
+
+
+def with_decoded(
+    table: DataFrame, ranks: Mapping[bytes, int], token_ids: str = "token_ids"
+) -> DataFrame:
+    """Add ``decoded``, the bytes that the ids stand for.
+
+    A null list decodes to no bytes. A list that holds a null or unknown id decodes to null.
+    """
+    decode = _decoder(ranks)
+    return with_computed(table, [token_ids], _DECODED, lambda lists: [decode(lists)])
+
+
+def with_round_trip(
+    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, text: str = "text"
+) -> DataFrame:
+    """:func:`with_token_ids` and then :func:`with_decoded`, in one Python worker instead of two."""
+    encode, decode = _encoder(ranks, pattern), _decoder(ranks)
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        lists = encode(texts)
+        return [lists, decode(lists)]
+
+    return with_computed(docs, [text], f"{_IDS}, {_DECODED}", compute, _CHUNK_BYTES)
+
+
+def _encoder(ranks: Mapping[bytes, int], pattern: str) -> Callable[[pa.Array], pa.Array]:
     merges, splitter = MergeTable(ranks), regex.compile(pattern)
     if splitter.groups:
         raise ValueError("the split pattern must not have capturing groups")
 
-    def split(each: str, has_recent_letter: bool) -> list[str]:
+    def split(text: str, has_recent_letter: bool) -> list[str]:
         if not has_recent_letter:
-            return splitter.findall(each, concurrent=False)
-        matches = splitter.finditer(regex.sub(_RECENT_LETTER, "\ufffd", each))
-        return [each[match.start() : match.end()] for match in matches]
+            return splitter.findall(text, concurrent=False)
+        matches = splitter.finditer(regex.sub(_RECENT_LETTER, "\ufffd", text))
+        return [text[match.start() : match.end()] for match in matches]
 
-    def encode(texts: pa.Array) -> list[pa.Array]:
+    def encode(texts: pa.Array) -> pa.Array:
         numbers: dict[str, int] = defaultdict(count().__next__)
         sequence, bounds = array("i"), [0]
         recent = pc.match_substring_regex(texts.cast(pa.string()), _RECENT_LETTER).to_pylist()
@@ -76,29 +106,23 @@ def with_token_ids(
             sequence.extend(map(numbers.__getitem__, pieces))
             bounds.append(len(sequence))
         encoded = merges.encode([piece.encode() for piece in numbers]).take(np.asarray(sequence))
-        return [pa.ListArray.from_arrays(encoded.offsets.take(bounds), encoded.values)]
-
-    return with_computed(docs, [text], "token_ids array<int>", encode, _CHUNK_BYTES)
+        return pa.ListArray.from_arrays(encoded.offsets.take(bounds), encoded.values)
 
+    return encode
 
-def with_decoded(
-    table: DataFrame, ranks: Mapping[bytes, int], token_ids: str = "token_ids"
-) -> DataFrame:
-    """Add ``decoded``, the bytes that the ids stand for.
 
-    A null list decodes to no bytes. A list that holds a null or unknown id decodes to null.
-    """
+def _decoder(ranks: Mapping[bytes, int]) -> Callable[[pa.Array], pa.Array]:
     by_id = {rank: token for token, rank in ranks.items()}
     unknown = max(by_id) + 1
     tokens = pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary())
 
-    def decode(lists: pa.Array) -> list[pa.Array]:
+    def decode(lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(unknown).to_numpy()
         pieces = tokens.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
         bounds = np.append(0, lists.value_lengths().fill_null(0)).cumsum()
-        return [pc.binary_join(pa.ListArray.from_arrays(bounds, pieces), b"")]
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, pieces), b"")
 
-    return with_computed(table, [token_ids], "decoded binary", decode)
+    return decode
 
 
 class RankQueue:

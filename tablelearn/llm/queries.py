@@ -72,8 +72,7 @@ def token_round_trips(
 ) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of what they decode to."""
     ranks = production_ranks(tokenizer_folder)
-    encoded = bpe.with_token_ids(_documents(spark, folder), ranks).drop("text")
-    return bpe.with_decoded(encoded, ranks).selectExpr(
+    return bpe.with_round_trip(_documents(spark, folder), ranks).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ' '), 256) AS ids_sha256",
