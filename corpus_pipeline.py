@@ -53,9 +53,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each row's token ids, and whether they decode to its text. Null counts as empty."""
-    ranks = production_ranks()
     texts = only(docs, doc_id="doc_id", lang="lang", source="source", text="text")
-    return bpe.with_decoded(bpe.with_token_ids(texts, ranks), ranks).selectExpr(
+    return bpe.with_round_trip(texts, production_ranks()).selectExpr(
         "doc_id",
         "lang",
         "source",
