@@ -6,6 +6,9 @@ are verified by their cosine in double precision, so a link can be missed but is
 
 No pair leaves a task. Lists are cut into blocks of bounded size, and a task that compares two
 blocks returns, for each vector, only its number of links and one vector that it is connected to.
+
+Vectors within half the threshold's angle of one pivot all link with each other, by the triangle
+inequality. A large *family* of this kind is counted instead of being compared with itself.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ _IS_USABLE = (
 )
 # Rows per matrix operation, which keeps every intermediate matrix small.
 _STRIP = 256
+# Pivots are stored in single precision, so their lengths are off by less than this.
+_SINGLE_PRECISION_SLACK = 1e-6
 
 
 @dataclass(frozen=True)
@@ -42,7 +47,8 @@ class PivotIndex:
     ``n`` distinct vectors get about ``pivots_per_root * sqrt(n)`` pivots, drawn from them, and
     never more than ``max_pivots``; that bounds what is collected and sent to tasks. A description
     has ``described`` pivots, the first ``listed`` of them list the vector, and candidates share at
-    least ``min_shared``. A task compares two blocks of about ``block_rows`` vectors at most.
+    least ``min_shared``. A task compares two blocks of about ``block_rows`` vectors at most. A
+    family has at least ``min_family`` distinct vectors.
     """
 
     described: int = 24
@@ -51,6 +57,7 @@ class PivotIndex:
     pivots_per_root: float = 8.0
     max_pivots: int = 1 << 16
     block_rows: int = 8192
+    min_family: int = 256
     seed: int = 0
 
 
@@ -82,12 +89,14 @@ def near_duplicate_vectors(
     )
 
     pivots = _choose_pivots(nodes, found["rows"], min_cosine, index)
-    described = _with_nearest_pivots(nodes.select("node", "copies", "vector"), pivots, index)
-    tiles = _tiles(stage(described, "pivot-index"), index)
-    compared = tiles.groupBy("pivot", "low", "high", "length").applyInArrow(
+    described = _described(nodes.select("node", "copies", "vector"), pivots, min_cosine, index)
+    members = _with_families(stage(described, "pivot-index"), index)
+    tiles = _tiles(members, index).groupBy("pivot", "low", "high", "length")
+    compared = tiles.applyInArrow(
         lambda tile: _compare(tile, min_cosine, index), "node bigint, links bigint, peer bigint"
     )
-    linked = stage(compared, "vector-links")
+    implied = members.where("family >= 0").selectExpr("node", "family_rows - copies", "family")
+    linked = stage(compared.union(implied), "vector-links")
 
     degrees = summarise(linked, ["node"], links="sum(links)")
     counted = nodes.drop("vector").join(degrees, "node", "left")
@@ -122,38 +131,64 @@ def _choose_pivots(nodes: DataFrame, rows: int, min_cosine: float, index: PivotI
     return pivots[~is_crowded]
 
 
-def _with_nearest_pivots(nodes: DataFrame, pivots: np.ndarray, index: PivotIndex) -> DataFrame:
+def _described(
+    nodes: DataFrame, pivots: np.ndarray, min_cosine: float, index: PivotIndex
+) -> DataFrame:
+    """Add the nearest ``pivots``, and the first as ``core`` if it is within half a link's angle."""
     count = min(index.described, len(pivots))
+    core_cosine = math.cos(math.acos(min_cosine) / 2) + _SINGLE_PRECISION_SLACK
 
     def nearest(units: np.ndarray) -> np.ndarray:
-        width = min(units.shape[1], pivots.shape[1])
-        remoteness = -units[:, :width] @ pivots[:, :width].T
+        remoteness = -units.astype(np.float32) @ pivots[:, : units.shape[1]].T
         best = np.argpartition(remoteness, count - 1, axis=1)[:, :count]
         order = np.take_along_axis(remoteness, best, axis=1).argsort(axis=1)
-        return np.take_along_axis(best, order, axis=1)
-
-    def describe(vectors: pa.Array) -> list[list[np.ndarray]]:
-        units = _unit_rows(_matrix(vectors)).astype(np.float32)
-        return [[row for strip in _strips(units) for row in nearest(strip).astype(np.int32)]]
+        return np.take_along_axis(best, order, axis=1).astype(np.int32)
+
+    def describe(vectors: pa.Array) -> list:
+        units = _unit_rows(_matrix(vectors))[:, : pivots.shape[1]]
+        ranked = np.vstack([nearest(strip) for strip in _strips(units)])
+        cosines = (units * pivots[ranked[:, 0], : units.shape[1]]).sum(axis=1)
+        cores = pa.array(ranked[:, 0], mask=cosines < core_cosine)
+        return [list(ranked), cores, vectors.value_lengths()]
+
+    return with_computed(nodes, ["vector"], "pivots array<int>, core int, length int", describe)
+
+
+def _with_families(described: DataFrame, index: PivotIndex) -> DataFrame:
+    """Add ``family``, which is -1 outside a large core and its lowest node within, and its rows."""
+    cores = summarise(
+        described.where("core IS NOT NULL"),
+        ["core", "length"],
+        family="min(node)",
+        family_rows="sum(copies)",
+        members="count(1)",
+    )
+    large = Lookup.of(cores.where(f"members >= {index.min_family}").drop("members"))
+    return large.attach(described, ["core", "length"]).fillna(-1, "family")
 
-    return with_computed(nodes, ["vector"], "pivots array<int>", describe)
 
+def _tiles(members: DataFrame, index: PivotIndex) -> DataFrame:
+    """The inverted lists, with each entry sent to every pair of blocks that its own is part of.
 
-def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
-    """The inverted lists, with each entry sent to every pair of blocks that its own is part of."""
-    entries = described.selectExpr("*", f"explode(slice(pivots, 1, {index.listed})) AS pivot")
-    lists = summarise(entries, ["pivot"], blocks=f"ceil(count(1) / {index.block_rows})")
-    # There is one row per pivot, and so at most max_pivots.
-    placed = entries.join(F.broadcast(lists), "pivot").selectExpr(
-        "*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other"
+    On each list, a family has blocks of its own, which never meet one another.
+    """
+    entries = members.selectExpr("*", f"explode(slice(pivots, 1, {index.listed})) AS pivot")
+    runs = summarise(entries, ["pivot", "family"], blocks=f"ceil(count(1) / {index.block_rows})")
+    numbered = runs.selectExpr(
+        "*",
+        "sum(blocks) OVER (PARTITION BY pivot ORDER BY family) - blocks AS first_block",
+        "sum(blocks) OVER (PARTITION BY pivot) - if(family < 0, 0, blocks) AS partners",
+    )
+    placed = Lookup.of(numbered).attach(entries, ["pivot", "family"]).where("partners > 0")
+    paired = placed.selectExpr("*", "explode(sequence(0, partners - 1)) AS partner").selectExpr(
+        "*",
+        "first_block + pmod(xxhash64(node), blocks) AS block",
+        "partner + if(family < 0 OR partner < first_block, 0, blocks) AS other",
     )
-    return placed.selectExpr(
-        *described.columns,
-        "pivot",
-        "block",
+    return paired.selectExpr(
+        *("node", "copies", "vector", "length", "pivots", "pivot", "block"),
         "least(block, other) AS low",
         "greatest(block, other) AS high",
-        "size(vector) AS length",
     )
 
 

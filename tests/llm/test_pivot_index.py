@@ -42,18 +42,28 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_family_with_half_of_the_rows_is_compared_in_blocks(spark):
+@pytest.mark.parametrize("min_family", [50, 5000])
+def test_near_copies_with_half_of_the_rows(spark, min_family):
     draws = np.random.default_rng(1)
     others = unit(draws.normal(size=(900, 32)))
-    family = neighbours(draws, np.tile(others[0], (700, 1)), 0.993)
-    vectors = np.vstack([family, others, np.tile(family[3], (200, 1)), 7 * others[5:9]])
-    table = vectors_table(spark, enumerate(vectors))
-    found = near_duplicate_vectors(table, index=PivotIndex(block_rows=400)).collect()
+    tight, loose, second = (
+        neighbours(draws, np.tile(others[centre], (size, 1)), cosine)
+        for centre, size, cosine in [(0, 500, 0.998), (0, 100, 0.975), (1, 100, 0.999)]
+    )
+    vectors = np.vstack([tight, loose, second, others, *[tight[3]] * 200, 7 * others[5:9]])
+    index = PivotIndex(block_rows=400, min_family=min_family)
+    found = near_duplicate_vectors(vectors_table(spark, enumerate(vectors)), index=index).collect()
     links = true_links(vectors)
     smallest = support.smallest_reachable(range(len(vectors)), np.argwhere(links).tolist())
     assert sorted(found) == list(zip(range(len(vectors)), links.sum(axis=1), smallest, strict=True))
 
 
+def test_a_huge_family_is_counted_without_comparing_its_pairs(spark):
+    noise = "transform(sequence(1, 16), place -> 1 + sin(id * place) / 20) AS embedding"
+    groups = near_duplicate_vectors(spark.range(100_000).selectExpr("id AS vec_id", noise))
+    assert groups.groupBy("n_links", "component_id").count().collect() == [(99_999, 0, 100_000)]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1e290]), (None, [5e-320, -0.0])]
