@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablelearn.functions.text import matches, quoted
 from tablelearn.operators.lookup import Lookup
@@ -29,6 +30,7 @@ BLOCK_LINES = 100_000
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_FIELD_WITHOUT_LETTER = r"(?:\A|,)[^,\p{L}]*+(?:,|\z)"
 
 
 @dataclass(frozen=True)
@@ -37,41 +39,56 @@ class CsvFolder:
 
     lines: DataFrame
     files: DataFrame
+    usual_header: str | None
     plain_files: int
     files_with_open_quotes: int
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> CsvFolder:
-        """Look through all files once."""
-        lines = scan_lines(spark, folder)
+        """Look through all files once. A first line is a header if each field has a letter."""
+        lines, is_open = scan_lines(spark, folder), _ends_inside_quotes("line")
+        names = f"if(line RLIKE {quoted(_FIELD_WITHOUT_LETTER)}, NULL, line) AS names"
+        telling = lines.where(f"start = 0 AND line NOT IN ('', char(13)) OR {is_open}")
+        # Spark sorts to pick a string, so the lines are first reduced to those that hold names.
+        kinds = summarise(
+            telling.selectExpr("*", names),
+            ["path", "names"],
+            serial="min(if(start = 0, serial, NULL))",
+            has_open_quotes=f"bool_or({is_open})",
+        )
         files = summarise(
-            lines.where(f"start = 0 OR {_ends_inside_quotes('line')}"),
+            kinds,
             ["path"],
-            header=_without_return("min_by(line, serial) FILTER (WHERE start = 0)"),
-            has_open_quotes=f"bool_or({_ends_inside_quotes('line')})",
+            header=_without_return("min_by(names, serial)"),
+            has_open_quotes="bool_or(has_open_quotes)",
         )
         files, found = pin_measuring(
             files,
+            usual_header="mode(header)",
             plain_files="count_if(NOT has_open_quotes)",
             files_with_open_quotes="count_if(has_open_quotes)",
         )
         return cls(lines, files, **found)
 
-    def records(self, width: int, *file_facts: str) -> DataFrame:
-        """``(path, record)`` and the ``file_facts``, which are SQL over the columns of ``files``.
+    def records(self, width: int) -> DataFrame:
+        """``(path, header, record)`` for all files, which must each have a header.
 
         Blank lines and copies of a file's header are left out. Every other line is part of exactly
         one record. Where lines can be joined in two ways, records of ``width`` fields win.
         """
-        files = Lookup.of(self.files.selectExpr("*", *file_facts))
-        placed, parts = files.attach(self.lines, ["path"]), []
+        # Only unusual files are looked up, so that a million ordinary ones need no shuffle.
+        usual = F.lit(self.usual_header or "")
+        unusual = Lookup.of(self.files.where(F.col("has_open_quotes") | (F.col("header") != usual)))
+        placed, parts = unusual.attach(self.lines, ["path"]), []
         if self.plain_files or not self.files_with_open_quotes:
-            parts.append(placed.where("NOT has_open_quotes").drop("start", "serial"))
+            parts.append(placed.where("has_open_quotes IS NOT TRUE").drop("start", "serial"))
         if self.files_with_open_quotes:
             doubtful = placed.where("has_open_quotes").select(*self.lines.columns)
-            parts.append(files.attach(_rejoined(doubtful, width), ["path"], keys_like=self.lines))
-        records = stack(parts).selectExpr("*", f"{_without_return('line')} AS record")
-        return records.where("record NOT IN ('', header)").drop("line", "header", "has_open_quotes")
+            parts.append(unusual.attach(_rejoined(doubtful, width), ["path"], keys_like=self.lines))
+        records = stack(parts).select(
+            "path", F.coalesce("header", usual), F.expr(_without_return("line"))
+        )
+        return records.toDF("path", "header", "record").where("record NOT IN ('', header)")
 
 
 def fields_of(record: str) -> str:

@@ -8,6 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelearn.functions.text import matches, quoted
+from tablelearn.operators.lookup import Lookup
+from tablelearn.runtime.frames import summarise
 from tablelearn.sources.csv_records import CsvFolder, fields_of
 from tablelearn.sources.tables import FLIGHT_FIELDS
 
@@ -45,13 +47,17 @@ def read_flight_csv(
     :class:`SchemaError`.
     """
     source = CsvFolder.at(spark, folder)
-    places = _places(aliases or {})
-    refused = source.files.where(f"{places} IS NULL").selectExpr("path", "left(header, 500)")
-    if (first := refused.first()) is not None:
-        raise SchemaError("not flight records: {} has the header {!r}".format(*first))
-
-    split = source.records(len(FLIGHT_FIELDS), f"{places} AS places").selectExpr(
-        "path", "record", "places", f"{fields_of('record')} AS fields"
+    headers = summarise(source.files, ["header"], path="min(path)")
+    layouts = Lookup.of(headers.selectExpr("*", f"{_places(aliases or {})} AS places"))
+    refused = layouts.table.where("places IS NULL").selectExpr("path", "left(header, 500)").first()
+    if refused is not None:
+        raise SchemaError("not flight records: {} has the header {!r}".format(*refused))
+
+    records = source.records(len(FLIGHT_FIELDS))
+    split = (
+        layouts.select("header", "places")
+        .attach(records, ["header"])
+        .selectExpr("*", f"{fields_of('record')} AS fields")
     )
     in_order = ", ".join(
         f"nullif(fields[places[{place}]], '') AS {name}" for place, name in enumerate(FLIGHT_FIELDS)
@@ -122,11 +128,9 @@ def _places(aliases: Mapping[str, str]) -> str:
         for name, field in [*zip(fields, fields, strict=True), *aliases.items()]
     }
     cases = " ".join(f"WHEN {quoted(name)} THEN {field}" for name, field in spellings.items())
-    # An unknown name becomes -1. What is no name at all, as in a file without a header, is -2.
     meant = f"""
         transform({fields_of("replace(header, decode(X'EFBBBF', 'UTF-8'), '')")}, name ->
-            CASE regexp_replace(lower(name), '{_IGNORED_IN_NAMES}', '') {cases}
-            ELSE if(name RLIKE r'\\p{{L}}', -1, -2) END)"""
+            CASE regexp_replace(lower(name), '{_IGNORED_IN_NAMES}', '') {cases} ELSE -1 END)"""
     in_order = f"sequence(0, {len(fields) - 1})"
     return f"""
         transform(array({meant}), meant -> CASE
