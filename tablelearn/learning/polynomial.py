@@ -90,13 +90,16 @@ def cross_validate(
     """
     top_degree = max(candidate.degree for candidate in candidates)
     dealt = with_fold(examples.select(key, "features", "label"), key, folds, seed)
+    columns = monomial_count(width, top_degree) + 1
+    # A task returns large moments for each of its folds. Smaller rows are moved instead.
+    if dealt.count() * width < dealt.rdd.getNumPartitions() * folds * columns**2:
+        dealt = dealt.repartitionByRange("fold", key)
     by_fold = reduce_rows(
-        # A fold's moments are large, so each task gets rows of only one fold or two.
-        dealt.repartitionByRange("fold", key),
+        dealt,
         "concat(features, array(label, fold))",
         partial(_moments_by_fold, top_degree),
         merge_grouped_moments,
-        moments_fan_in(monomial_count(width, top_degree) + 1, folds),
+        moments_fan_in(columns, folds),
     )
     if by_fold is None:
         unfitted = LinearFit.without_examples(monomial_count(width, candidates[0].degree))

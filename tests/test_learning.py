@@ -165,10 +165,11 @@ def test_elastic_net_with_more_features_than_rows_and_with_constants(spark, rand
     assert (set(flat.model.weights), flat.model.intercept, flat.r2) == ({0}, 0.1, None)
 
 
-def test_one_pass_cross_validation_equals_refitting_every_fold(spark, random):
-    x = random.normal(size=(90, 2))
+@pytest.mark.parametrize("rows", [90, 900])
+def test_one_pass_cross_validation_equals_refitting_every_fold(spark, random, rows):
+    x = random.normal(size=(rows, 2))
     examples = with_fold(
-        examples_table(spark, x, x[:, 0] * x[:, 1] + random.normal(size=90) / 9), "line_id", 3
+        examples_table(spark, x, x[:, 0] * x[:, 1] + random.normal(size=rows) / 9), "line_id", 3
     )
     grid = [
         polynomial.Candidate(degree, ElasticNet(0.01, 0.5, degree != 3)) for degree in (1, 2, 3)
