@@ -49,7 +49,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's main measures, whether it fails a base rule, and whether it is kept."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = quality.judge_quality(_documents(spark, folder), report=measures)
-    base_failed = reduce(or_, (rule(judged) for rule in quality.BASE_RULES.values()))
+    text = F.col("text")
+    doc = quality.Document(text, words_of(text), known={name: F.col(name) for name in measures})
+    base_failed = reduce(or_, (rule(doc) for rule in quality.BASE_RULES.values()))
     return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
 
 

@@ -12,7 +12,7 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str, *columns: str
     A text costs far more to process than to move, so a table that is stored in too few pieces to
     occupy half of the cores is dealt out anew. Any larger table is read as it lies.
     """
-    scan = spark.read.parquet(f"{folder}/{name}.parquet").select(*columns or "*")
+    scan = spark.read.parquet(f"{folder}/{name}.parquet").select(list(columns) or ["*"])
     cores = spark.sparkContext.defaultParallelism
     pieces = scan.select(F.spark_partition_id()).distinct().count()
     return scan.repartition(cores) if 2 * pieces < cores else scan
