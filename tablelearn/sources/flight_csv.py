@@ -26,6 +26,8 @@ _TYPES = ("int", "bigint", "double", "string")
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 # What does not count in the spelling of a lower-cased column name.
 _IGNORED_IN_NAMES = "[^a-z0-9]"
+_IN_ORDER = f"sequence(0, {len(FLIGHT_FIELDS) - 1})"
+_TEXTS = {name: f"get(texts, {place})" for place, name in enumerate(FLIGHT_FIELDS)}
 
 
 class SchemaError(ValueError):
@@ -53,30 +55,26 @@ def read_flight_csv(
     if refused is not None:
         raise SchemaError("not flight records: {} has the header {!r}".format(*refused))
 
-    records = source.records(len(FLIGHT_FIELDS))
-    split = (
-        layouts.select("header", "places")
-        .attach(records, ["header"])
-        .selectExpr("*", f"{fields_of('record')} AS fields")
+    by_header = layouts.select("header", f"nullif(places, {_IN_ORDER}) AS places")
+    records = by_header.attach(source.records(len(FLIGHT_FIELDS)), ["header"])
+    ordered = f"""CASE
+        WHEN array_size(fields) != {len(FLIGHT_FIELDS)} THEN array()
+        WHEN places IS NULL OR fields IS NULL THEN fields
+        ELSE transform(places, place -> fields[place]) END"""
+    texts = f"transform(array({fields_of('record')}), fields -> {ordered})[0] AS texts"
+    split = records.selectExpr("path", "record", texts)
+    typed = (
+        f"if({_TEXTS[name]} = '', NULL, try_cast({_TEXTS[name]} AS {kind})) AS {name}"
+        for name, kind in FLIGHT_FIELDS.items()
     )
-    in_order = ", ".join(
-        f"nullif(fields[places[{place}]], '') AS {name}" for place, name in enumerate(FLIGHT_FIELDS)
-    )
-    named = split.selectExpr(
-        "path",
-        "record",
-        "fields IS NULL AS is_misquoted",
-        f"if(array_size(fields) = {len(FLIGHT_FIELDS)}, struct({in_order}), NULL) AS texts",
-    )
-    typed = (f"try_cast(texts.{name} AS {kind}) AS {name}" for name, kind in FLIGHT_FIELDS.items())
-    is_unreadable = " OR ".join(f"{n} IS NULL AND texts.{n} IS NOT NULL" for n in FLIGHT_FIELDS)
+    read = " + ".join(f"int({name} IS NOT NULL)" for name in FLIGHT_FIELDS)
     status = f"""CASE
-        WHEN is_misquoted THEN 'quote'
-        WHEN texts IS NULL THEN 'field_count'
-        WHEN {is_unreadable} THEN 'number'
-        WHEN {" OR ".join(f"{name} IS NULL" for name in FLIGHT_FIELDS)} THEN 'incomplete'
-        ELSE 'accepted' END AS status"""
-    judged = named.selectExpr("*", *typed).selectExpr("*", status)
+        WHEN values_read = {len(FLIGHT_FIELDS)} THEN 'accepted'
+        WHEN texts IS NULL THEN 'quote'
+        WHEN array_size(texts) = 0 THEN 'field_count'
+        WHEN array_size(array_remove(texts, '')) > values_read THEN 'number'
+        ELSE 'incomplete' END AS status"""
+    judged = split.selectExpr("*", *typed).selectExpr("*", f"{read} AS values_read", status)
     values = (f"if(status = 'number', NULL, {name}) AS {name}" for name in FLIGHT_FIELDS)
     return judged.selectExpr(*values, "status", "path", "record", "texts")
 
@@ -85,14 +83,15 @@ def type_evidence() -> dict[str, str]:
     """For each field, a SQL aggregate over the records from which its type can be inferred."""
 
     def narrowest(name: str) -> str:
-        text = f"texts.{name}"
+        text = _TEXTS[name]
         is_small = "false" if FLIGHT_FIELDS[name] == "string" else f"{name} BETWEEN -1e9 AND 1e9"
         return f"""CASE
             WHEN {is_small} THEN 0
+            WHEN coalesce({text}, '') = '' THEN NULL
             WHEN NOT {matches(text, _DECIMAL)} THEN 3
             WHEN try_cast({text} AS INT) IS NOT NULL THEN 0
             WHEN try_cast({text} AS BIGINT) IS NOT NULL THEN 1
-            WHEN {text} IS NOT NULL THEN 2 END"""
+            ELSE 2 END"""
 
     return {name: f"coalesce(max({narrowest(name)}), 3)" for name in FLIGHT_FIELDS}
 
@@ -131,11 +130,10 @@ def _places(aliases: Mapping[str, str]) -> str:
     meant = f"""
         transform({fields_of("replace(header, decode(X'EFBBBF', 'UTF-8'), '')")}, name ->
             CASE regexp_replace(lower(name), '{_IGNORED_IN_NAMES}', '') {cases} ELSE -1 END)"""
-    in_order = f"sequence(0, {len(fields) - 1})"
     return f"""
         transform(array({meant}), meant -> CASE
-            WHEN sort_array(meant) = {in_order}
-                THEN transform({in_order}, field -> int(array_position(meant, field)) - 1)
-            WHEN transform(meant, (field, place) -> if(field = -1, place, field)) = {in_order}
-                THEN {in_order}
+            WHEN sort_array(meant) = {_IN_ORDER}
+                THEN transform({_IN_ORDER}, field -> int(array_position(meant, field)) - 1)
+            WHEN transform(meant, (field, place) -> if(field = -1, place, field)) = {_IN_ORDER}
+                THEN {_IN_ORDER}
             END)[0]"""
