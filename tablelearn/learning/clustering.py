@@ -7,7 +7,6 @@ A pass costs the square of the vectors' width per row, which suits up to a few h
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -134,16 +133,15 @@ def nearest_centres(table: DataFrame, vector: str, centres: DataFrame) -> DataFr
     block of vectors meets every tile once.
     """
     centres = centres.selectExpr("bigint(centre_id) AS centre_id", "centre")
-    tiles = math.ceil(centres.count() / CENTRES_PER_TILE)
     doubles = F.expr(f"CAST({vector} AS ARRAY<DOUBLE>)")
-    if tiles == 1:
-        tile = centres.toArrow()
-        search = F.arrow_udf(lambda vectors: _offers(vectors, tile), _OFFER)
+    first = centres.limit(CENTRES_PER_TILE + 1).toArrow()
+    if 0 < len(first) <= CENTRES_PER_TILE:
+        search = F.arrow_udf(lambda vectors: _offers(vectors, first), _OFFER)
         return table.withColumn("_offer", search(doubles)).select(*table.columns, *_NEAREST)
 
     numbered = table.withColumn("_row", F.monotonically_increasing_id())
     rows, found = pin_measuring(numbered, blocks=f"count(1) DIV {VECTORS_PER_BLOCK} + 1")
-    blocks, tiles = found["blocks"], max(tiles, 1)
+    blocks, tiles = found["blocks"], centres.count() // CENTRES_PER_TILE + 1
     by_block = rows.select(
         F.expr(f"pmod(xxhash64(_row), {blocks}) AS block"),
         F.expr(f"explode(sequence(0L, {tiles - 1})) AS tile"),

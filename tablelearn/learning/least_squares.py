@@ -17,7 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablelearn.functions.distributions import student_t_two_sided
-from tablelearn.operators.blocks import FAN_IN, as_matrix
+from tablelearn.operators.blocks import FAN_IN, as_matrix, reduce_rows
+from tablelearn.operators.moments import moments_fan_in
+from tablelearn.runtime.frames import small_table
 
 # Smaller p-values are reported as 0.
 SMALLEST_P_VALUE = 1e-9
@@ -32,7 +34,14 @@ _FACTORS = "rows bigint, origin array<double>, factor array<double>"
 
 def infer_coefficients(examples: DataFrame, width: int) -> DataFrame:
     """:func:`infer_weighted` for the ``features`` and ``label`` of examples that weigh the same."""
-    return infer_weighted(examples, [f"features[{slot}]" for slot in range(width)], "label")
+    whole = reduce_rows(
+        examples,
+        "concat(array(1D, 1D), features, array(label))",
+        _factor,
+        lambda left, right: _merged(*map(np.array, zip(left, right, strict=True))),
+        moments_fan_in(width + 2),
+    )
+    return small_table(examples.sparkSession, _terms(*whole) if whole else [], _TERMS)
 
 
 def infer_weighted(
@@ -77,10 +86,10 @@ def infer_weighted(
     merged = (
         rows.mapInArrow(factorise, factors)
         .groupBy(*keys)
-        .applyInArrow(lambda parts: table_of(parts, [_merged(parts)], factor_schema), factors)
+        .applyInArrow(lambda parts: table_of(parts, [_gathered(parts)], factor_schema), factors)
         .selectExpr(f"0 AS {keys[0]}", f"* EXCEPT ({keys[0]})")
         .groupBy(*keys)
-        .applyInArrow(lambda parts: table_of(parts, _terms(*_merged(parts)), term_schema), terms)
+        .applyInArrow(lambda parts: table_of(parts, _terms(*_gathered(parts)), term_schema), terms)
     )
     return merged.drop(keys[0]).toDF(*by, *terms.names[len(keys) :])
 
@@ -94,12 +103,18 @@ def _factor(block: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
     return len(block), origin, _triangle((rows - origin) * np.sqrt(weights)[:, None])
 
 
-def _merged(parts: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
+def _gathered(parts: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
     origins, flat = (as_matrix(parts[name].combine_chunks()) for name in ("origin", "factor"))
+    return _merged(parts["rows"].to_numpy(), origins, flat)
+
+
+def _merged(
+    rows: np.ndarray, origins: np.ndarray, flat: np.ndarray
+) -> tuple[int, np.ndarray, np.ndarray]:
     factors = flat.reshape(*origins.shape, -1)
     origin = origins[np.abs(flat[:, 0]).argmax()]
     shifted = factors + factors[:, :, :1] * (origins - origin)[:, None, :]
-    return sum(parts["rows"].to_pylist()), origin, _triangle(np.vstack(shifted))
+    return int(rows.sum()), origin, _triangle(np.vstack(shifted))
 
 
 def _triangle(rows: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ from tablelearn.operators.rows import merge_copies
 from tablelearn.operators.statistics import pearson_correlations
 from tablelearn.operators.vocabulary import build_vocabulary
 from tablelearn.plans.datasets import DEPOSIT
-from tablelearn.plans.reports import without_rejected
+from tablelearn.plans.reports import write_checked
 from tablelearn.runtime.scratch import scratch_folder
 from tablelearn.sources.delimited import TEXT
 from tablelearn.storage.runs import job_run
@@ -17,15 +17,14 @@ from tablelearn.storage.runs import job_run
 def run_deposit_ingest(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Write the good lines of both layouts as the typed table ``calls``, and return it.
 
-    Headers are skipped. Other bad lines go to ``quarantine``, or fail the job if it is ``strict``.
+    Headers are skipped. Other bad lines are quarantined, or fail the job if it is ``strict``.
     """
     feed = DEPOSIT.feed
     if strict:
         feed.require_clean(lines)
     with job_run(lines.sparkSession, output) as run:
-        records = without_rejected(run, feed.checked(lines))
-        calls = records.selectExpr("* EXCEPT (answer)", "answer = 'yes' AS subscribed")
-        return run.write("calls", calls)
+        calls = feed.checked(lines).selectExpr("* EXCEPT (answer)", "answer = 'yes' AS subscribed")
+        return write_checked(run, "calls", calls)
 
 
 def run_category_vocabulary(lines: DataFrame, output: str) -> DataFrame:

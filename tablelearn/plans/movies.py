@@ -13,12 +13,11 @@ from tablelearn.functions.numeric import angular
 from tablelearn.functions.text import quoted
 from tablelearn.learning import clustering
 from tablelearn.learning.pca import Components
-from tablelearn.operators.blocks import RowBlocks
 from tablelearn.operators.matrices import row_vectors
 from tablelearn.operators.moments import moments_of
 from tablelearn.operators.rows import merge_copies
 from tablelearn.operators.similarity import DenseCosines, estimate_errors
-from tablelearn.plans.reports import without_rejected
+from tablelearn.plans.reports import without_rejected, write_checked
 from tablelearn.runtime.frames import small_table, summarise
 from tablelearn.runtime.scratch import pin, scratch_folder
 from tablelearn.runtime.threads import side_by_side
@@ -46,11 +45,12 @@ def read_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_catalog_ingest(lines: DataFrame, output: str) -> DataFrame:
-    """Write and return the typed ``catalog`` of movies. Bad lines go to ``quarantine``."""
+    """Write and return the typed ``catalog`` of movies, with bad lines in a part of their own."""
     with job_run(lines.sparkSession, output) as run:
-        movies = without_rejected(run, _merged(MOVIE.checked(lines), "rejection"))
-        catalog = movies.selectExpr("line_id", *_TEXT_FIELDS, f"{FLAGS} AS flags", "copies")
-        return run.write("catalog", catalog)
+        catalog = _merged(MOVIE.checked(lines), "rejection").selectExpr(
+            "line_id", *_TEXT_FIELDS, f"{FLAGS} AS flags", "copies", "rejection"
+        )
+        return write_checked(run, "catalog", catalog)
 
 
 def run_genre_analysis(lines: DataFrame, output: str, seed: int = 0) -> DataFrame:
@@ -161,27 +161,23 @@ def _genre_groups(estimates: DataFrame) -> DataFrame:
 
 def _cluster_genres(run: Run, cosines: DataFrame) -> tuple[float | None, ...]:
     """The cost of one centre, of k-means, of k-means on components and of bisecting k-means."""
-    vectors = _angular_rows(cosines.coalesce(1))
+    vectors = pin(_angular_rows(cosines))
     moments = moments_of(vectors, "angles", len(GENRES))
     if moments is None:
         return (None,) * 4
     projection = Components.of(moments, PRINCIPAL_COMPONENTS).project("angles")
 
-    def cluster(method: clustering.Method, points: RowBlocks, k: int) -> dict[str, object]:
-        found = method(points, k)
-        # Splits can lead a vector past its nearest centre, and the cost is to the nearest.
-        return found.facts() | {"cost": clustering.cost_of(points, found.centres)}
-
-    def cluster_projections() -> dict[str, object]:
-        with clustering.weighted_points(vectors.select(projection.alias("x")), "x") as points:
-            return cluster(clustering.kmeans, points, 2)
-
-    with clustering.weighted_points(vectors, "angles") as angles:
-        plain, projected, bisected = side_by_side(
-            run.spark,
-            lambda: cluster(clustering.kmeans, angles, 2),
-            cluster_projections,
-            lambda: cluster(clustering.bisecting_kmeans, angles, 6),
-        )
+    def cluster(method: clustering.Method, table: DataFrame, k: int) -> dict[str, object]:
+        with clustering.weighted_points(table, "angles") as points:
+            found = method(points, k)
+            # Splits can lead a vector past its nearest centre, and the cost is to the nearest.
+            return found.facts() | {"cost": clustering.cost_of(points, found.centres)}
+
+    plain, projected, bisected = side_by_side(
+        run.spark,
+        lambda: cluster(clustering.kmeans, vectors, 2),
+        lambda: cluster(clustering.kmeans, vectors.withColumn("angles", projection), 2),
+        lambda: cluster(clustering.bisecting_kmeans, vectors, 6),
+    )
     run.report("clusterings", kmeans=plain, pca_kmeans=projected, bisecting=bisected)
     return float(moments.scatter.trace()), plain["cost"], projected["cost"], bisected["cost"]

@@ -63,6 +63,20 @@ def without_rejected(run: Run, checked: DataFrame) -> DataFrame:
     return pinned.where("rejection IS NULL").drop("rejection")
 
 
+def write_checked(run: Run, name: str, checked: DataFrame) -> DataFrame:
+    """Write checked lines in one pass, and return the good ones. Headers are skipped.
+
+    Good lines go to ``<name>/status=accepted``, and the others with their ``rejection`` to
+    ``<name>/status=quarantined``.
+    """
+    # As a generator, this drops headers without a filter that would repeat the checks.
+    status = """explode(CASE
+        WHEN rejection IS NULL THEN array('accepted')
+        WHEN rejection.reason != 'header' THEN array('quarantined') END) AS status"""
+    stored = run.write(name, checked.selectExpr("*", status), partition_by="status")
+    return stored.where("status = 'accepted'").drop("rejection", "status")
+
+
 def write_predictions(run: Run, scored: DataFrame, *outputs: str) -> DataFrame:
     """Write ``predictions`` with one folder per split, so that the test rows can be read alone."""
     predictions = scored.selectExpr("line_id", "label", "split", *outputs)

@@ -35,7 +35,7 @@ def test_models_that_cannot_score_are_reported(spark, odd_tables, tmp_path, job,
 def test_catalog_ingest_quarantines_the_lines_it_does_not_use(spark, odd_tables, tmp_path):
     lines = read_feed(spark, odd_tables, MOVIE)
     catalog = movies.run_catalog_ingest(lines, str(tmp_path))
-    quarantine = Output(spark, tmp_path).table("quarantine")
+    quarantine = Output(spark, tmp_path).table("catalog/status=quarantined").select("rejection.*")
     bad_lines = f"SELECT * FROM ({feeds_sql.REJECTED_LINES}) WHERE feed = 'movie'"
     assert_matches_sql(quarantine, bad_lines, odd_tables)
     assert catalog.toPandas().copies.sum() + quarantine.count() == lines.count()

@@ -162,10 +162,10 @@ def test_filters_columns_and_limits_are_pushed_down(spark, tiny_tables, query, f
 @pytest.mark.parametrize(
     ("query", "pins", "packings"),
     [
-        (deposit.deposit_ingest, 1, 0),
+        (deposit.deposit_ingest, 0, 0),
         (deposit_models.deposit_model_comparison, 4, 1),
         (embeddings.clustering_cost, 2, 0),
-        (movies.movie_genre_job, 1, 2),
+        (movies.movie_genre_job, 2, 3),
     ],
 )
 def test_each_form_of_the_data_is_prepared_once(spark, tiny_tables, query, pins, packings):

@@ -108,7 +108,8 @@ def test_strict_ingest_accepts_headers_but_no_other_bad_line(spark, tmp_path):
     with pytest.raises(BadLineError, match="deposit line 3 is bad: number"):
         deposit.run_deposit_ingest(dirty, str(tmp_path), strict=True)
     deposit.run_deposit_ingest(dirty, str(tmp_path))
-    assert [row.line_id for row in Output(spark, tmp_path).table("quarantine").collect()] == [3]
+    quarantine = Output(spark, tmp_path).table("calls/status=quarantined")
+    assert quarantine.select("line_id", "rejection.reason").collect() == [(3, "number")]
 
 
 @pytest.mark.parametrize("split_bytes", ["300", "128m"])
