@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.llm.batches import Numbered, as_bytes, only, with_computed
 from tablelearn.llm.components import with_component_ids
-from tablelearn.operators.lookup import Lookup
+from tablelearn.operators.lookup import Lookup, shuffle_partitions
 from tablelearn.runtime.frames import summarise
 from tablelearn.runtime.scratch import stage
 
@@ -57,7 +57,10 @@ def close_pairs(
     """
     if segment_bits not in (2, 4, 8, 16, 32):
         raise ValueError(f"{BITS} bits cannot be cut into segments of {segment_bits}")
-    points = fingerprints.selectExpr("fingerprint", f"{_cell(segment_bits)} AS cell")
+    # The visits multiply the rows, so all tasks share them however few files the values fill.
+    tasks = shuffle_partitions(fingerprints.sparkSession)
+    dealt = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
+    points = dealt.selectExpr("*", f"{_cell(segment_bits)} AS cell")
     left = _visits(points, (max_distance + 1) // 2, segment_bits).toDF("a", "way_a", "cell")
     right = _visits(points, max_distance // 2, segment_bits).toDF("b", "way_b", "cell")
     # Spark's size estimate ignores the visits, and must not lead to a broadcast.
