@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablelearn.functions.text import matches, quoted
 from tablelearn.operators.lookup import Lookup
 from tablelearn.runtime.frames import summarise
+from tablelearn.runtime.threads import side_by_side
 from tablelearn.sources.csv_records import CsvFolder, fields_of
 from tablelearn.sources.tables import FLIGHT_FIELDS
 
@@ -50,19 +51,22 @@ def read_flight_csv(
     """
     source = CsvFolder.at(spark, folder)
     headers = summarise(source.files, ["header"], path="min(path)")
-    layouts = Lookup.of(headers.selectExpr("*", f"{_places(aliases or {})} AS places"))
+    layouts, records = side_by_side(
+        spark,
+        lambda: Lookup.of(headers.selectExpr("*", f"{_places(aliases or {})} AS places")),
+        lambda: source.records(len(FLIGHT_FIELDS)),
+    )
     refused = layouts.table.where("places IS NULL").selectExpr("path", "left(header, 500)").first()
     if refused is not None:
         raise SchemaError("not flight records: {} has the header {!r}".format(*refused))
 
     by_header = layouts.select("header", f"nullif(places, {_IN_ORDER}) AS places")
-    records = by_header.attach(source.records(len(FLIGHT_FIELDS)), ["header"])
     ordered = f"""CASE
         WHEN array_size(fields) != {len(FLIGHT_FIELDS)} THEN array()
         WHEN places IS NULL OR fields IS NULL THEN fields
         ELSE transform(places, place -> fields[place]) END"""
     texts = f"transform(array({fields_of('record')}), fields -> {ordered})[0] AS texts"
-    split = records.selectExpr("path", "record", texts)
+    split = by_header.attach(records, ["header"]).selectExpr("path", "record", texts)
     typed = (
         f"if({_TEXTS[name]} = '', NULL, try_cast({_TEXTS[name]} AS {kind})) AS {name}"
         for name, kind in FLIGHT_FIELDS.items()

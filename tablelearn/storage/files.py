@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablelearn.functions.text import quoted
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -52,5 +54,6 @@ def input_files(scan: DataFrame) -> DataFrame:
 def path_below(spark: SparkSession, root: str) -> str:
     """SQL for the path of a scanned row's file below ``root``, wherever that root lies."""
     file_system, location = _locate(spark, root)
-    depth = file_system.makeQualified(location).depth()
-    return f"regexp_replace(_metadata.file_path, '^[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}', '')"
+    prefix = file_system.makeQualified(location).toUri().getRawPath()
+    start = f"instr(_metadata.file_path, {quoted(prefix)}) + {len(prefix)}"
+    return f"substr(_metadata.file_path, {start})"
