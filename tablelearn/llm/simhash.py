@@ -100,8 +100,9 @@ def drop_near_duplicates(
     grouped = _grouped(only(docs, id=key, text=text), shingle_words, max_distance)
     keepers = summarise(grouped, ["root"], identity="min(identity)").drop("root")
     columns = Numbered(docs)
-    rows = columns.table.withColumn("identity", _identity(columns[key], columns[text]))
-    distinct = rows.dropDuplicates(["identity"])
+    # With exactly the keepers' type, the join reuses the shuffle that merges repeated rows.
+    identity = _identity(columns[key], columns[text]).cast(keepers.schema["identity"].dataType)
+    distinct = columns.table.withColumn("identity", identity).dropDuplicates(["identity"])
     return columns.restore(distinct.join(keepers.hint("merge"), "identity"))
 
 

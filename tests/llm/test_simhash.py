@@ -1,6 +1,7 @@
 """SimHash fingerprints, the grid join and the groups, against comparing all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -66,3 +67,4 @@ def test_one_row_of_each_group_stays(spark):
     expected = [(3, original), (3, other), (None, prose(3, 50)), (7, "")]
     assert in_any_order(row[:2] for row in found) == in_any_order(expected)
     support.assert_clashes_carried(found, 2)
+    assert len(re.findall("Exchange .*identity", plan_of(kept))) == 2
