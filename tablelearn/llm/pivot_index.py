@@ -4,6 +4,9 @@ A vector is described by its nearest pivots, in order. It is listed under the fi
 and two vectors on one list are candidates if their descriptions share enough pivots. Candidates
 are verified by their cosine in double precision, so a link can be missed but is never false.
 
+The lists hold four-bit sketches in place of vectors. These rule out nearly all candidates and never
+a true link, and a vector itself is sent only to those lists on which it has a candidate left.
+
 No pair leaves a task. Lists are cut into blocks of bounded size, and a task that compares two
 blocks returns, for each vector, only its number of links and one vector that it is connected to.
 
@@ -20,10 +23,12 @@ from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.draws import uniform
+from tablelearn.llm import sketches
 from tablelearn.llm.batches import only, with_computed
 from tablelearn.llm.components import with_component_ids
 from tablelearn.operators.lookup import Lookup
@@ -31,6 +36,10 @@ from tablelearn.runtime.frames import summarise
 from tablelearn.runtime.scratch import stage, stage_measuring
 
 _DIGEST = ["digest_high", "digest_low"]
+# A tile is two blocks of one pivot's list, with the vectors of one length.
+_TILE = ["pivot", "low", "high", "length"]
+_PLACEMENT = "node bigint, pivot int, low bigint, high bigint, block bigint"
+_DESCRIPTION = "pivots binary, lists array<int>, core int, length int, sketch binary, error float"
 _IS_USABLE = (
     "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
 )
@@ -60,6 +69,11 @@ class PivotIndex:
     min_family: int = 256
     seed: int = 0
 
+    @property
+    def pivot_type(self) -> np.dtype:
+        """The narrowest type that holds the number of any pivot."""
+        return np.min_scalar_type(self.max_pivots - 1)
+
 
 def near_duplicate_vectors(
     table: DataFrame,
@@ -91,12 +105,8 @@ def near_duplicate_vectors(
     pivots = _choose_pivots(nodes, found["rows"], min_cosine, index)
     described = _described(nodes.select("node", "copies", "vector"), pivots, min_cosine, index)
     members = _with_families(stage(described, "pivot-index"), index)
-    tiles = _tiles(members, index).groupBy("pivot", "low", "high", "length")
-    compared = tiles.applyInArrow(
-        lambda tile: _compare(tile, min_cosine, index), "node bigint, links bigint, peer bigint"
-    )
     implied = members.where("family >= 0").selectExpr("node", "family_rows - copies", "family")
-    linked = stage(compared.union(implied), "vector-links")
+    linked = stage(_verified_links(members, min_cosine, index).union(implied), "vector-links")
 
     degrees = summarise(linked, ["node"], links="sum(links)")
     counted = nodes.drop("vector").join(degrees, "node", "left")
@@ -134,7 +144,10 @@ def _choose_pivots(nodes: DataFrame, rows: int, min_cosine: float, index: PivotI
 def _described(
     nodes: DataFrame, pivots: np.ndarray, min_cosine: float, index: PivotIndex
 ) -> DataFrame:
-    """Add the nearest ``pivots``, and the first as ``core`` if it is within half a link's angle."""
+    """Add the nearest ``pivots`` as packed numbers, the ``lists`` to enter, and a ``sketch``.
+
+    The nearest pivot is the vector's ``core`` if it lies within half of a link's angle.
+    """
     count = min(index.described, len(pivots))
     core_cosine = math.cos(math.acos(min_cosine) / 2) + _SINGLE_PRECISION_SLACK
 
@@ -145,13 +158,22 @@ def _described(
         return np.take_along_axis(best, order, axis=1).astype(np.int32)
 
     def describe(vectors: pa.Array) -> list:
-        units = _unit_rows(_matrix(vectors))[:, : pivots.shape[1]]
+        whole, lengths = _unit_rows(_matrix(vectors)), vectors.value_lengths().to_numpy()
+        units = whole[:, : pivots.shape[1]]
         ranked = np.vstack([nearest(strip) for strip in _strips(units)])
         cosines = (units * pivots[ranked[:, 0], : units.shape[1]]).sum(axis=1)
         cores = pa.array(ranked[:, 0], mask=cosines < core_cosine)
-        return [list(ranked), cores, vectors.value_lengths()]
+        codes, errors = sketches.sketch(whole)
+        return [
+            [row.tobytes() for row in ranked.astype(index.pivot_type)],
+            list(ranked[:, : index.listed]),
+            cores,
+            lengths,
+            [code[:size].tobytes() for code, size in zip(codes, (lengths + 1) // 2, strict=True)],
+            errors,
+        ]
 
-    return with_computed(nodes, ["vector"], "pivots array<int>, core int, length int", describe)
+    return with_computed(nodes, ["vector"], _DESCRIPTION, describe)
 
 
 def _with_families(described: DataFrame, index: PivotIndex) -> DataFrame:
@@ -167,12 +189,23 @@ def _with_families(described: DataFrame, index: PivotIndex) -> DataFrame:
     return large.attach(described, ["core", "length"]).fillna(-1, "family")
 
 
+def _verified_links(members: DataFrame, min_cosine: float, index: PivotIndex) -> DataFrame:
+    """Screen every tile by its sketches, then verify it on the vectors that are still in doubt."""
+    tiles = _tiles(members, index).groupBy(*_TILE)
+    in_doubt = Lookup.of(tiles.applyInArrow(lambda t: _screen(t, min_cosine, index), _PLACEMENT))
+    vectors = members.select("node", "copies", "vector", "length", "pivots")
+    thinned = in_doubt.join(vectors, ["node"], "inner").groupBy(*_TILE)
+    return thinned.applyInArrow(
+        lambda tile: _compare(tile, min_cosine, index), "node bigint, links bigint, peer bigint"
+    )
+
+
 def _tiles(members: DataFrame, index: PivotIndex) -> DataFrame:
     """The inverted lists, with each entry sent to every pair of blocks that its own is part of.
 
     On each list, a family has blocks of its own, which never meet one another.
     """
-    entries = members.selectExpr("*", f"explode(slice(pivots, 1, {index.listed})) AS pivot")
+    entries = members.selectExpr("*", "explode(lists) AS pivot")
     runs = summarise(entries, ["pivot", "family"], blocks=f"ceil(count(1) / {index.block_rows})")
     numbered = runs.selectExpr(
         "*",
@@ -186,12 +219,25 @@ def _tiles(members: DataFrame, index: PivotIndex) -> DataFrame:
         "partner + if(family < 0 OR partner < first_block, 0, blocks) AS other",
     )
     return paired.selectExpr(
-        *("node", "copies", "vector", "length", "pivots", "pivot", "block"),
         "least(block, other) AS low",
         "greatest(block, other) AS high",
+        *("block", "length", "pivots", "sketch", "pivot", "node", "error"),
     )
 
 
+def _screen(tile: pa.Table, min_cosine: float, index: PivotIndex) -> pa.Table:
+    """The entries of a tile that have a candidate which their sketches cannot rule out."""
+    directions = sketches.directions(_unpacked(tile["sketch"], np.uint8), tile["length"][0].as_py())
+    errors = tile["error"].to_numpy()
+    is_in_doubt = np.zeros(len(tile), bool)
+    for left, right, is_candidate in _candidates(tile, index):
+        cosines = directions[left] @ directions[right].T
+        is_candidate &= sketches.may_reach(cosines, errors[left, None] + errors[right], min_cosine)
+        is_in_doubt[left[is_candidate.any(axis=1)]] = True
+        is_in_doubt[right[is_candidate.any(axis=0)]] = True
+    return tile.select(["node", "pivot", "low", "high", "block"]).filter(is_in_doubt)
+
+
 def _compare(tile: pa.Table, min_cosine: float, index: PivotIndex) -> pa.Table:
     """Verify a tile's candidates; return each linked node's links and one peer for its set."""
     vectors = _matrix(tile["vector"].combine_chunks())
@@ -214,7 +260,7 @@ def _candidates(
 
     Two vectors may be on several lists together. Only the lowest of those pivots takes the pair.
     """
-    pivots = tile["pivots"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    pivots = _unpacked(tile["pivots"], index.pivot_type).astype(np.int32)
     listed = pivots[:, : index.listed]
     # Other entries get a number that is the row's own, and so shared with nobody.
     lower_lists = np.where(listed < tile["pivot"][0].as_py(), listed, ~np.c_[: len(tile)])
@@ -257,6 +303,11 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return np.ldexp(rows, -exponents)
 
 
+def _unpacked(column: pa.ChunkedArray, kind: DTypeLike) -> np.ndarray:
+    """Byte strings of one length as rows of numbers."""
+    return np.frombuffer(b"".join(column.to_numpy()), kind).reshape(len(column), -1)
+
+
 def _unit_rows(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
