@@ -5,14 +5,15 @@ The lengths of the lines are summed over a sliding window. Running text shows as
 curve: it surges past a threshold where an article begins, and dives to zero where it ends.
 
 Since pages are often minified, the lines come from tags and not from the line breaks of the source.
-What a page itself marks as a menu, an advert or the like is blanked along with scripts and styles.
+What a page itself marks as a menu, an advert or the like is blanked along with scripts and styles,
+unless the mark lies around the whole story, as a form around the page or an unclosed menu does.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -26,6 +27,8 @@ WINDOW_LINES = 3
 SURGE_CHARS = 80
 # A hill is kept if it has this share of the text of the largest one.
 MIN_HILL_SHARE = 0.5
+# A story is looked for under this many nested marks of furniture at most.
+MAX_WRAPPERS = 8
 
 # HTML elements by the part that they play.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -34,7 +37,8 @@ _BLOCKS = frozenset(
     "pre summary td th tr ul".split()
 )
 _CONTENT = frozenset("article main".split())
-_LAYOUT = _CONTENT | frozenset("aside body center div footer form header nav section table".split())
+_BOXES = frozenset("aside center div form section table".split())
+_LAYOUT = _CONTENT | _BOXES | frozenset("body footer header nav".split())
 _FURNITURE = frozenset(
     "aside audio button canvas dialog footer form header iframe menu nav noscript object script "
     "select style svg template textarea title video".split()
@@ -57,6 +61,8 @@ _FURNITURE_WORDS = frozenset(
     "sponsored subscribe".split()
 )
 _QUALIFIERS = frozenset("category has no tag with without".split())
+# Words that make a header the story's own, which holds the headline.
+_STORY_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{500,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -76,13 +82,23 @@ def with_main_text(
     repeated rows stay, and an empty table gives an empty result.
     """
 
-    def extract(page: str) -> list[str]:
-        stripper = _Stripper(window_lines)
+    def blocks_of(page: str, stripper: _Stripper) -> list[str]:
         lines = stripper.lines_of(page)
         lengths = [line.length for line in lines]
         ranges = text_ranges(lengths, window_lines, surge_chars, stripper.headline)
         return [line.text for start, stop in ranges for line in lines[start:stop] if line.length]
 
+    def is_story(blocks: Sequence[str]) -> bool:
+        return sum(map(len, blocks)) >= surge_chars
+
+    def extract(page: str) -> list[str]:
+        stripper = _Stripper(window_lines)
+        blocks = blocks_of(page, stripper)
+        if stripper.headline is not None or is_story(blocks) or not stripper.wrappers:
+            return blocks
+        unwrapped = blocks_of(page, _Stripper(window_lines, unmarked=stripper.wrappers))
+        return unwrapped if is_story(unwrapped) else blocks
+
     def compute(sources: pa.Array) -> list[list[list[str]]]:
         return [[extract(page) for page in as_strings(sources)]]
 
@@ -114,31 +130,43 @@ def text_ranges(
 
 
 class _Line(NamedTuple):
-    """A block of text, what it adds to the curve, and the innermost content element around it."""
+    """A block of text, what it adds to the curve, and the content element and article around it."""
 
     text: str = ""
     length: int = 0
     content: str = ""
+    article: int = 0
 
 
 class _Element(NamedTuple):
-    """An open element, with what holds for the text in it. ``block`` is the innermost block."""
+    """An open element, with what holds for the text in it.
+
+    Elements are numbered from 1. ``block``, ``content`` and ``article`` are the innermost of their
+    kind, and ``marks`` has the numbers of the elements that make the text furniture.
+    """
 
     tag: str = ""
     block: str = ""
     content: str = ""
-    is_furniture: bool = False
+    article: int = 0
+    marks: tuple[int, ...] = ()
     is_link: bool = False
     first_line: int = 0
+    number: int = 0
 
 
 class _Stripper(HTMLParser):
-    """Turns one page into lines, and notes which of them is the ``headline``."""
+    """Turns one page into lines, and notes which of them is the ``headline``.
 
-    def __init__(self, window: int) -> None:
+    The elements whose numbers are in ``unmarked`` do not count as furniture.
+    """
+
+    def __init__(self, window: int, unmarked: Collection[int] = ()) -> None:
         super().__init__()
         self.headline: int | None = None
         self._window = window
+        self._unmarked = unmarked
+        self._elements = 0
         self._is_set_off = False
         self._lines: list[_Line] = []
         self._last_text = 0
@@ -146,18 +174,31 @@ class _Stripper(HTMLParser):
         self._link_chars = 0
         self._open = [_Element()]
         self._open_counts: Counter[str] = Counter()
-        self._headlined: set[str] = set()
+        self._headings: list[_Element] = []
+        self._certain_marks: set[int] = set()
+        self._hidden_chars: Counter[tuple[int, ...]] = Counter()
+
+    @property
+    def wrappers(self) -> tuple[int, ...]:
+        """Of the marks that hide a headline and may be mistaken, those that hide the most text."""
+        doubtful = filter(self._certain_marks.isdisjoint, (each.marks for each in self._headings))
+        return max(doubtful, key=lambda marks: self._hidden_chars[marks], default=())
 
     def lines_of(self, page: str) -> list[_Line]:
-        """If the headline is in an article or the main element, what lies outside is blank."""
+        """If the headline is in an article or the main element, what lies outside is blank.
+
+        Articles beside or within an article with a headline are teasers or comments, so blank too.
+        """
         # The parser rejects unknown marked sections and endless numbers, which browsers accept.
         self.feed(_ENDLESS_REFERENCE.sub("\ufffd", page.replace("<![", "<! [")))
         self.close()
         self._end_line()
-        if not self._headlined & _CONTENT:
-            return self._lines
-        inside = {"article"} if "article" in self._headlined else _CONTENT
-        return [line if line.content in inside else _Line() for line in self._lines]
+        headlines = [heading for heading in self._headings if not heading.marks]
+        if articles := {headline.article for headline in headlines if headline.article}:
+            return [line if line.article in articles else _Line() for line in self._lines]
+        if any(headline.content for headline in headlines):
+            return [line if line.content else _Line() for line in self._lines]
+        return self._lines
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         while tag in _ENDED_BY.get(self._open[-1].block, ()):
@@ -168,19 +209,23 @@ class _Stripper(HTMLParser):
             self._leave_blanks(tag, outer)
         if tag in _VOID:
             return
+        self._elements += 1
         element = _Element(
             tag,
-            tag if is_block else outer.block,
-            tag if tag in _CONTENT else outer.content,
-            tag != "main" and (outer.is_furniture or _is_furniture(tag, dict(attrs), outer)),
-            tag == "a" or outer.is_link,
-            len(self._lines),
+            block=tag if is_block else outer.block,
+            content=tag if tag in _CONTENT else outer.content,
+            article=self._elements if tag == "article" else outer.article,
+            marks=self._marks(tag, dict(attrs), outer),
+            is_link=tag == "a" or outer.is_link,
+            first_line=len(self._lines),
+            number=self._elements,
         )
         self._open.append(element)
         self._open_counts[tag] += 1
-        if tag == "h1" and not element.is_furniture:
-            self._headlined.add(element.content)
-            self.headline, self._is_set_off = len(self._lines), False
+        if tag == "h1":
+            self._headings.append(element)
+            if not element.marks:
+                self.headline, self._is_set_off = len(self._lines), False
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS or tag in _LAYOUT:
@@ -190,25 +235,49 @@ class _Stripper(HTMLParser):
                 self._end_line()
             closed = self._open.pop()
             self._open_counts[closed.tag] -= 1
-            if not closed.is_furniture:
+            if self._is_gap_in_story(closed):
+                del self._lines[closed.first_line - 1 :]
+            elif not closed.marks:
                 self._set_off_story(closed)
                 self._leave_blanks(closed.tag, self._open[-1])
             if closed.tag == tag:
+                if tag in _FURNITURE and tag != "form":
+                    self._certain_marks.add(closed.number)
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_furniture:
+        if marks := self._open[-1].marks:
+            self._hidden_chars[marks] += len(data.strip())
+        else:
             self._parts.append(data)
             if self._open[-1].is_link:
                 self._link_chars += len(" ".join(data.split()))
 
+    def _marks(self, tag: str, attrs: dict[str, str | None], outer: _Element) -> tuple[int, ...]:
+        """The marks of the element that has just begun."""
+        if tag in ("html", "body", "main"):
+            return () if tag == "main" else outer.marks
+        if "hidden" in attrs or _INVISIBLE.search(attrs.get("style") or ""):
+            self._certain_marks.add(self._elements)
+        elif self._elements in self._unmarked or not _is_furniture(tag, attrs, outer):
+            return outer.marks
+        return (*outer.marks, self._elements)[:MAX_WRAPPERS]
+
+    def _is_gap_in_story(self, closed: _Element) -> bool:
+        """Whether a box without text, such as a picture or an advert, lies amid the story."""
+        outer = self._open[-1]
+        if self.headline is None or self._is_set_off or outer.marks or outer.content == "article":
+            return False
+        is_amid = outer.first_line <= self.headline <= self._last_text < closed.first_line
+        return is_amid and closed.tag in _BOXES and outer.tag not in ("", "html", "body")
+
     def _end_line(self) -> None:
         """Outside an article, a line that is mostly links counts as blank."""
         if text := " ".join("".join(self._parts).split()):
-            content = self._open[-1].content
+            content, article = self._open[-1].content, self._open[-1].article
             is_menu = content != "article" and 2 * self._link_chars > len(text)
             self._last_text = len(self._lines)
-            self._lines.append(_Line(text, 0 if is_menu else len(text), content))
+            self._lines.append(_Line(text, 0 if is_menu else len(text), content, article))
         self._parts, self._link_chars = [], 0
 
     def _set_off_story(self, closed: _Element) -> None:
@@ -222,20 +291,17 @@ class _Stripper(HTMLParser):
 
     def _leave_blanks(self, tag: str, outer: _Element) -> None:
         """A layout tag leaves a blank line, and the edge of an article a whole window of them."""
-        if tag in _LAYOUT and not outer.is_furniture and outer.content != "article":
+        if tag in _LAYOUT and not outer.marks and outer.content != "article":
             self._lines += [_Line()] * (self._window if tag in _CONTENT else 1)
 
 
 def _is_furniture(tag: str, attrs: dict[str, str | None], outer: _Element) -> bool:
-    """An article's own header is not furniture, because it holds the headline."""
-    if tag in ("html", "body"):
-        return False
-    words = {tag} & _FURNITURE
+    """A story's own header is not furniture, because it holds the headline."""
+    words, is_in_story = {tag} & _FURNITURE, bool(outer.content)
     if attrs:
-        if "hidden" in attrs or _INVISIBLE.search(attrs.get("style") or ""):
-            return True
         for name in " ".join(attrs.get(key) or "" for key in ("class", "id", "role")).split():
             parts = [word.lower() for word in _NAME_WORD.findall(name)]
             if _QUALIFIERS.isdisjoint(parts):
                 words.update(_FURNITURE_WORDS.intersection(parts))
-    return bool(words - {"header"} if outer.content == "article" else words)
+                is_in_story |= not _STORY_WORDS.isdisjoint(parts)
+    return bool(words - {"header"} if is_in_story else words)

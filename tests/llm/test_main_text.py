@@ -47,6 +47,32 @@ PAGES = {
         '<div><div><aside>B</aside></div></div><p><a href="c">C</a></article>',
         ["A", FIRST, "C"],
     ),
+    "form around the page": (
+        f"<form><div class=header><h1>Site</h1></div><div>{BODY}</div><footer>{OTHER}</form>",
+        ARTICLE,
+    ),
+    "misleading class names": (
+        '<div class=masthead><h1>Site</h1></div><div class="content-sidebar-wrap">'
+        f'<article class="comments-open">{BODY}</article><div class=sidebar>{FIRST}</div></div>',
+        ARTICLE,
+    ),
+    "unclosed menu": (f"<nav><ul>{MENU}</ul><article>{BODY}</article><footer>{OTHER}", ARTICLE),
+    "headings in furniture alone": (
+        f"<form><h1>Sign in</h1>Name</form><aside>{BODY}</aside><div hidden>{BODY}</div>",
+        [],
+    ),
+    "comments and teasers as articles": (
+        f"<main><article>{BODY}<section><article>{FIRST}</article></section></article>"
+        f"<article><h2>Next</h2><p>{FIRST * 3}</article></main>",
+        ARTICLE,
+    ),
+    "picture and advert amid the story": (
+        f"<div><h1>A</h1><p>{FIRST}<div><div><img></div></div><p>B"
+        f"<div><div class=ad>{OTHER}</div></div><p>C</div><div>All rights reserved</div>",
+        ["A", FIRST, "B", "C"],
+    ),
+    "header of the main element": (f"<main><header><h1>A</h1></header><p>{FIRST}", ["A", FIRST]),
+    "header of a post": (f"<div><div class=post-header><h1>A</h1></div><p>{FIRST}", ["A", FIRST]),
     "scripts and references": (
         '<style>p>a{}</style><script>x="</p><p>no"</script><!-- <p>no --><![if x]><p title="a>b">'
         " Fish\n&amp;\tch<b>ip</b>s &lt;p&gt; &#233;&#x1F600; &amp;lt; 1 < 2 <br>next",
