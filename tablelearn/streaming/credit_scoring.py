@@ -1,7 +1,8 @@
 """Scoring credit applications with a saved logistic model as they arrive.
 
-There is no state and no shuffle. Spark's file sink records the files of each batch in a log, which
-makes every append count exactly once.
+There is no state and no shuffle. Each line is read and parsed once, and goes to one of two
+partitions of a single table. Spark's file sink records the files of each batch in a log, so a
+batch's scores and quarantined lines appear together, and exactly once.
 """
 
 from __future__ import annotations
@@ -17,39 +18,48 @@ from tablelearn.runtime.frames import small_table
 from tablelearn.storage.files import list_names
 from tablelearn.streaming.runner import start
 
-_SCHEMA = "line_id bigint, model_id bigint, probability double, prediction double"
+_SCORE = "line_id bigint, model_id bigint, probability double, prediction double"
+_REJECTION = "feed string, line_id bigint, line string, field_count int, reason string"
 
 
 def start_credit_scoring(
     lines: DataFrame, saved_models: DataFrame, output: str, follow: bool = False
 ) -> list[StreamingQuery]:
-    """Append a stream's good lines to ``<output>/scores``, and the bad to ``<output>/quarantine``.
+    """Append a stream's lines to ``<output>/lines``, by the ``outcome`` scored or quarantined.
 
-    The model is the usable logistic credit model with the smallest id. Without one, the scoring
-    query is not started, so the applications wait for a later start.
+    The model is the usable logistic credit model with the smallest id. Without one, no query is
+    started, so the applications wait for a later start.
     """
-    tables = {"quarantine": CREDIT.feed.quarantined(lines)}
     saved = usable_models(saved_models, [CREDIT], ["logistic"]).orderBy("model_id").first()
-    if saved is not None:
-        model = LinearModel.of(saved.weights, saved.intercept or 0.0)
-        tables["scores"] = model.classify(CREDIT.compact(lines), CREDIT.layout).selectExpr(
-            "line_id",
-            f"CAST({saved.model_id} AS BIGINT) AS model_id",
-            f"{clamped_sigmoid('score')} AS probability",
-            "prediction",
-        )
-    return [
-        start(
-            rows.writeStream.format("parquet").option("path", f"{output}/{name}"),
-            f"{output}/checkpoint/{name}",
-            follow,
-        )
-        for name, rows in tables.items()
-    ]
+    if saved is None:
+        return []
+    model = LinearModel.of(saved.weights, saved.intercept or 0.0)
+    score = (
+        f"struct(line_id, bigint({saved.model_id}) AS model_id, "
+        f"{clamped_sigmoid('score')} AS probability, prediction)"
+    )
+    outcomes = model.classify(CREDIT.checked(lines), CREDIT.layout).selectExpr(
+        "if(rejection IS NULL, 'scored', 'quarantined') AS outcome",
+        f"if(rejection IS NULL, {score}, NULL) AS scored",
+        "rejection AS quarantined",
+    )
+    writer = outcomes.writeStream.format("parquet").partitionBy("outcome")
+    return [start(writer.option("path", f"{output}/lines"), f"{output}/checkpoint/lines", follow)]
 
 
 def read_credit_scores(spark: SparkSession, output: str) -> DataFrame:
     """The scores stored so far."""
-    if not list_names(spark, f"{output}/scores"):
-        return small_table(spark, [], _SCHEMA)
-    return spark.read.schema(_SCHEMA).parquet(f"{output}/scores")
+    return _read_outcome(spark, output, "scored", _SCORE)
+
+
+def read_credit_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """The bad lines stored so far, each with its reason."""
+    return _read_outcome(spark, output, "quarantined", _REJECTION)
+
+
+def _read_outcome(spark: SparkSession, output: str, outcome: str, fields: str) -> DataFrame:
+    """Read through the table's root, because only there does the sink's log apply."""
+    if not list_names(spark, f"{output}/lines"):
+        return small_table(spark, [], fields)
+    reader = spark.read.schema(f"{outcome} struct<{fields}>, outcome string")
+    return reader.parquet(f"{output}/lines").where(f"outcome = '{outcome}'").select(f"{outcome}.*")

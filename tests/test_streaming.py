@@ -14,7 +14,11 @@ from tablelearn.streaming.classifier_metrics import (
     read_daily_metrics,
     start_daily_metrics,
 )
-from tablelearn.streaming.credit_scoring import read_credit_scores, start_credit_scoring
+from tablelearn.streaming.credit_scoring import (
+    read_credit_quarantine,
+    read_credit_scores,
+    start_credit_scoring,
+)
 from tablelearn.streaming.flight_graph import read_airports, read_edges, start_flight_graph
 from tablelearn.streaming.market_statistics import read_market_statistics, start_market_statistics
 from tablelearn.streaming.runner import await_all, read_stream
@@ -72,7 +76,7 @@ def test_credit_scoring(spark, odd_tables, replay):
     scores = saved_models.classifier_batch_scoring(spark, odd_tables).where("model_id = 1")
     assert_same_table(read_credit_scores(spark, output), scores)
     bad_lines = CREDIT.feed.quarantined(CREDIT.lines(spark, odd_tables))
-    assert_same_table(spark.read.parquet(f"{output}/quarantine"), bad_lines)
+    assert_same_table(read_credit_quarantine(spark, output), bad_lines)
 
 
 def test_credit_scoring_without_a_usable_model(spark, odd_tables, replay):
