@@ -25,14 +25,18 @@ from tablelearn.runtime.threads import side_by_side
 
 # Longer rows are cut into tiles of about this many cells, and each pair of tiles is its own group.
 CELLS_PER_TILE = 256
+# Two heavy columns at the threshold keep about this many products, for an error of a quarter.
+PRODUCTS_AT_THRESHOLD = 16
 
 
-def _thinned(cell: str, key: Sequence[str], columns: int, threshold: float, seed: int) -> str:
-    """SQL for a cell of a unit column after sampling: 0, or the cell over its chance."""
+def _thinned(cell: str, key: Sequence[str], products: float, threshold: float, seed: int) -> str:
+    """SQL for a cell of a unit column after sampling: 0, or the cell over its chance.
+
+    Two heavy columns whose cosine is the ``threshold`` keep so many ``products`` on average.
+    """
     if threshold <= 0:
         raise ValueError(f"the similarity threshold must be positive: {threshold}")
-    oversampling = 10 * math.log(max(columns, 2)) / threshold
-    chance = f"least({double(math.sqrt(oversampling))} * abs({cell}), 1D)"
+    chance = f"least({double(math.sqrt(products / threshold))} * abs({cell}), 1D)"
     return f"if({uniform('thinning', seed, *key)} < {chance}, {cell} / {chance}, 0D)"
 
 
@@ -50,7 +54,7 @@ def sparse_cosines(entries: DataFrame, threshold: float | None = None, seed: int
     )
     unit = norms.attach(cells, ["j"]).selectExpr("i", "j", "val * scale / norm AS val")
     if threshold is not None:
-        thinned = _thinned("val", ["i", "j"], norms.rows, threshold, seed)
+        thinned = _thinned("val", ["i", "j"], PRODUCTS_AT_THRESHOLD, threshold, seed)
         unit = unit.selectExpr("i", "j", f"{thinned} AS val").where("val != 0")
     products = _products_within_rows(long_rows.attach(unit, ["i"], keys_like=cells))
     return summarise(products, ["col_a", "col_b"], cosine="sum(product)")
@@ -122,7 +126,7 @@ class DenseCosines:
     def estimates(self, key: str, threshold: float, seed: int = 0) -> DataFrame:
         """``(i, j, estimate)`` for the pairs that the sample finds. ``key`` identifies a row."""
         cell = f"x / {doubles(np.sqrt(self._squares))}[k]"
-        thinned = _thinned(cell, [key, "k"], self._width, threshold, seed)
+        thinned = _thinned(cell, [key, "k"], 10 * math.log(max(self._width, 2)), threshold, seed)
         sample = f"transform(_vector, (x, k) -> if(x = 0, 0D, {thinned}))"
         return self._pairs(self._gram(sample), "estimate")
 
