@@ -138,10 +138,10 @@ class ClassModel:
         local = self._with_local_scores(texts).drop("text")
         rows = stage(local.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
 
-        # The frequent words are gone, and with them the hot keys of this join.
+        # A word that was rare in training can still be a hot key among the scored texts.
         rare = rows.selectExpr("row", "explode(rare_words) AS word")
         joined = summarise(
-            rare.join(self.vocabulary.table.hint("merge"), "word"),
+            self.vocabulary.with_counts(rare),
             ["row"],
             rare_known="count(1)",
             rare_logs="sum(log10(count + 1))",

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.llm.batches import chunks, only
+from tablelearn.operators.lookup import Lookup
 from tablelearn.runtime.frames import summarise
 from tablelearn.runtime.scratch import stage_measuring
 
@@ -35,11 +36,12 @@ def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A ``table`` of every lower-cased ``word`` and its ``count``, with the totals of both."""
+    """A ``table`` of every lower-cased ``word`` and its ``count``, with its measured totals."""
 
     table: DataFrame
     size: int
     tokens: int
+    table_bytes: int
 
     @classmethod
     def of(cls, docs: DataFrame, text: str = "text") -> Vocabulary:
@@ -50,9 +52,14 @@ class Vocabulary:
             "vocabulary",
             size="count(1)",
             tokens="coalesce(sum(count), 0)",
+            table_bytes="coalesce(sum(24L + length(word)), 0)",
         )
         return cls(table, **totals)
 
+    def with_counts(self, words: DataFrame) -> DataFrame:
+        """The rows whose ``word`` is known, with its ``count``. Hot words are salted."""
+        return Lookup(self.table, self.size, self.table_bytes).attach(words, ["word"], "inner")
+
     def most_frequent(self, limit: int, condition: str) -> pa.Table:
         """Up to ``limit`` frequent words that meet a SQL ``condition``, the most frequent first.
 

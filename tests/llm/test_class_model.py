@@ -13,7 +13,7 @@ from tablelearn.llm import queries
 from tablelearn.llm.class_model import ClassModel
 from tests.llm import support
 from tests.llm.support import documents
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 END = None
 PARTS = {name: [f"{name}{number}" for number in range(12)] for name in ("det", "noun", "verb")}
@@ -79,6 +79,15 @@ def test_scores_follow_the_formula_when_most_counts_are_joined(spark):
     assert {row[1:3] for row in found} == {("row", "a.b")}
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_word_that_was_rare_in_training_may_fill_the_scored_texts(spark):
+    training = documents(spark, [*sentences(0, 50), "seldom"])
+    model = ClassModel.fit(training, classes=2, clustered_words=5, shipped_words=5, max_sweeps=1)
+    scores = model.score(documents(spark, ["seldom " * 300 + "unseen"] * 30))
+    assert "_salt" in plan_of(scores)
+    assert [(row.n_tokens, row.n_known) for row in scores.collect()] == [(302, 301)] * 30
+
+
 def test_exchange_finds_the_parts_of_speech_and_predicts_new_text(spark):
     model = ClassModel.fit(documents(spark, sentences(0, 600)), classes=3, max_sweeps=10)
     groups = {}
