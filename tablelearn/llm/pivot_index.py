@@ -3,6 +3,8 @@
 A vector is described by its nearest pivots, in order. It is listed under the first few of them,
 and two vectors on one list are candidates if their descriptions share enough pivots. Candidates
 are verified by their cosine in double precision, so a link can be missed but is never false.
+The more pivots there are, the less two near vectors agree on the first few, so descriptions and the
+number of lists grow with the pivots, and further until trial pairs at the threshold are found.
 
 The lists hold four-bit sketches in place of vectors. These rule out nearly all candidates and never
 a true link, and a vector itself is sent only to those lists on which it has a candidate left.
@@ -18,7 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement, product
 
 import numpy as np
@@ -47,6 +49,11 @@ _IS_USABLE = (
 _STRIP = 256
 # Pivots are stored in single precision, so their lengths are off by less than this.
 _SINGLE_PRECISION_SLACK = 1e-6
+# Beyond this many pivots, descriptions and the number of lists grow.
+_BASE_PIVOTS = 512
+# They grow on until this share of so many trial pairs are candidates.
+_TRIAL_RECALL = 0.995
+_TRIAL_PAIRS = 2048
 
 
 @dataclass(frozen=True)
@@ -56,8 +63,9 @@ class PivotIndex:
     ``n`` distinct vectors get about ``pivots_per_root * sqrt(n)`` pivots, drawn from them, and
     never more than ``max_pivots``; that bounds what is collected and sent to tasks. A description
     has ``described`` pivots, the first ``listed`` of them list the vector, and candidates share at
-    least ``min_shared``. A task compares two blocks of about ``block_rows`` vectors at most. A
-    family has at least ``min_family`` distinct vectors.
+    least ``min_shared``. The first two are lower bounds, which are raised to keep recall up. A task
+    compares two blocks of about ``block_rows`` vectors at most. A family has at least
+    ``min_family`` distinct vectors.
     """
 
     described: int = 24
@@ -74,6 +82,12 @@ class PivotIndex:
         """The narrowest type that holds the number of any pivot."""
         return np.min_scalar_type(self.max_pivots - 1)
 
+    def widened(self, growth: float) -> PivotIndex:
+        """The same index with ``growth`` times as many described and listed pivots."""
+        return replace(
+            self, described=round(self.described * growth), listed=round(self.listed * growth)
+        )
+
 
 def near_duplicate_vectors(
     table: DataFrame,
@@ -103,6 +117,7 @@ def near_duplicate_vectors(
     )
 
     pivots = _choose_pivots(nodes, found["rows"], min_cosine, index)
+    index = _calibrated(index, pivots, min_cosine)
     described = _described(nodes.select("node", "copies", "vector"), pivots, min_cosine, index)
     members = _with_families(stage(described, "pivot-index"), index)
     implied = members.where("family >= 0").selectExpr("node", "family_rows - copies", "family")
@@ -141,6 +156,55 @@ def _choose_pivots(nodes: DataFrame, rows: int, min_cosine: float, index: PivotI
     return pivots[~is_crowded]
 
 
+def _calibrated(index: PivotIndex, pivots: np.ndarray, min_cosine: float) -> PivotIndex:
+    """Widen the index by the fourth root of its pivots, and on until it finds the trial pairs.
+
+    Vectors that share a direction need more, since only the rest of them ranks the pivots.
+    """
+    growth = max(len(pivots) / _BASE_PIVOTS, 1) ** 0.25
+    trials = _strips(np.arange(min(len(pivots), _TRIAL_PAIRS)))
+    while (wider := index.widened(growth)).listed < len(pivots) - 2:
+        is_found = np.concatenate([_try_pairs(pivots, own, min_cosine, wider) for own in trials])
+        if is_found.mean() >= _TRIAL_RECALL:
+            break
+        growth *= 1.2
+    return wider
+
+
+def _try_pairs(
+    pivots: np.ndarray, own: np.ndarray, min_cosine: float, index: PivotIndex
+) -> np.ndarray:
+    """Whether each ``own`` pivot and a point at ``min_cosine`` from it would be candidates.
+
+    The point lies towards the next pivot, and so amid the data. Neither pivot describes the pair.
+    """
+    starts, rows = pivots[own], np.arange(len(own))
+    cosines = starts @ pivots.T
+    cosines[rows, own] = -np.inf
+    towards = cosines.argmax(axis=1)
+    across = pivots[towards] - cosines[rows, towards, None] * starts
+    across /= np.linalg.norm(across, axis=1, keepdims=True).clip(_SINGLE_PRECISION_SLACK)
+    ranked = []
+    for units in (starts, min_cosine * starts + math.sqrt(1 - min_cosine**2) * across):
+        remoteness = -units @ pivots.T
+        remoteness[rows, own] = remoteness[rows, towards] = np.inf
+        ranked.append(_lowest(remoteness, min(index.described, len(pivots) - 2)))
+
+    def shared(count: int) -> np.ndarray:
+        both = np.sort(np.hstack([each[:, :count] for each in ranked]))
+        return (np.diff(both) == 0).sum(axis=1)
+
+    needed = min(index.min_shared, ranked[0].shape[1])
+    return (shared(index.listed) > 0) & (shared(index.described) >= needed)
+
+
+def _lowest(rows: np.ndarray, count: int) -> np.ndarray:
+    """The places of the ``count`` lowest numbers of each row, the lowest first."""
+    best = np.argpartition(rows, count - 1, axis=1)[:, :count]
+    order = np.take_along_axis(rows, best, axis=1).argsort(axis=1)
+    return np.take_along_axis(best, order, axis=1).astype(np.int32)
+
+
 def _described(
     nodes: DataFrame, pivots: np.ndarray, min_cosine: float, index: PivotIndex
 ) -> DataFrame:
@@ -152,10 +216,7 @@ def _described(
     core_cosine = math.cos(math.acos(min_cosine) / 2) + _SINGLE_PRECISION_SLACK
 
     def nearest(units: np.ndarray) -> np.ndarray:
-        remoteness = -units.astype(np.float32) @ pivots[:, : units.shape[1]].T
-        best = np.argpartition(remoteness, count - 1, axis=1)[:, :count]
-        order = np.take_along_axis(remoteness, best, axis=1).argsort(axis=1)
-        return np.take_along_axis(best, order, axis=1).astype(np.int32)
+        return _lowest(-units.astype(np.float32) @ pivots[:, : units.shape[1]].T, count)
 
     def describe(vectors: pa.Array) -> list:
         whole, lengths = _unit_rows(_matrix(vectors)), vectors.value_lengths().to_numpy()

@@ -3,9 +3,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tablelearn.llm import queries
+from tablelearn.llm import pivot_index, queries
 from tablelearn.llm.pivot_index import PivotIndex, near_duplicate_vectors
 from tablelearn.runtime.frames import small_table
 from tests.llm import support
@@ -41,6 +42,32 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert (found <= wanted).all() and found.sum() >= 0.98 * wanted.sum() > 0
 
 
+@pytest.mark.parametrize("rows", [100_000, 10_000_000])
+def test_recall_in_a_loose_cloud_with_the_pivots_of_a_large_table(
+    spark, monkeypatch, record_property, rows
+):
+    draws = np.random.default_rng(2)
+    rotation, _ = np.linalg.qr(draws.normal(size=(64, 64)))
+
+    def in_cloud(own):
+        return np.c_[np.full(len(own), math.sqrt(0.7)), math.sqrt(0.3) * unit(own)] @ rotation
+
+    size = round(PivotIndex().pivots_per_root * math.sqrt(rows))
+    drawn = in_cloud(draws.normal(size=(size, 63)))
+    sample = {"vector": list(drawn), "digest_high": range(size), "digest_low": range(size)}
+    pivots = pivot_index._choose_pivots(
+        spark.createDataFrame(pa.table(sample)), size, 0.9, PivotIndex(pivots_per_root=size)
+    )
+    monkeypatch.setattr(pivot_index, "_choose_pivots", lambda *_: pivots)
+    # Both ends of a pair lie in the cloud, which accounts for 0.7 of their cosine of 0.9001.
+    own = unit(draws.normal(size=(1000, 63)))
+    vectors = in_cloud(np.vstack([own, neighbours(draws, own, 0.2001 / 0.3)]))
+    groups = near_duplicate_vectors(vectors_table(spark, enumerate(vectors))).orderBy("vec_id")
+    found, wanted = groups.toArrow()["n_links"].to_numpy(), true_links(vectors).sum(axis=1)
+    record_property("recall", found.sum() / wanted.sum())
+    assert (found <= wanted).all() and found.sum() >= 0.99 * wanted.sum() > 0
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("min_family", [50, 5000])
 def test_near_copies_with_half_of_the_rows(spark, min_family):
