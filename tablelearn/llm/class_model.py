@@ -3,16 +3,16 @@
     P(word | previous word) = P(class | previous class) * P(word | class)
 
 Tokens are the words of a text, with A-Z in lower case, and then one end mark. Every word of the
-training texts keeps its own count. For clustering, each frequent word is a *unit* of its own, and
-the rarer words, whose few neighbours say little, form units by their last bytes. So every bigram
-counts and every word has a class, even an unseen one, while the class map has a fixed size.
+training texts keeps its own count. For clustering, each word that was seen a few times is a *unit*
+of its own, however many there are. Words that were barely seen, whose neighbours say little, form
+units by their last bytes. So every bigram counts and every word has a class, even an unseen one.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,15 +21,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.llm.batches import Numbered, chunks, only, with_computed
+from tablelearn.llm.batches import Numbered, only, with_computed
 from tablelearn.llm.exchange import END, exchange_classes
 from tablelearn.llm.words import COUNTING_CHUNK_BYTES, Vocabulary, lower_words
+from tablelearn.operators.lookup import Lookup
+from tablelearn.operators.running import running_totals
 from tablelearn.runtime.frames import summarise
-from tablelearn.runtime.scratch import stage
+from tablelearn.runtime.scratch import stage, stage_measuring
 
 _ENDING_BYTES = 3
 _ENDING_UNITS = 1024
+# Units are the end mark, then the endings, then the words.
+_FIRST_WORD = 1 + _ENDING_UNITS
 _MAX_SHIPPED_WORD_BYTES = 64
+# Paths are long, and a reader holds up to a row group of them.
+_PATH_OPTIONS = {"parquet.block.size": str(16 << 20), "compression": "zstd"}
 _SCORES = ["n_tokens", "n_known", "unigram_score", "score", "perplexity"]
 
 
@@ -41,20 +47,12 @@ class Lexicon:
     counts: np.ndarray
     clustered: int
 
-    @property
-    def units(self) -> int:
-        """The number of units: the end mark, then the clustered words, then the endings."""
-        return 1 + self.clustered + _ENDING_UNITS
-
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The unit of each word, and its count if it is frequent, or else 0."""
+        """The unit and count of each frequent word. Any other gets its ending's unit, and 0."""
         places = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
         is_rare = places >= self.clustered
-        endings = pc.binary_slice(words.filter(is_rare), -_ENDING_BYTES, 1 << 31)
-        endings = endings.dictionary_encode()
-        hashes = np.fromiter(map(zlib.crc32, endings.dictionary.to_pylist()), np.int64)
-        units = places + 1
-        units[is_rare] = 1 + self.clustered + hashes[endings.indices.to_numpy()] % _ENDING_UNITS
+        units = places + _FIRST_WORD
+        units[is_rare] = _ending_units(words.filter(is_rare))
         return units, np.append(self.counts, 0)[places]
 
 
@@ -62,11 +60,13 @@ class Lexicon:
 class ClassModel:
     """A fitted model. Both factors are smoothed by adding one to every count.
 
-    ``classes`` has the class of each unit, and ``transitions`` the log10 of P(class | previous).
+    ``words`` is the table of every training word's count and class. ``classes`` has the class of
+    each unit that the lexicon gives, and ``transitions`` the log10 of P(class | previous).
     ``class_totals`` are the denominators of P(word | class); they leave room for one unseen word.
     """
 
     vocabulary: Vocabulary
+    words: Lookup
     documents: int
     lexicon: Lexicon
     classes: np.ndarray
@@ -78,34 +78,47 @@ class ClassModel:
         cls,
         docs: DataFrame,
         classes: int = 64,
-        clustered_words: int = 4096,
+        min_count: int = 5,
         shipped_words: int = 1 << 18,
         max_sweeps: int = 6,
         text: str = "text",
     ) -> ClassModel:
         """Learn from all tokens of all rows, a null text being an end mark alone.
 
-        The counts of up to ``shipped_words`` words travel with the tasks, and the others are joined
-        when needed, which gives the same scores. Without rows, all classes are equally likely.
+        Every word with ``min_count`` tokens or more is clustered by its own neighbours. The counts
+        and classes of up to ``shipped_words`` words travel with the tasks, and the others are
+        joined, which gives the same scores. Without rows, all classes are equally likely.
         """
         texts = only(docs, text=text)
         vocabulary = Vocabulary.of(texts)
         frequent = vocabulary.most_frequent(
-            max(shipped_words, clustered_words), f"length(word) <= {_MAX_SHIPPED_WORD_BYTES}"
-        )
-        lexicon = Lexicon(
-            frequent["word"].combine_chunks(),
-            frequent["count"].to_numpy(),
-            min(clustered_words, len(frequent)),
+            shipped_words, f"length(word) <= {_MAX_SHIPPED_WORD_BYTES}"
         )
+        counts = frequent["count"].to_numpy()
+        lexicon = Lexicon(frequent["word"].combine_chunks(), counts, int(sum(counts >= min_count)))
+        shipped = np.arange(_FIRST_WORD + lexicon.clustered, dtype=np.int32)
+
+        own = _word_units(vocabulary.table.where(F.col("count") >= min_count))
+        joined = own.select("word", "count", "unit AS label")
+        paths = _with_paths(texts, lexicon, shipped, joined).select("path")
+        units = _FIRST_WORD + own.rows
         assigned, pairs = exchange_classes(
-            _bigram_counts(texts, lexicon), lexicon.units, classes, max_sweeps
+            paths, vocabulary.tokens, units, _FIRST_WORD, classes, max_sweeps
         )
+
+        rare = vocabulary.table.where(F.col("count") < min_count)
+        by_ending = with_computed(rare, ["word"], "unit int", lambda each: [_ending_units(each)])
+        classed = Lookup(assigned, units, 16 * units).attach(own.table.union(by_ending), ["unit"])
+        table = stage(classed.drop("unit"), "word-classes")
+        words = Lookup(table, vocabulary.size, vocabulary.table_bytes + 8 * vocabulary.size)
+        known = assigned.where(F.col("unit") < len(shipped)).toArrow().sort_by("unit")
+        sizes = table.groupBy("word_class").count().toArrow()
+        members = np.bincount(sizes["word_class"].to_numpy(), sizes["count"].to_numpy(), len(pairs))
         tokens = pairs.sum(axis=1)
-        words = np.bincount(assigned, _words_per_unit(vocabulary, lexicon), len(pairs))
-        class_totals = tokens + words + 1
+        class_totals = tokens + members + 1
         transitions = np.log10((pairs + 1) / (tokens[:, None] + len(pairs)))
-        return cls(vocabulary, int(tokens[END]), lexicon, assigned, transitions, class_totals)
+        labels = known["word_class"].to_numpy().astype(np.min_scalar_type(classes))
+        return cls(vocabulary, words, int(tokens[END]), lexicon, labels, transitions, class_totals)
 
     @property
     def train_tokens(self) -> int:
@@ -114,14 +127,7 @@ class ClassModel:
 
     def word_classes(self) -> DataFrame:
         """Every training ``word`` with its ``count`` and ``word_class``."""
-        lexicon, classes = self.lexicon, self.classes
-        assigned = with_computed(
-            self.vocabulary.table,
-            ["word"],
-            "word_class int",
-            lambda words: [classes[lexicon.look_up(words)[0]]],
-        )
-        return assigned.withColumn("word", F.col("word").cast("string"))
+        return self.words.table.withColumn("word", F.col("word").cast("string"))
 
     def score(
         self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), text: str = "text"
@@ -135,24 +141,24 @@ class ClassModel:
         """
         kept = Numbered(only(docs, **{name: name for name in keep}))
         texts = only(docs, **{kept.name_of(name): name for name in keep}, text=text)
-        local = self._with_local_scores(texts).drop("text")
-        rows = stage(local.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
-
-        # A word that was rare in training can still be a hot key among the scored texts.
-        rare = rows.selectExpr("row", "explode(rare_words) AS word")
-        joined = summarise(
-            self.vocabulary.with_counts(rare),
-            ["row"],
-            rare_known="count(1)",
-            rare_logs="sum(log10(count + 1))",
-        )
+        words = self.words.select("word", "count", "word_class AS label")
+        kind, steps = self.classes.dtype, self.transitions - np.log10(self.class_totals)
+
+        def compute(paths: pa.Array) -> list:
+            lengths = pc.binary_length(paths).to_numpy() // kind.itemsize
+            path = np.append(END, np.frombuffer(b"".join(paths.to_pylist()), kind))
+            starts = lengths.cumsum() - lengths
+            return [lengths, np.add.reduceat(steps[path[:-1], path[1:]], starts)]
+
+        paths = _with_paths(texts, self.lexicon, self.classes, words)
+        rows = with_computed(paths, ["path"], "n_tokens bigint, class_terms double", compute)
         distinct = self.vocabulary.size + bool(self.documents)
         log_total = math.log10(self.train_tokens + distinct + 1)
-        log_counts = F.expr("log_counts + coalesce(rare_logs, 0)")
+        log_counts = F.col("log_counts") + math.log10(self.documents + 1)
         score = log_counts + F.col("class_terms")
-        scored = rows.join(joined.hint("merge"), "row", "left").withColumns(
+        scored = rows.withColumns(
             {
-                "n_known": F.expr("n_known + coalesce(rare_known, 0)"),
+                "n_known": F.col("n_known") + int(self.documents > 0),
                 "unigram_score": log_counts - F.col("n_tokens") * log_total,
                 "score": score,
                 "perplexity": F.pow(10.0, -score / F.col("n_tokens")),
@@ -160,57 +166,77 @@ class ClassModel:
         )
         return kept.restore(scored, _SCORES)
 
-    def _with_local_scores(self, texts: DataFrame) -> DataFrame:
-        """Add all that the lexicon can tell, and the words whose counts remain to be joined."""
-        lexicon, classes, ends = self.lexicon, self.classes, self.documents
-        steps = self.transitions - np.log10(self.class_totals)
-
-        def compute(chunk: pa.Array) -> list:
-            words, owners = lower_words(chunk)
-            units, counts = lexicon.look_up(words)
-            lengths = np.bincount(owners, minlength=len(chunk)) + 1
-            path = classes[_with_ends(units, owners, len(chunk))]
-            missing = np.bincount(owners[counts == 0], minlength=len(chunk))
-            return [
-                lengths,
-                lengths - missing - (ends == 0),
-                np.bincount(owners, np.log10(counts + 1), len(chunk)) + math.log10(ends + 1),
-                np.add.reduceat(steps[path[:-1], path[1:]], lengths.cumsum() - lengths),
-                pa.ListArray.from_arrays(np.append(0, missing.cumsum()), words.filter(counts == 0)),
-            ]
-
-        outputs = (
-            "n_tokens bigint, n_known bigint, log_counts double, class_terms double, "
-            "rare_words array<binary>"
-        )
-        return with_computed(texts, ["text"], outputs, compute, COUNTING_CHUNK_BYTES)
-
 
-def _with_ends(units: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
-    """The units of all texts in one sequence, with an end mark at its start and after each text."""
-    sequence = np.full(len(units) + texts + 1, END, np.int64)
-    sequence[np.arange(len(units)) + owners + 1] = units
-    return sequence
+def _with_paths(texts: DataFrame, lexicon: Lexicon, labels: np.ndarray, words: Lookup) -> DataFrame:
+    """Replace ``text`` by ``path``, the packed label of each token, and sum up its known words.
 
+    ``labels`` has one for each unit that the lexicon gives. Words outside the lexicon are joined to
+    ``words(word, count, label)``, and keep the label of their ending if they are not there either.
+    """
+    kind = labels.dtype
+
+    def look_up(chunk: pa.Array) -> list:
+        tokens, owners = lower_words(chunk)
+        units, counts = lexicon.look_up(tokens)
+        lengths = np.bincount(owners, minlength=len(chunk))
+        starts, is_rare = lengths.cumsum() - lengths, counts == 0
+        missing = np.bincount(owners[is_rare], minlength=len(chunk))
+        offsets = np.append(0, missing.cumsum())
+        places = (np.flatnonzero(is_rare) - starts[owners[is_rare]]).astype(np.int32)
+        return [
+            [own.tobytes() + labels[END].tobytes() for own in np.split(labels[units], starts[1:])],
+            lengths - missing,
+            np.bincount(owners, np.log10(counts + 1), len(chunk)),
+            pa.ListArray.from_arrays(offsets, tokens.filter(is_rare)),
+            pa.ListArray.from_arrays(offsets, places),
+        ]
+
+    def fill_in(paths: pa.Array, found: pa.Array) -> list:
+        lengths = pc.binary_length(paths).to_numpy() // kind.itemsize
+        starts = lengths.cumsum() - lengths
+        path = np.frombuffer(b"".join(paths.to_pylist()), kind).copy()
+        places, joined = (field.to_numpy() for field in found.flatten().flatten())
+        path[np.repeat(starts, found.value_lengths().fill_null(0)) + places] = joined
+        return [[own.tobytes() for own in np.split(path, starts[1:])]]
+
+    outputs = "path binary, n_known bigint, log_counts double, word array<binary>, place array<int>"
+    local = with_computed(texts, ["text"], outputs, look_up, COUNTING_CHUNK_BYTES).drop("text")
+    rows = stage(local.withColumn("row", F.monotonically_increasing_id()), "paths", _PATH_OPTIONS)
+
+    # A word that was rare in training can still be a hot key among the scored texts.
+    rare = rows.selectExpr("row", "inline(arrays_zip(word, place))")
+    joined = summarise(
+        words.attach(rare, ["word"], "inner"),
+        ["row"],
+        rare_known="count(1)",
+        rare_logs="sum(log10(count + 1))",
+        found="collect_list(struct(place, label))",
+    )
+    whole = rows.join(joined.hint("merge"), "row", "left").selectExpr(
+        *texts.drop("text").columns,
+        "n_known + coalesce(rare_known, 0) AS n_known",
+        "log_counts + coalesce(rare_logs, 0) AS log_counts",
+        *("path", "found"),
+    )
+    return with_computed(whole, ["path", "found"], "path binary", fill_in).drop("found")
 
-def _bigram_counts(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """How often each unit is followed by each other unit."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, COUNTING_CHUNK_BYTES):
-            words, owners = lower_words(chunk.column(0))
-            sequence = _with_ends(lexicon.look_up(words)[0], owners, len(chunk))
-            pairs = sequence[:-1] * lexicon.units + sequence[1:]
-            yield pa.record_batch([*np.unique(pairs, return_counts=True)], ["pair", "count"])
 
-    partial = texts.mapInArrow(count, "pair bigint, count bigint")
-    return summarise(partial, ["pair"], count="sum(count)").selectExpr(
-        f"int(pair DIV {lexicon.units}) AS first", f"int(pair % {lexicon.units}) AS second", "count"
+def _word_units(words: DataFrame) -> Lookup:
+    """Give each word a ``unit``, in an order that begins like the lexicon's."""
+    keyed = words.selectExpr(
+        "*", f"length(word) > {_MAX_SHIPPED_WORD_BYTES} AS is_long", "-count AS rarity"
+    )
+    ranked = running_totals(keyed, [], ["is_long", "rarity", "word"], place="1")
+    table, found = stage_measuring(
+        ranked.selectExpr("word", "count", f"int(running_place + {_FIRST_WORD - 1}) AS unit"),
+        "word-units",
+        rows="count(1)",
+        size="coalesce(sum(32L + length(word)), 0)",
     )
+    return Lookup(table, **found)
 
 
-def _words_per_unit(vocabulary: Vocabulary, lexicon: Lexicon) -> np.ndarray:
-    words = vocabulary.table.select("word")
-    units = with_computed(words, ["word"], "unit int", lambda each: [lexicon.look_up(each)[0]])
-    counted = units.groupBy("unit").count().toArrow()
-    return np.bincount(counted["unit"].to_numpy(), counted["count"].to_numpy(), lexicon.units)
+def _ending_units(words: pa.Array) -> np.ndarray:
+    endings = pc.binary_slice(words, -_ENDING_BYTES, 1 << 31).dictionary_encode()
+    hashes = np.fromiter(map(zlib.crc32, endings.dictionary.to_pylist()), np.int64)
+    return 1 + hashes[endings.indices.to_numpy()] % _ENDING_UNITS

@@ -1,133 +1,312 @@
 """Exchange clustering of words by their neighbours (Kneser and Ney, 1993).
 
 Each sweep takes every unit out of its class and puts it where the likelihood of the class bigram
-model gains most. As in the distributed form of Uszkoreit and Brants (2008), one job per sweep sums
-the bigrams over the current classes, and a unit's neighbours keep those classes until the next
-sweep. Only that summary is collected: ``2 * classes`` numbers per unit, whatever the corpus.
+model gains most. As in the distributed form of Uszkoreit and Brants (2008), each sweep sums the
+bigrams over the current classes, and a unit's neighbours keep those classes until the next one.
+A task moves one block of units against its own copy of the class counts.
+
+Bigrams and classes stay in tables, packed into arrays. Only the class counts are collected, and
+once the contexts of the first block, from which the classes get their founders.
 """
 
 from __future__ import annotations
 
+import struct
+from collections.abc import Callable, Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablelearn.llm.batches import with_computed
+from tablelearn.llm.batches import chunks, with_computed
+from tablelearn.operators.lookup import Lookup, shuffle_partitions
 from tablelearn.runtime.frames import summarise
 from tablelearn.runtime.scratch import stage
 
 # The unit that marks the end of a text, and the class that it has to itself.
 END = 0
+# Units are moved in blocks of this many, and their classes are looked up in pages of blocks.
+_BLOCK = 1 << 13
+_PAGE = 64 * _BLOCK
+# Up to this many units, every task gets all pages, and the bigrams need no shuffle to meet them.
+_BROADCAST_UNITS = 16 * _PAGE
+# Arrays of this length or more are compressed.
+_LONG_ARRAY = 2048
+# The bigrams of about this many tokens are merged at a time.
+_SHARD_TOKENS = 1 << 20
+# Units that make up no more than this share of all bigrams move in one step.
+_STEP_SHARE = 1e-4
 # Sweeps end when the log likelihood per token gains less than this.
 _MIN_GAIN = 1e-3
-# A unit's row can be long, and a reader holds up to a row group of them.
-_SMALL_ROW_GROUPS = {"parquet.block.size": str(4 << 20)}
+# Rows are long, and a reader holds up to a row group of them.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": str(4 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.enable.dictionary": "false",
+}
+_HEADER = "<BI"
+_PACKED = "part bigint, keys binary, counts binary"
 
 
 def exchange_classes(
-    bigrams: DataFrame, units: int, classes: int, max_sweeps: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Cluster the units of ``bigrams(first, second, count)``, numbered from 0, into classes.
+    paths: DataFrame, tokens: int, units: int, first_word: int, classes: int, max_sweeps: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Cluster ``units``, numbered from 0 and falling in frequency from ``first_word`` on.
 
-    Returns the class of each unit and the counts of the class bigrams. Classes run from 1 to
-    ``classes``, besides ``END``. Ties go to the lowest number, so the result is repeatable.
+    Each ``path`` packs the units of a text, ``END`` last, as 32-bit numbers; in all there are about
+    ``tokens``. Returns the table of each ``unit`` and its ``word_class``, and the counts of the
+    class bigrams. Classes run from 1 to ``classes``, besides ``END``. Ties go to the lowest number,
+    so the result is repeatable.
     """
-    neighbours = stage(_neighbour_lists(bigrams, units), "neighbours", _SMALL_ROW_GROUPS)
-    totals = neighbours.select("unit", "total").toArrow()
-    frequencies = np.bincount(totals["unit"].to_numpy(), totals["total"].to_numpy(), units)
-    order = np.argsort(-frequencies, kind="stable")
-    order = order[order != END]
-    # Before there are classes, the most frequent units serve to tell contexts apart.
-    assigned = np.full(units, END)
-    assigned[order] = np.minimum(np.arange(1, units), classes)
-    landmarks = _class_contexts(neighbours, assigned, classes + 1)
-    assigned[order] = _first_classes(landmarks[order], classes)
-
-    contexts = _class_contexts(neighbours, assigned, classes + 1)
+    spark, width = paths.sparkSession, 2 * (classes + 1)
+    bigrams = stage(_bigrams(paths, tokens // _SHARD_TOKENS + 1), "bigrams", _SMALL_ROW_GROUPS)
+
+    def summed(assigned: DataFrame) -> tuple[DataFrame, np.ndarray]:
+        blocks = _class_contexts(bigrams, stage(assigned, "classes"), units, width)
+        blocks = stage(blocks, "contexts", _SMALL_ROW_GROUPS)
+        cells = blocks.select(F.posexplode("by_class")).groupBy("pos").sum("col").toArrow()
+        table = np.bincount(*(column.to_numpy() for column in cells.columns))
+        return blocks, table.reshape(-1, width)
+
+    # Before there are classes, the most frequent words serve to tell contexts apart.
+    landmark = (
+        f"CASE WHEN unit = {END} THEN {END} WHEN unit < {first_word} THEN {classes} "
+        f"ELSE int(least(unit - {first_word} + 1, {classes})) END"
+    )
+    own_units = f"sequence(id * {_BLOCK}, least((id + 1) * {_BLOCK}, {units}) - 1)"
+    blocks, _ = summed(
+        spark.range(-(-units // _BLOCK)).selectExpr(
+            "id AS part", f"transform({own_units}, unit -> {landmark}) AS assigned"
+        )
+    )
+    first = blocks.where("part = 0").select("keys", "counts").collect()[0]
+    founders = _founders(_dense(*first, min(units, _BLOCK), width), classes)
+    blocks, table = summed(_moved(blocks, _join_founders, founders))
+
     for _ in range(max_sweeps):
-        moved = _sweep(assigned, contexts, order[frequencies[order] > 0])
-        new_contexts = _class_contexts(neighbours, moved, classes + 1)
-        gain = _likelihood(moved, new_contexts) - _likelihood(assigned, contexts)
+        new_blocks, new_table = summed(_moved(blocks, _sweep, table))
+        gain = _likelihood(new_table) - _likelihood(table)
         if gain > 0:
-            assigned, contexts = moved, new_contexts
+            blocks, table = new_blocks, new_table
         if gain < _MIN_GAIN:
             break
-    return assigned, _by_class(assigned, contexts)[:, : classes + 1]
+    places = blocks.select("part", F.posexplode("assigned"))
+    assigned = places.selectExpr(f"int(part * {_BLOCK} + pos) AS unit", "col AS word_class")
+    return assigned, table[:, : classes + 1]
 
 
-def _neighbour_lists(bigrams: DataFrame, units: int) -> DataFrame:
-    """One row per unit, with at most ``2 * units`` slots: its successors, then its predecessors."""
-    sides = bigrams.selectExpr(
-        f"stack(2, first, second, second, first + {units}) AS (unit, slot)", "count"
-    )
-    return summarise(sides, ["unit"], total="sum(count)", slots="collect_list(struct(slot, count))")
+def _bigrams(paths: DataFrame, shards: int) -> DataFrame:
+    """Every bigram as each of its units sees it, in parts by the page of the neighbour.
+
+    A key holds the unit, the neighbour, and a last bit that is set if the neighbour comes first.
+    """
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            units = np.append(END, np.frombuffer(b"".join(chunk["path"].to_pylist()), np.int32))
+            first, second = units[:-1], units[1:]
+            sides = np.append(first << 32 | second << 1, second << 32 | first << 1 | 1)
+            keys, counts = np.unique(sides, return_counts=True)
+            # A unit with many neighbours runs over into further shards.
+            places = np.arange(len(keys)) - np.searchsorted(keys, keys >> 32 << 32)
+            overflow = places // max(len(keys) // (8 * shards), 64)
+            yield _packed(((keys >> 32) * 7919 + overflow) % shards, keys, counts)
 
+    def merge(shard: pa.Table) -> pa.Table:
+        keys, counts = _sums(*_unpacked(shard))
+        return pa.table(_packed((keys >> 1 & 0x7FFFFFFF) // _PAGE, keys, counts))
 
-def _class_contexts(neighbours: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
-    """For each unit, how often each class follows it, and then how often each class precedes it."""
-    columns, width = np.append(assigned, assigned + classes), 2 * classes
+    return paths.mapInArrow(deal, _PACKED).groupBy("part").applyInArrow(merge, _PACKED)
 
-    def compute(lists: pa.Array) -> list[pa.Array]:
-        slots, counts = (field.to_numpy() for field in lists.flatten().flatten())
-        rows = np.repeat(np.arange(len(lists)), lists.value_lengths())
-        sums = np.bincount(rows * width + columns[slots], counts, len(lists) * width)
-        return [pa.ListArray.from_arrays(np.arange(len(lists) + 1) * width, sums)]
 
-    summed = with_computed(neighbours, ["slots"], "slots array<double>", compute).toArrow()
-    contexts = np.zeros((len(assigned), width))
-    sums = summed["slots"].combine_chunks().flatten().to_numpy()
-    contexts[summed["unit"].to_numpy()] = sums.reshape(-1, width)
-    return contexts
+def _class_contexts(bigrams: DataFrame, assigned: DataFrame, units: int, width: int) -> DataFrame:
+    """For each unit, how often each class follows it, and then how often each class precedes it.
+
+    A row has these contexts for one block, its ``assigned`` classes, and their sums ``by_class``.
+    """
+    blocks = -(-units // _BLOCK)
+    pages = summarise(
+        assigned.selectExpr(f"part DIV {_PAGE // _BLOCK} AS page", "struct(part, assigned) AS own"),
+        ["page"],
+        assigned="flatten(sort_array(collect_list(own)).assigned)",
+    ).withColumnRenamed("page", "part")
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in chunks(batches, 0):
+            (keys, counts), page = _unpacked(row), row["assigned"].flatten().to_numpy()
+            columns = page[(keys >> 1) % _PAGE] + (keys & 1) * (width // 2)
+            cells, counts = _sums((keys >> 32) * width + columns, counts)
+            yield _packed(*np.divmod(cells, _BLOCK * width), counts)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(_BLOCK * width, np.int64)
+        for batch in batches:
+            np.add.at(sums, *_unpacked(batch))
+        cells = np.flatnonzero(sums)
+        yield _packed(np.full(len(cells), batch["part"][0].as_py()), cells, sums[cells])
+
+    def by_class(*columns: pa.Array) -> list:
+        return [[_by_class(*block).ravel() for block in _blocks(*columns, width)]]
+
+    if units <= _BROADCAST_UNITS:
+        paged = bigrams.join(F.broadcast(pages), "part")
+    else:
+        paged = Lookup(pages, blocks, 4 * units).attach(bigrams, ["part"], "inner")
+    # A row is much work for its size, so the tasks are not left to be merged.
+    tasks = min(blocks, shuffle_partitions(assigned.sparkSession))
+    partial = paged.mapInArrow(count, _PACKED).repartition(tasks, "part")
+    contexts = partial.groupBy("part").applyInArrow(merge, _PACKED)
+    joined = contexts.join(assigned.hint("shuffle_hash"), "part", "right")
+    return with_computed(joined, ["assigned", "keys", "counts"], "by_class array<double>", by_class)
 
 
-def _first_classes(contexts: np.ndarray, classes: int) -> np.ndarray:
+def _moved(blocks: DataFrame, move: Callable[..., np.ndarray], table: np.ndarray) -> DataFrame:
+    """The classes that ``move(assigned, contexts, table)`` gives the units of each block."""
+
+    def compute(*columns: pa.Array) -> list:
+        return [[move(*block, table) for block in _blocks(*columns, table.shape[1])]]
+
+    inputs = ["assigned", "keys", "counts"]
+    moved = with_computed(blocks.select("part", *inputs), inputs, "assigned array<int>", compute)
+    return moved.select("part", "assigned")
+
+
+def _founders(contexts: np.ndarray, classes: int) -> np.ndarray:
     """Found each class on the unit that would lose most by joining any founder before it."""
 
     def information(rows: np.ndarray) -> np.ndarray:
         return _x_log_x(rows).sum(axis=1) - _x_log_x(rows.sum(axis=1))
 
-    alone = information(contexts)
-    assigned, losses = np.ones(len(contexts), int), np.full(len(contexts), np.inf)
-    for group in range(1, classes + 1):
+    founders, others = [contexts[END]], np.delete(contexts, END, axis=0)
+    others = others[np.argsort(-others.sum(axis=1), kind="stable")]
+    alone, losses = information(others), np.full(len(others), np.inf)
+    for _ in range(classes):
         founder = losses.argmax()
-        loss = alone + alone[founder] - information(contexts + contexts[founder])
-        assigned[loss < losses], losses = group, np.minimum(losses, loss)
+        founders.append(others[founder])
+        losses = np.minimum(losses, alone + alone[founder] - information(others + others[founder]))
+    return np.array(founders)
+
+
+def _join_founders(assigned: np.ndarray, contexts: np.ndarray, founders: np.ndarray) -> np.ndarray:
+    """Put each unit with the founder that it loses least by joining."""
+    assigned = assigned.copy()
+    for step in _steps(assigned, contexts, np.inf):
+        assigned[step] = _gains(contexts[step], founders).argmax(axis=1)
     return assigned
 
 
-def _sweep(assigned: np.ndarray, contexts: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Move each unit in turn to its best class."""
-    assigned, table = assigned.copy(), _by_class(assigned, contexts)
-    terms, sizes = _x_log_x(table), table.sum(axis=1)
-
-    def add(group: int, context: np.ndarray) -> None:
-        table[group] += context
-        terms[group], sizes[group] = _x_log_x(table[group]), table[group].sum()
-
-    for unit in order:
-        context = contexts[unit]
-        add(assigned[unit], -context)
-        seen = context.nonzero()[0]
-        gains = (_x_log_x(table[:, seen] + context[seen]) - terms[:, seen]).sum(axis=1)
-        gains -= _x_log_x(sizes + context.sum()) - _x_log_x(sizes)
-        gains[END] = -np.inf
-        assigned[unit] = gains.argmax()
-        add(assigned[unit], context)
+def _sweep(assigned: np.ndarray, contexts: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Move each unit to its best class: frequent ones in turn, and rare ones several at a time."""
+    assigned, table = assigned.copy(), table.copy()
+    for step in _steps(assigned, contexts, _STEP_SHARE * table.sum()):
+        own, homes = contexts[step], assigned[step]
+        rows, seen = own.nonzero()
+        cells, sizes = table[homes[rows], seen], table.sum(axis=1)[homes]
+        staying = np.bincount(rows, _x_log_x(cells) - _x_log_x(cells - own[rows, seen]))
+        staying -= _x_log_x(sizes) - _x_log_x(sizes - own.sum(axis=1))
+        gains = _gains(own, table)
+        gains[np.arange(len(step)), homes] = staying
+        assigned[step] = best = gains.argmax(axis=1)
+        np.subtract.at(table, (homes[rows], seen), own[rows, seen])
+        np.add.at(table, (best[rows], seen), own[rows, seen])
     return assigned
 
 
-def _likelihood(assigned: np.ndarray, contexts: np.ndarray) -> float:
+def _steps(assigned: np.ndarray, contexts: np.ndarray, weight: float) -> list[np.ndarray]:
+    """The units that can move, in runs of at most 256 that have about ``weight`` bigrams."""
+    sizes = contexts.sum(axis=1)
+    units = np.flatnonzero((sizes > 0) & (assigned != END))
+    runs = sizes[units].cumsum() // weight + np.arange(len(units)) // 256
+    return np.split(units, _starts(runs))[1:]
+
+
+def _gains(contexts: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """What the log likelihood gains when each context is added to each class."""
+    rows, seen = contexts.nonzero()
+    # Most counts are small and recur, so each is weighed once per column.
+    cells, places = np.unique(contexts[rows, seen] * table.shape[1] + seen, return_inverse=True)
+    counts, columns = np.divmod(cells.astype(np.int64), table.shape[1])
+    terms = _x_log_x(table.T[columns] + counts[:, None]) - _x_log_x(table.T)[columns]
+    sizes = table.sum(axis=1)
+    gains = np.add.reduceat(terms[places], _starts(rows))
+    gains -= _x_log_x(sizes + contexts.sum(axis=1, keepdims=True)) - _x_log_x(sizes)
+    gains[:, END] = -np.inf
+    return gains
+
+
+def _likelihood(table: np.ndarray) -> float:
     """The part of the log likelihood per token that depends on the classes."""
-    table = _by_class(assigned, contexts)
     pairs = table[:, : len(table)]
     return (_x_log_x(pairs).sum() - 2 * _x_log_x(pairs.sum(axis=1)).sum()) / max(pairs.sum(), 1)
 
 
 def _by_class(assigned: np.ndarray, contexts: np.ndarray) -> np.ndarray:
     table = np.zeros((contexts.shape[1] // 2, contexts.shape[1]))
-    np.add.at(table, assigned, contexts)
+    for group in np.unique(assigned):
+        table[group] = contexts[assigned == group].sum(axis=0)
     return table
 
 
+def _blocks(
+    assigned: pa.Array, keys: pa.Array, counts: pa.Array, width: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The classes and the contexts of each block."""
+    for own, *packed in zip(assigned, keys.to_pylist(), counts.to_pylist(), strict=True):
+        yield own.values.to_numpy(), _dense(*packed, len(own), width)
+
+
+def _dense(keys: bytes | None, counts: bytes | None, units: int, width: int) -> np.ndarray:
+    contexts = np.zeros(units * width)
+    if keys is not None:
+        contexts[_decoded(keys).cumsum()] = _decoded(counts)
+    return contexts.reshape(units, width)
+
+
+def _packed(parts: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """One row per part, with the gaps between its ascending keys and with its counts as bytes."""
+    order = np.argsort(parts.astype(np.min_scalar_type(parts.max())), kind="stable")
+    starts = _starts(parts[order])
+    runs = np.split(order, starts[1:])
+    gaps = [_encoded(np.diff(keys[run], prepend=0)) for run in runs]
+    amounts = [_encoded(counts[run]) for run in runs]
+    return pa.record_batch([parts[order[starts]], gaps, amounts], ["part", "keys", "counts"])
+
+
+def _unpacked(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and the counts of all these rows."""
+    keys = [_decoded(gaps).cumsum() for gaps in rows["keys"].to_pylist()]
+    return np.concatenate(keys), np.concatenate([*map(_decoded, rows["counts"].to_pylist())])
+
+
+def _encoded(numbers: np.ndarray) -> bytes:
+    """Numbers that are not negative, in the narrowest type, after its size and their count."""
+    narrow = numbers.astype(np.min_scalar_type(numbers.max()))
+    body = narrow.tobytes()
+    if len(narrow) >= _LONG_ARRAY:
+        body = pa.compress(body, "zstd", asbytes=True)
+    return struct.pack(_HEADER, narrow.itemsize, len(narrow)) + body
+
+
+def _decoded(data: bytes) -> np.ndarray:
+    (size, length), body = struct.unpack_from(_HEADER, data), data[struct.calcsize(_HEADER) :]
+    if length >= _LONG_ARRAY:
+        body = pa.decompress(body, size * length, "zstd", asbytes=True)
+    return np.frombuffer(body, f"u{size}").astype(np.int64)
+
+
+def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of the counts of each."""
+    order = keys.argsort()
+    starts = _starts(keys[order])
+    return keys[order[starts]], np.add.reduceat(counts[order], starts)
+
+
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal numbers begins. None may be negative."""
+    return np.flatnonzero(np.diff(ordered, prepend=-1))
+
+
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))

@@ -48,13 +48,14 @@ def test_counts_and_the_baseline(spark, corpus):
 
 def test_scores_follow_the_formula_when_most_counts_are_joined(spark):
     training = [*(support.prose(seed, 80) for seed in range(20)), *support.ODD_TEXTS]
-    model = ClassModel.fit(
-        documents(spark, training), classes=5, clustered_words=20, shipped_words=30
-    )
+    model = ClassModel.fit(documents(spark, training), classes=5, shipped_words=30)
+    trained = {row.word: row.word_class for row in model.word_classes().collect()}
 
     def class_of(token):
         if token is END:
             return 0
+        if token in trained:
+            return trained[token]
         return model.classes[model.lexicon.look_up(pa.array([token.encode()]))[0][0]]
 
     def steps(text):
@@ -82,7 +83,7 @@ def test_scores_follow_the_formula_when_most_counts_are_joined(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_a_word_that_was_rare_in_training_may_fill_the_scored_texts(spark):
     training = documents(spark, [*sentences(0, 50), "seldom"])
-    model = ClassModel.fit(training, classes=2, clustered_words=5, shipped_words=5, max_sweeps=1)
+    model = ClassModel.fit(training, classes=2, shipped_words=5, max_sweeps=1)
     scores = model.score(documents(spark, ["seldom " * 300 + "unseen"] * 30))
     assert "_salt" in plan_of(scores)
     assert [(row.n_tokens, row.n_known) for row in scores.collect()] == [(302, 301)] * 30
@@ -102,6 +103,19 @@ def test_exchange_finds_the_parts_of_speech_and_predicts_new_text(spark):
     assert good.perplexity == pytest.approx(10 ** (-good.score / 6))
 
 
+def test_every_word_of_a_large_vocabulary_is_classed_by_its_own_neighbours(spark):
+    # Made-up words that all end alike, so that only their neighbours tell nouns from verbs.
+    texts = [f"the noun{number}ing will verb{number}ing" for number in range(5000)] * 5
+    model = ClassModel.fit(documents(spark, texts), classes=4, shipped_words=100)
+    found = Counter((row.word[:4], row.word_class) for row in model.word_classes().collect())
+    assert sorted(found.values()) == [1, 1, 5000, 5000]
+    assert len({word_class for _, word_class in found}) == 4
+
+    texts = ["the noun999ing will verb999ing", "the verb999ing will noun999ing"]
+    good, swapped = sorted(model.score(documents(spark, texts)).collect())
+    assert good.score > swapped.score + 10
+
+
 def test_a_model_without_training_text_still_scores(spark):
     model = ClassModel.fit(documents(spark, []), classes=9)
     (row,) = model.score(documents(spark, ["a"])).collect()
