@@ -4,7 +4,8 @@ Each source is due a share of the budget in proportion to its weight, but no mor
 of its own size. What a capped source cannot supply is shared out among the others, again by weight.
 Every document is then repeated once per whole epoch, and a seeded sample makes up the fraction.
 
-Only sums per source and lot are shuffled, and the table of sources stays on the cluster.
+Only sums per source and lot are shuffled, and the sizes of the documents in one lot per source. The
+table of sources stays on the cluster.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from tablelearn.operators.running import running_totals
 from tablelearn.runtime.frames import small_table, summarise
 from tablelearn.runtime.scratch import stage
 
-# A source's documents are hashed into this many lots, which are sampled whole.
+# A source's documents are hashed into this many lots, of which all but one are sampled whole.
 LOTS = 4096
 
 # Adds a non-negative ``weight`` to a table with one row per ``source`` and its ``source_size``.
@@ -68,7 +69,8 @@ def with_mix(
 
     The budget is ``budget_share`` times all sizes; if the caps cannot hold it, every source with a
     weight is taken at its cap. No document has more copies than ``max_epochs``, rounded up. The
-    result depends on the seed and the rows, not on their order or partitions.
+    result depends on the seed and the rows, not on their order or partitions. A source misses its
+    target by at most half of one document, counted with its exact repeats.
 
     A null text has size 0, and null sources together are one source. A source without words has
     target 0 and no copies. Rows that agree in key, source and text are each counted, and get equal
@@ -83,10 +85,11 @@ def with_mix(
         name.alias("source"),
         F.coalesce(F.concat(F.lit("="), name), F.lit("")).alias("source_key"),
         F.size(words_of(columns[text])).cast("bigint").alias("size"),
-        F.pmod(F.xxhash64(F.lit(seed), columns[key], columns[text]), LOTS).cast("int").alias("lot"),
-    )
+        F.xxhash64(F.lit(seed), columns[key], columns[text]).alias("draw"),
+    ).withColumn("lot", F.pmod("draw", F.lit(LOTS)).cast("int"))
+    sizes = stage(rows.select("source_key", "source", "lot", "draw", "size"), "sizes")
     sources = summarise(
-        summarise(rows, ["source_key", "source", "lot"], size="sum(size)"),
+        summarise(sizes, ["source_key", "source", "lot"], size="sum(size)"),
         ["source_key", "source"],
         source_size="sum(size)",
         lots="sort_array(collect_list(struct(size, lot)), false)",
@@ -95,10 +98,14 @@ def with_mix(
     plans = with_targets(weighted, budget_share, max_epochs).selectExpr(
         "*", "coalesce(floor(try_divide(target, source_size)), 0) AS epochs"
     )
-    plan = Lookup.of(
+    sampled = Lookup.of(
         plans.selectExpr("source_key", "source_size", "target", "epochs", _sampled_lots(seed))
     )
-    copies = F.expr("epochs + bit_get(sampled[int(lot DIV 64)], lot % 64)")
+    plan = Lookup.of(sampled.table.join(_last_draws(sizes, sampled), "source_key", "left"))
+    copies = F.expr(
+        "epochs + if(lot = split_lot, if(draw <= last_draw, 1, 0), "
+        "bit_get(sampled[int(lot DIV 64)], lot % 64))"
+    )
     mixed = plan.attach(rows, ["source_key"]).withColumn("copies", copies)
     return columns.restore(mixed, ["size", "source_size", "target", "copies"])
 
@@ -141,35 +148,59 @@ def with_targets(sources: DataFrame, budget_share: float, max_epochs: float) ->
         level = raised
 
 
+def _last_draws(sizes: DataFrame, sampled: Lookup) -> DataFrame:
+    """The ``last_draw`` up to which the documents of each split lot come nearest to its quota."""
+    split = sampled.select("source_key", "split_lot AS lot", "quota")
+    members = split.attach(sizes, ["source_key", "lot"], "inner")
+    draws = summarise(members, ["source_key", "quota", "draw"], size="sum(size)")
+    summed = running_totals(draws, ["source_key"], ["draw"], size="size")
+    taken = summed.where("running_size - size / 2 < quota")
+    return summarise(taken, ["source_key"], last_draw="max(draw)")
+
+
 def _sampled_lots(seed: int) -> str:
     """SQL for ``sampled``, a bitmap of the lots that make up a source's fractional epoch.
 
     Lots are visited from the largest down. Each is drawn with the share of the remaining words that
     is still needed, unless one choice would force a larger miss than the other. Small lots thus
     correct the luck of large ones, and the total ends within about one small lot of the target.
+    The last lot left out holds what is then missing, or the last lot taken what is too much. That
+    one is the ``split_lot``, and ``quota`` is the number of words to take from it.
     """
     overshoot = "greatest(item.size - state.needed, 0D)"
     shortfall = "greatest(state.needed - (state.remaining - item.size), 0D)"
     is_drawn = f"{uniform('mix', seed, 'source_key', 'item.lot')} * state.remaining < state.needed"
     mark = "(bits, place) -> bits | if(place = item.lot DIV 64, shiftleft(1L, item.lot % 64), 0L)"
+    no_lot = "named_struct('size', 0L, 'lot', -1)"
     return f"""
-        aggregate(
+        inline(aggregate(
             lots,
             named_struct(
                 'needed', target - epochs * source_size,
                 'remaining', source_size,
+                'taken', {no_lot},
+                'left_out', {no_lot},
                 'bitmap', array_repeat(0L, {LOTS // 64})),
             (state, item) -> if(
                 if({overshoot} = {shortfall}, {is_drawn}, {overshoot} < {shortfall}),
                 named_struct(
                     'needed', state.needed - item.size,
                     'remaining', state.remaining - item.size,
+                    'taken', if(item.size > 0, item, state.taken),
+                    'left_out', state.left_out,
                     'bitmap', transform(state.bitmap, {mark})),
                 named_struct(
                     'needed', state.needed,
                     'remaining', state.remaining - item.size,
+                    'taken', state.taken,
+                    'left_out', if(item.size > 0, item, state.left_out),
                     'bitmap', state.bitmap)),
-            state -> state.bitmap) AS sampled"""
+            state -> array(named_struct(
+                'sampled', state.bitmap,
+                'split_lot', CASE
+                    WHEN state.needed > 0 THEN state.left_out.lot
+                    WHEN state.needed < 0 THEN state.taken.lot END,
+                'quota', state.needed + if(state.needed < 0, state.taken.size, 0)))))"""
 
 
 def _check_weights(weights: Sequence[float]) -> None:

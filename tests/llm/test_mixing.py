@@ -82,6 +82,15 @@ def test_the_sample_is_seeded_fair_to_all_lengths_and_free_of_the_layout(spark):
         assert taken(docs.repartition(5), seed=1) == first
 
 
+@pytest.mark.parametrize("share", [0.00002, 0.30011])
+def test_large_sources_miss_their_targets_by_half_a_document_at_most(spark, share):
+    docs = spark.range(600_000).selectExpr("id AS doc_id", "id % 3 AS source", "'a b' AS text")
+    mixed = mixing.with_mix(docs, mixing.cyclic_weights([1, 2, 3]), share)
+    totals = mixed.groupBy("source", "target").sum("copies").collect()
+    assert len(totals) == 3
+    assert all(abs(2 * copies - target) <= 1 for _, target, copies in totals)
+
+
 def test_bad_weights_are_refused():
     with pytest.raises(ValueError, match="weights"):
         mixing.cyclic_weights([1, -1])
