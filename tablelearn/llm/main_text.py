@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -25,7 +25,7 @@ from tablelearn.llm.batches import as_strings, with_computed
 
 WINDOW_LINES = 3
 SURGE_CHARS = 80
-# A hill is kept if it has this share of the text of the largest one.
+# Outside the story's container, a hill is kept if it has this share of the text of the largest one.
 MIN_HILL_SHARE = 0.5
 # A story is looked for under this many nested marks of furniture at most.
 MAX_WRAPPERS = 8
@@ -85,7 +85,7 @@ def with_main_text(
     def blocks_of(page: str, stripper: _Stripper) -> list[str]:
         lines = stripper.lines_of(page)
         lengths = [line.length for line in lines]
-        ranges = text_ranges(lengths, window_lines, surge_chars, stripper.headline)
+        ranges = text_ranges(lengths, window_lines, surge_chars, stripper.headline, stripper.story)
         return [line.text for start, stop in ranges for line in lines[start:stop] if line.length]
 
     def is_story(blocks: Sequence[str]) -> bool:
@@ -106,13 +106,19 @@ def with_main_text(
 
 
 def text_ranges(
-    lengths: Sequence[int], window: int, surge: int, headline: int | None = None
+    lengths: Sequence[int],
+    window: int,
+    surge: int,
+    headline: int | None = None,
+    story: Callable[[int, int], Collection[int]] = range,
 ) -> list[tuple[int, int]]:
     """The ranges of lines that hold running text, given the length of each line.
 
     A surge is where the sum over a ``window`` of lines reaches ``surge``, or the page's peak if
     that is lower. A range runs from the foot of a surge to the next dive, where a window is blank.
     The line of the ``headline`` counts as a surge, and its range is kept however small it is.
+    Given the largest range, ``story`` names the lines of the story. Every range that touches these
+    is kept, and any other only if it is large enough beside the largest.
     """
     if not any(lengths):
         return []
@@ -125,30 +131,33 @@ def text_ranges(
         for place in np.unique(np.searchsorted(dives, surges))
     ]
     sizes = {(start, stop): sum(lengths[start:stop]) for start, stop in hills}
-    least = MIN_HILL_SHARE * max(sizes.values())
-    return [hill for hill in hills if sizes[hill] >= least or headline in range(*hill)]
+    largest = max(hills, key=sizes.get)
+    least, wanted = MIN_HILL_SHARE * sizes[largest], {headline, *story(*largest)}
+    return [hill for hill in hills if sizes[hill] >= least or not wanted.isdisjoint(range(*hill))]
 
 
 class _Line(NamedTuple):
-    """A block of text, what it adds to the curve, and the content element and article around it."""
+    """A block of text, what it adds to the curve, and the elements around it."""
 
     text: str = ""
     length: int = 0
     content: str = ""
     article: int = 0
+    layout: int = 0
 
 
 class _Element(NamedTuple):
     """An open element, with what holds for the text in it.
 
-    Elements are numbered from 1. ``block``, ``content`` and ``article`` are the innermost of their
-    kind, and ``marks`` has the numbers of the elements that make the text furniture.
+    Elements are numbered from 1. ``block``, ``content``, ``article`` and ``layout`` are the
+    innermost of their kind, and ``marks`` has the numbers of those that make the text furniture.
     """
 
     tag: str = ""
     block: str = ""
     content: str = ""
     article: int = 0
+    layout: int = 0
     marks: tuple[int, ...] = ()
     is_link: bool = False
     first_line: int = 0
@@ -175,6 +184,7 @@ class _Stripper(HTMLParser):
         self._open = [_Element()]
         self._open_counts: Counter[str] = Counter()
         self._headings: list[_Element] = []
+        self._layout_parents: dict[int, int] = {}
         self._certain_marks: set[int] = set()
         self._hidden_chars: Counter[tuple[int, ...]] = Counter()
 
@@ -200,6 +210,31 @@ class _Stripper(HTMLParser):
             return [line if line.content else _Line() for line in self._lines]
         return self._lines
 
+    def story(self, start: int, stop: int) -> list[int]:
+        """The lines of the main element, and of the container of the headline and these lines.
+
+        The whole page counts as that container only if the headline stands directly in it.
+        """
+        inside = set()
+        if self.headline in range(len(self._lines)) and self._lines[self.headline].text:
+            headline = self._lines[self.headline]
+            layouts = [line.layout for line in (headline, *self._lines[start:stop]) if line.text]
+            # Elements are numbered as they begin, so one around the last that is no later than the
+            # first is around them all.
+            container, first = max(layouts), min(layouts)
+            while container > first:
+                container = self._layout_parents[container]
+            if container or not headline.layout:
+                inside.add(container)
+            for number, parent in self._layout_parents.items():
+                if parent in inside:
+                    inside.add(number)
+        return [
+            place
+            for place, line in enumerate(self._lines)
+            if line.length and (line.content == "main" or line.layout in inside)
+        ]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         while tag in _ENDED_BY.get(self._open[-1].block, ()):
             self.handle_endtag(self._open[-1].block)
@@ -210,11 +245,15 @@ class _Stripper(HTMLParser):
         if tag in _VOID:
             return
         self._elements += 1
+        # A section is a part of a story and not its container, even if it has the headline.
+        if is_layout := tag in _LAYOUT and tag not in ("body", "section"):
+            self._layout_parents[self._elements] = outer.layout
         element = _Element(
             tag,
             block=tag if is_block else outer.block,
             content=tag if tag in _CONTENT else outer.content,
             article=self._elements if tag == "article" else outer.article,
+            layout=self._elements if is_layout else outer.layout,
             marks=self._marks(tag, dict(attrs), outer),
             is_link=tag == "a" or outer.is_link,
             first_line=len(self._lines),
@@ -274,10 +313,11 @@ class _Stripper(HTMLParser):
     def _end_line(self) -> None:
         """Outside an article, a line that is mostly links counts as blank."""
         if text := " ".join("".join(self._parts).split()):
-            content, article = self._open[-1].content, self._open[-1].article
-            is_menu = content != "article" and 2 * self._link_chars > len(text)
+            outer = self._open[-1]
+            is_menu = outer.content != "article" and 2 * self._link_chars > len(text)
+            length = 0 if is_menu else len(text)
             self._last_text = len(self._lines)
-            self._lines.append(_Line(text, 0 if is_menu else len(text), content, article))
+            self._lines.append(_Line(text, length, outer.content, outer.article, outer.layout))
         self._parts, self._link_chars = [], 0
 
     def _set_off_story(self, closed: _Element) -> None:

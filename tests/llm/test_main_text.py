@@ -15,6 +15,8 @@ FIRST, SECOND, OTHER = prose(1, 60), prose(2, 45), prose(3, 30)
 BODY = f"<h1>Title</h1><p>{FIRST}<p>Short.</p><p>{SECOND}</p><p>End."
 ARTICLE = ["Title", FIRST, "Short.", SECOND, "End."]
 MENU = "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(4, 40).split())
+LONG = prose(5, 400)
+SECTIONS = "".join(f"<section><div><p>{text}</p></div></section>" for text in (LONG, FIRST, SECOND))
 
 PAGES = {
     "semantic": (
@@ -71,6 +73,23 @@ PAGES = {
         f"<div><div class=ad>{OTHER}</div></div><p>C</div><div>All rights reserved</div>",
         ["A", FIRST, "B", "C"],
     ),
+    "unequal sections of the main element": (
+        f"<main><h1>A</h1>{SECTIONS}</main><div>{OTHER}</div>",
+        ["A", LONG, FIRST, SECOND],
+    ),
+    "unequal sections without a headline": (
+        f"<main>{SECTIONS}</main><div>{OTHER}</div>",
+        [LONG, FIRST, SECOND],
+    ),
+    "unequal sections beside unmarked text": (
+        f"<div><div><div><h1>A</h1></div>{SECTIONS}</div><div><div>{OTHER}</div></div></div>",
+        ["A", LONG, FIRST, SECOND],
+    ),
+    "unequal sections of the body": (f"<body><h1>A</h1>{SECTIONS}", ["A", LONG, FIRST, SECOND]),
+    "unequal sections with the headline in the first": (
+        f"<div><section><h1>A</h1><p>{LONG}</section><section><p>{FIRST}</section></div>",
+        ["A", LONG, FIRST],
+    ),
     "header of the main element": (f"<main><header><h1>A</h1></header><p>{FIRST}", ["A", FIRST]),
     "header of a post": (f"<div><div class=post-header><h1>A</h1></div><p>{FIRST}", ["A", FIRST]),
     "scripts and references": (
