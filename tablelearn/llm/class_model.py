@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 
 from tablelearn.llm.batches import Numbered, only, with_computed
 from tablelearn.llm.exchange import END, exchange_classes
+from tablelearn.llm.packing import cut, spliced
 from tablelearn.llm.words import COUNTING_CHUNK_BYTES, Vocabulary, lower_words
 from tablelearn.operators.lookup import Lookup
 from tablelearn.operators.running import running_totals
-from tablelearn.runtime.frames import summarise
+from tablelearn.runtime.frames import small_table, summarise
 from tablelearn.runtime.scratch import stage, stage_measuring
+from tablelearn.runtime.session import moved_to, side_session
 
 _ENDING_BYTES = 3
 _ENDING_UNITS = 1024
@@ -35,7 +37,13 @@ _ENDING_UNITS = 1024
 _FIRST_WORD = 1 + _ENDING_UNITS
 _MAX_SHIPPED_WORD_BYTES = 64
 # Paths are long, and a reader holds up to a row group of them.
-_PATH_OPTIONS = {"parquet.block.size": str(16 << 20), "compression": "zstd"}
+_PATH_OPTIONS = {
+    "parquet.block.size": str(16 << 20),
+    "parquet.enable.dictionary": "false",
+    "compression": "zstd",
+}
+# An executor holds several copies of each Arrow batch outside its heap, in the JVM and in Python.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(6 << 20)}
 _SCORES = ["n_tokens", "n_known", "unigram_score", "score", "perplexity"]
 
 
@@ -89,7 +97,7 @@ class ClassModel:
         and classes of up to ``shipped_words`` words travel with the tasks, and the others are
         joined, which gives the same scores. Without rows, all classes are equally likely.
         """
-        texts = only(docs, text=text)
+        spark, texts = docs.sparkSession, _in_small_batches(only(docs, text=text))
         vocabulary = Vocabulary.of(texts)
         frequent = vocabulary.most_frequent(
             shipped_words, f"length(word) <= {_MAX_SHIPPED_WORD_BYTES}"
@@ -99,17 +107,25 @@ class ClassModel:
         shipped = np.arange(_FIRST_WORD + lexicon.clustered, dtype=np.int32)
 
         own = _word_units(vocabulary.table.where(F.col("count") >= min_count))
-        joined = own.select("word", "count", "unit AS label")
-        paths = _with_paths(texts, lexicon, shipped, joined).select("path")
+        rare = vocabulary.table.where(F.col("count") < min_count)
+        by_ending = with_computed(rare, ["word"], "unit int", lambda each: [_ending_units(each)])
+        in_units = own.table.union(stage(by_ending, "ending-units"))
+        ends = small_table(spark, [(END, texts.count())], "unit int, count bigint")
         units = _FIRST_WORD + own.rows
+        paths = _with_paths(texts, lexicon, shipped, own.select("word", "count", "unit AS label"))
         assigned, pairs = exchange_classes(
-            paths, vocabulary.tokens, units, _FIRST_WORD, classes, max_sweeps
+            paths.select("path", "found"),
+            lambda chunk: _labels(*chunk.columns, np.dtype(np.int32))[0],
+            in_units.select("unit", "count").union(ends),
+            units,
+            _FIRST_WORD,
+            classes,
+            max_sweeps,
         )
 
-        rare = vocabulary.table.where(F.col("count") < min_count)
-        by_ending = with_computed(rare, ["word"], "unit int", lambda each: [_ending_units(each)])
-        classed = Lookup(assigned, units, 16 * units).attach(own.table.union(by_ending), ["unit"])
-        table = stage(classed.drop("unit"), "word-classes")
+        classed = Lookup(assigned, units, 16 * units).attach(in_units, ["unit"])
+        table = moved_to(spark, stage(classed.drop("unit"), "word-classes"))
+        vocabulary = replace(vocabulary, table=moved_to(spark, vocabulary.table))
         words = Lookup(table, vocabulary.size, vocabulary.table_bytes + 8 * vocabulary.size)
         known = assigned.where(F.col("unit") < len(shipped)).toArrow().sort_by("unit")
         sizes = table.groupBy("word_class").count().toArrow()
@@ -144,14 +160,16 @@ class ClassModel:
         words = self.words.select("word", "count", "word_class AS label")
         kind, steps = self.classes.dtype, self.transitions - np.log10(self.class_totals)
 
-        def compute(paths: pa.Array) -> list:
-            lengths = pc.binary_length(paths).to_numpy() // kind.itemsize
-            path = np.append(END, np.frombuffer(b"".join(paths.to_pylist()), kind))
+        def compute(paths: pa.Array, found: pa.Array) -> list:
+            labels, lengths = _labels(paths, found, kind)
+            path = np.append(END, labels)
             starts = lengths.cumsum() - lengths
             return [lengths, np.add.reduceat(steps[path[:-1], path[1:]], starts)]
 
-        paths = _with_paths(texts, self.lexicon, self.classes, words)
-        rows = with_computed(paths, ["path"], "n_tokens bigint, class_terms double", compute)
+        paths = _with_paths(_in_small_batches(texts), self.lexicon, self.classes, words)
+        paths = moved_to(docs.sparkSession, paths)
+        outputs = "n_tokens bigint, class_terms double"
+        rows = with_computed(paths, ["path", "found"], outputs, compute)
         distinct = self.vocabulary.size + bool(self.documents)
         log_total = math.log10(self.train_tokens + distinct + 1)
         log_counts = F.col("log_counts") + math.log10(self.documents + 1)
@@ -167,13 +185,18 @@ class ClassModel:
         return kept.restore(scored, _SCORES)
 
 
+def _in_small_batches(texts: DataFrame) -> DataFrame:
+    return moved_to(side_session(texts.sparkSession, _SMALL_BATCHES), texts)
+
+
 def _with_paths(texts: DataFrame, lexicon: Lexicon, labels: np.ndarray, words: Lookup) -> DataFrame:
     """Replace ``text`` by ``path``, the packed label of each token, and sum up its known words.
 
     ``labels`` has one for each unit that the lexicon gives. Words outside the lexicon are joined to
     ``words(word, count, label)``, and keep the label of their ending if they are not there either.
+    What the join has ``found`` is put in its place by :func:`_labels`, in the step that reads the
+    paths: a step of its own would take a second Python process in every task.
     """
-    kind = labels.dtype
 
     def look_up(chunk: pa.Array) -> list:
         tokens, owners = lower_words(chunk)
@@ -183,42 +206,44 @@ def _with_paths(texts: DataFrame, lexicon: Lexicon, labels: np.ndarray, words: L
         missing = np.bincount(owners[is_rare], minlength=len(chunk))
         offsets = np.append(0, missing.cumsum())
         places = (np.flatnonzero(is_rare) - starts[owners[is_rare]]).astype(np.int32)
+        path = np.insert(labels[units], starts + lengths, labels[END])
         return [
-            [own.tobytes() + labels[END].tobytes() for own in np.split(labels[units], starts[1:])],
+            cut(path, np.append(0, (lengths + 1).cumsum())),
             lengths - missing,
             np.bincount(owners, np.log10(counts + 1), len(chunk)),
             pa.ListArray.from_arrays(offsets, tokens.filter(is_rare)),
             pa.ListArray.from_arrays(offsets, places),
         ]
 
-    def fill_in(paths: pa.Array, found: pa.Array) -> list:
-        lengths = pc.binary_length(paths).to_numpy() // kind.itemsize
-        starts = lengths.cumsum() - lengths
-        path = np.frombuffer(b"".join(paths.to_pylist()), kind).copy()
-        places, joined = (field.to_numpy() for field in found.flatten().flatten())
-        path[np.repeat(starts, found.value_lengths().fill_null(0)) + places] = joined
-        return [[own.tobytes() for own in np.split(path, starts[1:])]]
-
     outputs = "path binary, n_known bigint, log_counts double, word array<binary>, place array<int>"
     local = with_computed(texts, ["text"], outputs, look_up, COUNTING_CHUNK_BYTES).drop("text")
     rows = stage(local.withColumn("row", F.monotonically_increasing_id()), "paths", _PATH_OPTIONS)
 
     # A word that was rare in training can still be a hot key among the scored texts.
     rare = rows.selectExpr("row", "inline(arrays_zip(word, place))")
+    # The join scatters the words of a text, so merging them before the shuffle would save nothing.
     joined = summarise(
-        words.attach(rare, ["word"], "inner"),
+        words.attach(rare, ["word"], "inner").repartition("row"),
         ["row"],
         rare_known="count(1)",
         rare_logs="sum(log10(count + 1))",
-        found="collect_list(struct(place, label))",
+        found="collect_list(shiftleft(bigint(place), 32) + label)",
     )
-    whole = rows.join(joined.hint("merge"), "row", "left").selectExpr(
+    return rows.join(joined.hint("merge"), "row", "left").selectExpr(
         *texts.drop("text").columns,
         "n_known + coalesce(rare_known, 0) AS n_known",
         "log_counts + coalesce(rare_logs, 0) AS log_counts",
         *("path", "found"),
     )
-    return with_computed(whole, ["path", "found"], "path binary", fill_in).drop("found")
+
+
+def _labels(paths: pa.Array, found: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The final labels of all tokens of some rows of :func:`_with_paths`, and how many each has."""
+    lengths = pc.binary_length(paths).to_numpy() // kind.itemsize
+    labels, joined = spliced(paths, kind).copy(), found.flatten().to_numpy()
+    starts = np.repeat(lengths.cumsum() - lengths, found.value_lengths().fill_null(0))
+    labels[starts + (joined >> 32)] = joined & 0xFFFFFFFF
+    return labels, lengths
 
 
 def _word_units(words: DataFrame) -> Lookup:

@@ -5,34 +5,35 @@ model gains most. As in the distributed form of Uszkoreit and Brants (2008), eac
 bigrams over the current classes, and a unit's neighbours keep those classes until the next one.
 A task moves one block of units against its own copy of the class counts.
 
-Bigrams and classes stay in tables, packed into arrays. Only the class counts are collected, and
-once the contexts of the first block, from which the classes get their founders.
+Bigrams and classes stay in tables, packed into arrays. The bigrams are stored once, in shards that
+each lie within one block, so a sweep sorts nothing and shuffles one row of sums per shard. What is
+collected has a bounded size: the class counts, one page of classes to broadcast, and once each a
+histogram of the units and the contexts of the first block, which give the classes their founders.
 """
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.llm.batches import chunks, with_computed
-from tablelearn.operators.lookup import Lookup, shuffle_partitions
-from tablelearn.runtime.frames import summarise
+from tablelearn.llm.packing import compressed, cut_tightly, decompressed, spliced_tightly
 from tablelearn.runtime.scratch import stage
 
 # The unit that marks the end of a text, and the class that it has to itself.
 END = 0
-# Units are moved in blocks of this many, and their classes are looked up in pages of blocks.
+# Units are moved in blocks of this many.
 _BLOCK = 1 << 13
-_PAGE = 64 * _BLOCK
-# Up to this many units, every task gets all pages, and the bigrams need no shuffle to meet them.
-_BROADCAST_UNITS = 16 * _PAGE
-# Arrays of this length or more are compressed.
-_LONG_ARRAY = 2048
+_BLOCKS_PER_TASK = 64
+# A task holds the classes of one page of units at a time, whose numbers differ in so many bits.
+_PAGE_BITS = 24
 # The bigrams of about this many tokens are merged at a time.
 _SHARD_TOKENS = 1 << 20
 # Units that make up no more than this share of all bigrams move in one step.
@@ -46,43 +47,54 @@ _SMALL_ROW_GROUPS = {
     "parquet.page.size.row.check.max": "1",
     "parquet.enable.dictionary": "false",
 }
-_HEADER = "<BI"
-_PACKED = "part bigint, keys binary, counts binary"
 
 
 def exchange_classes(
-    paths: DataFrame, tokens: int, units: int, first_word: int, classes: int, max_sweeps: int
+    paths: DataFrame,
+    units_of: Callable[[pa.RecordBatch], np.ndarray],
+    counts: DataFrame,
+    units: int,
+    first_word: int,
+    classes: int,
+    max_sweeps: int,
 ) -> tuple[DataFrame, np.ndarray]:
     """Cluster ``units``, numbered from 0 and falling in frequency from ``first_word`` on.
 
-    Each ``path`` packs the units of a text, ``END`` last, as 32-bit numbers; in all there are about
-    ``tokens``. Returns the table of each ``unit`` and its ``word_class``, and the counts of the
-    class bigrams. Classes run from 1 to ``classes``, besides ``END``. Ties go to the lowest number,
-    so the result is repeatable.
+    ``units_of`` gives the units of some rows of ``paths`` in order, with ``END`` after each text.
+    ``counts(unit, count)`` adds up to their tokens, and serves only to share out the work. Returns
+    the table of each ``unit`` and its ``word_class``, and the counts of the class bigrams. Classes
+    run from 1 to ``classes``, besides ``END``. Ties go to the lowest number, so the result is
+    repeatable.
     """
     spark, width = paths.sparkSession, 2 * (classes + 1)
-    bigrams = stage(_bigrams(paths, tokens // _SHARD_TOKENS + 1), "bigrams", _SMALL_ROW_GROUPS)
+    bigrams = _bigrams(paths, units_of, _shard_starts(counts, units), units.bit_length())
+    bigrams = stage(bigrams, "bigrams", _SMALL_ROW_GROUPS)
 
     def summed(assigned: DataFrame) -> tuple[DataFrame, np.ndarray]:
-        blocks = _class_contexts(bigrams, stage(assigned, "classes"), units, width)
+        assigned = stage(assigned, "classes")
+        page = _shipped(assigned) if units.bit_length() <= _PAGE_BITS else None
+        partial = _shard_contexts(bigrams, assigned, page, units, width)
+        blocks = _block_contexts(partial, assigned, units, width)
         blocks = stage(blocks, "contexts", _SMALL_ROW_GROUPS)
+        if page is not None:
+            page.destroy()
         cells = blocks.select(F.posexplode("by_class")).groupBy("pos").sum("col").toArrow()
         table = np.bincount(*(column.to_numpy() for column in cells.columns))
         return blocks, table.reshape(-1, width)
 
-    # Before there are classes, the most frequent words serve to tell contexts apart.
-    landmark = (
-        f"CASE WHEN unit = {END} THEN {END} WHEN unit < {first_word} THEN {classes} "
-        f"ELSE int(least(unit - {first_word} + 1, {classes})) END"
-    )
-    own_units = f"sequence(id * {_BLOCK}, least((id + 1) * {_BLOCK}, {units}) - 1)"
-    blocks, _ = summed(
-        spark.range(-(-units // _BLOCK)).selectExpr(
-            "id AS part", f"transform({own_units}, unit -> {landmark}) AS assigned"
-        )
-    )
-    first = blocks.where("part = 0").select("keys", "counts").collect()[0]
-    founders = _founders(_dense(*first, min(units, _BLOCK), width), classes)
+    def landmarks(parts: pa.Array) -> list:
+        """Before there are classes, the most frequent words serve to tell contexts apart."""
+        assigned = []
+        for part in parts.to_pylist():
+            own = np.arange(part * _BLOCK, min((part + 1) * _BLOCK, units))
+            ranks = np.minimum(own - first_word + 1, classes)
+            assigned.append(np.select([own == END, own < first_word], [END, classes], ranks))
+        return [[*map(compressed, assigned)]]
+
+    parts = spark.range(-(-units // _BLOCK)).toDF("part")
+    blocks, _ = summed(with_computed(parts, ["part"], "assigned binary", landmarks))
+    (first,) = blocks.where("part = 0").select("contexts").collect()[0]
+    founders = _founders(_dense(first, width), classes)
     blocks, table = summed(_moved(blocks, _join_founders, founders))
 
     for _ in range(max_sweeps):
@@ -92,85 +104,175 @@ def exchange_classes(
             blocks, table = new_blocks, new_table
         if gain < _MIN_GAIN:
             break
-    places = blocks.select("part", F.posexplode("assigned"))
+
+    def listed(assigned: pa.Array) -> list:
+        return [[decompressed(own).astype(np.int32) for own in assigned.to_pylist()]]
+
+    lists = with_computed(blocks.select("part", "assigned"), ["assigned"], "own array<int>", listed)
+    places = lists.select("part", F.posexplode("own"))
     assigned = places.selectExpr(f"int(part * {_BLOCK} + pos) AS unit", "col AS word_class")
     return assigned, table[:, : classes + 1]
 
 
-def _bigrams(paths: DataFrame, shards: int) -> DataFrame:
-    """Every bigram as each of its units sees it, in parts by the page of the neighbour.
+def _shard_starts(counts: DataFrame, units: int) -> np.ndarray:
+    """The first bigram key of each shard. Every block begins one, and a frequent unit spans many.
 
-    A key holds the unit, the neighbour, and a last bit that is set if the neighbour comes first.
+    Units whose numbers share their twelve leading bits are taken to be equally frequent.
+    """
+    step = "shiftleft(1, greatest(int(log2(unit + 1)) - 11, 0))"
+    runs = counts.groupBy(F.expr(f"unit - unit % {step} AS run")).sum("count").toArrow()
+    firsts, tokens = (column.to_numpy() for column in runs.sort_by("run").columns)
+    edges, before = np.append(firsts, units), np.append(0, tokens.cumsum())
+    cuts = np.arange(_SHARD_TOKENS, before[-1], _SHARD_TOKENS)
+    shares, sides = np.modf(2 * np.interp(cuts, before, edges))
+    neighbours = np.interp(shares * before[-1], before, edges).astype(np.int64)
+    bits = units.bit_length()
+    blocks = np.arange(0, units, _BLOCK)
+    return np.union1d(sides.astype(np.int64) << bits | neighbours, 2 * blocks << bits)
+
+
+def _bigrams(
+    paths: DataFrame, units_of: Callable[..., np.ndarray], starts: np.ndarray, bits: int
+) -> DataFrame:
+    """Every bigram as each of its units sees it, in one row per shard and ``page`` of neighbours.
+
+    A key holds the unit, a bit that is set if the neighbour comes first, and the neighbour in
+    ``bits`` bits. In the result, the unit counts from the start of its block, ``part``, and the
+    neighbour from that of its page. Keys are stored as the gaps between them.
     """
+    page_bits = min(bits, _PAGE_BITS)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            units = np.append(END, np.frombuffer(b"".join(chunk["path"].to_pylist()), np.int32))
-            first, second = units[:-1], units[1:]
-            sides = np.append(first << 32 | second << 1, second << 32 | first << 1 | 1)
-            keys, counts = np.unique(sides, return_counts=True)
-            # A unit with many neighbours runs over into further shards.
-            places = np.arange(len(keys)) - np.searchsorted(keys, keys >> 32 << 32)
-            overflow = places // max(len(keys) // (8 * shards), 64)
-            yield _packed(((keys >> 32) * 7919 + overflow) % shards, keys, counts)
-
-    def merge(shard: pa.Table) -> pa.Table:
-        keys, counts = _sums(*_unpacked(shard))
-        return pa.table(_packed((keys >> 1 & 0x7FFFFFFF) // _PAGE, keys, counts))
+        return map(pieces_of, chunks(batches))
+
+    def pieces_of(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        keys, counts = np.unique(_keys(np.append(END, units_of(chunk)), bits), return_counts=True)
+        sizes = np.diff(np.searchsorted(keys, starts), append=len(keys))
+        shards = np.flatnonzero(sizes)
+        offsets = np.append(0, sizes[shards].cumsum())
+        gaps = np.diff(keys, prepend=0)
+        gaps[offsets[:-1]] = keys[offsets[:-1]] - starts[shards]
+        columns = [shards, sizes[shards], cut_tightly(gaps, offsets), cut_tightly(counts, offsets)]
+        return pa.record_batch(columns, ["shard", "size", "gaps", "counts"])
+
+    def merge(pieces: pa.Table) -> pa.Table:
+        part, start = divmod(starts[pieces["shard"][0].as_py()], 2 * _BLOCK << bits)
+        gaps, sizes = spliced_tightly(pieces["gaps"].combine_chunks()), pieces["size"].to_numpy()
+        # Every piece counts anew from the start of the shard.
+        firsts = sizes.cumsum() - sizes
+        gaps[firsts[1:]] -= np.add.reduceat(gaps, firsts)[:-1]
+        keys, counts = _sums(gaps.cumsum(), spliced_tightly(pieces["counts"].combine_chunks()))
+        keys += start
+        pages = (keys & (1 << bits) - 1) >> page_bits
+        keys = keys >> bits << page_bits | keys & (1 << page_bits) - 1
+        rows = []
+        for page in np.flatnonzero(np.bincount(pages)):
+            own = pages == page
+            gaps, amounts = compressed(np.diff(keys[own], prepend=0)), compressed(counts[own])
+            rows.append({"part": part, "page": page, "gaps": gaps, "counts": amounts})
+        return pa.Table.from_pylist(rows)
+
+    dealt = paths.mapInArrow(deal, "shard bigint, size bigint, gaps binary, counts binary")
+    merged = "part bigint, page bigint, gaps binary, counts binary"
+    return dealt.groupBy("shard").applyInArrow(merge, merged)
+
+
+def _keys(path: np.ndarray, bits: int) -> np.ndarray:
+    first, second = path[:-1], path[1:]
+    return np.append(2 * first << bits | second, 2 * second + 1 << bits | first)
+
+
+def _shipped(assigned: DataFrame) -> Broadcast:
+    """The classes of units that fill no more than one page, for every task to hold."""
+    blocks = assigned.toArrow().sort_by("part")["assigned"].to_pylist()
+    page = np.concatenate([*map(decompressed, blocks)])
+    return assigned.sparkSession.sparkContext.broadcast(page)
+
+
+def _shard_contexts(
+    bigrams: DataFrame, assigned: DataFrame, shipped: Broadcast | None, units: int, width: int
+) -> DataFrame:
+    """What each row of bigrams adds to the ``contexts`` of its block, from the cell ``start`` on.
+
+    Unless all classes are ``shipped``, the bigrams are shuffled to follow the blocks of their page.
+    """
+    page_bits = min(units.bit_length(), _PAGE_BITS)
 
-    return paths.mapInArrow(deal, _PACKED).groupBy("part").applyInArrow(merge, _PACKED)
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        page = shipped.value if shipped else np.zeros(1 << page_bits, np.min_scalar_type(width))
+        for row in _rows(batches):
+            if row["gaps"] is None:
+                own = decompressed(row["assigned"])
+                page[row["part"] * _BLOCK % len(page) :][: len(own)] = own
+                continue
+            keys = decompressed(row["gaps"]).astype(np.int64).cumsum()
+            cells = (keys >> page_bits) * (width // 2)
+            start = cells[0]
+            cells -= start
+            cells += page[keys & (1 << page_bits) - 1]
+            sums = compressed(np.bincount(cells, decompressed(row["counts"])))
+            yield pa.record_batch({"part": [row["part"]], "start": [start], "contexts": [sums]})
+
+    if shipped is None:
+        lanes = assigned.sparkSession.sparkContext.defaultParallelism
+        copies = assigned.selectExpr(
+            "*",
+            f"shiftright(part * {_BLOCK}, {page_bits}) AS page",
+            f"explode(sequence(0, {lanes - 1})) AS lane",
+        )
+        bigrams = (
+            bigrams.withColumn("lane", F.crc32("gaps") % lanes)
+            .unionByName(copies, allowMissingColumns=True)
+            .repartition("page", "lane")
+            .sortWithinPartitions("page", F.isnull("assigned"))
+        )
+    return bigrams.mapInArrow(count, "part bigint, start bigint, contexts binary")
 
 
-def _class_contexts(bigrams: DataFrame, assigned: DataFrame, units: int, width: int) -> DataFrame:
+def _block_contexts(partial: DataFrame, assigned: DataFrame, units: int, width: int) -> DataFrame:
     """For each unit, how often each class follows it, and then how often each class precedes it.
 
-    A row has these contexts for one block, its ``assigned`` classes, and their sums ``by_class``.
+    A row has these ``contexts`` for one block, its ``assigned`` classes, and sums ``by_class``.
     """
-    blocks = -(-units // _BLOCK)
-    pages = summarise(
-        assigned.selectExpr(f"part DIV {_PAGE // _BLOCK} AS page", "struct(part, assigned) AS own"),
-        ["page"],
-        assigned="flatten(sort_array(collect_list(own)).assigned)",
-    ).withColumnRenamed("page", "part")
+    cells = min(units, _BLOCK) * width
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, rows in groupby(_rows(batches), itemgetter("part")):
+            sums = np.zeros(cells)
+            for row in rows:
+                if row["contexts"] is None:
+                    packed = row["assigned"]
+                else:
+                    piece = decompressed(row["contexts"])
+                    sums[row["start"] :][: len(piece)] += piece
+            own = decompressed(packed)
+            sums = sums[: len(own) * width]
+            by_class = _by_class(own, sums.reshape(-1, width)).ravel()
+            columns = [[part], [packed], [compressed(sums)], [by_class]]
+            yield pa.record_batch(columns, ["part", "assigned", "contexts", "by_class"])
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in chunks(batches, 0):
-            (keys, counts), page = _unpacked(row), row["assigned"].flatten().to_numpy()
-            columns = page[(keys >> 1) % _PAGE] + (keys & 1) * (width // 2)
-            cells, counts = _sums((keys >> 32) * width + columns, counts)
-            yield _packed(*np.divmod(cells, _BLOCK * width), counts)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(_BLOCK * width, np.int64)
-        for batch in batches:
-            np.add.at(sums, *_unpacked(batch))
-        cells = np.flatnonzero(sums)
-        yield _packed(np.full(len(cells), batch["part"][0].as_py()), cells, sums[cells])
-
-    def by_class(*columns: pa.Array) -> list:
-        return [[_by_class(*block).ravel() for block in _blocks(*columns, width)]]
-
-    if units <= _BROADCAST_UNITS:
-        paged = bigrams.join(F.broadcast(pages), "part")
-    else:
-        paged = Lookup(pages, blocks, 4 * units).attach(bigrams, ["part"], "inner")
     # A row is much work for its size, so the tasks are not left to be merged.
-    tasks = min(blocks, shuffle_partitions(assigned.sparkSession))
-    partial = paged.mapInArrow(count, _PACKED).repartition(tasks, "part")
-    contexts = partial.groupBy("part").applyInArrow(merge, _PACKED)
-    joined = contexts.join(assigned.hint("shuffle_hash"), "part", "right")
-    return with_computed(joined, ["assigned", "keys", "counts"], "by_class array<double>", by_class)
+    spark, blocks = assigned.sparkSession, -(-units // _BLOCK)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(blocks, cores * -(-blocks // (cores * _BLOCKS_PER_TASK)))
+    return (
+        partial.unionByName(assigned, allowMissingColumns=True)
+        .repartitionById(tasks, F.col("part").cast("int"))
+        .sortWithinPartitions("part")
+        .mapInArrow(merge, "part bigint, assigned binary, contexts binary, by_class array<double>")
+    )
 
 
 def _moved(blocks: DataFrame, move: Callable[..., np.ndarray], table: np.ndarray) -> DataFrame:
     """The classes that ``move(assigned, contexts, table)`` gives the units of each block."""
 
-    def compute(*columns: pa.Array) -> list:
-        return [[move(*block, table) for block in _blocks(*columns, table.shape[1])]]
+    def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            own = decompressed(row["assigned"]).astype(np.int64)
+            moved = move(own, _dense(row["contexts"], table.shape[1]), table)
+            yield pa.record_batch({"part": [row["part"]], "assigned": [compressed(moved)]})
 
-    inputs = ["assigned", "keys", "counts"]
-    moved = with_computed(blocks.select("part", *inputs), inputs, "assigned array<int>", compute)
-    return moved.select("part", "assigned")
+    return blocks.drop("by_class").mapInArrow(compute, "part bigint, assigned binary")
 
 
 def _founders(contexts: np.ndarray, classes: int) -> np.ndarray:
@@ -193,24 +295,25 @@ def _join_founders(assigned: np.ndarray, contexts: np.ndarray, founders: np.ndar
     """Put each unit with the founder that it loses least by joining."""
     assigned = assigned.copy()
     for step in _steps(assigned, contexts, np.inf):
-        assigned[step] = _gains(contexts[step], founders).argmax(axis=1)
+        assigned[step] = _gains(*_cells(contexts[step]), founders).argmax(axis=1)
     return assigned
 
 
 def _sweep(assigned: np.ndarray, contexts: np.ndarray, table: np.ndarray) -> np.ndarray:
     """Move each unit to its best class: frequent ones in turn, and rare ones several at a time."""
     assigned, table = assigned.copy(), table.copy()
+    flat = table.ravel()
     for step in _steps(assigned, contexts, _STEP_SHARE * table.sum()):
-        own, homes = contexts[step], assigned[step]
-        rows, seen = own.nonzero()
-        cells, sizes = table[homes[rows], seen], table.sum(axis=1)[homes]
-        staying = np.bincount(rows, _x_log_x(cells) - _x_log_x(cells - own[rows, seen]))
-        staying -= _x_log_x(sizes) - _x_log_x(sizes - own.sum(axis=1))
-        gains = _gains(own, table)
+        (rows, seen, counts), homes = _cells(contexts[step]), assigned[step]
+        places = homes[rows] * table.shape[1] + seen
+        cells, sizes = flat[places], table.sum(axis=1)[homes]
+        staying = np.bincount(rows, _x_log_x(cells) - _x_log_x(cells - counts))
+        staying -= _x_log_x(sizes) - _x_log_x(sizes - np.bincount(rows, counts))
+        gains = _gains(rows, seen, counts, table)
         gains[np.arange(len(step)), homes] = staying
         assigned[step] = best = gains.argmax(axis=1)
-        np.subtract.at(table, (homes[rows], seen), own[rows, seen])
-        np.add.at(table, (best[rows], seen), own[rows, seen])
+        np.subtract.at(flat, places, counts)
+        np.add.at(flat, best[rows] * table.shape[1] + seen, counts)
     return assigned
 
 
@@ -222,16 +325,22 @@ def _steps(assigned: np.ndarray, contexts: np.ndarray, weight: float) -> list[np
     return np.split(units, _starts(runs))[1:]
 
 
-def _gains(contexts: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """What the log likelihood gains when each context is added to each class."""
-    rows, seen = contexts.nonzero()
+def _cells(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the column and the count of each cell that is not empty."""
+    places = np.flatnonzero(contexts > 0)
+    return *np.divmod(places, contexts.shape[1]), contexts.ravel()[places]
+
+
+def _gains(rows: np.ndarray, seen: np.ndarray, counts: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """What the log likelihood gains when each context, given by its cells, joins each class."""
     # Most counts are small and recur, so each is weighed once per column.
-    cells, places = np.unique(contexts[rows, seen] * table.shape[1] + seen, return_inverse=True)
-    counts, columns = np.divmod(cells.astype(np.int64), table.shape[1])
-    terms = _x_log_x(table.T[columns] + counts[:, None]) - _x_log_x(table.T)[columns]
+    cells, places = np.unique(counts * table.shape[1] + seen, return_inverse=True)
+    amounts, columns = np.divmod(cells.astype(np.int64), table.shape[1])
+    terms = _x_log_x(table.take(columns, axis=1) + amounts) - _x_log_x(table).take(columns, axis=1)
     sizes = table.sum(axis=1)
-    gains = np.add.reduceat(terms[places], _starts(rows))
-    gains -= _x_log_x(sizes + contexts.sum(axis=1, keepdims=True)) - _x_log_x(sizes)
+    gains = np.add.reduceat(terms.take(places, axis=1), _starts(rows), axis=1).T
+    totals, alike = np.unique(np.bincount(rows, counts), return_inverse=True)
+    gains -= (_x_log_x(sizes + totals[:, None]) - _x_log_x(sizes))[alike]
     gains[:, END] = -np.inf
     return gains
 
@@ -249,51 +358,12 @@ def _by_class(assigned: np.ndarray, contexts: np.ndarray) -> np.ndarray:
     return table
 
 
-def _blocks(
-    assigned: pa.Array, keys: pa.Array, counts: pa.Array, width: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The classes and the contexts of each block."""
-    for own, *packed in zip(assigned, keys.to_pylist(), counts.to_pylist(), strict=True):
-        yield own.values.to_numpy(), _dense(*packed, len(own), width)
-
-
-def _dense(keys: bytes | None, counts: bytes | None, units: int, width: int) -> np.ndarray:
-    contexts = np.zeros(units * width)
-    if keys is not None:
-        contexts[_decoded(keys).cumsum()] = _decoded(counts)
-    return contexts.reshape(units, width)
-
-
-def _packed(parts: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """One row per part, with the gaps between its ascending keys and with its counts as bytes."""
-    order = np.argsort(parts.astype(np.min_scalar_type(parts.max())), kind="stable")
-    starts = _starts(parts[order])
-    runs = np.split(order, starts[1:])
-    gaps = [_encoded(np.diff(keys[run], prepend=0)) for run in runs]
-    amounts = [_encoded(counts[run]) for run in runs]
-    return pa.record_batch([parts[order[starts]], gaps, amounts], ["part", "keys", "counts"])
-
-
-def _unpacked(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and the counts of all these rows."""
-    keys = [_decoded(gaps).cumsum() for gaps in rows["keys"].to_pylist()]
-    return np.concatenate(keys), np.concatenate([*map(_decoded, rows["counts"].to_pylist())])
-
-
-def _encoded(numbers: np.ndarray) -> bytes:
-    """Numbers that are not negative, in the narrowest type, after its size and their count."""
-    narrow = numbers.astype(np.min_scalar_type(numbers.max()))
-    body = narrow.tobytes()
-    if len(narrow) >= _LONG_ARRAY:
-        body = pa.compress(body, "zstd", asbytes=True)
-    return struct.pack(_HEADER, narrow.itemsize, len(narrow)) + body
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row.to_pylist()[0] for row in chunks(batches, 0))
 
 
-def _decoded(data: bytes) -> np.ndarray:
-    (size, length), body = struct.unpack_from(_HEADER, data), data[struct.calcsize(_HEADER) :]
-    if length >= _LONG_ARRAY:
-        body = pa.decompress(body, size * length, "zstd", asbytes=True)
-    return np.frombuffer(body, f"u{size}").astype(np.int64)
+def _dense(contexts: bytes, width: int) -> np.ndarray:
+    return decompressed(contexts).astype(np.float64).reshape(-1, width)
 
 
 def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -6,11 +6,14 @@ import zlib
 from collections import Counter
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from tablelearn.llm import queries
+from tablelearn.llm import exchange, packing, queries
 from tablelearn.llm.class_model import ClassModel
+from tablelearn.runtime.frames import small_table
+from tablelearn.runtime.scratch import stage
 from tests.llm import support
 from tests.llm.support import documents
 from tests.support import assert_same_rows, plan_of
@@ -120,3 +123,47 @@ def test_a_model_without_training_text_still_scores(spark):
     model = ClassModel.fit(documents(spark, []), classes=9)
     (row,) = model.score(documents(spark, ["a"])).collect()
     assert row[1:5] == (2, 0, 0, pytest.approx(-2))
+
+
+def test_small_shards_and_pages_give_the_same_model_and_scoring_is_one_python_step(
+    spark, monkeypatch
+):
+    docs = documents(spark, [*(support.prose(seed, 200) for seed in range(20)), "la " * 3000])
+    monkeypatch.setattr(exchange, "_BLOCK", 256)
+    usual = ClassModel.fit(docs, classes=5, min_count=2, max_sweeps=1)
+    assert plan_of(usual.score(docs)).count("MapInArrow") == 1
+
+    monkeypatch.setattr(exchange, "_SHARD_TOKENS", 200)
+    monkeypatch.setattr(exchange, "_PAGE_BITS", 9)
+    split = ClassModel.fit(docs, classes=5, min_count=2, max_sweeps=1, shipped_words=10)
+    assert np.array_equal(split.transitions, usual.transitions)
+    assert_same_rows(split.word_classes().collect(), usual.word_classes().collect())
+
+
+def test_a_sweep_shuffles_one_row_per_shard_and_a_frequent_unit_spans_shards(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "_BLOCK", 256)
+    monkeypatch.setattr(exchange, "_SHARD_TOKENS", 200)
+    units = 16 * 256
+    path = np.array([*(unit for other in range(2, units) for unit in (1, other)), exchange.END])
+    counts = small_table(spark, enumerate(np.bincount(path)), "unit int, count bigint")
+    starts = exchange._shard_starts(counts, units)
+    bigrams = exchange._bigrams(spark.range(1), lambda _: path, starts, units.bit_length())
+    bigrams = stage(bigrams, "bigrams")
+    sizes = [packing.decompressed(row.counts).sum() for row in bigrams.collect()]
+    assert sum(sizes) == 2 * len(path) and max(sizes) < 5 * 200
+
+    blocks = [(part, packing.compressed(np.ones(256))) for part in range(16)]
+    assigned = small_table(spark, blocks, "part bigint, assigned binary")
+    partial = exchange._shard_contexts(bigrams, assigned, exchange._shipped(assigned), units, 4)
+    assert partial.count() == len(sizes) <= len(path) // 200 + 16
+
+
+@pytest.mark.parametrize("bits", [0, 7, 8, 14, 33, 62])
+def test_packed_numbers_come_back_whole(bits):
+    numbers, offsets = np.array([1 << bits, 0, (1 << bits) - 1, 1, 1 << bits]), np.array([0, 2, 5])
+    assert np.array_equal(packing.decompressed(packing.compressed(numbers)), numbers)
+    plain, tight = packing.cut(numbers, offsets), packing.cut_tightly(numbers, offsets)
+    for first in (0, 1):
+        expected = numbers[offsets[first] :]
+        assert np.array_equal(packing.spliced(plain[first:], numbers.dtype), expected)
+        assert np.array_equal(packing.spliced_tightly(tight[first:]), expected)
