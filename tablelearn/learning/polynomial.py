@@ -30,6 +30,9 @@ from tablelearn.operators.moments import (
 )
 from tablelearn.operators.sampling import with_fold
 
+# Rows are expanded into about this many monomial values at a time, however long their block is.
+_EXPANDED_CELLS = 1 << 21
+
 
 def monomial_count(width: int, degree: int) -> int:
     """How many monomials of degree 1 to ``degree`` there are in ``width`` features."""
@@ -137,11 +140,13 @@ def _held_out_rmse(
 
 
 def _moments_by_fold(degree: int, block: np.ndarray) -> dict[int, tuple]:
+    def measure(rows: np.ndarray) -> tuple:
+        return measure_moments(np.vstack([_expand(rows[:, :-2], degree), rows[:, -2]]).T)
+
     moments = {}
     for fold in np.unique(block[:, -1]):
-        rows = block[block[:, -1] == fold]
-        labelled = np.vstack([_expand(rows[:, :-2], degree), rows[:, -2]])
-        moments[int(fold)] = measure_moments(labelled.T)
+        slices = _slices(block[block[:, -1] == fold], monomial_count(block.shape[1] - 2, degree))
+        moments[int(fold)] = reduce(merge_moments, map(measure, slices))
     return moments
 
 
@@ -150,9 +155,19 @@ def _evaluate(degree: int, weights: np.ndarray, intercept: float, block: np.ndar
 
     Terms are added one at a time, so that equal rows get equal values wherever they lie in a block.
     """
-    monomials = _expand(block, degree)
-    terms = (weights[used] * monomials[used] for used in np.flatnonzero(weights))
-    return sum(terms, np.full(len(block), intercept))[:, None]
+
+    def values(rows: np.ndarray) -> np.ndarray:
+        monomials = _expand(rows, degree)
+        terms = (weights[used] * monomials[used] for used in np.flatnonzero(weights))
+        return sum(terms, np.full(len(rows), intercept))
+
+    slices = _slices(block, monomial_count(block.shape[1], degree))
+    return np.concatenate([*map(values, slices)])[:, None]
+
+
+def _slices(block: np.ndarray, monomials: int) -> list[np.ndarray]:
+    """Cut a non-empty block into runs of rows that are small enough to expand."""
+    return np.array_split(block, min(len(block) * monomials // _EXPANDED_CELLS + 1, len(block)))
 
 
 def _monomials(width: int, degree: int) -> list[tuple[int, ...]]:

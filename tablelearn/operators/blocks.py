@@ -22,7 +22,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.runtime.scratch import shared_folder
+from tablelearn.runtime.scratch import pin, shared_folder
 
 Measure = Callable[[np.ndarray], Any]
 Merge = Callable[[Any, Any], Any]
@@ -69,10 +69,27 @@ def reduce_rows(
         if summary is not None:
             yield _pickled(summary)
 
-    rows = table.select(_as_doubles(vector)).mapInArrow(summarise_task, "pickled binary").rdd
-    if rows.getNumPartitions() <= fan_in:
-        return _merge_all(merge, map(_unpickled, rows.collect()))
-    return _merge_in_tree(rows.map(_unpickled), merge, fan_in)
+    def merge_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["pickled"])
+        summary = _merge_all(merge, parts)
+        if summary is not None:
+            yield _pickled(summary)
+
+    summaries = table.select(_as_doubles(vector)).mapInArrow(summarise_task, "pickled binary")
+    tasks = summaries.rdd.getNumPartitions()
+    if tasks > fan_in:
+        # Counting the tasks has run the table's shuffles, which a longer plan would run again.
+        summaries = pin(summaries)
+    # Each level of the tree follows a shuffle, so that no task needs a second Python process.
+    while tasks > fan_in:
+        tasks = math.ceil(tasks / fan_in)
+        summaries = (
+            summaries.withColumn("task", F.spark_partition_id())
+            .repartitionById(tasks, "task")
+            .sortWithinPartitions("task")
+            .mapInArrow(merge_task, "pickled binary")
+        )
+    return _merge_all(merge, map(_unpickled, summaries.rdd.collect()))
 
 
 class RowBlocks:

@@ -1,10 +1,13 @@
 """The cross-validated polynomials of fuel economy."""
 
+import tracemalloc
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
 
+from tablelearn.learning import polynomial
+from tablelearn.operators.moments import measure_moments
 from tablelearn.operators.sampling import TRAIN_VALIDATION_TEST
 from tablelearn.plans import fuel
 from tablelearn.plans.datasets import AUTO
@@ -53,3 +56,28 @@ def test_job_predicts_with_the_reported_polynomial(spark, small_tables, tmp_path
     assert result.prediction.to_numpy() == pytest.approx(
         monomials @ fit["weights"] + fit["intercept"]
     )
+
+
+def with_peak_bytes(compute):
+    tracemalloc.start()
+    try:
+        return compute(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_long_block_is_measured_and_predicted_without_holding_all_its_monomials():
+    draws = np.random.default_rng(0)
+    features, labels, weights = draws.random((20_000, 7)), draws.random(20_000), draws.random(791)
+    monomials = polynomial._expand(features, 5).T
+
+    block = np.column_stack([features, labels, np.zeros(len(labels))])
+    by_fold, peak = with_peak_bytes(lambda: polynomial._moments_by_fold(5, block))
+    assert peak < monomials.nbytes / 2
+    whole = measure_moments(np.column_stack([monomials, labels]))
+    for found, expected in zip(by_fold[0], whole, strict=True):
+        np.testing.assert_allclose(found, expected, rtol=1e-9, atol=1e-9)
+
+    values, peak = with_peak_bytes(lambda: polynomial._evaluate(5, weights, 2.0, features))
+    assert peak < monomials.nbytes / 4
+    np.testing.assert_allclose(values[:, 0], monomials @ weights + 2, rtol=1e-12)

@@ -1,11 +1,12 @@
 """The paths that only large or skewed data take, forced on small data."""
 
+import os
 from types import SimpleNamespace
 from unittest.mock import patch
 
 import numpy as np
 import pytest
-from pyspark import RDD
+from pyspark import RDD, TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -106,6 +107,23 @@ def test_summaries_merged_in_a_tree_cover_all_rows_and_skip_empty_tasks(spark):
         reduce_rows(rows, "array_repeat(1, int(id % 2) + 1)", len)
 
 
+def test_a_task_of_the_merge_tree_takes_one_python_process(spark):
+    def here():
+        task = TaskContext.get()
+        return {(task and task.taskAttemptId(), os.getpid())}
+
+    # A Python step of an RDD would run in a process beside the one that measures.
+    with patch.object(RDD, "mapPartitionsWithIndex", side_effect=AssertionError):
+        rows, places = reduce_rows(
+            spark.range(900, numPartitions=9),
+            "array(id)",
+            lambda block: (len(block), here()),
+            lambda left, right: (left[0] + right[0], left[1] | right[1] | here()),
+            fan_in=2,
+        )
+    assert rows == 900 and len(dict(places)) == len(places) > 10
+
+
 def test_blocks_that_drop_out_of_the_cache_are_rebuilt(spark):
     with RowBlocks(spark.range(50_001, numPartitions=3), "array(id, id % 2, 1, -0.5)") as blocks:
         cached = blocks.reduce(lambda block: block.sum(axis=0))
