@@ -3,7 +3,9 @@
 Quoting follows RFC 4180. Spark's CSV source either cannot read a line break inside quotes, or reads
 each file in one task and lets an unclosed quote swallow the records behind it. Here every file is
 split among tasks as plain lines. A record that spans lines begins and ends with a line that has an
-odd number of quotes, so only files with such lines are looked at again, block by block.
+odd number of quotes. Such lines, and those with too few commas for a record, are *fragments*. Only
+they are brought together, block by block, and all other lines stay in the task that reads them. A
+file goes through the blocks as a whole only if one of its records may hold any other line as well.
 """
 
 from __future__ import annotations
@@ -35,42 +37,35 @@ _FIELD_WITHOUT_LETTER = r"(?:\A|,)[^,\p{L}]*+(?:,|\z)"
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """The ``lines`` of a folder, and its ``files`` as ``(path, header, has_open_quotes)``."""
+    """The ``lines`` of a folder, their pinned ``outline``, and its ``files`` as ``(path, header)``.
+
+    Its records should have ``width`` fields.
+    """
 
     lines: DataFrame
+    outline: DataFrame
     files: DataFrame
+    width: int
+    open_quotes: int
     usual_header: str | None
-    plain_files: int
-    files_with_open_quotes: int
+    file_count: int
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str) -> CsvFolder:
+    def at(cls, spark: SparkSession, folder: str, width: int) -> CsvFolder:
         """Look through all files once. A first line is a header if each field has a letter."""
         lines, is_open = scan_lines(spark, folder), _ends_inside_quotes("line")
-        names = f"if(line RLIKE {quoted(_FIELD_WITHOUT_LETTER)}, NULL, line) AS names"
-        telling = lines.where(f"start = 0 AND line NOT IN ('', char(13)) OR {is_open}")
-        # Spark sorts to pick a string, so the lines are first reduced to those that hold names.
-        kinds = summarise(
-            telling.selectExpr("*", names),
-            ["path", "names"],
-            serial="min(if(start = 0, serial, NULL))",
-            has_open_quotes=f"bool_or({is_open})",
-        )
-        files = summarise(
-            kinds,
-            ["path"],
-            header=_without_return("min_by(names, serial)"),
-            has_open_quotes="bool_or(has_open_quotes)",
-        )
+        outline, seen = pin_measuring(_outline(lines, width), open_quotes=f"count_if({is_open})")
+        telling = outline.where(f"start = 0 AND (line IN ('', char(13))) IS NOT TRUE OR {is_open}")
+        names = f"if({_may_be_header('line')}, line, NULL)"
+        header = _without_return(f"min_by({names}, if(start = 0, serial, NULL))")
         files, found = pin_measuring(
-            files,
+            summarise(telling, ["path"], header=header),
             usual_header="mode(header)",
-            plain_files="count_if(NOT has_open_quotes)",
-            files_with_open_quotes="count_if(has_open_quotes)",
+            file_count="count(1)",
         )
-        return cls(lines, files, **found)
+        return cls(lines, outline, files, width, **seen, **found)
 
-    def records(self, width: int) -> DataFrame:
+    def records(self) -> DataFrame:
         """``(path, header, record)`` for all files, which must each have a header.
 
         Blank lines and copies of a file's header are left out. Every other line is part of exactly
@@ -78,18 +73,32 @@ class CsvFolder:
         """
         # Only unusual files are looked up, so that a million ordinary ones need no shuffle.
         usual = F.lit(self.usual_header or "")
-        unusual = Lookup.of(self.files.where(F.col("has_open_quotes") | (F.col("header") != usual)))
-        placed, parts = unusual.attach(self.lines, ["path"]), []
-        if self.plain_files or not self.files_with_open_quotes:
-            parts.append(placed.where("has_open_quotes IS NOT TRUE").drop("start", "serial"))
-        if self.files_with_open_quotes:
-            doubtful = placed.where("has_open_quotes").select(*self.lines.columns)
-            parts.append(unusual.attach(_rejoined(doubtful, width), ["path"], keys_like=self.lines))
-        records = stack(parts).select(
+        unusual = Lookup.of(self.files.where(F.col("header") != usual))
+        records = unusual.attach(stack(self._parts()), ["path"], keys_like=self.lines).select(
             "path", F.coalesce("header", usual), F.expr(_without_return("line"))
         )
         return records.toDF("path", "header", "record").where("record NOT IN ('', header)")
 
+    def _parts(self) -> list[DataFrame]:
+        """Tables of ``(path, line)`` that between them have the lines of each record as one."""
+        lines, is_fragment = self.lines.select("path", "line"), _is_fragment("line", self.width)
+        if not self.open_quotes:
+            return [lines]
+        fragments = number_lines(self.outline, is_pinned=True).where(is_fragment)
+        joined, found = pin_measuring(
+            _rejoined(fragments, self.width), gaps="count_if(line IS NULL)"
+        )
+        parts = [lines.where(f"NOT {is_fragment}"), joined]
+        if not found["gaps"]:
+            return parts
+
+        doubtful = Lookup.of(summarise(joined.where("line IS NULL"), ["path"], gaps="count(1)"))
+        in_full = _rejoined(number_lines(doubtful.attach(self.lines, ["path"], "semi")), self.width)
+        if doubtful.rows == self.file_count:
+            return [in_full]
+        others = doubtful.attach(stack(parts), ["path"], keys_like=lines).where("gaps IS NULL")
+        return [others.drop("gaps"), in_full]
+
 
 def fields_of(record: str) -> str:
     """SQL for the unquoted fields of a record, or null if its quotes are out of place."""
@@ -106,24 +115,54 @@ def _ends_inside_quotes(line: str) -> str:
     return f"""(contains({line}, '"') AND regexp_count({line}, '"') % 2 = 1)"""
 
 
+def _is_fragment(line: str, width: int) -> str:
+    has_few_commas = f"substring_index({line}, ',', {width - 1}) = {line}"
+    return f"({has_few_commas} OR {_ends_inside_quotes(line)})"
+
+
+def _may_be_header(line: str) -> str:
+    return f"({line} NOT RLIKE {quoted(_FIELD_WITHOUT_LETTER)})"
+
+
 def _without_return(line: str) -> str:
     return f"if(endswith({line}, char(13)), left({line}, length({line}) - 1), {line})"
 
 
-def _rejoined(lines: DataFrame, width: int) -> DataFrame:
-    """``(path, line)``, with the lines of each record as one. A block also sees its margins."""
+def _outline(lines: DataFrame, width: int) -> DataFrame:
+    """The scanned lines that are fragments or may be a file's header.
+
+    Of a split's other lines only the first and last remain, without their text, to show its extent.
+    """
+    is_telling = f"{_is_fragment('line', width)} OR start = 0 AND {_may_be_header('line')}"
+    blanked = lines.withColumn("line", F.expr(f"if({is_telling}, line, NULL)"))
+    merged = summarise(
+        blanked.selectExpr("*", "if(line IS NULL, NULL, serial) AS own_serial"),
+        ["path", "start", "own_serial", "line"],
+        serials="array_distinct(array(min(serial), max(serial)))",
+    )
+    return merged.selectExpr("line", "path", "start", "explode(serials) AS serial")
+
+
+def _rejoined(numbered: DataFrame, width: int) -> DataFrame:
+    """``(path, line)``, with the lines of each record as one. A block also sees its margins.
+
+    A block gives just one null line if a record in it may hold lines that ``numbered`` lacks.
+    """
     block_lines, max_lines = BLOCK_LINES, MAX_RECORD_LINES
     first, last = (f"(line_id {sign} {2 * max_lines}) DIV {block_lines}" for sign in "-+")
-    blocks = number_lines(lines).selectExpr(
+    blocks = numbered.selectExpr(
         "path", "line_id", "binary(line) AS line", f"explode(sequence({first}, {last})) AS block"
     )
 
     def rejoin(block: pa.Table) -> pa.Table:
         ordered = block.sort_by("line_id")
-        texts = ordered["line"].combine_chunks()
-        is_kept = ordered["line_id"].to_numpy() // block_lines == ordered["block"].to_numpy()
+        texts, ids = ordered["line"].combine_chunks(), ordered["line_id"].to_numpy()
+        found = _records_over_lines(texts, ids, width, max_lines)
+        if found is None:
+            return pa.table({"path": ordered["path"][:1], "line": pa.nulls(1, texts.type)})
+        is_kept = ids // block_lines == ordered["block"].to_numpy()
         is_joined, records = np.zeros(len(texts), bool), []
-        for start, end, record in sorted(_records_over_lines(texts, width, max_lines)):
+        for start, end, record in sorted(found):
             is_joined[start], is_kept[start + 1 : end + 1] = True, False
             records.append(record)
         texts = pc.replace_with_mask(texts, is_joined, pa.array(records, texts.type))
@@ -134,18 +173,22 @@ def _rejoined(lines: DataFrame, width: int) -> DataFrame:
 
 
 def _records_over_lines(
-    lines: pa.Array, width: int, max_lines: int
-) -> list[tuple[int, int, bytes]]:
+    lines: pa.Array, ids: np.ndarray, width: int, max_lines: int
+) -> list[tuple[int, int, bytes]] | None:
     """The first line, last line and text of each well-quoted record that has several lines.
 
     One with the wrong number of fields is believed only if it takes no line from a whole record.
+    The result is None if such a record has a gap in its ``ids``. Any other gap is harmless, since
+    lines with an even number of quotes cannot put right the quotes around them.
     """
     odd = np.flatnonzero(pc.count_substring(lines, '"').to_numpy() % 2).tolist()
     whole, damaged = [], []
     for start, end in pairwise(odd):
-        if end - start < max_lines:
+        if ids[end] - ids[start] < max_lines:
             parts = lines[start : end + 1].to_pylist()
             fields = _field_count(record := b"\n".join(parts))
+            if fields and ids[end] - ids[start] > end - start:
+                return None
             if fields == width:
                 whole.append((start, end, record))
             elif fields and width not in map(_field_count, parts):

@@ -49,12 +49,12 @@ def read_flight_csv(
     fields go by position, provided that no known name contradicts it. Any other header raises
     :class:`SchemaError`.
     """
-    source = CsvFolder.at(spark, folder)
+    source = CsvFolder.at(spark, folder, len(FLIGHT_FIELDS))
     headers = summarise(source.files, ["header"], path="min(path)")
     layouts, records = side_by_side(
         spark,
         lambda: Lookup.of(headers.selectExpr("*", f"{_places(aliases or {})} AS places")),
-        lambda: source.records(len(FLIGHT_FIELDS)),
+        source.records,
     )
     refused = layouts.table.where("places IS NULL").selectExpr("path", "left(header, 500)").first()
     if refused is not None:

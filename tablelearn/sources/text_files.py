@@ -29,10 +29,15 @@ def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """``(line_id, line, path)`` for scanned files. Only a count per split is shuffled."""
-    lines = pin(scanned)
-    splits = summarise(lines, ["path", "start"], lines="count(1)", last_serial="max(serial)")
+def number_lines(scanned: DataFrame, is_pinned: bool = False) -> DataFrame:
+    """``(line_id, line, path)`` for scanned files. Only a count per split is shuffled.
+
+    Any but the first and last line of a split may be left out; the others keep their numbers.
+    """
+    lines = scanned if is_pinned else pin(scanned)
+    splits = summarise(
+        lines, ["path", "start"], lines="max(serial) - min(serial) + 1", last_serial="max(serial)"
+    )
     shifts = running_totals(splits, [], ["path", "start"], lines="lines").selectExpr(
         "path", "start", "running_lines - last_serial AS shift"
     )

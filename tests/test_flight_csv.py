@@ -33,6 +33,20 @@ def small_blocks(monkeypatch):
     monkeypatch.setattr(csv_records, "MAX_RECORD_LINES", 6)
 
 
+@pytest.fixture
+def pinned_tables(spark, monkeypatch):
+    """Every checkpoint that is taken during the test."""
+    frame, tables = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def recording(table):
+        tables.append(pinned := checkpoint(table))
+        return pinned
+
+    monkeypatch.setattr(frame, "checkpoint", recording)
+    return tables
+
+
 def test_flights_come_back_unchanged(spark, odd_tables, tmp_path):
     source = read_table(spark, odd_tables, "flights")
     write_flight_csv(source.repartition(5), f"{tmp_path}/csv")
@@ -114,6 +128,40 @@ def test_plain_files_are_split_and_not_shuffled_whatever_lies_beside_them(spark,
     assert len(rows) == 601 and len({row.task for row in rows if row.tail_num == "1"}) > 4
 
 
+def test_whole_lines_beside_broken_ones_are_neither_copied_nor_shuffled(
+    spark, tmp_path, pinned_tables
+):
+    broken = [record(1, tail_num='"a\n\nb,c\nd"'), '1,1,X,"N1', record(2, tail_num='"a\nb"')]
+    records = [*map(record, range(200)), *broken] * 5
+    write(tmp_path / "a.csv", records)
+    with settings(spark, SMALL_SPLITS):
+        found = read_flight_csv(spark, str(tmp_path))
+        assert sorted(row.record for row in found.collect()) == sorted(records)
+        assert "Exchange hash" not in plan_of(found) and plan_of(found).count("FileScan") == 1
+    assert max(table.count() for table in pinned_tables) < len(records) / 10
+
+
+@pytest.mark.usefixtures("small_blocks")
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_only_a_file_that_quotes_a_whole_record_is_copied(
+    spark, tmp_path, pinned_tables, broadcast_limit
+):
+    files = {
+        "quoting.csv": [*map(record, range(90)), record(1, tail_num=f'"x\n{record(1)}\ny"')],
+        "broken.csv": [*map(record, range(400)), *[record(2, tail_num='"a\nb"')] * 2],
+        "plain.csv": [record(3), record(3), "short", "short", "," * 16],
+        "no-records.csv": [],
+    }
+    for name, records in files.items():
+        write(tmp_path / name, ["", *records, HEADER], header=f"\n{HEADER}")
+    (tmp_path / "empty.csv").touch()
+    with settings(spark, SMALL_SPLITS | {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        rows = read_flight_csv(spark, str(tmp_path)).collect()
+    expected = [(name, text) for name, records in files.items() for text in records]
+    assert sorted((row.path.rpartition("/")[2], row.record) for row in rows) == sorted(expected)
+    assert max(table.count() for table in pinned_tables) < 100
+
+
 def test_each_file_goes_by_its_own_header(spark, tmp_path):
     values = {name: str(place) for place, name in enumerate(FLIGHT_FIELDS)}
     names, in_order = sorted(FLIGHT_FIELDS), ",".join(values.values())
