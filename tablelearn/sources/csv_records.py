@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tablelearn.functions.text import matches, quoted
 from tablelearn.operators.lookup import Lookup
 from tablelearn.runtime.frames import stack, summarise
-from tablelearn.runtime.scratch import pin_measuring
+from tablelearn.runtime.scratch import observed, pin_measuring
 from tablelearn.sources.text_files import number_lines, scan_lines
 
 # A quote that is still open after this many lines counts as unclosed.
@@ -44,11 +44,10 @@ class CsvFolder:
 
     lines: DataFrame
     outline: DataFrame
-    files: DataFrame
+    files: Lookup
     width: int
     open_quotes: int
     usual_header: str | None
-    file_count: int
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str, width: int) -> CsvFolder:
@@ -58,12 +57,11 @@ class CsvFolder:
         telling = outline.where(f"start = 0 AND (line IN ('', char(13))) IS NOT TRUE OR {is_open}")
         names = f"if({_may_be_header('line')}, line, NULL)"
         header = _without_return(f"min_by({names}, if(start = 0, serial, NULL))")
-        files, found = pin_measuring(
-            summarise(telling, ["path"], header=header),
-            usual_header="mode(header)",
-            file_count="count(1)",
+        headers, found = observed(
+            summarise(telling, ["path"], header=header), {"usual_header": "mode(header)"}
         )
-        return cls(lines, outline, files, width, **seen, **found)
+        files = Lookup.of(headers)
+        return cls(lines, outline, files, width, **seen, **found.get)
 
     def records(self) -> DataFrame:
         """``(path, header, record)`` for all files, which must each have a header.
@@ -72,10 +70,10 @@ class CsvFolder:
         one record. Where lines can be joined in two ways, records of ``width`` fields win.
         """
         # Only unusual files are looked up, so that a million ordinary ones need no shuffle.
-        usual = F.lit(self.usual_header or "")
-        unusual = Lookup.of(self.files.where(F.col("header") != usual))
-        records = unusual.attach(stack(self._parts()), ["path"], keys_like=self.lines).select(
-            "path", F.coalesce("header", usual), F.expr(_without_return("line"))
+        usual = f"string(X'{(self.usual_header or '').encode().hex()}')"
+        unusual = self.files.where(f"header != {usual}")
+        records = unusual.attach(stack(self._parts()), ["path"], keys_like=self.lines).selectExpr(
+            "path", f"coalesce(header, {usual})", _without_return("line")
         )
         return records.toDF("path", "header", "record").where("record NOT IN ('', header)")
 
@@ -94,7 +92,7 @@ class CsvFolder:
 
         doubtful = Lookup.of(summarise(joined.where("line IS NULL"), ["path"], gaps="count(1)"))
         in_full = _rejoined(number_lines(doubtful.attach(self.lines, ["path"], "semi")), self.width)
-        if doubtful.rows == self.file_count:
+        if doubtful.rows == self.files.rows:
             return [in_full]
         others = doubtful.attach(stack(parts), ["path"], keys_like=lines).where("gaps IS NULL")
         return [others.drop("gaps"), in_full]

@@ -50,17 +50,17 @@ def read_flight_csv(
     :class:`SchemaError`.
     """
     source = CsvFolder.at(spark, folder, len(FLIGHT_FIELDS))
-    headers = summarise(source.files, ["header"], path="min(path)")
+    headers = summarise(source.files.table, ["header"], path="min(path)")
+    placed = headers.selectExpr("*", f"{_places(aliases or {})} AS places")
+    # Headers in the record's own order need no lookup. If there is no other, Spark drops the join.
     layouts, records = side_by_side(
-        spark,
-        lambda: Lookup.of(headers.selectExpr("*", f"{_places(aliases or {})} AS places")),
-        source.records,
+        spark, lambda: Lookup.of(placed.where(f"NOT places <=> {_IN_ORDER}")), source.records
     )
-    refused = layouts.table.where("places IS NULL").selectExpr("path", "left(header, 500)").first()
-    if refused is not None:
+    unusable = layouts.table.where("places IS NULL").selectExpr("path", "left(header, 500)")
+    if layouts.rows and (refused := unusable.first()):
         raise SchemaError("not flight records: {} has the header {!r}".format(*refused))
 
-    by_header = layouts.select("header", f"nullif(places, {_IN_ORDER}) AS places")
+    by_header = layouts.select("header", "places")
     ordered = f"""CASE
         WHEN array_size(fields) != {len(FLIGHT_FIELDS)} THEN array()
         WHEN places IS NULL OR fields IS NULL THEN fields

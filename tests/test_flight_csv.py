@@ -162,6 +162,15 @@ def test_only_a_file_that_quotes_a_whole_record_is_copied(
     assert max(table.count() for table in pinned_tables) < 100
 
 
+def test_headers_in_the_order_of_the_record_are_not_looked_up(spark, tmp_path, pinned_tables):
+    records = [record(1), record(1), record(2, carrier="")]
+    for name in ("a.csv", "b.csv"):
+        write(tmp_path / name, records, HEADER.replace("dist", "Länge's"))
+    found = read_flight_csv(spark, str(tmp_path))
+    assert "Join" not in plan_of(found) and len(pinned_tables) == 3
+    assert sorted(row.status for row in found.collect()) == ["accepted"] * 4 + ["incomplete"] * 2
+
+
 def test_each_file_goes_by_its_own_header(spark, tmp_path):
     values = {name: str(place) for place, name in enumerate(FLIGHT_FIELDS)}
     names, in_order = sorted(FLIGHT_FIELDS), ",".join(values.values())
