@@ -88,14 +88,16 @@ def type_evidence() -> dict[str, str]:
 
     def narrowest(name: str) -> str:
         text = _TEXTS[name]
-        is_small = "false" if FLIGHT_FIELDS[name] == "string" else f"{name} BETWEEN -1e9 AND 1e9"
-        return f"""CASE
-            WHEN {is_small} THEN 0
+        from_text = f"""CASE
             WHEN coalesce({text}, '') = '' THEN NULL
             WHEN NOT {matches(text, _DECIMAL)} THEN 3
             WHEN try_cast({text} AS INT) IS NOT NULL THEN 0
             WHEN try_cast({text} AS BIGINT) IS NOT NULL THEN 1
             ELSE 2 END"""
+        # The typed value mostly settles it. Digits, signs and the point all sort before the colon.
+        if FLIGHT_FIELDS[name] == "string":
+            return f"if({name} >= ':', 3, {from_text})"
+        return f"if({name} >= -1e9 AND {name} <= 1e9, 0, {from_text})"
 
     return {name: f"coalesce(max({narrowest(name)}), 3)" for name in FLIGHT_FIELDS}
 

@@ -7,9 +7,15 @@ import pytest
 
 from tablelearn import cli
 from tablelearn.plans import flight_jobs, flights
-from tablelearn.runtime.frames import small_table
+from tablelearn.runtime.frames import small_table, summarise
 from tablelearn.sources import csv_records
-from tablelearn.sources.flight_csv import SchemaError, read_flight_csv, write_flight_csv
+from tablelearn.sources.flight_csv import (
+    SchemaError,
+    read_flight_csv,
+    schema_report,
+    type_evidence,
+    write_flight_csv,
+)
 from tablelearn.sources.tables import FLIGHT_FIELDS, SCHEMAS, read_table
 from tests.support import Output, assert_same_rows, plan_of, settings
 
@@ -27,6 +33,10 @@ def write(path, records, header=HEADER, ending="\n"):
     path.write_bytes(ending.join([header, *records, ""]).encode())
 
 
+def inferred_types(records):
+    return schema_report(summarise(records, [], **type_evidence()).first().asDict())["inferred"]
+
+
 @pytest.fixture
 def small_blocks(monkeypatch):
     monkeypatch.setattr(csv_records, "BLOCK_LINES", 37)
@@ -97,6 +107,29 @@ def test_damaged_records_keep_their_raw_text_and_reason(spark, tmp_path):
     assert output.report("schema")["unexpected"] == unexpected
 
 
+def test_text_is_not_parsed_again_where_the_typed_value_shows_its_type(spark, tmp_path):
+    write(tmp_path / "a.csv", [record(1, carrier="AA")])
+    records = read_flight_csv(spark, str(tmp_path))
+    inferred = inferred_types(records.selectExpr(*FLIGHT_FIELDS, "array_repeat('.5', 17) AS texts"))
+    assert (inferred["carrier"], inferred["dist"]) == ("string", "int")
+
+
+@pytest.mark.parametrize(
+    "kinds",
+    [
+        {"007": "int", "+9000000000": "bigint", ".5": "double", "9E": "string"},
+        {"-1e3": "double", ":": "string", " 7": "string", "": "string"},
+    ],
+)
+def test_text_and_number_fields_are_inferred_from_what_they_hold(spark, tmp_path, kinds):
+    codes = dict(zip(["carrier", "tail_num", "origin_code", "dest_code"], kinds, strict=True))
+    numbers = {"dist": "", "origin_id": 2**31 - 1, "dest_id": 2**31, "dep_delay": "1.5"}
+    write(tmp_path / "a.csv", [record(1, **codes, **numbers)] * 2 + ["," * 16, "short"])
+    inferred = inferred_types(read_flight_csv(spark, str(tmp_path)))
+    assert [inferred[name] for name in codes] == list(kinds.values())
+    assert [inferred[name] for name in numbers] == ["string", "int", "bigint", "double"]
+
+
 @pytest.mark.usefixtures("small_blocks")
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_damage_never_reaches_a_neighbour_across_splits_and_blocks(spark, tmp_path, ending):
