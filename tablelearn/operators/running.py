saved_model_ranking: shuffle once for running totals

Symptom: After ties were merged, running totals shuffled every score into ranges and then again into the same ranges for the window.
Evidence: On 1.2 million lines those two shuffles wrote 55 and 51 MB; the query wrote 175 MB and read 216 MB, at 1014 CPU s/GB.
Fix: A row's range now follows from its key and sampled bounds, so subtotals are taken in place and the rows move only for the window.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 522 -> 521 s, shuffle 1.42 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 1829 -> 1917 s, shuffle 8.53 -> 4.41 GB, spill 0.71 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 482 -> 555 s, shuffle 1.42 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -2,18 +2,26 @@
 
 A window that is partitioned only by group sorts each group in one task. Here the sort order is cut
 into ranges of about equal size, each range is summed on its own, and only the subtotals of the
-ranges are accumulated across a group.
+ranges are accumulated across a group. A row's range follows from its key, so the subtotals are
+taken wherever the rows lie, and the rows themselves are shuffled just once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tablelearn.operators.lookup import shuffle_partitions
 from tablelearn.runtime.frames import summarise
 from tablelearn.runtime.scratch import pin_measuring
 
+# A range holds at most about this many rows, as long as there are shuffle partitions to spare.
+ROWS_PER_RANGE = 100_000
+# So many keys are drawn for each range to place its bounds, as in Spark's own range partitioning.
+_KEYS_PER_RANGE = 300
+
 
 def running_totals(
     table: DataFrame, by: Sequence[str], order: Sequence[str], /, **amounts: str
@@ -24,12 +32,10 @@ def running_totals(
     in ascending ``order``, and the total covers all of them. The order must have no ties within a
     group, so aggregate equal keys first; that also defuses a hot key.
     """
-    # Sorting by the order alone is fast, and leaves the window's own sort almost nothing to do.
-    in_ranges = table.repartitionByRange(*by, *order).sortWithinPartitions(*order)
-    # Spark draws the ranges from a sample, so they are pinned before anything relies on them.
-    ranged, found = pin_measuring(
-        in_ranges.selectExpr("*", "spark_partition_id() AS _range", "0 AS _everything"),
-        ranges="coalesce(max(_range), 0) + 1",
+    pinned, found = pin_measuring(table, rows="count(1)")
+    ranges = _range_count(pinned, found["rows"])
+    ranged = _with_range(pinned, [*by, *order], found["rows"], ranges).selectExpr(
+        "*", "0 AS _everything"
     )
     groups = list(by) or ["_everything"]
 
@@ -54,10 +60,42 @@ def running_totals(
         carried = f"if(_opens, _before_{name}, {amount})"
         totals.append(f"sum({carried}) OVER ({so_far}) AS running_{name}")
         totals.append(f"first(_total_{name}) OVER ({so_far}) AS total_{name}")
+    # Sorting by the order alone is fast, and leaves the window's own sort only runs to merge.
     return (
-        ranged.unionByName(openers, allowMissingColumns=True)
-        .repartitionById(found["ranges"], "_range")
+        ranged.sortWithinPartitions(*order)
+        .unionByName(openers, allowMissingColumns=True)
+        .repartitionById(ranges, "_range")
         .selectExpr(*(f"`{column}`" for column in table.columns), "_opens", *totals)
         .where("_opens IS NULL")
         .drop("_opens")
     )
+
+
+def _range_count(pinned: DataFrame, rows: int) -> int:
+    """At least as many ranges as the table has partitions, unless they would be nearly empty."""
+    wanted = max(pinned.rdd.getNumPartitions(), rows // ROWS_PER_RANGE + 1)
+    return min(wanted, rows // _KEYS_PER_RANGE + 1, shuffle_partitions(pinned.sparkSession))
+
+
+def _with_range(table: DataFrame, keys: Sequence[str], rows: int, ranges: int) -> DataFrame:
+    """Add ``_range``, which rises from 0 with the ``keys`` and shares the rows out about evenly."""
+    ranged = table.select("*", F.struct(*keys).alias("_key"), F.lit(0).alias("_range"))
+    if ranges > 1:
+        starts = _range_starts(ranged.select("_key"), rows, ranges)
+        # A binary search, which settles one bit of the range's number in each step.
+        for bit in reversed(range((ranges - 1).bit_length())):
+            later = F.col("_range") + (1 << bit)
+            reached = F.when(F.col("_key") >= F.get(starts, later), later)
+            ranged = ranged.withColumn("_range", reached.otherwise(F.col("_range")))
+    return ranged.drop("_key")
+
+
+def _range_starts(keys: DataFrame, rows: int, ranges: int) -> Column:
+    """A constant array of the ``_key`` at which each range starts. It affects only the balance."""
+    drawn = keys.sample(min(ranges * _KEYS_PER_RANGE / rows, 1.0), seed=0)
+    in_order = summarise(drawn, [], keys="sort_array(collect_list(_key))")
+    start = f"get(keys, int(number * size(keys) DIV {ranges}))"
+    starts = f"transform(sequence(0L, {ranges - 1}), number -> {start})"
+    # Spark has no literal for a struct, but it folds constant JSON into one.
+    (text,) = in_order.selectExpr(f"to_json({starts})").first()
+    return F.from_json(F.lit(text), in_order.schema["keys"].dataType)

@@ -1,6 +1,7 @@
 """The paths that only large or skewed data take, forced on small data."""
 
 import os
+import re
 from types import SimpleNamespace
 from unittest.mock import patch
 
@@ -59,6 +60,47 @@ def test_running_totals_are_exact_and_split_large_groups(skewed):
     assert largest_task_share(result) < 0.1
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_running_totals_shuffle_the_rows_once(skewed, capsys):
+    frame, rows = type(skewed), skewed.selectExpr("*", "string(id) AS payload")
+    with patch.object(frame, "checkpoint", autospec=True, side_effect=frame.checkpoint) as pinning:
+        result = running_totals(rows, ["key"], ["id"], ids="id")
+    assert not any("Exchange" in plan_of(call.args[0]) for call in pinning.call_args_list)
+    result.explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"Exchange\nInput .*payload", plan)) == 1 and "from_json" not in plan
+
+
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize(
+    "place",
+    [
+        "CASE id WHEN 0 THEN NULL WHEN 3 THEN double('NaN') WHEN 6 THEN double('-inf') "
+        "WHEN 9 THEN double('inf') ELSE -(id - 12000) / 7 END",
+        r"if(id = 0, NULL, elt(int(id % 4) + 1, '', '\"\\', 'é', '😀') || id)",
+        "timestamp_micros(id * 1001)",
+    ],
+)
+def test_running_totals_follow_any_kind_of_order(skewed, place):
+    rows = skewed.selectExpr("key", f"{place} AS place", "nullif(id % 5, 4) AS amount")
+    result = running_totals(rows, ["key"], ["place"], amount="amount")
+    plain = rows.selectExpr(
+        "*",
+        "sum(amount) OVER (PARTITION BY key ORDER BY place)",
+        "sum(amount) OVER (PARTITION BY key)",
+    )
+    found, expected = (sorted(repr(tuple(row)) for row in t.collect()) for t in (result, plain))
+    assert found == expected and largest_task_share(result) < 0.1
+
+
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize("count", [0, 1, 3000])
+def test_running_totals_number_empty_tables_and_repeated_rows(spark, count):
+    rows = spark.range(count).selectExpr("id DIV 2 AS place")
+    result = running_totals(rows, [], ["place"], rows="1L")
+    assert_same_rows(result.collect(), [(n // 2, n + 1, count) for n in range(count)])
+
+
 @pytest.mark.usefixtures("many_tasks")
 def test_a_lookup_is_broadcast_only_if_it_fits_and_salted_otherwise(spark, skewed):
     names = spark.range(12_000).selectExpr("int(id) AS key", "repeat('x', 100) AS name")
