saved_model_ranking: carry each curve's score once

Symptom: Every curve point took both its score and the negated score through the checkpoint and the shuffle.
Evidence: On 1.2 million lines the shuffle into ranges wrote 51 MB, of 121 MB written and read by the query.
Fix: Only the negated score travels, and the threshold is restored from it after the running totals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 522 -> 521 s, shuffle 1.42 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 1829 -> 1917 s, shuffle 8.53 -> 4.41 GB, spill 0.71 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 482 -> 555 s, shuffle 1.42 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -40,10 +40,12 @@ class Curves:
         """Rank the non-null ``score`` against the 0/1 ``label`` within each group of ``by``."""
         scored = scores.selectExpr(*by, f"{score} AS threshold", "label")
         tied = summarise(scored, [*by, "threshold"], **_LABEL_COUNTS)
-        tied = tied.selectExpr("*", "-threshold AS descending")
+        # The score is most of a point's bytes, so only its negation is stored and shuffled.
+        tied = tied.selectExpr(*by, *_LABEL_COUNTS, "-threshold AS descending")
         counted = running_totals(tied, by, ["descending"], ones="ones", zeros="zeros", points="1L")
         precision = "running_ones / (running_ones + running_zeros) AS precision"
-        return cls(counted.selectExpr("*", precision, *_RATES), tuple(by))
+        points = counted.selectExpr("*", "-descending AS threshold", precision, *_RATES)
+        return cls(points, tuple(by))
 
     def pinned(self) -> Curves:
         """The same curves, computed once, for when several reports are drawn from them."""

@@ -18,7 +18,7 @@ from tablelearn.runtime.frames import small_table
 from tablelearn.sources.tables import SCHEMAS, read_table
 from tests import made_up_tables
 from tests.made_up_tables import flight
-from tests.support import run_sql, settings
+from tests.support import plan_of, run_sql, settings
 
 # Has a repeated flight, parallel edges and an airport that is only a destination.
 SEVEN_FLIGHTS = [
@@ -121,6 +121,16 @@ def test_areas_of_a_known_ranking(spark):
     assert tuple(areas) == pytest.approx((3, 3, 0.611111, 0.627778, 0.544444), abs=1e-6)
 
 
+def test_curves_store_each_score_once_and_give_it_back_unchanged(spark):
+    scores = [None, float("nan"), float("inf"), 0.1, 0.1, 0.0, -0.0, -5e-324]
+    rows = small_table(spark, [(score, 1) for score in scores], "score double, label int")
+    points = Curves.of(rows, "score").points
+    counts = {repr(point.threshold): point.ones for point in points.collect()}
+    assert counts == {"None": 1, "nan": 1, "inf": 1, "0.1": 2, "0.0": 2, "-5e-324": 1}
+    stored = [line for line in plan_of(points).splitlines() if "ExistingRDD" in line]
+    assert stored and not any("threshold" in line for line in stored)
+
+
 def test_binned_curves_have_few_exact_points_and_nearly_the_full_area(spark, tables):
     full = run_sql(score_logs_sql.ROC_CURVES, tables).to_pandas().set_index(
         ["model_id", "threshold"]
